@@ -5,6 +5,19 @@ Dates come from arithmetic on epoch milliseconds, so no result depends on the se
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+
+# The clickstream as it is delivered.
+ACTION_SCHEMA = StructType(
+    [
+        StructField("timestamp_ms", LongType()),
+        StructField("visitorid", LongType()),
+        StructField("event_type", StringType()),
+        StructField("itemid", LongType()),
+        StructField("transactionid", LongType()),
+        StructField("delivered_on", DateType()),
+    ]
+)
 
 # The event types that carry meaning. They match exactly; any other type only keeps a session alive.
 VIEW = "view"

@@ -1 +1,10 @@
-"""Structured Streaming jobs that follow a landing folder."""
+"""Structured Streaming jobs that follow a landing folder.
+
+Each ``follow_*`` function starts a query that works off the files that have landed since its last run, and then
+stops; schedule it as often as deliveries come. Each ``stream_*`` function backfills: it replays a stored table
+through such a query, and returns the final result.
+
+A batch writes only folders named after its id, and reads only those of earlier batches. If Spark runs a batch
+again after a stop, it therefore writes the same rows to the same place. Keep a destination's checkpoint and tables
+together, since they share the batch ids.
+"""
