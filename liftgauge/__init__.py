@@ -1,3 +1 @@
 """A/B test analytics for web shop clickstreams, as PySpark jobs."""
-
-__version__ = "0.1.0"
