@@ -36,7 +36,8 @@ EVENT_NAMES = {"visitorid": "user_id", "itemid": "item_id", "transactionid": "tr
 EVENT_KEY = ["user_id", "timestamp_ms", "event_type", "item_id", "transaction_id"]
 
 MINUTE_MS = 60_000
-DAY_MS = 86_400_000
+HOUR_MS = 60 * MINUTE_MS
+DAY_MS = 24 * HOUR_MS
 WEEK_MS = 7 * DAY_MS
 
 
@@ -58,16 +59,15 @@ def event_id() -> Column:
 def md5_mod(text: Column, modulus: int) -> Column:
     """The MD5 of ``text``, read as an unsigned 128-bit number, modulo ``modulus``.
 
-    No Spark number holds 128 bits, so the remainder is carried through the digest 32 bits at a time.
+    No Spark number holds 128 bits, so the digest is reduced in two halves. ``conv`` reads a half into a signed
+    long, and flipping the sign bit turns that into the unsigned value minus 2^63.
     """
     if not 0 < modulus <= 2**31:
         raise ValueError(f"The modulus must be between 1 and 2**31, not {modulus}.")
     digest = F.md5(text)
-    remainder = F.lit(0)
-    for position in (1, 9, 17, 25):
-        word = F.conv(F.substring(digest, position, 8), 16, 10).cast("long")
-        remainder = (remainder * 2**32 + word) % modulus
-    return remainder
+    halves = (F.conv(F.substring(digest, start, 16), 16, -10).cast("long") for start in (1, 17))
+    high, low = (F.pmod(half.bitwiseXOR(-(2**63)), F.lit(modulus)) + 2**63 % modulus for half in halves)
+    return (high * (2**64 % modulus) + low) % modulus
 
 
 def utc_date(epoch_ms: str) -> Column:

@@ -1,12 +1,23 @@
 """Data quality reports: what each delivery brought, which events break the rules, and where context is missing."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from liftgauge.functions.clickstream import EVENT_KEY, EVENT_NAMES, PURCHASE, category_keyword, event_id, utc_date
+from liftgauge.functions.clickstream import (
+    EVENT_KEY,
+    EVENT_NAMES,
+    HOUR_MS,
+    PURCHASE,
+    category_keyword,
+    event_id,
+    experiment_variant,
+    utc_date,
+)
 from liftgauge.operators.events import assign_categories, flag_context_days, holiday_days
 from liftgauge.operators.models import assign_provinces, build_facts
-from liftgauge.operators.sessions import distinct_events, sessionize
+from liftgauge.operators.sessions import build_sessions, distinct_events, sessionize
+
+HOURS_PER_WEEK = 168
 
 
 def delivery_audit(spark: SparkSession, data_dir: str, late_after_days: int = 7) -> DataFrame:
@@ -100,6 +111,55 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.00
     )
 
 
+def robot_suspects(spark: SparkSession, data_dir: str, max_hours: float = 6, max_events: int = 200) -> DataFrame:
+    """The visitors with a session longer or busier than a person's, and what they add to their arm's figures.
+
+    Unlike a share of the traffic, these limits keep finding robots as the shop grows.
+    """
+    actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
+    return (
+        build_sessions(actions)
+        .groupBy("user_id")
+        .agg(
+            (F.max(F.col("end_ms") - F.col("start_ms")) / HOUR_MS).alias("longest_session_hours"),
+            F.max("event_count").alias("busiest_session_events"),
+            F.count("*").alias("total_sessions"),
+            F.sum("converted").alias("converted_sessions"),
+            F.sum("purchase_count").alias("purchase_count"),
+            F.try_divide(F.sum("ttp_total_ms"), 1000 * F.sum("purchase_count")).alias("mean_ttp_seconds"),
+        )
+        .where((F.col("longest_session_hours") > max_hours) | (F.col("busiest_session_events") > max_events))
+        .withColumn("experiment_variant", experiment_variant())
+    )
+
+
+def traffic_anomalies(spark: SparkSession, data_dir: str, weeks: int = 4, max_score: float = 5) -> DataFrame:
+    """Every hour's visitors against the same hour of the weeks before, to find tracking outages and floods.
+
+    Hours without any event get a row too. The score is the difference of the square roots, scaled so that
+    it would have a standard deviation of 1 if visitors came at random. The first week has nothing to go by.
+    """
+    actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
+
+    silent_until = F.coalesce(F.lead("active_hour").over(Window.orderBy("active_hour")) - 1, "active_hour")
+    hours = (
+        actions.groupBy(F.floor(F.col("timestamp_ms") / HOUR_MS).alias("active_hour"))
+        .agg(F.count_distinct("visitorid").alias("visitors"))
+        .withColumn("silent_until", silent_until)
+        .withColumn("hour", F.explode(F.sequence("active_hour", "silent_until")))
+        .withColumn("visitors", F.when(F.col("hour") == F.col("active_hour"), F.col("visitors")).otherwise(0))
+    )
+    weeks_before = Window.partitionBy(F.pmod("hour", F.lit(HOURS_PER_WEEK))).orderBy("hour").rowsBetween(-weeks, -1)
+    noise = F.sqrt(1 + F.try_divide(F.lit(1), F.count("*").over(weeks_before))) / 2
+    finding = F.when(F.col("score") < -max_score, "drop").when(F.col("score") > max_score, "surge")
+    return (
+        hours.withColumn("expected_visitors", F.avg("visitors").over(weeks_before))
+        .withColumn("score", (F.sqrt("visitors") - F.sqrt("expected_visitors")) / noise)
+        .withColumn("hour_start", F.timestamp_millis(F.col("hour") * HOUR_MS))
+        .select("hour_start", "visitors", "expected_visitors", "score", finding.alias("finding"))
+    )
+
+
 def context_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per province and keyword, how many facts lack context, and so drop out of the report's context segments.
 

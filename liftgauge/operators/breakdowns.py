@@ -3,9 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from liftgauge.functions.clickstream import ARMS, PURCHASE, category_keyword, experiment_variant, utc_date
+from liftgauge.functions.clickstream import (
+    ARMS,
+    EVENT_NAMES,
+    KEYWORDS,
+    PURCHASE,
+    category_keyword,
+    experiment_variant,
+    utc_date,
+)
 from liftgauge.functions.statistics import ALPHA, conversion_test, normal_p_value, student_p_values, welch_test
-from liftgauge.operators.events import assign_categories
+from liftgauge.operators.events import assign_categories, holiday_days
 from liftgauge.operators.models import assign_provinces, build_facts
 from liftgauge.operators.sessions import build_sessions, distinct_events, sessionize
 
@@ -82,29 +90,67 @@ def signal_band_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     holidays = spark.read.parquet(f"{data_dir}/holiday_calendar.parquet")
     trends = spark.read.parquet(f"{data_dir}/search_trends.parquet")
 
-    events = assign_categories(sessionize(distinct_events(actions)), categories)
+    # Only distinct sessions are counted, so repeated rows can stay.
+    events = assign_categories(sessionize(actions.withColumnsRenamed(EVENT_NAMES)), categories)
     facts = build_facts(events, provinces, holidays, trends).where(F.col("user_tenure_days") > 0)
 
     trend, income = F.col("trend_score_normalized"), F.nanvl("income_index_normalized", F.lit(None))
-    bands = {
-        "holiday": F.when(F.col("is_holiday") == 1, "yes").when(F.col("is_holiday") == 0, "no"),
-        "trend": F.when(trend >= HIGH_TREND, "high").when(trend < HIGH_TREND, "low"),
-        "income": F.when(income >= HIGH_INCOME, "high").when(income < HIGH_INCOME, "low"),
-        "keyword": category_keyword(),
-    }
-    session = ["session_id", "experiment_variant", "converted"]
-    # A session has at most a few dozen combinations of bands. Once these are together, they can be unpivoted
-    # and made distinct without shuffling four times as many rows.
+    bands = [
+        ("holiday", "yes", F.col("is_holiday") == 1),
+        ("holiday", "no", F.col("is_holiday") == 0),
+        ("holiday", "unknown", F.col("is_holiday").isNull()),
+        ("trend", "high", trend >= HIGH_TREND),
+        ("trend", "low", trend < HIGH_TREND),
+        ("trend", "unknown", trend.isNull()),
+        ("income", "high", income >= HIGH_INCOME),
+        ("income", "low", income < HIGH_INCOME),
+        ("income", "unknown", income.isNull()),
+        *[("keyword", keyword, F.col("keyword") == keyword) for keyword in KEYWORDS],
+    ]
+
+    # Each band is one bit, so that a session goes through the shuffle as one row and not once per band.
+    band_bits = sum(F.when(condition, 1 << number).otherwise(0) for number, (_, _, condition) in enumerate(bands))
     counts = (
-        facts.select(*session, *[F.coalesce(band, F.lit("unknown")).alias(name) for name, band in bands.items()])
-        .distinct()
-        .repartition("session_id")
-        .select(*session, F.explode(F.map_from_arrays(F.lit(list(bands)), F.array(*bands))).alias("signal_name", "band"))
-        .distinct()
-        .groupBy("signal_name", "band")
+        facts.withColumn("keyword", category_keyword())
+        .groupBy("user_id", "session_id", "converted")
+        .agg(F.bit_or(band_bits).alias("band_bits"))
+        .withColumn("experiment_variant", experiment_variant())
+        .withColumn("band_no", F.explode(F.lit(list(range(len(bands))))))
+        .where(F.getbit("band_bits", "band_no") == 1)
+        .groupBy("band_no")
         .pivot("experiment_variant", ARMS)
         .agg(F.count("converted").alias("sessions"), F.sum("converted").alias("converted"))
         .dropna()
+        .select(
+            F.get(F.lit([signal for signal, _, _ in bands]), "band_no").alias("signal_name"),
+            F.get(F.lit([band for _, band, _ in bands]), "band_no").alias("band"),
+            "*",
+        )
+    )
+    return conversion_test(counts).drop("band_no", "control_converted", "treatment_converted")
+
+
+def holiday_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversion test on each single holiday, beside one for the other weekends and one for ordinary weekdays.
+
+    It shows whether the lift on context days comes from all of them or from a few. Returning sessions count on
+    the UTC date of their start.
+    """
+    actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
+    provinces = spark.read.parquet(f"{data_dir}/province_income.parquet")
+    holidays = spark.read.parquet(f"{data_dir}/holiday_calendar.parquet")
+
+    day = utc_date("start_ms")
+    kind = F.when(F.col("holiday_on").isNotNull(), "holiday").when(F.weekday(day) >= 5, "weekend").otherwise("weekday")
+    counts = (
+        assign_provinces(build_sessions(actions), provinces)
+        .where(F.col("is_returning"))
+        .join(holiday_days(holidays), day == F.col("holiday_on"), "left")
+        .withColumn("day_kind", kind)
+        .groupBy("day_kind", "holiday_on", "holiday_name")
+        .pivot("experiment_variant", ARMS)
+        .agg(F.count("converted").alias("sessions"), F.sum("converted").alias("converted"))
+        .fillna(0)
     )
     return conversion_test(counts).drop("control_converted", "treatment_converted")
 
@@ -117,7 +163,8 @@ def context_interaction_test(spark: SparkSession, data_dir: str) -> DataFrame:
     holidays = spark.read.parquet(f"{data_dir}/holiday_calendar.parquet")
     trends = spark.read.parquet(f"{data_dir}/search_trends.parquet")
 
-    events = assign_categories(sessionize(distinct_events(actions)), categories)
+    # Only distinct sessions are counted, so repeated rows can stay.
+    events = assign_categories(sessionize(actions.withColumnsRenamed(EVENT_NAMES)), categories)
     rate = F.avg("converted")
     day_kinds = (
         build_facts(events, provinces, holidays, trends)

@@ -11,7 +11,7 @@ from liftgauge.functions.clickstream import CART, DAY_MS, PURCHASE, event_id, is
 from liftgauge.functions.statistics import ALPHA, conversion_test
 from liftgauge.operators.events import EVENT_COLUMNS, SAMPLE_PERCENT, SAMPLE_SALT, flag_context_days, load_events
 from liftgauge.operators.models import build_facts, measure_sessions
-from liftgauge.operators.readouts import compare_arms
+from liftgauge.operators.readouts import compare_arms, measure_arms
 from liftgauge.operators.sessions import build_sessions, distinct_events, sessionize
 from liftgauge.workspace import new_run_folder
 
@@ -136,11 +136,16 @@ def effect_recovery(spark: SparkSession, data_dir: str, destination: str | None
     holidays = spark.read.parquet(f"{data_dir}/holiday_calendar.parquet")
     trends = spark.read.parquet(f"{data_dir}/search_trends.parquet")
 
-    observed = compare_arms(build_facts(measure_sessions(events), provinces, holidays, trends))
-    planted = compare_arms(build_facts(measure_sessions(plant_effect(events)), provinces, holidays, trends))
-    return observed.select(F.lit("observed").alias("scenario"), "*").unionByName(
-        planted.select(F.lit("planted").alias("scenario"), "*")
-    )
+    # The effect never touches the control arm, so its observed figures serve in both scenarios.
+    planted_events = plant_effect(events.where(F.col("is_treatment")))
+    planted = measure_arms(build_facts(measure_sessions(planted_events), provinces, holidays, trends))
+    observed = measure_arms(build_facts(measure_sessions(events), provinces, holidays, trends))
+    is_control = F.col("experiment_variant") == "control"
+    scenarios = F.when(is_control, F.lit(["observed", "planted"])).otherwise(F.lit(["observed"]))
+
+    observed = observed.withColumn("scenario", F.explode(scenarios))
+    planted = planted.withColumn("scenario", F.lit("planted"))
+    return compare_arms(observed.unionByName(planted), by=("scenario", "segment"))
 
 
 def aa_calibration(spark: SparkSession, data_dir: str, salt: str = "aa_") -> DataFrame:

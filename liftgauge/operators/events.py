@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from liftgauge.functions.clickstream import EVENT_NAMES, event_id, is_treatment, md5_mod, utc_date
+from liftgauge.functions.clickstream import ACTION_SCHEMA, EVENT_NAMES, MINUTE_MS, event_id, is_treatment, md5_mod, utc_date
 from liftgauge.operators.sessions import distinct_events, sessionize
 from liftgauge.workspace import new_run_folder
 
@@ -114,10 +114,22 @@ def latest_event_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def earliest_actions(spark: SparkSession, data_dir: str, row_limit: int = 250_000) -> DataFrame:
-    """The first raw rows in time, for a trial run. The order covers every column, so the extract is repeatable."""
+    """The first raw rows in time, for a trial run. The order covers every column, so the extract is repeatable.
+
+    A plain sort and limit would send up to ``row_limit`` rows from every input split to one task. Counting the
+    rows per minute first shows where the limit falls, and all later rows stay behind.
+    """
+    actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet").select(*ACTION_SCHEMA.names)
+
+    cut_off_ms = (
+        actions.groupBy(F.floor(F.col("timestamp_ms") / MINUTE_MS).alias("minute"))
+        .agg(F.count("*").alias("rows"), F.max("timestamp_ms").alias("last_ms"))
+        .withColumn("rows_before", F.sum("rows").over(Window.orderBy("minute")) - F.col("rows"))
+        .where(F.col("rows_before") < row_limit)
+        .agg(F.max("last_ms"))
+    )
     return (
-        spark.read.parquet(f"{data_dir}/shop_actions.parquet")
-        .select("timestamp_ms", "visitorid", "event_type", "itemid", "transactionid", "delivered_on")
+        actions.where(F.col("timestamp_ms") <= cut_off_ms.scalar())
         .orderBy("timestamp_ms", "visitorid", "itemid", "event_type", "transactionid", "delivered_on")
         .limit(row_limit)
     )
@@ -129,7 +141,7 @@ def stable_user_sample(
     """All raw rows of a fixed share of the users. Membership depends on the id alone, so it holds as data grows."""
     return (
         spark.read.parquet(f"{data_dir}/shop_actions.parquet")
-        .select("timestamp_ms", "visitorid", "event_type", "itemid", "transactionid", "delivered_on")
+        .select(*ACTION_SCHEMA.names)
         .withColumn("sample_bucket", md5_mod(F.concat(F.lit(salt), "visitorid"), 100).cast("int"))
         .where(F.col("sample_bucket") < percent)
     )

@@ -20,7 +20,7 @@ from liftgauge.functions.clickstream import (
     utc_date,
 )
 from liftgauge.operators.events import assign_categories, flag_context_days
-from liftgauge.operators.sessions import SESSION_GAP_MS, activity_slots, distinct_events, label_sessions
+from liftgauge.operators.sessions import SESSION_GAP_MS, activity_slots, distinct_events, label_sessions, sessionize
 from liftgauge.workspace import new_run_folder
 
 FUNNEL_STAGES = [VIEW, CART, PURCHASE]
@@ -162,6 +162,39 @@ def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def order_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, basket size and time to order per arm and day context.
+
+    The main report counts every purchased item, so larger baskets weigh more there. Here an order counts once. An
+    order is a user's purchases with one order id; a session's purchases without an id are taken as one order.
+    """
+    actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
+    holidays = spark.read.parquet(f"{data_dir}/holiday_calendar.parquet")
+
+    session_without_id = F.when(F.col("transaction_id").isNull(), F.col("session_start_ms"))
+    orders = (
+        sessionize(distinct_events(actions))
+        .where(F.col("event_type") == PURCHASE)
+        .groupBy("user_id", "transaction_id", session_without_id.alias("session_without_id"))
+        .agg(
+            F.min("session_start_ms").alias("session_start_ms"),
+            F.min("timestamp_ms").alias("ordered_ms"),
+            F.count_distinct("item_id").alias("items"),
+        )
+    )
+    return (
+        flag_context_days(orders, utc_date("session_start_ms"), holidays)
+        .groupBy(experiment_variant().alias("experiment_variant"), "context_active")
+        .agg(
+            F.count("*").alias("order_count"),
+            F.count_distinct("user_id").alias("buying_users"),
+            F.avg("items").alias("mean_basket_items"),
+            F.avg((F.col("items") > 1).cast("int")).alias("multi_item_share"),
+            (F.avg(F.col("ordered_ms") - F.col("session_start_ms")) / 1000).alias("mean_time_to_order_seconds"),
+        )
+    )
+
+
 def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users of each arm and enrolment week come back in each later week. Weeks start on Monday, UTC.
 

@@ -3,8 +3,6 @@
 Training passes over its input many times, so each job first writes its examples to a table in the shared folder.
 """
 
-import math
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -12,7 +10,16 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from liftgauge.functions.clickstream import DAY_MS, EVENT_NAMES, KEYWORDS, category_keyword, is_treatment, utc_date
+from liftgauge.functions.clickstream import (
+    ARMS,
+    DAY_MS,
+    EVENT_NAMES,
+    KEYWORDS,
+    category_keyword,
+    is_treatment,
+    utc_date,
+)
+from liftgauge.functions.statistics import conversion_test
 from liftgauge.operators.events import assign_categories, flag_context_days
 from liftgauge.operators.models import DEFAULT_TREND_SCORE, assign_provinces, regional_interest
 from liftgauge.operators.sessions import build_sessions
@@ -32,7 +39,7 @@ def fit_conversion_model(examples: DataFrame, features: list[str], ridge: float)
         return F.lit((converted + 1) / (sessions + 2))
 
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
-    model = LogisticRegression(labelCol="converted", regParam=ridge).fit(vectors)
+    model = LogisticRegression(labelCol="converted", regParam=ridge, tol=1e-3).fit(vectors)
     weights = model.coefficients.toArray().tolist()
     log_odds = model.intercept + sum(weight * F.col(name) for weight, name in zip(weights, features))
     return 1 / (1 + F.exp(-F.greatest(F.lit(-MAX_LOG_ODDS), F.least(F.lit(MAX_LOG_ODDS), log_odds))))
@@ -175,6 +182,34 @@ def user_uplift_scores(spark: SparkSession, data_dir: str, held_out_percent: int
     )
 
 
+def uplift_calibration(spark: SparkSession, data_dir: str, band_basis_points: int = 100) -> DataFrame:
+    """Check the uplift scores on the held-out users: the lift measured in each band of predicted uplift."""
+    band = F.floor(F.col("uplift") * 10_000 / band_basis_points) * band_basis_points
+    bands = (
+        user_uplift_scores(spark, data_dir)
+        .where(F.col("held_out"))
+        .withColumn("from_basis_points", band.cast("int"))
+        .groupBy("from_basis_points")
+        .pivot("experiment_variant", ARMS)
+        .agg(
+            F.sum("total_sessions").alias("sessions"),
+            F.sum("converted_sessions").alias("converted"),
+            F.sum(F.col("uplift") * F.col("total_sessions")).alias("gain"),
+        )
+        .fillna(0)
+    )
+    sessions = F.col("control_sessions") + F.col("treatment_sessions")
+    return conversion_test(bands).select(
+        "from_basis_points",
+        "control_sessions",
+        "treatment_sessions",
+        ((F.col("control_gain") + F.col("treatment_gain")) / sessions).alias("predicted_lift"),
+        "lift",
+        "z_stat",
+        "p_value",
+    )
+
+
 def behaviour_segments(spark: SparkSession, data_dir: str, segments: int = 5, seed: int = 1) -> DataFrame:
     """Group the users by k-means on the logarithms of their session, view, cart and purchase counts.
 

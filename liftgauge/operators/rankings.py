@@ -13,12 +13,13 @@ from liftgauge.functions.clickstream import (
     utc_date,
 )
 from liftgauge.operators.events import assign_categories, holiday_days
-from liftgauge.operators.models import DEFAULT_TREND_SCORE
+from liftgauge.operators.models import DEFAULT_TREND_SCORE, assign_provinces
 from liftgauge.operators.sessions import SESSION_GAP_MS, distinct_events
 from liftgauge.workspace import new_run_folder
 
 LIST_LENGTH = 10
 POPULARITY_DAYS = 30
+HELD_OUT_DAYS = 28
 
 # What full search interest in an item's keyword adds to its boost: always, on holidays, and at the top income.
 TREND_WEIGHT = 0.5
@@ -38,12 +39,14 @@ def trailing_purchases(actions: DataFrame, days: int = POPULARITY_DAYS) -> DataF
     active_dates = actions.select(utc_date("timestamp_ms").alias("ranking_date")).distinct()
     following_dates = F.sequence(F.date_add("bought_on", 1), F.date_add("bought_on", days))
     # An item has at most one row per day here. With those together, the exploded rows add up without a shuffle.
+    # The number of partitions is fixed, since adaptive execution would size them before they multiply.
+    partitions = int(actions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         distinct_events(actions)
         .where(F.col("event_type") == PURCHASE)
         .groupBy("item_id", utc_date("timestamp_ms").alias("bought_on"))
         .agg(F.count("*").alias("purchases"))
-        .repartition("item_id")
+        .repartition(partitions, "item_id")
         .withColumn("ranking_date", F.explode(following_dates))
         .groupBy("ranking_date", "item_id")
         .agg(F.sum("purchases").alias("purchase_count"))
@@ -131,12 +134,44 @@ def ranking_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ranking_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay both arms' rankings against each province's purchases: does the context boost list more of them?
+
+    Only purchases that one ranking lists and the other doesn't tell them apart, so ``z_stat`` is McNemar's. It is
+    positive where the context-aware ranking does better.
+    """
+    actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
+    provinces = spark.read.parquet(f"{data_dir}/province_income.parquet")
+
+    plain = popularity_ranking(spark, data_dir).select("ranking_date", "item_id", F.lit(True).alias("in_plain"))
+    boosted = context_aware_ranking(spark, data_dir).select(
+        "ranking_date", "province", "item_id", F.lit(True).alias("in_boosted")
+    )
+    gained, lost = F.col("gained_hits"), F.col("lost_hits")
+    return (
+        assign_provinces(distinct_events(actions).where(F.col("event_type") == PURCHASE), provinces)
+        .withColumn("ranking_date", utc_date("timestamp_ms"))
+        .join(plain, ["ranking_date", "item_id"], "left")
+        .join(boosted, ["ranking_date", "province", "item_id"], "left")
+        .fillna(False)
+        .groupBy("province")
+        .agg(
+            F.count("*").alias("purchase_count"),
+            F.count_if("in_plain").alias("popularity_hits"),
+            F.count_if("in_boosted").alias("context_aware_hits"),
+            F.count_if(F.col("in_boosted") & ~F.col("in_plain")).alias("gained_hits"),
+            F.count_if(F.col("in_plain") & ~F.col("in_boosted")).alias("lost_hits"),
+        )
+        .withColumn("z_stat", F.try_divide(gained - lost, F.sqrt(gained + lost)))
+    )
+
+
 def item_recommender(
     spark: SparkSession,
     data_dir: str,
     destination: str | None = None,
     list_length: int = LIST_LENGTH,
-    held_out_days: int = 28,
+    held_out_days: int = HELD_OUT_DAYS,
 ) -> DataFrame:
     """Personal recommendations from an item-to-item model, learned without the most recent days.
 
@@ -202,3 +237,43 @@ def item_recommender(
         .select("user_id", F.row_number().over(best_first).alias("item_rank"), "item_id", "score")
         .where(F.col("item_rank") <= list_length)
     )
+
+
+def recommender_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the personal recommender on the days it didn't learn from, against the popularity ranking.
+
+    For each list length, a hit rate is the share of the known users who came back and then touched a listed item.
+    The popularity ranking is that of the first held-out day.
+    """
+    actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
+
+    last_date = actions.agg(F.max("timestamp_ms").alias("last_ms")).select(utc_date("last_ms")).first()[0]
+    first_held_out = F.date_sub(F.lit(last_date), HELD_OUT_DAYS - 1)
+    popular = popularity_ranking(spark, data_dir).where(F.col("ranking_date") == first_held_out)
+    touched = (
+        distinct_events(actions)
+        .where(F.col("event_type").isin(list(INTERACTION_WEIGHTS)))
+        .groupBy("user_id", "item_id")
+        .agg(F.min("timestamp_ms").alias("first_ms"), F.max("timestamp_ms").alias("last_ms"))
+        .withColumn("is_held_out", utc_date("last_ms") >= first_held_out)
+    )
+    best_ranks = (
+        touched.join(popular.select("item_id", F.col("item_rank").alias("popular_rank")), "item_id", "left")
+        .join(item_recommender(spark, data_dir), ["user_id", "item_id"], "left")
+        .groupBy("user_id")
+        .agg(
+            (F.bool_or("is_held_out") & (F.min(utc_date("first_ms")) < first_held_out)).alias("came_back"),
+            F.min(F.when(F.col("is_held_out"), F.col("item_rank"))).alias("personal"),
+            F.min(F.when(F.col("is_held_out"), F.col("popular_rank"))).alias("popularity"),
+        )
+        .where(F.col("came_back"))
+    )
+    is_hit = {name: (F.col(name) <= F.col("list_length")).eqNullSafe(True) for name in ("personal", "popularity")}
+    return (
+        best_ranks.withColumn("list_length", F.explode(F.sequence(F.lit(1), F.lit(LIST_LENGTH))))
+        .groupBy("list_length")
+        .agg(
+            F.count("*").alias("total_users"),
+            *[F.avg(hit.cast("int")).alias(f"{name}_hit_rate") for name, hit in is_hit.items()],
+        )
+    )

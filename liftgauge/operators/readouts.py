@@ -3,11 +3,14 @@
 Each of the three comes as a final figure, and as a trace over time or by slice.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from liftgauge.functions.clickstream import ARMS, is_treatment, utc_date
+from liftgauge.functions.clickstream import ARMS, EVENT_KEY, EVENT_NAMES, PURCHASE, experiment_variant, is_treatment, utc_date
 from liftgauge.functions.statistics import (
+    ALPHA,
     SRM_CRITICAL_VALUE,
     conversion_test,
     normal_p_value,
@@ -25,54 +28,75 @@ CONTEXT_DAYS = "Context Active (Holidays & Weekends)"
 OTHER_DAYS = "Non-Context Days (Weekdays)"
 
 
-def compare_arms(facts: DataFrame, segments: dict[str, Column] | None = None) -> DataFrame:
-    """Test conversion and time to purchase among returning users, in every segment that has both arms.
+def measure_arms(facts: DataFrame, segments: dict[str, Column] | None = None) -> DataFrame:
+    """Per segment and arm of the returning users: users, sessions, converted sessions, and time to purchase.
 
     ``segments`` maps labels to conditions on the fact rows, and they may overlap. A session counts once in each
-    segment where it has a row. Time to purchase has one observation per purchased item; the ``conversions``
-    columns count those. Both p-values use the normal tail, so ``ttp_p_value`` is too low for very few purchases.
+    segment where it has a row. ``count``, ``mean`` and ``variance`` describe the seconds to purchase, with one
+    observation per purchased item.
     """
     if segments is None:
         segments = {OVERALL: F.lit(True), CONTEXT_DAYS: F.col("context_active"), OTHER_DAYS: ~F.col("context_active")}
-    labels = F.array(*[F.when(condition, label) for label, condition in segments.items()])
+    flags = {f"in_segment_{number}": condition for number, condition in enumerate(segments.values())}
+    labels = F.array(*[F.when(F.col(flag), label) for flag, label in zip(flags, segments)])
 
     # Whole milliseconds add up without rounding error, so the means don't depend on the order of the rows.
     ttp_ms = F.rint(F.col("time_to_purchase_seconds") * 1000)
-    sessions = (
+    session_parts = (
         facts.where(F.col("user_tenure_days") > 0)
-        .withColumn("segment", F.explode(labels))
-        .where(F.col("segment").isNotNull())
-        .groupBy("segment", "experiment_variant", "user_id", "session_id")
+        .withColumns(flags)
+        .groupBy("user_id", "session_id", "converted", *flags)
         .agg(
-            F.max("converted").alias("converted"),
-            F.count(ttp_ms).alias("purchases"),
-            F.sum(ttp_ms).alias("ttp_total"),
-            F.sum(ttp_ms * ttp_ms).alias("ttp_squares"),
+            F.count(ttp_ms).alias("count"),
+            F.sum(ttp_ms).alias("total"),
+            F.sum(ttp_ms * ttp_ms).alias("squares"),
             F.min(ttp_ms).alias("fastest"),
             F.max(ttp_ms).alias("slowest"),
         )
     )
 
-    count, total = F.sum("purchases"), F.sum("ttp_total")
-    is_constant = F.min("fastest") == F.max("slowest")
-    scatter = F.when(is_constant, 0.0).otherwise(F.sum("ttp_squares") - F.try_divide(total * total, count))
-    arms = sessions.groupBy("segment", "experiment_variant").agg(
-        F.count_distinct("user_id").alias("users"),
-        F.count("*").alias("sessions"),
-        F.sum("converted").alias("converted"),
-        count.alias("count"),
-        F.try_divide(total, count * 1000).alias("mean"),
-        F.try_divide(scatter, (count - 1) * 1e6).alias("variance"),
+    # The calendar bounds a user's sessions, so one shuffle by user safely serves both distinct counts.
+    ttp_totals = [
+        *[F.sum(name).alias(name) for name in ("count", "total", "squares")],
+        F.min("fastest").alias("fastest"),
+        F.max("slowest").alias("slowest"),
+    ]
+    arms = (
+        session_parts.repartition("user_id")
+        .withColumn("segment", F.explode(labels))
+        .where(F.col("segment").isNotNull())
+        .groupBy("user_id", "segment", "session_id", "converted")
+        .agg(*ttp_totals)
+        .groupBy("user_id", "segment")
+        .agg(F.count("*").alias("sessions"), F.sum("converted").alias("converted"), *ttp_totals)
+        .groupBy("segment", experiment_variant().alias("experiment_variant"))
+        .agg(F.count("*").alias("users"), *[F.sum(name).alias(name) for name in ("sessions", "converted")], *ttp_totals)
+    )
+
+    count, total = F.col("count"), F.col("total")
+    is_constant = F.col("fastest") == F.col("slowest")
+    scatter = F.when(is_constant, 0.0).otherwise(F.col("squares") - F.try_divide(total * total, count))
+    return (
+        arms.withColumn("mean", F.try_divide(total, count * 1000))
+        .withColumn("variance", F.try_divide(scatter, (count - 1) * 1e6))
+        .drop("total", "squares", "fastest", "slowest")
     )
+
+
+def compare_arms(arms: DataFrame, by: tuple[str, ...] = ("segment",)) -> DataFrame:
+    """Test conversion and time to purchase on the rows of ``measure_arms``, wherever both arms are present.
+
+    The ``conversions`` columns count purchased items, not converted sessions. Both p-values use the normal tail,
+    so ``ttp_p_value`` is too low when there are very few purchases.
+    """
     paired = (
-        arms.groupBy("segment")
+        arms.groupBy(*by)
         .pivot("experiment_variant", ARMS)
         .agg(*[F.first(name).alias(name) for name in ("users", "sessions", "converted", "count", "mean", "variance")])
         .dropna(subset=["control_sessions", "treatment_sessions"])
     )
-
     return welch_test(conversion_test(paired)).select(
-        "segment",
+        *by,
         "control_users",
         "treatment_users",
         "control_sessions",
@@ -95,18 +119,25 @@ def compare_arms(facts: DataFrame, segments: dict[str, Column] | None = None) ->
     )
 
 
-def significance_report(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Replace the table ``significance_report``, the main readout: both tests, overall and by day context."""
-    destination = destination or new_run_folder(spark, "significance_report")
-    actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
+def arm_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unrounded figures behind the significance report, with one row per segment and arm."""
+    actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet").withColumnsRenamed(EVENT_NAMES)
     categories = spark.read.parquet(f"{data_dir}/category_tree.parquet")
     provinces = spark.read.parquet(f"{data_dir}/province_income.parquet")
     holidays = spark.read.parquet(f"{data_dir}/holiday_calendar.parquet")
     trends = spark.read.parquet(f"{data_dir}/search_trends.parquet")
 
-    events = assign_categories(sessionize(distinct_events(actions)), categories)
-    report = compare_arms(build_facts(events, provinces, holidays, trends))
-    report.write.mode("overwrite").saveAsTable(
+    # Only purchases are counted one by one, so the other rows are spared the shuffle that drops repeats.
+    is_purchase = F.col("event_type") == PURCHASE
+    events = distinct_events(actions.where(is_purchase)).unionByName(actions.where(~is_purchase).select(*EVENT_KEY))
+    events = assign_categories(sessionize(events, activity=actions), categories)
+    return measure_arms(build_facts(events, provinces, holidays, trends))
+
+
+def significance_report(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Replace the table ``significance_report``, the main readout: both tests, overall and by day context."""
+    destination = destination or new_run_folder(spark, "significance_report")
+    compare_arms(arm_statistics(spark, data_dir)).write.mode("overwrite").saveAsTable(
         "significance_report", format="parquet", path=f"{destination}/significance_report"
     )
     return spark.table("significance_report")
@@ -132,6 +163,35 @@ def cumulative_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion_test(running).drop("control_converted", "treatment_converted")
 
 
+def sequential_test(spark: SparkSession, data_dir: str, typical_lift: float = 0.02) -> DataFrame:
+    """A daily p-value and interval for the conversion lift that stay valid however often they are looked at.
+
+    The z test raises false alarms if it is checked every day. This is the mixture sequential probability ratio
+    test (Johari and others, 2017), which weighs no lift against lifts with standard deviation ``typical_lift``.
+    """
+    control, treatment = F.col("control_sessions"), F.col("treatment_sessions")
+    pooled = (control * F.col("control_cvr") + treatment * F.col("treatment_cvr")) / (control + treatment)
+    lift_variance = F.try_divide(pooled * (1 - pooled) * (control + treatment), control.cast("double") * treatment)
+
+    variance, mixed_variance = F.col("variance"), F.col("variance") + typical_lift**2
+    scale = 2 * variance * mixed_variance / typical_lift**2
+    penalty = F.log(mixed_variance / variance) / 2
+    best_evidence = F.max(F.col("lift") ** 2 / scale - penalty).over(Window.orderBy("as_of_date"))
+    margin = F.sqrt(scale * (penalty - math.log(ALPHA)))
+    return (
+        cumulative_significance(spark, data_dir)
+        .withColumn("variance", F.nullif(lift_variance, F.lit(0.0)))
+        .select(
+            "as_of_date",
+            "lift",
+            (F.col("lift") - margin).alias("lower_bound"),
+            (F.col("lift") + margin).alias("upper_bound"),
+            F.least(F.lit(1.0), F.exp(-best_evidence)).alias("always_valid_p_value"),
+        )
+        .withColumn("may_stop", F.col("always_valid_p_value") < ALPHA)
+    )
+
+
 def summarize_guardrails(sessions: DataFrame) -> DataFrame:
     """The three guardrails per arm and ``user_segment``, from one row per session and segment.
 

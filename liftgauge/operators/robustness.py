@@ -290,7 +290,7 @@ def bootstrap_lift_intervals(
     # Resample 0 weighs every bucket once, and so gives the exact estimates.
     poisson_count = sum((F.col("draw") > probability).cast("int") for probability in POISSON_CDF)
     weight = F.col("weight")
-    effects = (
+    resampled = (
         totals.repartition(spark.sparkContext.defaultParallelism, "bucket")
         .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
         .withColumn("draw", uniform_draw(seed, "experiment_variant", "bucket", "resample"))
@@ -301,24 +301,23 @@ def bootstrap_lift_intervals(
             F.try_divide(F.sum(weight * F.col("converted")), F.sum(weight * F.col("sessions"))).alias("cvr"),
             F.try_divide(F.sum(weight * F.col("ttp_ms")), 1000 * F.sum(weight * F.col("purchases"))).alias("ttp"),
         )
-        .select(
-            "resample",
-            F.stack(
-                F.lit(2),
-                F.lit("cvr_lift"),
-                F.col("treatment_cvr") - F.col("control_cvr"),
-                F.lit("ttp_reduction"),
-                F.col("control_ttp") - F.col("treatment_ttp"),
-            ).alias("metric", "effect"),
-        )
-    )
-    resampled = F.when(F.col("resample") > 0, F.col("effect"))
-    return effects.groupBy("metric").agg(
-        F.max(F.when(F.col("resample") == 0, F.col("effect"))).alias("estimate"),
-        F.percentile(resampled, 0.025).alias("lower_bound"),
-        F.percentile(resampled, 0.975).alias("upper_bound"),
     )
 
+    metrics = {
+        "cvr_lift": F.col("treatment_cvr") - F.col("control_cvr"),
+        "ttp_reduction": F.col("control_ttp") - F.col("treatment_ttp"),
+    }
+    intervals = [
+        F.struct(
+            F.lit(metric).alias("metric"),
+            F.max(F.when(F.col("resample") == 0, effect)).alias("estimate"),
+            F.percentile(F.when(F.col("resample") > 0, effect), 0.025).alias("lower_bound"),
+            F.percentile(F.when(F.col("resample") > 0, effect), 0.975).alias("upper_bound"),
+        )
+        for metric, effect in metrics.items()
+    ]
+    return resampled.agg(F.array(*intervals).alias("intervals")).select(F.inline("intervals"))
+
 
 def randomization_test(spark: SparkSession, data_dir: str, reassignments: int = 2000, seed: int = 1) -> DataFrame:
     """A p-value for each province's conversion lift, from assigning its returning users to the arms afresh.

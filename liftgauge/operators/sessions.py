@@ -108,13 +108,14 @@ def build_sessions(actions: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFram
     )
 
 
-def sessionize(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+def sessionize(events: DataFrame, gap_ms: int = SESSION_GAP_MS, activity: DataFrame | None = None) -> DataFrame:
     """Give every event its session's id, start and outcome, and its user's first-seen time.
 
-    The join back is on user and slot, which spreads even an endless session over many tasks.
+    The sessions are those of ``activity``, by default the events themselves. The join back is on user and slot,
+    which spreads even an endless session over many tasks; adaptive execution splits a slot that is still too hot.
     """
     whole_session = Window.partitionBy("user_id", "session_start_ms")
-    slots = label_sessions(activity_slots(events, gap_ms), gap_ms).select(
+    slots = label_sessions(activity_slots(events if activity is None else activity, gap_ms), gap_ms).select(
         "user_id",
         "slot",
         "first_seen_ms",

@@ -16,7 +16,7 @@ from liftgauge.functions.statistics import SRM_PASS, sample_ratio_test
 from liftgauge.operators.events import fallback_categories, load_events, prepare_events
 from liftgauge.operators.models import build_cohorts, build_facts, build_signals, event_facts, measure_sessions
 from liftgauge.operators.planning import plan_from_store
-from liftgauge.operators.readouts import compare_arms, summarize_guardrails
+from liftgauge.operators.readouts import compare_arms, measure_arms, summarize_guardrails
 from liftgauge.plans.incremental import append_events
 from liftgauge.sources.action_files import (
     ACCEPTED_COLUMNS,
@@ -141,7 +141,7 @@ def publish_models(spark: SparkSession, store: str, raw_paths: dict[str, str] |
     facts.write.mode("overwrite").saveAsTable("event_facts", format="parquet", path=f"{store}/event_facts")
     facts = spark.table("event_facts")
 
-    compare_arms(facts).write.mode("overwrite").saveAsTable(
+    compare_arms(measure_arms(facts)).write.mode("overwrite").saveAsTable(
         "significance_report", format="parquet", path=f"{store}/significance_report"
     )
 
@@ -216,7 +216,7 @@ def check_models(spark: SparkSession, data_dir: str, destination: str | None = N
     """Build the two models that have declared keys, and test those keys."""
     destination = destination or new_run_folder(spark, "check_models")
     facts = event_facts(spark, data_dir, destination)
-    compare_arms(facts).write.mode("overwrite").saveAsTable(
+    compare_arms(measure_arms(facts)).write.mode("overwrite").saveAsTable(
         "significance_report", format="parquet", path=f"{destination}/significance_report"
     )
     return check_keys(spark, destination)
