@@ -251,10 +251,17 @@ def count_journey_steps(events: DataFrame) -> DataFrame:
     where the session ends. Rows are sorted only within their minute; the last row of a minute steps to the
     first row of the session's next one.
     """
-    stage = F.array_position(F.lit(FUNNEL_STAGES), F.col("event_type")) - 1
-    events = events.withColumns({"minute": F.floor(F.col("timestamp_ms") / MINUTE_MS), "stage": stage.cast("int")})
-    in_funnel, is_purchase = F.col("stage") >= 0, F.col("event_type") == PURCHASE
+    stage = (F.array_position(F.lit(FUNNEL_STAGES), F.col("event_type")) - 1).cast("int")
+    minute = F.floor(F.col("timestamp_ms") / MINUTE_MS)
     row = F.struct("timestamp_ms", "stage", "item_id", "category_id")
+    in_funnel, is_purchase = F.col("stage") >= 0, F.col("stage") == FUNNEL_STAGES.index(PURCHASE)
+    # The summary of the minutes and the sort within them share this one shuffle. The join below would add the
+    # null check to one of them only, and Spark reuses a shuffle only if the plans are equal.
+    events = (
+        events.withColumns({"minute": minute, "stage": stage})
+        .where(F.col("user_id").isNotNull() & F.col("minute").isNotNull())
+        .repartition("user_id", "minute")
+    )
 
     spans = events.groupBy("user_id", "minute").agg(
         F.min("timestamp_ms").alias("start_ms"),
@@ -271,12 +278,12 @@ def count_journey_steps(events: DataFrame) -> DataFrame:
         F.min("first_row").over(session.rowsBetween(Window.unboundedPreceding, -1)).alias("first_later_row"),
     )
 
-    within_minute = Window.partitionBy("user_id", "minute").orderBy("timestamp_ms", "stage", "item_id")
+    within_minute = Window.partitionBy("user_id", "minute").orderBy(in_funnel, "timestamp_ms", "stage", "item_id")
     return (
-        events.where(in_funnel)
-        .withColumn("next_row", F.lead(row).over(within_minute))
-        .join(minutes, ["user_id", "minute"], "left")
-        .where(~is_purchase & (F.col("bought_ms").isNull() | (F.col("timestamp_ms") <= F.col("bought_ms"))))
+        events.withColumn("next_row", F.lead(row).over(within_minute))
+        .where(in_funnel & ~is_purchase)
+        .join(minutes, ["user_id", "minute"])
+        .where(F.col("bought_ms").isNull() | (F.col("timestamp_ms") <= F.col("bought_ms")))
         .withColumn("next_row", F.coalesce("next_row", "first_later_row"))
         .groupBy(
             is_treatment().alias("is_treatment"),

@@ -227,18 +227,20 @@ def behaviour_segments(spark: SparkSession, data_dir: str, segments: int = 5, se
     users = build_sessions(actions).groupBy("user_id").agg(*[total.alias(name) for name, total in counts.items()])
     users.withColumns({f"log_{name}": F.log1p(name) for name in counts}).write.parquet(f"{scratch}/users")
     users = spark.read.parquet(f"{scratch}/users")
-    if users.isEmpty():
-        return users.select("user_id", *counts, F.lit(0).alias("segment_no"))
 
     # Sorted points make the seeded choice of starting centres independent of the order of the input.
     axes = [f"log_{name}" for name in counts]
     users.groupBy(*axes).agg(F.count("*").alias("users")).sortWithinPartitions(*axes).write.parquet(f"{scratch}/points")
+    points = spark.read.parquet(f"{scratch}/points")
+    segments = min(segments, points.count())
+    if segments < 2:
+        return users.select("user_id", *counts, F.lit(0).alias("segment_no"))
+
     assembler = VectorAssembler(inputCols=axes, outputCol="features")
-    model = KMeans(k=segments, weightCol="users", seed=seed, maxIter=50, tol=1e-3).fit(
-        assembler.transform(spark.read.parquet(f"{scratch}/points"))
-    )
+    k_means = KMeans(k=segments, weightCol="users", seed=seed, initSteps=segments, maxIter=50, tol=1e-3)
+    model = k_means.fit(assembler.transform(points))
 
     activity = [centre.sum() for centre in model.clusterCenters()]
-    by_activity = sorted(range(len(activity)), key=activity.__getitem__)
-    segment_no = F.array_position(F.lit(by_activity), F.col("prediction")) - 1
-    return model.transform(assembler.transform(users)).select("user_id", *counts, segment_no.cast("int").alias("segment_no"))
+    by_activity = sorted(range(segments), key=lambda cluster: activity[cluster])
+    segment_no = (F.array_position(F.lit(by_activity), F.col("prediction")) - 1).cast("int")
+    return model.transform(assembler.transform(users)).select("user_id", *counts, segment_no.alias("segment_no"))
