@@ -3,15 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from liftgauge.functions.clickstream import (
-    ARMS,
-    EVENT_NAMES,
-    KEYWORDS,
-    PURCHASE,
-    category_keyword,
-    experiment_variant,
-    utc_date,
-)
+from liftgauge.functions.clickstream import ARMS, KEYWORDS, PURCHASE, category_keyword, experiment_variant, utc_date
 from liftgauge.functions.statistics import ALPHA, conversion_test, normal_p_value, student_p_values, welch_test
 from liftgauge.operators.events import assign_categories, holiday_days
 from liftgauge.operators.models import assign_provinces, build_facts
@@ -55,16 +47,14 @@ def population_weighted_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     provinces = spark.read.parquet(f"{data_dir}/province_income.parquet")
 
     weight, rate = F.col("population_weight"), F.avg("converted")
-    # Spark orders NaN above infinity, so the upper bound excludes both.
-    weights = provinces.where((weight > 0) & (weight < float("inf"))).select("province", "population_weight")
+    # Spark orders NaN above infinity, so the upper bound on the weight excludes both.
     strata = (
         assign_provinces(build_sessions(actions), provinces)
-        .where(F.col("is_returning"))
-        .groupBy("province")
+        .where(F.col("is_returning") & (weight > 0) & (weight < float("inf")))
+        .groupBy("province", "population_weight")
         .pivot("experiment_variant", ARMS)
         .agg(rate.alias("rate"), (rate * (1 - rate) / F.count("converted")).alias("variance"))
         .dropna()
-        .join(weights, "province")
     )
     variance = F.sum(weight * weight * (F.col("control_variance") + F.col("treatment_variance")))
     return (
@@ -90,8 +80,7 @@ def signal_band_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     holidays = spark.read.parquet(f"{data_dir}/holiday_calendar.parquet")
     trends = spark.read.parquet(f"{data_dir}/search_trends.parquet")
 
-    # Only distinct sessions are counted, so repeated rows can stay.
-    events = assign_categories(sessionize(actions.withColumnsRenamed(EVENT_NAMES)), categories)
+    events = assign_categories(sessionize(distinct_events(actions)), categories)
     facts = build_facts(events, provinces, holidays, trends).where(F.col("user_tenure_days") > 0)
 
     trend, income = F.col("trend_score_normalized"), F.nanvl("income_index_normalized", F.lit(None))
@@ -163,8 +152,7 @@ def context_interaction_test(spark: SparkSession, data_dir: str) -> DataFrame:
     holidays = spark.read.parquet(f"{data_dir}/holiday_calendar.parquet")
     trends = spark.read.parquet(f"{data_dir}/search_trends.parquet")
 
-    # Only distinct sessions are counted, so repeated rows can stay.
-    events = assign_categories(sessionize(actions.withColumnsRenamed(EVENT_NAMES)), categories)
+    events = assign_categories(sessionize(distinct_events(actions)), categories)
     rate = F.avg("converted")
     day_kinds = (
         build_facts(events, provinces, holidays, trends)

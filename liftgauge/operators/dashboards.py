@@ -15,7 +15,7 @@ from liftgauge.functions.clickstream import (
 from liftgauge.operators.events import assign_categories
 from liftgauge.operators.models import assign_provinces
 from liftgauge.operators.sessions import build_sessions, distinct_events, sessionize
-from liftgauge.workspace import new_run_folder
+from liftgauge.workspace import MAX_BROADCAST_ROWS, new_run_folder
 
 # 2^14 registers give the distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -146,6 +146,8 @@ def category_subtree_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
     categories = spark.read.parquet(f"{data_dir}/category_tree.parquet")
     ancestors = category_ancestors(spark, data_dir).select("category_id", "ancestor_id")
+    if ancestors.count() <= MAX_BROADCAST_ROWS:
+        ancestors = F.broadcast(ancestors)
 
     counted = {"view_count": VIEW, "cart_count": CART, "purchase_count": PURCHASE}
     totals = [F.sum(name).alias(name) for name in counted]

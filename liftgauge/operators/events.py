@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from liftgauge.functions.clickstream import ACTION_SCHEMA, EVENT_NAMES, MINUTE_MS, event_id, is_treatment, md5_mod, utc_date
 from liftgauge.operators.sessions import distinct_events, sessionize
-from liftgauge.workspace import new_run_folder
+from liftgauge.workspace import MAX_BROADCAST_ROWS, new_run_folder
 
 EVENT_COLUMNS = [
     "event_id",
@@ -44,6 +44,8 @@ def assign_categories(items: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("categoryid").alias("category_id"),
         (F.row_number().over(Window.orderBy("categoryid")) - 1).cast("long").alias("category_no"),
     )
+    if id_count <= MAX_BROADCAST_ROWS:
+        numbered = F.broadcast(numbered)
     return (
         items.withColumn("category_no", md5_mod(F.col("item_id").cast("string"), id_count))
         .join(numbered, "category_no", "left")
@@ -54,9 +56,9 @@ def assign_categories(items: DataFrame, categories: DataFrame) -> DataFrame:
 def holiday_days(holidays: DataFrame) -> DataFrame:
     """One row per ``holiday_on`` date, with its first English name, so that a join on it can't multiply rows.
 
-    Only text of the exact form yyyy-MM-dd names a day.
+    Only text of the exact form yyyy-MM-dd names a day. The calendar bounds the result, so it is broadcast.
     """
-    return (
+    return F.broadcast(
         holidays.where(F.col("holiday_date").rlike(r"\A\d{4}-\d{2}-\d{2}\z"))
         .withColumn("holiday_on", F.col("holiday_date").try_cast("date"))
         .where(F.col("holiday_on").isNotNull())

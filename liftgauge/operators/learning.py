@@ -21,7 +21,7 @@ from liftgauge.functions.clickstream import (
 )
 from liftgauge.functions.statistics import conversion_test
 from liftgauge.operators.events import assign_categories, flag_context_days
-from liftgauge.operators.models import DEFAULT_TREND_SCORE, assign_provinces, regional_interest
+from liftgauge.operators.models import DEFAULT_TREND_SCORE, assign_provinces, trend_scores
 from liftgauge.operators.sessions import build_sessions
 from liftgauge.workspace import new_run_folder
 
@@ -32,14 +32,15 @@ MAX_LOG_ODDS = 20.0
 def fit_conversion_model(examples: DataFrame, features: list[str], ridge: float) -> Column:
     """Fit a logistic regression of ``converted`` on the features, and return its predicted chance as a column.
 
-    Examples that lack one of the two outcomes can't be regressed; they give their smoothed rate to everybody.
+    An example stands for as many sessions as its column ``sessions`` says. Examples that lack one of the two
+    outcomes can't be regressed; they give their smoothed rate to everybody.
     """
-    sessions, converted = examples.agg(F.count("*"), F.count_if(F.col("converted") == 1)).first()
-    if converted in (0, sessions):
-        return F.lit((converted + 1) / (sessions + 2))
+    outcomes = dict(examples.groupBy("converted").agg(F.sum("sessions")).collect())
+    if len(outcomes) < 2:
+        return F.lit((outcomes.get(1, 0) + 1) / (sum(outcomes.values()) + 2))
 
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
-    model = LogisticRegression(labelCol="converted", regParam=ridge, tol=1e-3).fit(vectors)
+    model = LogisticRegression(labelCol="converted", weightCol="sessions", regParam=ridge, tol=1e-3).fit(vectors)
     weights = model.coefficients.toArray().tolist()
     log_odds = model.intercept + sum(weight * F.col(name) for weight, name in zip(weights, features))
     return 1 / (1 + F.exp(-F.greatest(F.lit(-MAX_LOG_ODDS), F.least(F.lit(MAX_LOG_ODDS), log_odds))))
@@ -120,7 +121,8 @@ def conversion_propensity(spark: SparkSession, data_dir: str, held_out_days: int
 
     last_date = examples.agg(F.max(utc_date("end_ms"))).first()[0]
     is_held_out = F.datediff(F.lit(last_date), utc_date("start_ms")) < held_out_days
-    chance = fit_conversion_model(examples.where(~is_held_out), list(features), ridge=1e-3)
+    learning = examples.where(~is_held_out).withColumn("sessions", F.lit(1))
+    chance = fit_conversion_model(learning, list(features), ridge=1e-3)
     return examples.where(is_held_out).select("session_id", "user_id", "converted", chance.alias("score"))
 
 
@@ -144,7 +146,8 @@ def user_uplift_scores(spark: SparkSession, data_dir: str, held_out_percent: int
         .agg(F.min(F.struct("timestamp_ms", "item_id")).alias("arrival"))
         .select("user_id", "arrival.item_id")
     )
-    sessions = assign_provinces(build_sessions(actions).join(assign_categories(arrivals, categories), "user_id"), provinces)
+    users = assign_provinces(assign_categories(arrivals, categories), provinces)
+    sessions = build_sessions(actions).join(users, "user_id")
     income = F.col("income_index")
     has_income = F.coalesce(F.abs(income) < float("inf"), F.lit(False))
     features = {
@@ -159,14 +162,17 @@ def user_uplift_scores(spark: SparkSession, data_dir: str, held_out_percent: int
     examples = (
         flag_context_days(sessions, utc_date("start_ms"), holidays)
         .withColumn("keyword", category_keyword())
-        .join(regional_interest(provinces, trends), ["province", "keyword"], "left")
+        .join(trend_scores(trends), ["province", "keyword"], "left")
         .withColumn("held_out", F.pmod(F.xxhash64("user_id"), F.lit(100)) < held_out_percent)
         .withColumns(features)
     )
-    examples.select(*user, "converted", *features).write.parquet(scratch)
-    examples = spark.read.parquet(scratch)
+    examples.select(*user, "converted", *features).write.parquet(f"{scratch}/examples")
+    examples = spark.read.parquet(f"{scratch}/examples")
 
-    learning = examples.where(~F.col("held_out"))
+    # The features take few values, so pooling equal examples leaves little to train on.
+    learning = examples.where(~F.col("held_out")).groupBy("experiment_variant", "converted", *features)
+    learning.agg(F.count("*").alias("sessions")).write.parquet(f"{scratch}/learning")
+    learning = spark.read.parquet(f"{scratch}/learning")
     treated = F.col("experiment_variant") == "treatment"
     control_chance = fit_conversion_model(learning.where(~treated), list(features), ridge=1e-2)
     treatment_chance = fit_conversion_model(learning.where(treated), list(features), ridge=1e-2)

@@ -1,8 +1,4 @@
-"""The tables that the readouts stand on: user cohorts, daily context signals and event facts.
-
-Joins to the context tables carry no broadcast hint. Spark broadcasts them as long as their measured size allows,
-and falls back to a shuffle if one outgrows that.
-"""
+"""The tables that the readouts stand on: user cohorts, daily context signals and event facts."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,22 +17,23 @@ from liftgauge.functions.clickstream import (
 )
 from liftgauge.operators.events import assign_categories, holiday_days
 from liftgauge.operators.sessions import SESSION_GAP_MS, distinct_events, sessionize
-from liftgauge.workspace import new_run_folder
+from liftgauge.workspace import MAX_BROADCAST_ROWS, new_run_folder
 
 # The middle of the 0 to 100 scale of search interest stands in for a missing score.
 DEFAULT_TREND_SCORE = 50
 
 
 def assign_provinces(users: DataFrame, provinces: DataFrame) -> DataFrame:
-    """Add ``province``. The export has none, so the remainder of ``user_id`` picks one from the list in name order.
+    """Add a province's columns. The export names none, so the remainder of ``user_id`` picks one in name order.
 
     A negative remainder finds no province. Such users are outside the experiment, and their rows are left out.
     """
-    numbered = provinces.select(
-        "province", (F.row_number().over(Window.orderBy("province")) - 1).cast("long").alias("province_no")
-    )
+    province_count = provinces.count()
+    numbered = provinces.withColumn("province_no", (F.row_number().over(Window.orderBy("province")) - 1).cast("long"))
+    if province_count <= MAX_BROADCAST_ROWS:
+        numbered = F.broadcast(numbered)
     return (
-        users.withColumn("province_no", F.try_mod("user_id", F.lit(provinces.count())))
+        users.withColumn("province_no", F.try_mod("user_id", F.lit(province_count)))
         .join(numbered, "province_no")
         .drop("province_no")
     )
@@ -50,19 +47,15 @@ def build_cohorts(events: DataFrame, provinces: DataFrame) -> DataFrame:
     )
 
 
-def regional_interest(provinces: DataFrame, trends: DataFrame) -> DataFrame:
-    """Income and search interest per province and keyword; one row with a null keyword if a province has no trends.
+def trend_scores(trends: DataFrame) -> DataFrame:
+    """One ``trend_score`` per tracked province and keyword, so that a join on them can't multiply rows.
 
-    Repeated trend rows are reduced to their best score first, or they would multiply the facts.
+    It is the best of their scores, or the default if all of those are null.
     """
-    scores = trends.groupBy("province", "keyword").agg(F.max("trend_score").alias("trend_score"))
-    return (
-        provinces.select("province", "income_index")
-        .join(scores, "province", "left")
-        .fillna({"trend_score": DEFAULT_TREND_SCORE})
-        .withColumn("trend_score_normalized", F.col("trend_score") / 100)
-        .withColumn("income_index_normalized", F.col("income_index"))
+    scores = trends.groupBy("province", "keyword").agg(
+        F.coalesce(F.max("trend_score"), F.lit(DEFAULT_TREND_SCORE)).alias("trend_score")
     )
+    return F.broadcast(scores) if trends.count() <= MAX_BROADCAST_ROWS else scores
 
 
 def build_signals(events: DataFrame, provinces: DataFrame, holidays: DataFrame, trends: DataFrame) -> DataFrame:
@@ -70,7 +63,8 @@ def build_signals(events: DataFrame, provinces: DataFrame, holidays: DataFrame,
     # The set has one entry per calendar day, whatever the traffic.
     active_dates = events.select(utc_date("timestamp_ms").alias("day")).distinct().agg(F.collect_set("day"))
     return (
-        regional_interest(provinces, trends)
+        provinces.join(trend_scores(trends), "province", "left")
+        .fillna({"trend_score": DEFAULT_TREND_SCORE})
         .withColumn("active_dates", active_dates.scalar())
         .withColumn("signal_date", F.explode("active_dates"))
         .join(holiday_days(holidays), F.col("signal_date") == F.col("holiday_on"), "left")
@@ -84,8 +78,8 @@ def build_signals(events: DataFrame, provinces: DataFrame, holidays: DataFrame,
             "holiday_name",
             "trend_score",
             F.col("is_holiday").cast("double").alias("holiday_score"),
-            "trend_score_normalized",
-            "income_index_normalized",
+            (F.col("trend_score") / 100).alias("trend_score_normalized"),
+            F.col("income_index").alias("income_index_normalized"),
         )
     )
 
@@ -116,7 +110,7 @@ def measure_sessions(events: DataFrame) -> DataFrame:
             }
         )
     )
-    return events.join(slots, ["user_id", "slot", "session_id"], "left").drop("slot", "start_ms")
+    return events.join(slots.hint("merge"), ["user_id", "slot", "session_id"], "left").drop("slot", "start_ms")
 
 
 def build_facts(events: DataFrame, provinces: DataFrame, holidays: DataFrame, trends: DataFrame) -> DataFrame:
@@ -134,7 +128,7 @@ def build_facts(events: DataFrame, provinces: DataFrame, holidays: DataFrame, tr
     return (
         assign_provinces(events, provinces)
         .withColumns({"keyword": category_keyword(), "event_date": utc_date("timestamp_ms")})
-        .join(regional_interest(provinces, trends), ["province", "keyword"], "left")
+        .join(trend_scores(trends), ["province", "keyword"], "left")
         .join(holiday_days(holidays), F.col("event_date") == F.col("holiday_on"), "left")
         .select(
             "event_id",
@@ -153,8 +147,8 @@ def build_facts(events: DataFrame, provinces: DataFrame, holidays: DataFrame, tr
             "added_to_cart",
             is_holiday.cast("int").alias("is_holiday"),
             F.when(has_context, F.col("holiday_name")).alias("holiday_name"),
-            "trend_score_normalized",
-            "income_index_normalized",
+            (F.col("trend_score") / 100).alias("trend_score_normalized"),
+            F.when(has_context, F.col("income_index")).alias("income_index_normalized"),
             F.datediff("event_date", utc_date("first_seen_ms")).cast("long").alias("user_tenure_days"),
             (is_holiday | (F.weekday("event_date") >= 5)).alias("context_active"),
         )
@@ -217,6 +211,8 @@ def point_in_time_trends(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("replaced_week", F.coalesce(F.lead("fetched_week").over(history), last_week))
         .withColumn("week", F.explode(F.sequence("fetched_week", "replaced_week")))
     )
+    if scores.count() <= MAX_BROADCAST_ROWS:
+        scores = F.broadcast(scores)
 
     # Nothing changes after the last reply, so later events look in that reply's week.
     events = assign_provinces(assign_categories(distinct_events(actions), categories), provinces).select(

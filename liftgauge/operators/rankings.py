@@ -13,7 +13,7 @@ from liftgauge.functions.clickstream import (
     utc_date,
 )
 from liftgauge.operators.events import assign_categories, holiday_days
-from liftgauge.operators.models import DEFAULT_TREND_SCORE, assign_provinces
+from liftgauge.operators.models import DEFAULT_TREND_SCORE, assign_provinces, trend_scores
 from liftgauge.operators.sessions import SESSION_GAP_MS, distinct_events
 from liftgauge.workspace import new_run_folder
 
@@ -36,7 +36,8 @@ LINK_SHRINKAGE = 10
 
 def trailing_purchases(actions: DataFrame, days: int = POPULARITY_DAYS) -> DataFrame:
     """Each item's purchases on the ``days`` dates before every ``ranking_date``, a date with any event."""
-    active_dates = actions.select(utc_date("timestamp_ms").alias("ranking_date")).distinct()
+    # One row per calendar day, whatever the traffic.
+    active_dates = F.broadcast(actions.select(utc_date("timestamp_ms").alias("ranking_date")).distinct())
     following_dates = F.sequence(F.date_add("bought_on", 1), F.date_add("bought_on", days))
     # An item has at most one row per day here. With those together, the exploded rows add up without a shuffle.
     # The number of partitions is fixed, since adaptive execution would size them before they multiply.
@@ -90,10 +91,9 @@ def context_aware_ranking(spark: SparkSession, data_dir: str, list_length: int =
         .withColumn("is_holiday", F.col("holiday_on").isNotNull().cast("int"))
     )
 
-    scores = trends.groupBy("province", "keyword").agg(F.max("trend_score").alias("trend_score"))
     markets = (
         provinces.withColumn("keyword", F.explode(F.lit(KEYWORDS)))
-        .join(scores, ["province", "keyword"], "left")
+        .join(trend_scores(trends), ["province", "keyword"], "left")
         .fillna({"trend_score": DEFAULT_TREND_SCORE, "income_index": 0.0})
     )
 
@@ -147,20 +147,25 @@ def ranking_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     boosted = context_aware_ranking(spark, data_dir).select(
         "ranking_date", "province", "item_id", F.lit(True).alias("in_boosted")
     )
+    in_plain, in_boosted = F.col("in_plain"), F.col("in_boosted")
+    hits = {
+        "popularity_hits": in_plain,
+        "context_aware_hits": in_boosted,
+        "gained_hits": in_boosted & ~in_plain,
+        "lost_hits": in_plain & ~in_boosted,
+    }
     gained, lost = F.col("gained_hits"), F.col("lost_hits")
     return (
         assign_provinces(distinct_events(actions).where(F.col("event_type") == PURCHASE), provinces)
-        .withColumn("ranking_date", utc_date("timestamp_ms"))
+        .groupBy(utc_date("timestamp_ms").alias("ranking_date"), "province", "item_id")
+        .agg(F.count("*").alias("purchases"))
         .join(plain, ["ranking_date", "item_id"], "left")
         .join(boosted, ["ranking_date", "province", "item_id"], "left")
         .fillna(False)
         .groupBy("province")
         .agg(
-            F.count("*").alias("purchase_count"),
-            F.count_if("in_plain").alias("popularity_hits"),
-            F.count_if("in_boosted").alias("context_aware_hits"),
-            F.count_if(F.col("in_boosted") & ~F.col("in_plain")).alias("gained_hits"),
-            F.count_if(F.col("in_plain") & ~F.col("in_boosted")).alias("lost_hits"),
+            F.sum("purchases").alias("purchase_count"),
+            *[F.sum(F.when(is_hit, F.col("purchases")).otherwise(0)).alias(name) for name, is_hit in hits.items()],
         )
         .withColumn("z_stat", F.try_divide(gained - lost, F.sqrt(gained + lost)))
     )
@@ -215,18 +220,26 @@ def item_recommender(
         .select("item_id", "next_item_id", (F.col("followers") / (F.col("audience") + LINK_SHRINKAGE)).alias("share"))
     )
     links.write.mode("overwrite").parquet(f"{destination}/links")
-    linked = affinities.join(spark.read.parquet(f"{destination}/links"), "item_id").select(
-        "user_id", F.col("next_item_id").alias("item_id"), (F.col("score") * F.sqrt("share")).alias("score")
-    )
+    links = spark.read.parquet(f"{destination}/links")
 
     users = affinities.select("user_id").distinct()
     favourites = (
         audiences.select("item_id", F.round(F.col("appeal") / users.count(), 9).alias("score"))
         .orderBy(F.desc("score"), "item_id")
-        .limit(list_length)
-        .agg(F.collect_list(F.struct("item_id", "score")))
+        .take(list_length)
+    )
+    favourite_ids = F.lit([item.item_id for item in favourites]).cast("array<long>")
+    favourite_scores = F.lit([item.score for item in favourites]).cast("array<double>")
+    popular = users.select(
+        "user_id", F.explode(F.map_from_arrays(favourite_ids, favourite_scores)).alias("item_id", "score")
+    )
+
+    # The favourites alone fill a list, so a reason that is weaker than all of them can't get an item onto it.
+    linked = (
+        affinities.join(links, "item_id")
+        .select("user_id", F.col("next_item_id").alias("item_id"), (F.col("score") * F.col("share")).alias("score"))
+        .where(F.col("score") >= F.array_min(favourite_scores))
     )
-    popular = users.withColumn("favourites", favourites.scalar()).select("user_id", F.inline("favourites"))
 
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")
     return (
@@ -249,7 +262,11 @@ def recommender_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     last_date = actions.agg(F.max("timestamp_ms").alias("last_ms")).select(utc_date("last_ms")).first()[0]
     first_held_out = F.date_sub(F.lit(last_date), HELD_OUT_DAYS - 1)
-    popular = popularity_ranking(spark, data_dir).where(F.col("ranking_date") == first_held_out)
+    top_ten = (
+        popularity_ranking(spark, data_dir)
+        .where(F.col("ranking_date") == first_held_out)
+        .select("item_id", F.col("item_rank").alias("popular_rank"))
+    )
     touched = (
         distinct_events(actions)
         .where(F.col("event_type").isin(list(INTERACTION_WEIGHTS)))
@@ -258,7 +275,7 @@ def recommender_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("is_held_out", utc_date("last_ms") >= first_held_out)
     )
     best_ranks = (
-        touched.join(popular.select("item_id", F.col("item_rank").alias("popular_rank")), "item_id", "left")
+        touched.join(F.broadcast(top_ten), "item_id", "left")
         .join(item_recommender(spark, data_dir), ["user_id", "item_id"], "left")
         .groupBy("user_id")
         .agg(

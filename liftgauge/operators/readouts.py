@@ -8,7 +8,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from liftgauge.functions.clickstream import ARMS, EVENT_KEY, EVENT_NAMES, PURCHASE, experiment_variant, is_treatment, utc_date
+from liftgauge.functions.clickstream import ARMS, experiment_variant, is_treatment, utc_date
 from liftgauge.functions.statistics import (
     ALPHA,
     SRM_CRITICAL_VALUE,
@@ -121,16 +121,13 @@ def compare_arms(arms: DataFrame, by: tuple[str, ...] = ("segment",)) -> DataFra
 
 def arm_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unrounded figures behind the significance report, with one row per segment and arm."""
-    actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet").withColumnsRenamed(EVENT_NAMES)
+    actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
     categories = spark.read.parquet(f"{data_dir}/category_tree.parquet")
     provinces = spark.read.parquet(f"{data_dir}/province_income.parquet")
     holidays = spark.read.parquet(f"{data_dir}/holiday_calendar.parquet")
     trends = spark.read.parquet(f"{data_dir}/search_trends.parquet")
 
-    # Only purchases are counted one by one, so the other rows are spared the shuffle that drops repeats.
-    is_purchase = F.col("event_type") == PURCHASE
-    events = distinct_events(actions.where(is_purchase)).unionByName(actions.where(~is_purchase).select(*EVENT_KEY))
-    events = assign_categories(sessionize(events, activity=actions), categories)
+    events = assign_categories(sessionize(distinct_events(actions)), categories)
     return measure_arms(build_facts(events, provinces, holidays, trends))
 
 

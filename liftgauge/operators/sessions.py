@@ -108,14 +108,14 @@ def build_sessions(actions: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFram
     )
 
 
-def sessionize(events: DataFrame, gap_ms: int = SESSION_GAP_MS, activity: DataFrame | None = None) -> DataFrame:
+def sessionize(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Give every event its session's id, start and outcome, and its user's first-seen time.
 
-    The sessions are those of ``activity``, by default the events themselves. The join back is on user and slot,
-    which spreads even an endless session over many tasks; adaptive execution splits a slot that is still too hot.
+    The join back is on user and slot, which spreads even an endless session over many tasks; adaptive execution
+    splits a slot that is still too hot.
     """
     whole_session = Window.partitionBy("user_id", "session_start_ms")
-    slots = label_sessions(activity_slots(events if activity is None else activity, gap_ms), gap_ms).select(
+    slots = label_sessions(activity_slots(events, gap_ms), gap_ms).select(
         "user_id",
         "slot",
         "first_seen_ms",
@@ -124,9 +124,10 @@ def sessionize(events: DataFrame, gap_ms: int = SESSION_GAP_MS, activity: DataFr
         F.max("added_to_cart").over(whole_session).alias("added_to_cart"),
         F.sum("items_viewed").over(whole_session).alias("items_viewed"),
     )
+    # Both sides grow with the traffic. The hint keeps a low size estimate from getting one of them broadcast.
     return (
         events.withColumn("slot", F.floor(F.col("timestamp_ms") / gap_ms))
-        .join(slots, ["user_id", "slot"], "left")
+        .join(slots.hint("merge"), ["user_id", "slot"], "left")
         .withColumn("session_id", F.concat_ws("_", "user_id", "session_start_ms"))
         .drop("slot")
     )
@@ -176,7 +177,7 @@ def user_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     previous_ms = F.coalesce(F.lag("timestamp_ms").over(within_minute), "active_until_ms")
     return (
         events.withColumn("slot", F.floor(F.col("timestamp_ms") / MINUTE_MS))
-        .join(minutes, ["user_id", "slot"], "left")
+        .join(minutes.hint("merge"), ["user_id", "slot"], "left")
         .withColumn("event_id", event_id())
         .withColumns(
             {

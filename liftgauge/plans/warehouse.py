@@ -18,14 +18,7 @@ from liftgauge.operators.models import build_cohorts, build_facts, build_signals
 from liftgauge.operators.planning import plan_from_store
 from liftgauge.operators.readouts import compare_arms, measure_arms, summarize_guardrails
 from liftgauge.plans.incremental import append_events
-from liftgauge.sources.action_files import (
-    ACCEPTED_COLUMNS,
-    LINE_SCHEMA,
-    REJECTED_COLUMNS,
-    number_lines,
-    parse_integer,
-    parse_lines,
-)
+from liftgauge.sources.action_files import LINE_SCHEMA, REJECTED_COLUMNS, number_lines, parse_integer, parse_lines
 from liftgauge.sources.context_feeds import load_holidays, load_trends
 from liftgauge.workspace import new_run_folder, path_exists
 
@@ -98,16 +91,16 @@ def ingest(
 
     if path_exists(spark, f"{input_dir}/clickstream"):
         text = spark.read.text(f"{input_dir}/clickstream", recursiveFileLookup=True)
-        lines = parse_lines(number_lines(text))
+        lines = number_lines(text, f"{store}/staging/lines")
     else:
         logger.warning("%s has no clickstream folder; no events are loaded.", input_dir)
-        lines = parse_lines(spark.createDataFrame([], LINE_SCHEMA))
-    rejected = lines.where(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS)
-    rejected.write.mode("overwrite").parquet(f"{store}/quarantine")
-    accepted = lines.where(F.col("reason").isNull()).select(*ACCEPTED_COLUMNS)
-    accepted.write.mode("overwrite").parquet(f"{store}/accepted_lines")
+        lines = spark.createDataFrame([], LINE_SCHEMA)
+    parse_lines(lines).write.mode("overwrite").parquet(f"{store}/staging/parsed_lines")
+    parsed = spark.read.parquet(f"{store}/staging/parsed_lines")
 
-    events = prepare_events(spark.read.parquet(f"{store}/accepted_lines"), categories, holidays)
+    rejected = parsed.where(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS)
+    rejected.write.mode("overwrite").parquet(f"{store}/quarantine")
+    events = prepare_events(parsed.where(F.col("reason").isNull()), categories, holidays)
     append_events(events.withColumn("inserted_at", F.current_timestamp()), f"{store}/events")
 
     sizes = [

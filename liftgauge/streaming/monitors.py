@@ -212,19 +212,24 @@ def stream_context_traffic(spark: SparkSession, data_dir: str, destination: str
 def follow_abandoned_carts(spark: SparkSession, landing: str, destination: str) -> StreamingQuery:
     """Keep the table ``abandoned_carts``: carts whose item the user didn't buy within 30 minutes.
 
-    A cart is listed as soon as it arrives without such a purchase, and withdrawn if one arrives later. The
-    purchases of one 30-minute slot clear an unbroken stretch of time, so a cart is compared with two stretches at
-    most: that of its own slot, and that of the next.
+    A cart is listed as soon as it arrives without such a purchase, and withdrawn if one arrives later. Within a
+    30-minute slot, carts are cleared up to the slot's last purchase, and from 30 minutes before the next slot's
+    first. Only those two times are kept, so carts and purchases are never paired up.
     """
-    cart = ["user_id", "item_id", "cart_ms"]
+    cart, slot = ["user_id", "item_id", "cart_ms"], ["user_id", "item_id", "slot"]
+    widest = [F.max("until_ms").alias("until_ms"), F.min("from_ms").alias("from_ms")]
 
     def update_carts(actions: DataFrame, batch_id: int) -> None:
-        stretches = (
+        own_slot = F.floor(F.col("timestamp_ms") / CART_PATIENCE_MS)
+        cleared = (
             actions.where(F.col("event_type") == PURCHASE)
-            .groupBy("user_id", "item_id", F.floor(F.col("timestamp_ms") / CART_PATIENCE_MS).alias("slot"))
-            .agg((F.min("timestamp_ms") - CART_PATIENCE_MS).alias("from_ms"), F.max("timestamp_ms").alias("until_ms"))
+            .withColumn("slot", F.explode(F.array(own_slot - 1, own_slot)))
+            .withColumn("until_ms", F.when(F.col("slot") == own_slot, F.col("timestamp_ms")))
+            .withColumn("from_ms", F.when(F.col("slot") < own_slot, F.col("timestamp_ms") - CART_PATIENCE_MS))
+            .groupBy(*slot)
+            .agg(*widest)
         )
-        stretches.write.mode("overwrite").parquet(f"{destination}/cleared_stretches/batch_id={batch_id}")
+        cleared.write.mode("overwrite").parquet(f"{destination}/cleared_times/batch_id={batch_id}")
 
         reach_ms = actions.agg(F.min("timestamp_ms") - CART_PATIENCE_MS).first()[0]
         carts = actions.where(F.col("event_type") == CART).select(
@@ -235,24 +240,23 @@ def follow_abandoned_carts(spark: SparkSession, landing: str, destination: str)
             listed = current_rows(log.where((F.col("batch_id") < batch_id) & (F.col("cart_ms") >= reach_ms)), *cart)
             carts = carts.unionByName(listed.select(*cart, F.lit(True).alias("is_listed")))
 
-        stretches = (
-            spark.read.parquet(f"{destination}/cleared_stretches")
-            .where(F.col("until_ms") >= reach_ms)
-            .groupBy("user_id", "item_id", "slot")
-            .agg(F.min("from_ms").alias("from_ms"), F.max("until_ms").alias("until_ms"))
-            .withColumn("slot", F.explode(F.array(F.col("slot") - 1, "slot")))
+        cleared = (
+            spark.read.parquet(f"{destination}/cleared_times")
+            .where((F.col("until_ms") >= reach_ms) | (F.col("from_ms") >= reach_ms))
+            .groupBy(*slot)
+            .agg(*widest)
         )
-        is_cleared = F.col("cart_ms").between(F.col("from_ms"), F.col("until_ms")).eqNullSafe(True)
+        is_cleared = ((F.col("cart_ms") <= F.col("until_ms")) | (F.col("cart_ms") >= F.col("from_ms"))).eqNullSafe(True)
         changes = (
-            carts.withColumn("slot", F.floor(F.col("cart_ms") / CART_PATIENCE_MS))
-            .join(stretches, ["user_id", "item_id", "slot"], "left")
-            .groupBy(*cart)
-            .agg(F.bool_or("is_listed").alias("is_listed"), F.bool_or(is_cleared).alias("is_cleared"))
-            .where(F.col("is_listed") == F.col("is_cleared"))
+            carts.groupBy(*cart)
+            .agg(F.bool_or("is_listed").alias("is_listed"))
+            .withColumn("slot", F.floor(F.col("cart_ms") / CART_PATIENCE_MS))
+            .join(cleared, slot, "left")
+            .where(F.col("is_listed") == is_cleared)
             .select(
                 *cart,
                 experiment_variant().alias("experiment_variant"),
-                F.when(F.col("is_cleared"), "delete").otherwise("insert").alias("change_type"),
+                F.when(F.col("is_listed"), "delete").otherwise("insert").alias("change_type"),
             )
         )
         changes.write.mode("overwrite").parquet(f"{destination}/abandoned_carts/batch_id={batch_id}")

@@ -1,10 +1,13 @@
-"""Where jobs put their tables when the caller names no destination."""
+"""What the jobs assume of the cluster: a shared folder for their tables, and room for small broadcasts."""
 
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+# A narrow lookup table is broadcast up to this many rows, some tens of megabytes, and shuffled beyond.
+MAX_BROADCAST_ROWS = 500_000
+
 
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """Name a folder for one run of a job, on storage that every executor can reach.
