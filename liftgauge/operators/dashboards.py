@@ -101,8 +101,9 @@ def approx_ttp_quantiles(
         assign_provinces(sessionize(distinct_events(actions)), provinces)
         .where(F.col("event_type") == PURCHASE)
         .groupBy(experiment_variant().alias("experiment_variant"), "province")
-        .agg(F.count("*").alias("purchase_count"), F.map_from_arrays(F.lit(list(percentiles)), quantiles).alias("times"))
-        .select("*", F.explode("times").alias("percentile_no", "approx_ttp_seconds"))
+        .agg(F.count("*").alias("purchase_count"), quantiles.alias("quantiles"))
+        .withColumn("quantiles", F.map_from_arrays(F.lit(list(percentiles)), "quantiles"))
+        .select("*", F.explode("quantiles").alias("percentile_no", "approx_ttp_seconds"))
         .select("experiment_variant", "province", "percentile_no", "purchase_count", "approx_ttp_seconds")
     )
 

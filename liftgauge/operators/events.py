@@ -3,7 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from liftgauge.functions.clickstream import ACTION_SCHEMA, EVENT_NAMES, MINUTE_MS, event_id, is_treatment, md5_mod, utc_date
+from liftgauge.functions.clickstream import (
+    ACTION_SCHEMA,
+    EVENT_NAMES,
+    MINUTE_MS,
+    event_id,
+    is_treatment,
+    md5_mod,
+    utc_date,
+)
 from liftgauge.operators.sessions import distinct_events, sessionize
 from liftgauge.workspace import MAX_BROADCAST_ROWS, new_run_folder
 

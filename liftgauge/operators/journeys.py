@@ -1,5 +1,6 @@
 """How shoppers get to a purchase, and where they drop out: funnels, carts, retention and time to a first order."""
 
+import itertools
 import math
 
 import numpy as np
@@ -132,9 +133,7 @@ def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
             F.collect_set(purchase_ms).alias("purchases"),
         )
         .withColumn("carts", F.array(F.array_min(carts), first_from(carts, F.col("view_ms"))))
-        .withColumn(
-            "purchases", F.array(F.array_min(purchases), first_from(purchases, carts[0]), first_from(purchases, carts[1]))
-        )
+        .withColumn("purchases", F.array(F.array_min(purchases), *[first_from(purchases, carts[i]) for i in (0, 1)]))
     )
     session_slots = label_sessions(activity_slots(actions)).select("user_id", "slot", "session_start_ms")
     journeys = (
@@ -235,11 +234,12 @@ def first_purchase_survival(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(experiment_variant().alias("experiment_variant"), "tenure_days")
         .agg(F.count("*").alias("users"), F.count("bought_ms").alias("buyers"))
     )
-    arm = Window.partitionBy("experiment_variant")
+    up_to_here = Window.partitionBy("experiment_variant").orderBy("tenure_days")
+    from_here_on = Window.partitionBy("experiment_variant").orderBy(F.desc("tenure_days"))
     return (
-        durations.withColumn("at_risk", F.sum("users").over(arm.orderBy(F.desc("tenure_days"))))
+        durations.withColumn("at_risk", F.sum("users").over(from_here_on))
         .withColumn("censored", F.col("users") - F.col("buyers"))
-        .withColumn("not_yet_bought", F.product(1 - F.col("buyers") / F.col("at_risk")).over(arm.orderBy("tenure_days")))
+        .withColumn("not_yet_bought", F.product(1 - F.col("buyers") / F.col("at_risk")).over(up_to_here))
         .select("experiment_variant", "tenure_days", "at_risk", "buyers", "censored", "not_yet_bought")
     )
 
@@ -296,39 +296,27 @@ def count_journey_steps(events: DataFrame) -> DataFrame:
     )
 
 
-def journey_purchase_probability(
-    spark: SparkSession, data_dir: str, categories_per_block: int = 1500, tolerance: float = 1e-12
-) -> DataFrame:
-    """Per arm, the chance that a view or a cart in each category leads on to a purchase.
+def solve_chances(steps: DataFrame, block_count: int, tolerance: float, scratch: str) -> DataFrame:
+    """Each state's ``chance`` of ending in a purchase, which is the mean chance of the states that it steps to.
 
-    Sessions are read as a Markov chain that ends in buying or leaving. The chances solve a linear system, by
-    block Jacobi iteration: a task solves the equations of one arm and one block of categories exactly, given the
-    last round's chances for the other blocks. The block size bounds a task's memory, and a catalogue that fits
-    in one block is solved in one round.
+    This linear system is solved by block Jacobi iteration. A task solves the equations of one arm and one block
+    of categories exactly, given the last round's chances for the other blocks. A single block needs a single round.
     """
-    actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
-    categories = spark.read.parquet(f"{data_dir}/category_tree.parquet")
-    scratch = new_run_folder(spark, "journey_purchase_probability")
-
-    count_journey_steps(assign_categories(distinct_events(actions), categories)).write.parquet(f"{scratch}/steps")
-    steps = spark.read.parquet(f"{scratch}/steps")
-    block_count = max(1, math.ceil(steps.select("category_id").distinct().count() / categories_per_block))
+    state, next_state = ["is_treatment", "category_id", "stage"], ["is_treatment", "next_category_id", "next_stage"]
     block, next_block = (F.pmod(F.xxhash64(name), F.lit(block_count)) for name in ("category_id", "next_category_id"))
     buys = F.col("next_stage").eqNullSafe(FUNNEL_STAGES.index(PURCHASE))
-    steps = steps.withColumns(
-        {
-            "block": block,
-            "stays_in_block": F.col("next_stage").isNotNull() & ~buys & (block == next_block),
-            "next_chance": buys.cast("double"),
-        }
-    ).fillna({"next_category_id": 0, "next_stage": -1})
+    # The nulls of steps that leave are filled in, or pandas would turn the ids into floats.
+    steps = (
+        steps.withColumn("block", block)
+        .withColumn("stays_in_block", F.col("next_stage").isNotNull() & ~buys & (block == next_block))
+        .withColumn("next_chance", buys.cast("double"))
+        .fillna({"next_category_id": 0, "next_stage": -1})
+    )
 
     def solve_block(moves: pd.DataFrame) -> pd.DataFrame:
-        totals = moves.groupby(["is_treatment", "category_id", "stage"])["steps"].sum().rename("step_count")
-        source = totals.index.get_indexer(pd.MultiIndex.from_frame(moves[["is_treatment", "category_id", "stage"]]))
-        target = totals.index.get_indexer(
-            pd.MultiIndex.from_frame(moves[["is_treatment", "next_category_id", "next_stage"]])
-        )
+        totals = moves.groupby(state)["steps"].sum().rename("step_count")
+        source = totals.index.get_indexer(pd.MultiIndex.from_frame(moves[state]))
+        target = totals.index.get_indexer(pd.MultiIndex.from_frame(moves[next_state]))
         share = moves["steps"].to_numpy() / totals.to_numpy()[source]
         inside = moves["stays_in_block"].to_numpy()
 
@@ -345,26 +333,39 @@ def journey_purchase_probability(
         chance[hopeful] = np.linalg.solve(np.eye(hopeful.sum()) - transitions[np.ix_(hopeful, hopeful)], gains[hopeful])
         return totals.reset_index().assign(chance=chance.clip(0, 1))
 
-    state = ["is_treatment", "category_id", "stage"]
-    next_state = ["is_treatment", "next_category_id", "next_stage"]
     schema = "is_treatment boolean, category_id long, stage int, step_count long, chance double"
     chances = steps.groupBy("is_treatment", "block").applyInPandas(solve_block, schema)
-
-    previous, round_no = None, 0
-    while block_count > 1:
+    if block_count == 1:
+        return chances
+
+    # Starting from 0, the chances rise with every round until they settle.
+    for round_no in itertools.count():
+        known = chances.select(*state, F.col("chance").alias("known"))
+        informed = steps.join(known.toDF(*next_state, "known"), next_state, "left")
+        informed = informed.withColumn("next_chance", F.coalesce("known", "next_chance"))
+        chances = informed.groupBy("is_treatment", "block").applyInPandas(solve_block, schema)
         chances.write.parquet(f"{scratch}/round-{round_no}")
-        chances = spark.read.parquet(f"{scratch}/round-{round_no}")
-        if previous and chances.join(previous, state).where(F.col("chance") - F.col("known") > tolerance).isEmpty():
-            break
-        previous, round_no = chances.select(*state, F.col("chance").alias("known")), round_no + 1
-        chances = (
-            steps.join(previous.toDF(*next_state, "known"), next_state, "left")
-            .withColumn("next_chance", F.coalesce("known", "next_chance"))
-            .groupBy("is_treatment", "block")
-            .applyInPandas(solve_block, schema)
-        )
+        chances = steps.sparkSession.read.parquet(f"{scratch}/round-{round_no}")
+        if chances.join(known, state).where(F.col("chance") > F.col("known") * (1 + tolerance)).isEmpty():
+            return chances
+
+
+def journey_purchase_probability(
+    spark: SparkSession, data_dir: str, categories_per_block: int = 1500, tolerance: float = 1e-10
+) -> DataFrame:
+    """Per arm, the chance that a view or a cart in each category leads on to a purchase.
+
+    Sessions are read as a Markov chain that ends in buying or leaving. The chain grows with the catalogue, not
+    with the traffic, and ``categories_per_block`` bounds how much of it one task holds.
+    """
+    scratch = new_run_folder(spark, "journey_purchase_probability")
+    actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
+    categories = spark.read.parquet(f"{data_dir}/category_tree.parquet")
 
-    return chances.select(
+    count_journey_steps(assign_categories(distinct_events(actions), categories)).write.parquet(f"{scratch}/steps")
+    steps = spark.read.parquet(f"{scratch}/steps")
+    block_count = max(1, math.ceil(steps.select("category_id").distinct().count() / categories_per_block))
+    return solve_chances(steps, block_count, tolerance, scratch).select(
         "is_treatment",
         "category_id",
         F.get(F.lit(FUNNEL_STAGES), "stage").alias("event_type"),

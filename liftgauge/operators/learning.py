@@ -126,13 +126,16 @@ def conversion_propensity(spark: SparkSession, data_dir: str, held_out_days: int
     return examples.where(is_held_out).select("session_id", "user_id", "converted", chance.alias("score"))
 
 
-def user_uplift_scores(spark: SparkSession, data_dir: str, held_out_percent: int = 30) -> DataFrame:
+def user_uplift_scores(spark: SparkSession, data_dir: str, folds: int = 2) -> DataFrame:
     """Score how much the treatment is expected to raise each enrolled user's conversion rate.
 
-    One model is learned per arm, and both predict every session; the user's uplift is the mean difference. The
-    features leave out carts and purchases, which the treatment itself changes. They are the session's day context,
-    whether the user is returning, their province's income, and the keyword and search interest of the item with
-    which they first arrived. Users marked ``held_out`` take no part in learning, so the scores can be checked on them.
+    In the model the treatment interacts with every feature. It predicts each session under both arms, and a user's
+    uplift is the mean difference. The features leave out carts and purchases, which the treatment itself changes.
+    They are the session's day context, whether the user is returning, their province's income, and the keyword and
+    search interest of the item with which they first arrived.
+
+    Users are split into folds, and each fold is scored by a model learned from the others. No score has seen its
+    own user's outcomes, so the scores can be checked against those.
     """
     scratch = new_run_folder(spark, "user_uplift_scores")
     actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet").withColumnsRenamed(EVENT_NAMES)
@@ -158,42 +161,52 @@ def user_uplift_scores(spark: SparkSession, data_dir: str, held_out_percent: int
         "has_income": has_income.cast("double"),
         **{f"came_for_{keyword}": (F.col("keyword") == keyword).cast("double") for keyword in KEYWORDS},
     }
-    user = ["user_id", "experiment_variant", "province", "held_out"]
+    user = ["user_id", "experiment_variant", "province"]
     examples = (
         flag_context_days(sessions, utc_date("start_ms"), holidays)
         .withColumn("keyword", category_keyword())
         .join(trend_scores(trends), ["province", "keyword"], "left")
-        .withColumn("held_out", F.pmod(F.xxhash64("user_id"), F.lit(100)) < held_out_percent)
+        .withColumn("fold", F.pmod(F.xxhash64("user_id"), F.lit(folds)))
         .withColumns(features)
     )
-    examples.select(*user, "converted", *features).write.parquet(f"{scratch}/examples")
+    examples.select(*user, "fold", "converted", *features).write.parquet(f"{scratch}/examples")
     examples = spark.read.parquet(f"{scratch}/examples")
 
+    def arm_terms(treated: Column) -> dict[str, Column]:
+        return {"treated": treated, **{f"treated_x_{name}": treated * F.col(name) for name in features}}
+
     # The features take few values, so pooling equal examples leaves little to train on.
-    learning = examples.where(~F.col("held_out")).groupBy("experiment_variant", "converted", *features)
-    learning.agg(F.count("*").alias("sessions")).write.parquet(f"{scratch}/learning")
-    learning = spark.read.parquet(f"{scratch}/learning")
-    treated = F.col("experiment_variant") == "treatment"
-    control_chance = fit_conversion_model(learning.where(~treated), list(features), ridge=1e-2)
-    treatment_chance = fit_conversion_model(learning.where(treated), list(features), ridge=1e-2)
+    actual_arm = arm_terms((F.col("experiment_variant") == "treatment").cast("double"))
+    pooled = examples.groupBy("fold", "experiment_variant", "converted", *features).agg(F.count("*").alias("sessions"))
+    pooled.withColumns(actual_arm).write.parquet(f"{scratch}/pooled")
+    pooled = spark.read.parquet(f"{scratch}/pooled")
+
+    chances = [
+        fit_conversion_model(pooled.where(F.col("fold") != fold), [*features, *actual_arm], ridge=1e-2)
+        for fold in range(folds)
+    ]
+    chance = F.get(F.array(*chances), F.col("fold").cast("int"))
     return (
-        examples.groupBy(*user)
+        examples.withColumns(arm_terms(F.lit(0.0)))
+        .withColumn("control_chance", chance)
+        .withColumns(arm_terms(F.lit(1.0)))
+        .withColumn("treatment_chance", chance)
+        .groupBy(*user)
         .agg(
             F.count("*").alias("total_sessions"),
             F.sum("converted").alias("converted_sessions"),
-            F.avg(control_chance).alias("expected_control_cvr"),
-            F.avg(treatment_chance).alias("expected_treatment_cvr"),
+            F.avg("control_chance").alias("expected_control_cvr"),
+            F.avg("treatment_chance").alias("expected_treatment_cvr"),
         )
         .withColumn("uplift", F.col("expected_treatment_cvr") - F.col("expected_control_cvr"))
     )
 
 
 def uplift_calibration(spark: SparkSession, data_dir: str, band_basis_points: int = 100) -> DataFrame:
-    """Check the uplift scores on the held-out users: the lift measured in each band of predicted uplift."""
+    """Check the uplift scores: the lift that the experiment measured in each band of predicted uplift."""
     band = F.floor(F.col("uplift") * 10_000 / band_basis_points) * band_basis_points
     bands = (
         user_uplift_scores(spark, data_dir)
-        .where(F.col("held_out"))
         .withColumn("from_basis_points", band.cast("int"))
         .groupBy("from_basis_points")
         .pivot("experiment_variant", ARMS)

@@ -10,6 +10,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from liftgauge.functions.clickstream import ACTION_SCHEMA
 from liftgauge.functions.statistics import SRM_PASS, sample_ratio_test
@@ -52,6 +53,16 @@ MODEL_KINDS = {
 # The columns that must be unique and never null.
 MODEL_KEYS = {"event_facts": "event_id", "significance_report": "segment"}
 
+# The columns of the two dimension files, which are found by header name.
+CATEGORY_SCHEMA = StructType([StructField("categoryid", LongType()), StructField("parentid", LongType())])
+PROVINCE_SCHEMA = StructType(
+    [
+        StructField("province", StringType()),
+        StructField("income_index", DoubleType()),
+        StructField("population_weight", DoubleType()),
+    ]
+)
+
 # Neutral stand-ins for a missing province file: name, income index and population weight.
 FALLBACK_PROVINCES = (("East", 1.0, 0.25), ("North", 1.0, 0.25), ("South", 1.0, 0.25), ("West", 1.0, 0.25))
 
@@ -74,20 +85,19 @@ def ingest(
     if path_exists(spark, f"{input_dir}/category_tree.csv"):
         text = spark.read.csv(f"{input_dir}/category_tree.csv", header=True, enforceSchema=False)
         if not text.isEmpty():
-            categories = text.select(*[parse_integer(F.col(name)).alias(name) for name in ("categoryid", "parentid")])
+            categories = text.select(*[parse_integer(F.col(name)).alias(name) for name in CATEGORY_SCHEMA.names])
     categories.write.mode("overwrite").parquet(f"{store}/categories")
 
-    provinces = spark.createDataFrame(
-        list(fallback_provinces), "province string, income_index double, population_weight double"
-    )
+    provinces = spark.createDataFrame(list(fallback_provinces), PROVINCE_SCHEMA)
     if path_exists(spark, f"{input_dir}/province_income.csv"):
         text = spark.read.csv(f"{input_dir}/province_income.csv", header=True, enforceSchema=False, multiLine=True)
         if not text.isEmpty():
-            provinces = text.select(*[F.col(field.name).try_cast(field.dataType) for field in provinces.schema])
+            provinces = text.select(*[F.col(field.name).try_cast(field.dataType) for field in PROVINCE_SCHEMA])
     provinces.write.mode("overwrite").parquet(f"{store}/provinces")
 
-    holidays = load_holidays(spark, feeds_dir or input_dir, store)
-    load_trends(spark, feeds_dir or input_dir, store)
+    feeds_dir = feeds_dir or input_dir
+    load_holidays(spark, feeds_dir, store)
+    load_trends(spark, feeds_dir, store)
 
     if path_exists(spark, f"{input_dir}/clickstream"):
         text = spark.read.text(f"{input_dir}/clickstream", recursiveFileLookup=True)
@@ -100,7 +110,8 @@ def ingest(
 
     rejected = parsed.where(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS)
     rejected.write.mode("overwrite").parquet(f"{store}/quarantine")
-    events = prepare_events(parsed.where(F.col("reason").isNull()), categories, holidays)
+    calendar = spark.read.parquet(f"{feeds_dir}/holiday_calendar.parquet")
+    events = prepare_events(parsed.where(F.col("reason").isNull()), categories, calendar)
     append_events(events.withColumn("inserted_at", F.current_timestamp()), f"{store}/events")
 
     sizes = [
@@ -223,8 +234,10 @@ def refresh_store(spark: SparkSession, deliveries: DataFrame, data_dir: str, sto
     and the rebuild also repairs sessions that span deliveries. Neither too few users nor a failed test withholds
     the report; the columns ``ready`` and ``failed_tests`` tell its readers.
     """
-    actions = deliveries.select(*ACTION_SCHEMA.names).write.partitionBy("delivered_on")
-    actions.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{store}/actions")
+    if path_exists(spark, f"{store}/events/load_no=*"):
+        raise ValueError(f"{store} holds ingested events, which a refresh would replace. Use a store of its own.")
+    writer = deliveries.select(*ACTION_SCHEMA.names).write.partitionBy("delivered_on")
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{store}/actions")
     actions = spark.read.schema(ACTION_SCHEMA).parquet(f"{store}/actions")
 
     categories = spark.read.parquet(f"{data_dir}/category_tree.parquet")

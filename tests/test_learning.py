@@ -38,7 +38,10 @@ def log_loss(scores: pd.Series | float, outcomes: pd.Series) -> float:
     return -np.mean(outcomes * np.log(scores) + (1 - outcomes) * np.log(1 - scores))
 
 
-@pytest.mark.parametrize(("tables", "categories_per_block"), [("small_dir", 1500), ("awkward_dir", 1500), ("worked_dir", 1)])
+@pytest.mark.parametrize(
+    ("tables", "categories_per_block"),
+    [("small_dir", 1500), ("awkward_dir", 1500), ("awkward_dir", 6), ("worked_dir", 1)],
+)
 def test_purchase_probabilities_match_a_walk_through_every_session(spark, request, tables, categories_per_block):
     data_dir = request.getfixturevalue(tables)
     sessions = defaultdict(list)
@@ -122,7 +125,7 @@ def test_uplift_scores_cover_every_enrolled_user(spark, awkward_dir):
     assert scores["uplift"].between(-1, 1).all()
 
 
-def test_held_out_users_with_higher_uplift_scores_gain_more(spark, medium_dir):
+def test_users_with_higher_uplift_scores_gain_more(spark, medium_dir):
     bands = uplift_calibration(spark, medium_dir).toPandas().dropna(subset="lift")
     sessions = bands["control_sessions"] + bands["treatment_sessions"]
     slope, _ = np.polyfit(bands["predicted_lift"], bands["lift"], 1, w=np.sqrt(sessions))

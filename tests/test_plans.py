@@ -19,7 +19,7 @@ from liftgauge.plans.incremental import (
     restate_delivery,
     restate_fact_days,
 )
-from liftgauge.plans.warehouse import ingest, publish_models, weekly_refresh
+from liftgauge.plans.warehouse import MODEL_KINDS, ingest, publish_models, weekly_refresh
 from tests.samples import worked_tables
 from tests.support import assert_same_rows, run_sql
 
@@ -30,7 +30,8 @@ UNFINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 def test_commands_take_an_export_to_tested_models(spark, worked_dir, tmp_path, capsys):
     export, store = tmp_path / "export", str(tmp_path / "store")
     (export / "clickstream").mkdir(parents=True)
-    lines = [f"{user},{time},{item},{kind},{order or ''}" for time, user, kind, item, order, _ in worked_tables()["shop_actions"]]
+    actions = worked_tables()["shop_actions"]
+    lines = [f"{user},{time},{item},{kind},{order or ''}" for time, user, kind, item, order, _ in actions]
     header = "visitorid,timestamp,itemid,event,transactionid"
     # The last line is deliberately cut short.
     (export / "clickstream/week1.csv").write_text("\n".join([header, *lines[:11], "6,14394"]))
@@ -87,14 +88,15 @@ def test_two_weekly_runs_publish_what_one_run_over_everything_would(spark, awkwa
         "holiday_calendar": run_sql(awkward_dir, definition("load_holidays")),
         "search_trends": run_sql(awkward_dir, definition("load_trends")),
     }
-    for model in ("user_cohorts", "context_signals", "event_facts", "significance_report", "guardrail_report", "srm_check"):
+    for model in MODEL_KINDS:
         assert_same_rows(spark.table(model), run_sql(awkward_dir, definition(model), **refreshed_context))
     assert_same_rows(report.drop("ready", "failed_tests"), spark.table("significance_report"))
     assert set(report.select("ready", "failed_tests").collect()) == {(False, 1)}
 
 
 def test_a_stopped_load_is_redone_without_loss_or_doubles(spark, awkward_dir, tmp_path):
-    events = distinct_events(spark.read.parquet(f"{awkward_dir}/shop_actions.parquet")).withColumn("event_id", event_id())
+    actions = spark.read.parquet(f"{awkward_dir}/shop_actions.parquet")
+    events = distinct_events(actions).withColumn("event_id", event_id())
     # The stopped load stored some purchases without the retried payments that share their ids.
     events.where(F.col("transaction_id") < 1000).write.options(**UNFINISHED).parquet(f"{tmp_path}/load_no=1")
 
@@ -103,6 +105,16 @@ def test_a_stopped_load_is_redone_without_loss_or_doubles(spark, awkward_dir, tm
     assert_same_rows(spark.read.parquet(str(tmp_path)), events.withColumn("load_no", F.lit(1)))
 
 
+def test_an_appended_and_a_rebuilt_event_table_are_not_mixed(spark, worked_dir, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/ingested/events/load_no=1")
+    with pytest.raises(ValueError, match="holds ingested events"):
+        weekly_refresh(spark, worked_dir, f"{tmp_path}/ingested")
+
+    spark.range(1).write.parquet(f"{tmp_path}/rebuilt/events")
+    with pytest.raises(ValueError, match="not an unbroken series of loads"):
+        append_events(spark.range(1), f"{tmp_path}/rebuilt/events")
+
+
 def test_repeating_a_merge_leaves_the_same_tables(spark, awkward_dir, tmp_path):
     actions = spark.read.parquet(f"{awkward_dir}/shop_actions.parquet")
     provinces = spark.read.parquet(f"{awkward_dir}/province_income.parquet")
@@ -121,12 +133,13 @@ def test_repeating_a_merge_leaves_the_same_tables(spark, awkward_dir, tmp_path):
 
 
 def test_restating_rewrites_exactly_the_changed_days(spark, awkward_dir, tmp_path):
-    actions = run_sql(awkward_dir, "from shop_actions")
+    earlier = run_sql(awkward_dir, "from shop_actions").filter(pc.field("delivered_on") < LATEST)
+    before = run_sql(awkward_dir, definition("event_facts"), shop_actions=earlier)
     after = run_sql(awkward_dir, definition("event_facts"))
-    before = run_sql(awkward_dir, definition("event_facts"), shop_actions=actions.filter(pc.field("delivered_on") < LATEST))
     expected = []
     for day in sorted(set(after["event_date"].to_pylist())):
-        old, new = (Counter(map(str, facts.filter(pc.field("event_date") == day).to_pylist())) for facts in (before, after))
+        on_day = pc.field("event_date") == day
+        old, new = (Counter(map(str, facts.filter(on_day).to_pylist())) for facts in (before, after))
         expected.append((day, old.total(), new.total(), (new - old).total(), (old - new).total(), old != new))
 
     assert sorted(restate_fact_days(spark, awkward_dir, str(tmp_path)).collect()) == expected

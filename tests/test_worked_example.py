@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from liftgauge.functions.clickstream import category_keyword, is_treatment, md5_mod
 from liftgauge.operators.effects import apply_known_effect
-from liftgauge.operators.events import assign_categories
+from liftgauge.operators.events import assign_categories, earliest_actions
 from liftgauge.operators.models import event_facts
 from liftgauge.operators.planning import plan_from_store
 from liftgauge.operators.readouts import (
@@ -76,6 +76,12 @@ def test_planted_effect_moves_and_adds_purchases_but_not_the_baseline(spark, tmp
     assert plan_from_store(spark, f"{tmp_path}/planted").first()[:2] == (12, 4)
 
 
+@pytest.mark.parametrize("row_limit", [3, 4, 7])
+def test_the_row_limit_may_fall_among_identical_rows(spark, worked_dir, row_limit):
+    in_order = sorted(worked_tables()["shop_actions"], key=lambda action: action[:2])
+    assert earliest_actions(spark, worked_dir, row_limit).collect() == in_order[:row_limit]
+
+
 def test_arms_of_the_first_ids(spark):
     assert [row.id for row in spark.range(14).where(~is_treatment("id")).collect()] == [6, 9, 11]
 
@@ -92,5 +98,6 @@ def test_items_fall_back_to_the_standing_categories(spark, empty_dir):
 
 @pytest.mark.parametrize("modulus", [1, 99, 100, 1_000_000, 2**31 - 19, 2_000_000_011, 2**31])
 def test_md5_remainder_uses_all_128_bits(spark, modulus):
-    for number, remainder in spark.range(-500, 500).select("id", md5_mod(F.col("id").cast("string"), modulus)).collect():
+    remainders = spark.range(-500, 500).select("id", md5_mod(F.col("id").cast("string"), modulus))
+    for number, remainder in remainders.collect():
         assert remainder == int.from_bytes(hashlib.md5(str(number).encode()).digest(), "big") % modulus
