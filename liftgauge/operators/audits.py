@@ -111,24 +111,35 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.00
     )
 
 
-def robot_suspects(spark: SparkSession, data_dir: str, max_hours: float = 6, max_events: int = 200) -> DataFrame:
-    """The visitors with a session longer or busier than a person's, and what they add to their arm's figures.
+def robot_suspects(
+    spark: SparkSession, data_dir: str, max_hours: float = 6, max_events: int = 200, max_daily_sessions: int = 12
+) -> DataFrame:
+    """The visitors who browse longer, faster or more often than a person, and what they add to their arm's figures.
 
     Unlike a share of the traffic, these limits keep finding robots as the shop grows.
     """
     actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
+
+    same_day = Window.partitionBy("user_id", utc_date("start_ms"))
+    is_suspect = (
+        (F.col("longest_session_hours") > max_hours)
+        | (F.col("busiest_session_events") > max_events)
+        | (F.col("busiest_day_sessions") > max_daily_sessions)
+    )
     return (
         build_sessions(actions)
+        .withColumn("sessions_that_day", F.count("*").over(same_day))
         .groupBy("user_id")
         .agg(
             (F.max(F.col("end_ms") - F.col("start_ms")) / HOUR_MS).alias("longest_session_hours"),
             F.max("event_count").alias("busiest_session_events"),
+            F.max("sessions_that_day").alias("busiest_day_sessions"),
             F.count("*").alias("total_sessions"),
             F.sum("converted").alias("converted_sessions"),
             F.sum("purchase_count").alias("purchase_count"),
             F.try_divide(F.sum("ttp_total_ms"), 1000 * F.sum("purchase_count")).alias("mean_ttp_seconds"),
         )
-        .where((F.col("longest_session_hours") > max_hours) | (F.col("busiest_session_events") > max_events))
+        .where(is_suspect)
         .withColumn("experiment_variant", experiment_variant())
     )
 

@@ -3,6 +3,8 @@
 Training passes over its input many times, so each job first writes its examples to a table in the shared folder.
 """
 
+import math
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -29,18 +31,22 @@ from liftgauge.workspace import new_run_folder
 MAX_LOG_ODDS = 20.0
 
 
-def fit_conversion_model(examples: DataFrame, features: list[str], ridge: float) -> Column:
+def fit_conversion_model(examples: DataFrame, features: list[str]) -> Column:
     """Fit a logistic regression of ``converted`` on the features, and return its predicted chance as a column.
 
-    An example stands for as many sessions as its column ``sessions`` says. Examples that lack one of the two
-    outcomes can't be regressed; they give their smoothed rate to everybody.
+    An example stands for as many sessions as its column ``sessions`` says. The lasso penalty is two standard errors
+    of the conversion rate, which keeps out the features whose effect can't be told from noise. Examples that lack
+    one of the two outcomes can't be regressed; they give their smoothed rate to everybody.
     """
     outcomes = dict(examples.groupBy("converted").agg(F.sum("sessions")).collect())
+    sessions = sum(outcomes.values())
+    rate = (outcomes.get(1, 0) + 1) / (sessions + 2)
     if len(outcomes) < 2:
-        return F.lit((outcomes.get(1, 0) + 1) / (sum(outcomes.values()) + 2))
+        return F.lit(rate)
 
-    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
-    model = LogisticRegression(labelCol="converted", weightCol="sessions", regParam=ridge, tol=1e-3).fit(vectors)
+    penalty = 2 * math.sqrt(rate * (1 - rate) / sessions)
+    lasso = LogisticRegression(labelCol="converted", weightCol="sessions", regParam=penalty, elasticNetParam=1)
+    model = lasso.setTol(1e-4).fit(VectorAssembler(inputCols=features, outputCol="features").transform(examples))
     weights = model.coefficients.toArray().tolist()
     log_odds = model.intercept + sum(weight * F.col(name) for weight, name in zip(weights, features))
     return 1 / (1 + F.exp(-F.greatest(F.lit(-MAX_LOG_ODDS), F.least(F.lit(MAX_LOG_ODDS), log_odds))))
@@ -122,7 +128,7 @@ def conversion_propensity(spark: SparkSession, data_dir: str, held_out_days: int
     last_date = examples.agg(F.max(utc_date("end_ms"))).first()[0]
     is_held_out = F.datediff(F.lit(last_date), utc_date("start_ms")) < held_out_days
     learning = examples.where(~is_held_out).withColumn("sessions", F.lit(1))
-    chance = fit_conversion_model(learning, list(features), ridge=1e-3)
+    chance = fit_conversion_model(learning, list(features))
     return examples.where(is_held_out).select("session_id", "user_id", "converted", chance.alias("score"))
 
 
@@ -131,8 +137,8 @@ def user_uplift_scores(spark: SparkSession, data_dir: str, folds: int = 2) -> Da
 
     In the model the treatment interacts with every feature. It predicts each session under both arms, and a user's
     uplift is the mean difference. The features leave out carts and purchases, which the treatment itself changes.
-    They are the session's day context, whether the user is returning, their province's income, and the keyword and
-    search interest of the item with which they first arrived.
+    They are the session's day context, how often the user has visited, their province's income, and the keyword
+    and search interest of the item with which they first arrived.
 
     Users are split into folds, and each fold is scored by a model learned from the others. No score has seen its
     own user's outcomes, so the scores can be checked against those.
@@ -150,12 +156,14 @@ def user_uplift_scores(spark: SparkSession, data_dir: str, folds: int = 2) -> Da
         .select("user_id", "arrival.item_id")
     )
     users = assign_provinces(assign_categories(arrivals, categories), provinces)
-    sessions = build_sessions(actions).join(users, "user_id")
+    session_no = F.row_number().over(Window.partitionBy("user_id").orderBy("start_ms"))
+    sessions = build_sessions(actions).withColumn("session_no", session_no).join(users, "user_id")
     income = F.col("income_index")
     has_income = F.coalesce(F.abs(income) < float("inf"), F.lit(False))
     features = {
         "context": F.col("context_active").cast("double"),
         "returning": (utc_date("start_ms") > utc_date("first_seen_ms")).cast("double"),
+        "visit_doublings": F.floor(F.log2("session_no")).cast("double"),
         "trend": F.coalesce("trend_score", F.lit(DEFAULT_TREND_SCORE)) / 100,
         "income": F.when(has_income, income).otherwise(0.0),
         "has_income": has_income.cast("double"),
@@ -181,10 +189,8 @@ def user_uplift_scores(spark: SparkSession, data_dir: str, folds: int = 2) -> Da
     pooled.withColumns(actual_arm).write.parquet(f"{scratch}/pooled")
     pooled = spark.read.parquet(f"{scratch}/pooled")
 
-    chances = [
-        fit_conversion_model(pooled.where(F.col("fold") != fold), [*features, *actual_arm], ridge=1e-2)
-        for fold in range(folds)
-    ]
+    terms = [*features, *actual_arm]
+    chances = [fit_conversion_model(pooled.where(F.col("fold") != fold), terms) for fold in range(folds)]
     chance = F.get(F.array(*chances), F.col("fold").cast("int"))
     return (
         examples.withColumns(arm_terms(F.lit(0.0)))

@@ -1,6 +1,9 @@
 """The learned models, against plain NumPy fits and on data they didn't learn from."""
 
+import hashlib
+import random
 from collections import Counter, defaultdict
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -17,7 +20,7 @@ from liftgauge.operators.learning import (
     user_uplift_scores,
 )
 from liftgauge.operators.rankings import item_recommender, recommender_hit_rates
-from tests.samples import awkward_tables
+from tests.samples import awkward_tables, ms, worked_tables
 from tests.support import assert_same_rows, run_sql, write_tables
 
 STAGES = ["view", "addtocart", "transaction"]
@@ -125,11 +128,23 @@ def test_uplift_scores_cover_every_enrolled_user(spark, awkward_dir):
     assert scores["uplift"].between(-1, 1).all()
 
 
-def test_users_with_higher_uplift_scores_gain_more(spark, medium_dir):
-    bands = uplift_calibration(spark, medium_dir).toPandas().dropna(subset="lift")
+def test_uplift_scores_find_the_users_who_gain_and_how_much(spark, tmp_path):
+    # A made-up experiment: 20% of the visits convert, but 50% of the treatment's on a Saturday. Even users come then.
+    draw, tables = random.Random(0), worked_tables()
+    tables["shop_actions"] = []
+    for user in range(8000):
+        gains = user % 2 == 0 and hashlib.md5(str(user).encode()).digest()[0] >= 128
+        kind = "transaction" if draw.random() < (0.5 if gains else 0.2) else "view"
+        time = ms("2015-08-13" if user % 2 else "2015-08-15")
+        tables["shop_actions"].append((time, user, kind, draw.randint(1, 50), None, date(2015, 8, 24)))
+    data_dir = write_tables(tmp_path, **tables)
+
+    for user in user_uplift_scores(spark, data_dir).collect():
+        assert user.uplift == pytest.approx(0 if user.user_id % 2 else 0.3, abs=0.08)
+    bands = uplift_calibration(spark, data_dir).toPandas().dropna(subset="lift")
     sessions = bands["control_sessions"] + bands["treatment_sessions"]
     slope, _ = np.polyfit(bands["predicted_lift"], bands["lift"], 1, w=np.sqrt(sessions))
-    assert slope > 0.5
+    assert 0.7 < slope < 1.3
 
 
 def test_recommender_beats_popularity_on_the_held_out_days(spark, medium_dir):
