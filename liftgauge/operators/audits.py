@@ -96,7 +96,9 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.00
     actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
 
     total_rows = actions.count()
-    visitors, items = actions.freqItems(["visitorid", "itemid"], support=share / 2).first()
+    # One task merges the sketches, so there is one per core rather than one per input split.
+    per_core = actions.coalesce(spark.sparkContext.defaultParallelism)
+    visitors, items = per_core.freqItems(["visitorid", "itemid"], support=share / 2).first()
     return (
         actions.select(
             F.when(F.col("visitorid").isin(visitors), F.col("visitorid")).alias("visitor"),

@@ -7,7 +7,7 @@ sooner, and a fixed sample of those who left a cart buy after all. It is only ev
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from liftgauge.functions.clickstream import CART, DAY_MS, PURCHASE, event_id, is_treatment, md5_mod, utc_date
+from liftgauge.functions.clickstream import CART, DAY_MS, PURCHASE, is_treatment, md5_mod, utc_date
 from liftgauge.functions.statistics import ALPHA, conversion_test
 from liftgauge.operators.events import EVENT_COLUMNS, SAMPLE_PERCENT, SAMPLE_SALT, flag_context_days, load_events
 from liftgauge.operators.models import build_facts, measure_sessions
@@ -107,7 +107,7 @@ def session_known_effect(
         flag_context_days(orders, utc_date("session_start_ms"), holidays)
         .where(F.col("context_active"))
         .withColumnRenamed("session_start_ms", "anchor_ms")
-        .withColumns({"event_id": event_id(), "source_timestamp_ms": F.col("timestamp_ms")})
+        .withColumn("source_timestamp_ms", F.col("timestamp_ms"))
     )
 
     moved = eligible.where(F.col("event_type") == PURCHASE).withColumns(

@@ -93,7 +93,7 @@ def prepare_events(actions: DataFrame, categories: DataFrame, holidays: DataFram
     events = assign_categories(sessionize(distinct_events(actions)), categories)
     return (
         flag_context_days(events, utc_date("session_start_ms"), holidays)
-        .withColumns({"event_id": event_id(), "is_treatment": is_treatment()})
+        .withColumn("is_treatment", is_treatment())
         .select(*EVENT_COLUMNS)
     )
 

@@ -120,8 +120,6 @@ def build_facts(events: DataFrame, provinces: DataFrame, holidays: DataFrame, tr
     unknown, and ``context_active`` is true on weekends and null otherwise. The two halves of the context signals,
     by region and by date, are joined one by one, which saves a pass over the events to find their dates.
     """
-    if "event_id" not in events.columns:
-        events = events.withColumn("event_id", event_id())
     has_context = F.col("trend_score").isNotNull()
     is_holiday = F.when(has_context, F.col("holiday_on").isNotNull())
     seconds_in_session = (F.col("timestamp_ms") - F.col("session_start_ms")) / 1000

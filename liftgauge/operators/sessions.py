@@ -109,7 +109,7 @@ def build_sessions(actions: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFram
 
 
 def sessionize(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Give every event its session's id, start and outcome, and its user's first-seen time.
+    """Give every event its id, its session's id, start and outcome, and its user's first-seen time.
 
     The join back is on user and slot, which spreads even an endless session over many tasks; adaptive execution
     splits a slot that is still too hot.
@@ -128,7 +128,7 @@ def sessionize(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     return (
         events.withColumn("slot", F.floor(F.col("timestamp_ms") / gap_ms))
         .join(slots.hint("merge"), ["user_id", "slot"], "left")
-        .withColumn("session_id", F.concat_ws("_", "user_id", "session_start_ms"))
+        .withColumns({"event_id": event_id(), "session_id": F.concat_ws("_", "user_id", "session_start_ms")})
         .drop("slot")
     )
 

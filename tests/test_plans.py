@@ -16,12 +16,11 @@ from liftgauge.plans.incremental import (
     current_rows,
     merge_into_cohorts,
     merge_into_sessions,
-    restate_delivery,
     restate_fact_days,
 )
 from liftgauge.plans.warehouse import MODEL_KINDS, ingest, publish_models, weekly_refresh
-from tests.samples import worked_tables
-from tests.support import assert_same_rows, run_sql
+from tests.samples import awkward_tables, worked_tables
+from tests.support import assert_same_rows, run_sql, write_tables
 
 LATEST = date(2024, 3, 11)
 UNFINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
@@ -156,5 +155,12 @@ def test_restating_rewrites_exactly_the_changed_days(spark, awkward_dir, tmp_pat
     assert sorted(restate_fact_days(spark, awkward_dir, str(tmp_path)).collect()) == expected
     assert_same_rows(spark.read.parquet(str(table)).select(*after.column_names), after)
 
-    with pytest.raises(ValueError, match="would undo it"):
-        restate_delivery(spark, awkward_dir, date(2024, 3, 4), str(tmp_path))
+
+def test_restating_catches_up_on_missed_deliveries(spark, awkward_dir, tmp_path):
+    tables = awkward_tables()
+    tables["shop_actions"] = [action for action in tables["shop_actions"] if action[-1] <= date(2024, 2, 26)]
+    restate_fact_days(spark, write_tables(tmp_path / "two_weeks_ago", **tables), f"{tmp_path}/store")
+    restate_fact_days(spark, awkward_dir, f"{tmp_path}/store")
+
+    expected = run_sql(awkward_dir, definition("event_facts"))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/store/facts_by_day").select(*expected.column_names), expected)

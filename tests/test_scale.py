@@ -54,6 +54,7 @@ def test_one_endless_session_is_spread_over_all_tasks(cluster_like):
         (F.col("id") - F.col("id")).alias("user_id"),
         (F.col("id") * 20_000).alias("timestamp_ms"),
         F.lit("view").alias("event_type"),
+        F.lit(5).alias("item_id"),
     )
     tasks = sessions.sessionize(clicks).groupBy(F.spark_partition_id(), "session_id", "items_viewed").count().collect()
     assert [(task.session_id, task.items_viewed) for task in tasks] == [("0_0", 60_000)] * 8
