@@ -253,7 +253,7 @@ def item_recommender(
 
 
 def recommender_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the personal recommender on the days it didn't learn from, against the popularity ranking.
+    """Score the personal recommender on the days it didn't learn from, against the popularity ranking.
 
     For each list length, a hit rate is the share of the known users who came back and then touched a listed item.
     The popularity ranking is that of the first held-out day.

@@ -136,6 +136,8 @@ def ttp_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:
     actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
     provinces = spark.read.parquet(f"{data_dir}/province_income.parquet")
 
+    # The minute is declared never null. Otherwise the join below would add a null check to one of its sides only,
+    # and Spark would compute the times twice instead of reusing their shuffle.
     times = (
         assign_provinces(sessionize(distinct_events(actions)), provinces)
         .where((F.col("event_type") == PURCHASE) & (utc_date("timestamp_ms") > utc_date("first_seen_ms")))
