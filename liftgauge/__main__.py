@@ -1,8 +1,8 @@
 """Command line: ``python -m liftgauge COMMAND ...``, or this file under ``spark-submit``."""
 
 import argparse
-import importlib
 import logging
+import pkgutil
 import sys
 
 from pyspark.sql import SparkSession
@@ -48,6 +48,12 @@ def parse_arguments(argv: list[str] | None) -> argparse.Namespace:
     command.add_argument("job", help="module and function, such as operators.breakdowns.novelty_curve")
     command.add_argument("data_dir")
     command.add_argument("output")
+
+    command = commands.add_parser("follow", help="stream what has landed since the last run into a destination")
+    command.add_argument("job", help="module and function, such as streaming.loads.follow_sessions")
+    command.add_argument("landing")
+    command.add_argument("destination")
+    command.add_argument("--lookup", help="Parquet table of the categories, provinces or holidays, if it needs one")
     return parser.parse_args(argv)
 
 
@@ -89,10 +95,14 @@ def main(argv: list[str] | None = None) -> int:
         refresh_store(spark, deliveries, arguments.data_dir, arguments.store).show(truncate=False, vertical=True)
 
     elif arguments.command == "run":
-        module, _, function = arguments.job.rpartition(".")
-        job = getattr(importlib.import_module(f"liftgauge.{module}"), function)
+        job = pkgutil.resolve_name(f"liftgauge.{arguments.job}")
         job(spark, arguments.data_dir).write.parquet(arguments.output)
 
+    elif arguments.command == "follow":
+        job = pkgutil.resolve_name(f"liftgauge.{arguments.job}")
+        lookup = [spark.read.parquet(arguments.lookup)] if arguments.lookup else []
+        job(spark, arguments.landing, *lookup, arguments.destination).awaitTermination()
+
     return 0
 
 

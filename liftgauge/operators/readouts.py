@@ -154,6 +154,7 @@ def cumulative_significance(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("converted").alias("sessions"), F.sum("converted").alias("converted"))
         .fillna(0)
     )
+    # The window sees one row per day.
     days_so_far = Window.orderBy("as_of_date")
     counts = ["control_sessions", "treatment_sessions", "control_converted", "treatment_converted"]
     running = daily.select("as_of_date", *[F.sum(name).over(days_so_far).alias(name) for name in counts])

@@ -67,6 +67,13 @@ def test_run_command_writes_any_job(spark, worked_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/sessions").count() == 11
 
 
+def test_follow_command_streams_a_landing_folder(spark, worked_dir, tmp_path):
+    spark.read.parquet(f"{worked_dir}/shop_actions.parquet").write.parquet(f"{tmp_path}/landing")
+    folders = [f"{tmp_path}/landing", f"{tmp_path}/store"]
+    main(["follow", "streaming.loads.follow_cohorts", *folders, "--lookup", f"{worked_dir}/province_income.parquet"])
+    assert current_rows(spark.read.parquet(f"{tmp_path}/store/cohorts"), "user_id").count() == 4
+
+
 def test_missing_files_give_no_events_and_the_fallback_dimensions(spark, empty_dir, tmp_path):
     sizes = {row.table_name: row.row_count for row in ingest(spark, empty_dir, str(tmp_path)).collect()}
     assert sizes == {"events": 0, "categories": 99, "provinces": 4, "holidays": 0, "trends": 0}
