@@ -8,13 +8,14 @@ from liftgauge.functions.clickstream import (
     EVENT_NAMES,
     HOUR_MS,
     PURCHASE,
+    WEEK_MS,
     category_keyword,
     event_id,
     experiment_variant,
     utc_date,
 )
 from liftgauge.operators.events import assign_categories, flag_context_days, holiday_days
-from liftgauge.operators.models import assign_provinces, build_facts
+from liftgauge.operators.models import assign_provinces, build_facts, point_in_time_trends
 from liftgauge.operators.sessions import build_sessions, distinct_events, sessionize
 
 HOURS_PER_WEEK = 168
@@ -62,6 +63,27 @@ def delivery_audit(spark: SparkSession, data_dir: str, late_after_days: int = 7)
     )
 
 
+def late_revisions(spark: SparkSession, data_dir: str, late_after_days: int = 7) -> DataFrame:
+    """How much late rows revise each day's sessions and conversion, and so how far a fresh figure can be trusted.
+
+    The ``first`` columns come from the rows that were delivered on time, and the ``final`` ones from all rows.
+    """
+    actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
+
+    on_time = actions.where(F.datediff("delivered_on", utc_date("timestamp_ms")) <= late_after_days)
+    return (
+        build_sessions(on_time)
+        .withColumn("version", F.lit("first"))
+        .unionByName(build_sessions(actions).withColumn("version", F.lit("final")))
+        .withColumn("session_date", utc_date("start_ms"))
+        .groupBy("experiment_variant", "session_date")
+        .pivot("version", ["first", "final"])
+        .agg(F.count("converted").alias("sessions"), F.avg("converted").alias("cvr"))
+        .fillna(0, ["first_sessions", "final_sessions"])
+        .withColumn("cvr_revision", F.col("final_cvr") - F.col("first_cvr"))
+    )
+
+
 def duplicate_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event ids that several events share, as when a payment is retried under another order id."""
     events = distinct_events(spark.read.parquet(f"{data_dir}/shop_actions.parquet"))
@@ -212,6 +234,33 @@ def context_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trend_signal_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Is search interest worth boosting by? Per keyword, how it goes with the keyword's share of the shop's traffic.
+
+    There is one observation per province and week with events of the keyword, and the interest is what was known
+    at the time. A correlation near 0 means that the feed says nothing about what shoppers look for.
+    """
+    whole_market = Window.partitionBy("province", "week")
+    market_weeks = (
+        point_in_time_trends(spark, data_dir)
+        .groupBy("province", F.floor(F.unix_millis("event_timestamp") / WEEK_MS).alias("week"), "keyword")
+        .agg(
+            F.count("*").alias("events"),
+            F.avg(F.when(F.col("score_fetched_at").isNotNull(), F.col("trend_score"))).alias("interest"),
+        )
+        .withColumn("share", F.col("events") / F.sum("events").over(whole_market))
+        .where(F.col("interest").isNotNull())
+    )
+    covariance = F.covar_pop("share", "interest")
+    return market_weeks.groupBy("keyword").agg(
+        F.count("*").alias("observations"),
+        F.avg("interest").alias("mean_interest"),
+        F.avg("share").alias("mean_share"),
+        F.try_divide(covariance, F.var_pop("interest")).alias("share_per_point"),
+        F.try_divide(covariance, F.stddev_pop("share") * F.stddev_pop("interest")).alias("correlation"),
+    )
+
+
 def context_flag_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-tabulate the two definitions of day context.
 

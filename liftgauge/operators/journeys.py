@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from liftgauge.functions.clickstream import (
     CART,
+    DAY_MS,
     EVENT_NAMES,
+    HOUR_MS,
     MINUTE_MS,
     PURCHASE,
     VIEW,
@@ -194,6 +196,36 @@ def order_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def consideration_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arm, how long buyers take from their first view of an item to their first purchase of it.
+
+    Time to purchase starts over with every session, so it misses a shopper who hesitates for days. This doesn't.
+    """
+    actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet").withColumnsRenamed(EVENT_NAMES)
+
+    waited_ms = F.when(F.col("viewed_ms") <= F.col("bought_ms"), F.col("bought_ms") - F.col("viewed_ms"))
+    decided = (
+        F.when(waited_ms.isNull(), "without_a_view")
+        .when(waited_ms <= HOUR_MS, "within_an_hour")
+        .when(waited_ms <= DAY_MS, "within_a_day")
+        .when(waited_ms <= WEEK_MS, "within_a_week")
+        .otherwise("later")
+    )
+    whole_arm = Window.partitionBy("experiment_variant")
+    return (
+        actions.where(F.col("event_type").isin(VIEW, PURCHASE))
+        .groupBy("user_id", "item_id")
+        .agg(
+            F.min(F.when(F.col("event_type") == VIEW, F.col("timestamp_ms"))).alias("viewed_ms"),
+            F.min(F.when(F.col("event_type") == PURCHASE, F.col("timestamp_ms"))).alias("bought_ms"),
+        )
+        .where(F.col("bought_ms").isNotNull())
+        .groupBy(experiment_variant().alias("experiment_variant"), decided.alias("decided"))
+        .agg(F.count("*").alias("first_purchases"), (F.avg(waited_ms) / HOUR_MS).alias("mean_hours"))
+        .withColumn("share", F.col("first_purchases") / F.sum("first_purchases").over(whole_arm))
+    )
+
+
 def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users of each arm and enrolment week come back in each later week. Weeks start on Monday, UTC.
 

@@ -171,6 +171,43 @@ def ranking_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def catalogue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Does a recommender narrow what people see and buy? Per arm and event type, how evenly items share the users.
+
+    An item's audience is its distinct users, so a robot counts once. ``effective_items`` is how many equally
+    popular items would be as concentrated, and ``gini`` runs from 0 for equal audiences towards 1.
+    """
+    events = distinct_events(spark.read.parquet(f"{data_dir}/shop_actions.parquet"))
+
+    group = ["experiment_variant", "event_type"]
+    histogram = (
+        events.where(F.col("event_type").isin(VIEW, CART, PURCHASE))
+        .select("user_id", "event_type", "item_id")
+        .distinct()
+        .withColumn("experiment_variant", experiment_variant())
+        .groupBy(*group, "item_id")
+        .agg(F.count("*").cast("double").alias("audience"))
+        .groupBy(*group, "audience")
+        .agg(F.count("*").alias("items"))
+    )
+
+    # The window sees one row per size of audience, and items of one size share their mean rank.
+    items, audience = F.col("items"), F.col("audience")
+    mean_rank = F.sum(items).over(Window.partitionBy(*group).orderBy("audience")) - (items - 1) / 2
+    reach = F.sum(items * audience)
+    mean_rank_of_users = F.sum(items * audience * F.col("mean_rank")) / reach
+    return (
+        histogram.withColumn("mean_rank", mean_rank)
+        .groupBy(*group)
+        .agg(
+            F.sum(items).alias("distinct_items"),
+            (reach**2 / F.sum(items * audience**2)).alias("effective_items"),
+            (F.max(audience) / reach).alias("top_item_share"),
+            ((2 * mean_rank_of_users - 1) / F.sum(items) - 1).alias("gini"),
+        )
+    )
+
+
 def item_recommender(
     spark: SparkSession,
     data_dir: str,

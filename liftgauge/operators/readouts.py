@@ -8,7 +8,15 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from liftgauge.functions.clickstream import ARMS, experiment_variant, is_treatment, utc_date
+from liftgauge.functions.clickstream import (
+    ARMS,
+    DAY_MS,
+    EVENT_NAMES,
+    category_keyword,
+    experiment_variant,
+    is_treatment,
+    utc_date,
+)
 from liftgauge.functions.statistics import (
     ALPHA,
     SRM_CRITICAL_VALUE,
@@ -297,3 +305,46 @@ def srm_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("chi_squared_statistic", (control - treatment) ** 2 / (control + treatment))
         .withColumn("mismatch", F.col("chi_squared_statistic") > SRM_CRITICAL_VALUE)
     )
+
+
+def covariate_balance(spark: SparkSession, data_dir: str, max_difference: float = 0.1) -> DataFrame:
+    """Are the arms alike in what was settled before the treatment could act: where, when and for what users came?
+
+    Arms of equal size can still differ in their make-up. Each trait's share is compared in units of its standard
+    deviation, which, unlike a p-value, doesn't flag trifles just because there are many users.
+    """
+    actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet").withColumnsRenamed(EVENT_NAMES)
+    categories = spark.read.parquet(f"{data_dir}/category_tree.parquet")
+    provinces = spark.read.parquet(f"{data_dir}/province_income.parquet")
+
+    arrivals = (
+        actions.groupBy("user_id")
+        .agg(F.min(F.struct("timestamp_ms", "item_id")).alias("arrival"))
+        .select("user_id", "arrival.*")
+    )
+    quarter_of_day = F.floor(4 * F.pmod("timestamp_ms", F.lit(DAY_MS)) / DAY_MS).cast("int")
+    traits = assign_provinces(assign_categories(arrivals, categories), provinces).select(
+        is_treatment().alias("is_treatment"),
+        "province",
+        F.dayname(utc_date("timestamp_ms")).alias("weekday"),
+        F.get(F.lit(["night", "morning", "afternoon", "evening"]), quarter_of_day).alias("time_of_day"),
+        category_keyword().alias("keyword"),
+    )
+    counts = (
+        traits.unpivot("is_treatment", ["province", "weekday", "time_of_day", "keyword"], "covariate", "level")
+        .groupBy("covariate", "level")
+        .agg(
+            F.count_if(~F.col("is_treatment")).alias("control_users"),
+            F.count_if("is_treatment").alias("treatment_users"),
+        )
+    )
+
+    all_levels = Window.partitionBy("covariate")
+    shares = {f"{arm}_share": F.try_divide(f"{arm}_users", F.sum(f"{arm}_users").over(all_levels)) for arm in ARMS}
+    control, treatment = F.col("control_share"), F.col("treatment_share")
+    deviation = F.sqrt((control * (1 - control) + treatment * (1 - treatment)) / 2)
+    return (
+        counts.withColumns(shares)
+        .withColumn("standardized_difference", F.try_divide(treatment - control, deviation))
+        .withColumn("imbalanced", F.abs(treatment - control) > max_difference * deviation)
+    )

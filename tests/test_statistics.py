@@ -14,7 +14,8 @@ from liftgauge.operators.dashboards import approx_active_users, approx_ttp_quant
 from liftgauge.operators.effects import effect_recovery
 from liftgauge.operators.planning import size_experiment
 from liftgauge.operators.robustness import bootstrap_lift_intervals, randomization_test
-from tests.support import assert_same_rows, run_sql
+from tests.samples import awkward_tables
+from tests.support import assert_same_rows, run_sql, write_tables
 
 RETURNING_USERS = """
 -- uses: event_facts
@@ -117,6 +118,16 @@ def test_bootstrap_agrees_with_resampling_single_users(spark, medium_dir):
         assert 0.01 < np.mean(effects[metric] > upper_bound) < 0.05
 
 
+@pytest.mark.parametrize("job", [bootstrap_lift_intervals, randomization_test])
+def test_random_draws_ignore_row_order_repeats_and_partitioning(spark, awkward_dir, tmp_path, job):
+    tables = awkward_tables()
+    tables["shop_actions"] = 2 * tables["shop_actions"][::-1]
+    other_session = spark.newSession()
+    other_session.conf.set("spark.sql.shuffle.partitions", "7")
+    rearranged = job(other_session, write_tables(tmp_path, **tables))
+    assert sorted(rearranged.collect()) == sorted(job(spark, awkward_dir).collect())
+
+
 def test_bootstrap_without_users_is_undefined(spark, empty_dir):
     intervals = bootstrap_lift_intervals(spark, empty_dir).collect()
     assert intervals == [("cvr_lift", None, None, None), ("ttp_reduction", None, None, None)]
