@@ -2,7 +2,8 @@
 with items as (
     select
         experiment_variant, event_type,
-        count(distinct user_id) / sum(count(distinct user_id)) over (partition by experiment_variant, event_type) as share,
+        count(distinct user_id) / sum(count(distinct user_id)) over (partition by experiment_variant, event_type)
+            as share,
         row_number() over (partition by experiment_variant, event_type order by count(distinct user_id)) as position,
         count(*) over (partition by experiment_variant, event_type) as n
     from timed_events

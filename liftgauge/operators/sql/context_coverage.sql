@@ -1,6 +1,8 @@
 -- uses: event_facts, item_categories
 with sources as (
-    select province, keyword, if(max(trend_score) is null, 'default', 'measured') as source from search_trends group by all
+    select province, keyword, if(max(trend_score) is null, 'default', 'measured') as source
+    from search_trends
+    group by all
 )
 select
     province, keyword, count(*) as fact_rows,

@@ -14,5 +14,6 @@ hashed as (
 select
     item_id,
     ids[(digest % len(ids)::uhugeint)::bigint + 1] as category_id,
-    ['fashion', 'elektronik', 'kosmetik', 'makanan', 'gadget'][if(category_id % 5 < 0, 5, category_id % 5 + 1)] as keyword
+    ['fashion', 'elektronik', 'kosmetik', 'makanan', 'gadget'][if(category_id % 5 < 0, 5, category_id % 5 + 1)]
+        as keyword
 from hashed, catalogue

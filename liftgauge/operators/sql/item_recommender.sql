@@ -6,7 +6,9 @@ with interactions as (
     where age_days >= 0 and event_type in ('view', 'addtocart', 'transaction')
 ),
 affinities as (
-    select user_id, item_id, round(1 - exp(-sum(if(event_type = 'view', 0.12, 0.06) * 0.5 ^ (age_days / 42))), 9) as score
+    select
+        user_id, item_id,
+        round(1 - exp(-sum(if(event_type = 'view', 0.12, 0.06) * 0.5 ^ (age_days / 42))), 9) as score
     from interactions
     group by all
 ),
@@ -20,7 +22,8 @@ audiences as (
 steps as (
     select
         user_id, item_id,
-        lead(item_id) over (partition by user_id, floor(timestamp_ms / 1800000) order by timestamp_ms, item_id) as next_id
+        lead(item_id) over (partition by user_id, floor(timestamp_ms / 1800000) order by timestamp_ms, item_id)
+            as next_id
     from interactions
 ),
 links as (

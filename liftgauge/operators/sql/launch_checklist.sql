@@ -13,7 +13,9 @@ with criteria as (
     select 'primary', 'ttp', ttp_p_value, 0.025, (ttp_p_value < 0.025 and ttp_t_stat > 0) is true
     from significance_report where segment = 'Overall'
     union all
-    select 'guardrail', metric, p_value, 0.025, (p_value < 0.025 and (z_stat < 0) = (metric = 'session_depth')) is not true
+    select
+        'guardrail', metric, p_value, 0.025,
+        (p_value < 0.025 and (z_stat < 0) = (metric = 'session_depth')) is not true
     from user_clustered_tests where metric <> 'cvr'
 )
 select

@@ -3,7 +3,8 @@
 select
     user_id, session_id, experiment_variant,
     (bool_or(event_type = 'transaction') over visit)::int as converted,
-    if(event_type = 'transaction', timestamp_ms - min(timestamp_ms) over visit, null) / 1000 as time_to_purchase_seconds,
+    if(event_type = 'transaction', timestamp_ms - min(timestamp_ms) over visit, null) / 1000
+        as time_to_purchase_seconds,
     event_date - min(event_date) over (partition by user_id) as user_tenure_days,
     isodow(event_date) > 5 or if(is_tracked, holiday_date is not null, null) as context_active
 from (select *, epoch_ms(timestamp_ms)::date as event_date from apply_known_effect)

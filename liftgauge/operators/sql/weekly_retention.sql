@@ -8,6 +8,7 @@ with weeks as (
 cohorts as (select experiment_variant, cohort_week, count(distinct user_id) as cohort_users from weeks group by all)
 select
     experiment_variant, cohort_week, week_no, cohort_users, count(distinct user_id) as active_users,
-    count(distinct user_id) filter (event_type = 'transaction') as buying_users, active_users / cohort_users as retention
+    count(distinct user_id) filter (event_type = 'transaction') as buying_users,
+    active_users / cohort_users as retention
 from weeks join cohorts using (experiment_variant, cohort_week)
 group by experiment_variant, cohort_week, week_no, cohort_users

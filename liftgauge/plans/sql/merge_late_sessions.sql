@@ -22,7 +22,8 @@ earlier as (
 )
 select
     concat_ws('_', user_id, start_ms) as session_id,
-    case when earlier.end_ms is null then 'insert' when visits.end_ms is null then 'delete' else 'update' end as change_type,
+    case when earlier.end_ms is null then 'insert' when visits.end_ms is null then 'delete' else 'update' end
+        as change_type,
     user_id, start_ms,
     coalesce(visits.end_ms, earlier.end_ms) as end_ms,
     coalesce(visits.event_count, earlier.event_count) as event_count,

@@ -18,7 +18,7 @@ from liftgauge.operators.events import fallback_categories, load_events, prepare
 from liftgauge.operators.models import build_cohorts, build_facts, build_signals, event_facts, measure_sessions
 from liftgauge.operators.planning import plan_from_store
 from liftgauge.operators.readouts import compare_arms, measure_arms, summarize_guardrails
-from liftgauge.plans.incremental import append_events
+from liftgauge.plans.incremental import append_new_rows
 from liftgauge.sources.action_files import LINE_SCHEMA, REJECTED_COLUMNS, number_lines, parse_integer, parse_lines
 from liftgauge.sources.context_feeds import load_holidays, load_trends
 from liftgauge.workspace import new_run_folder, path_exists
@@ -53,7 +53,8 @@ MODEL_KINDS = {
 # The columns that must be unique and never null.
 MODEL_KEYS = {"event_facts": "event_id", "significance_report": "segment"}
 
-# The columns of the two dimension files, which are found by header name.
+# The two dimension files are ordinary CSV with a header, by which their columns are found.
+CSV_OPTIONS = {"header": True, "enforceSchema": False, "multiLine": True, "escape": '"'}
 CATEGORY_SCHEMA = StructType([StructField("categoryid", LongType()), StructField("parentid", LongType())])
 PROVINCE_SCHEMA = StructType(
     [
@@ -83,14 +84,14 @@ def ingest(
     """
     categories = fallback_categories(spark)
     if path_exists(spark, f"{input_dir}/category_tree.csv"):
-        text = spark.read.csv(f"{input_dir}/category_tree.csv", header=True, enforceSchema=False)
+        text = spark.read.csv(f"{input_dir}/category_tree.csv", **CSV_OPTIONS)
         if not text.isEmpty():
             categories = text.select(*[parse_integer(F.col(name)).alias(name) for name in CATEGORY_SCHEMA.names])
     categories.write.mode("overwrite").parquet(f"{store}/categories")
 
     provinces = spark.createDataFrame(list(fallback_provinces), PROVINCE_SCHEMA)
     if path_exists(spark, f"{input_dir}/province_income.csv"):
-        text = spark.read.csv(f"{input_dir}/province_income.csv", header=True, enforceSchema=False, multiLine=True)
+        text = spark.read.csv(f"{input_dir}/province_income.csv", **CSV_OPTIONS)
         if not text.isEmpty():
             provinces = text.select(*[F.col(field.name).try_cast(field.dataType) for field in PROVINCE_SCHEMA])
     provinces.write.mode("overwrite").parquet(f"{store}/provinces")
@@ -112,7 +113,7 @@ def ingest(
     rejected.write.mode("overwrite").parquet(f"{store}/quarantine")
     calendar = spark.read.parquet(f"{feeds_dir}/holiday_calendar.parquet")
     events = prepare_events(parsed.where(F.col("reason").isNull()), categories, calendar)
-    append_events(events.withColumn("inserted_at", F.current_timestamp()), f"{store}/events")
+    append_new_rows(events.withColumn("inserted_at", F.current_timestamp()), f"{store}/events", ["event_id"])
 
     sizes = [
         spark.read.parquet(f"{store}/{name}").agg(
@@ -229,16 +230,15 @@ def check_models(spark: SparkSession, data_dir: str, destination: str | None = N
 def refresh_store(spark: SparkSession, deliveries: DataFrame, data_dir: str, store: str) -> DataFrame:
     """One weekly run: store the deliveries and the context, size the test, rebuild and test the models, and report.
 
-    ``deliveries`` holds whole deliveries. Each is one partition of the stored actions, so sending it again doubles
-    nothing. Everything after that is rebuilt from the stored actions: new holidays or trends can change any fact,
-    and the rebuild also repairs sessions that span deliveries. Neither too few users nor a failed test withholds
-    the report; the columns ``ready`` and ``failed_tests`` tell its readers.
+    Rows that are stored already are skipped, so a delivery may be sent again, whole or in part. Everything after
+    that is rebuilt from the stored actions: new holidays or trends can change any fact, and the rebuild also
+    repairs sessions that span deliveries. Neither too few users nor a failed test withholds the report; the
+    columns ``ready`` and ``failed_tests`` tell its readers.
     """
     if path_exists(spark, f"{store}/events/load_no=*"):
         raise ValueError(f"{store} holds ingested events, which a refresh would replace. Use a store of its own.")
-    writer = deliveries.select(*ACTION_SCHEMA.names).write.partitionBy("delivered_on")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{store}/actions")
-    actions = spark.read.schema(ACTION_SCHEMA).parquet(f"{store}/actions")
+    append_new_rows(deliveries.select(*ACTION_SCHEMA.names), f"{store}/actions", ACTION_SCHEMA.names)
+    actions = spark.read.parquet(f"{store}/actions")
 
     categories = spark.read.parquet(f"{data_dir}/category_tree.parquet")
     if categories.isEmpty():

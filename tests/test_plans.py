@@ -12,7 +12,7 @@ from liftgauge.definitions import definition
 from liftgauge.functions.clickstream import event_id
 from liftgauge.operators.sessions import distinct_events
 from liftgauge.plans.incremental import (
-    append_events,
+    append_new_rows,
     current_rows,
     merge_into_cohorts,
     merge_into_sessions,
@@ -106,11 +106,18 @@ def test_a_stopped_load_is_redone_without_loss_or_doubles(spark, awkward_dir, tm
     # The stopped load stored some purchases without the retried payments that share their ids.
     events.where(F.col("transaction_id") < 1000).write.options(**UNFINISHED).parquet(f"{tmp_path}/load_no=1")
 
-    append_events(events, str(tmp_path))
-    append_events(events, str(tmp_path))
+    append_new_rows(events, str(tmp_path), ["event_id"])
+    append_new_rows(events, str(tmp_path), ["event_id"])
     assert_same_rows(spark.read.parquet(str(tmp_path)), events.withColumn("load_no", F.lit(1)))
 
 
+def test_a_delivery_may_come_in_overlapping_parts(spark, awkward_dir, tmp_path):
+    actions = spark.read.parquet(f"{awkward_dir}/shop_actions.parquet")
+    for part in (F.col("itemid") <= 10, F.col("itemid") >= 10):
+        append_new_rows(actions.where(part), str(tmp_path), actions.columns)
+    assert_same_rows(spark.read.parquet(str(tmp_path)).drop("load_no"), actions)
+
+
 def test_an_appended_and_a_rebuilt_event_table_are_not_mixed(spark, worked_dir, tmp_path):
     spark.range(1).write.parquet(f"{tmp_path}/ingested/events/load_no=1")
     with pytest.raises(ValueError, match="holds ingested events"):
@@ -118,7 +125,7 @@ def test_an_appended_and_a_rebuilt_event_table_are_not_mixed(spark, worked_dir,
 
     spark.range(1).write.parquet(f"{tmp_path}/rebuilt/events")
     with pytest.raises(ValueError, match="not an unbroken series of loads"):
-        append_events(spark.range(1), f"{tmp_path}/rebuilt/events")
+        append_new_rows(spark.range(1), f"{tmp_path}/rebuilt/events", ["id"])
 
 
 def test_repeating_a_merge_leaves_the_same_tables(spark, awkward_dir, tmp_path):
