@@ -45,8 +45,10 @@ def fit_conversion_model(examples: DataFrame, features: list[str]) -> Column:
         return F.lit(rate)
 
     penalty = 2 * math.sqrt(rate * (1 - rate) / sessions)
-    lasso = LogisticRegression(labelCol="converted", weightCol="sessions", regParam=penalty, elasticNetParam=1)
-    model = lasso.setTol(1e-4).fit(VectorAssembler(inputCols=features, outputCol="features").transform(examples))
+    lasso = LogisticRegression(
+        labelCol="converted", weightCol="sessions", regParam=penalty, elasticNetParam=1, maxIter=20, tol=1e-4
+    )
+    model = lasso.fit(VectorAssembler(inputCols=features, outputCol="features").transform(examples))
     weights = model.coefficients.toArray().tolist()
     log_odds = model.intercept + sum(weight * F.col(name) for weight, name in zip(weights, features))
     return 1 / (1 + F.exp(-F.greatest(F.lit(-MAX_LOG_ODDS), F.least(F.lit(MAX_LOG_ODDS), log_odds))))
