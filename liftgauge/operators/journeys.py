@@ -13,7 +13,6 @@ from liftgauge.functions.clickstream import (
     DAY_MS,
     EVENT_NAMES,
     HOUR_MS,
-    MINUTE_MS,
     PURCHASE,
     VIEW,
     WEEK_MS,
@@ -23,7 +22,14 @@ from liftgauge.functions.clickstream import (
     utc_date,
 )
 from liftgauge.operators.events import assign_categories, flag_context_days
-from liftgauge.operators.sessions import SESSION_GAP_MS, activity_slots, distinct_events, label_sessions, sessionize
+from liftgauge.operators.sessions import (
+    SESSION_GAP_MS,
+    activity_slots,
+    distinct_events,
+    events_in_stretches,
+    label_sessions,
+    sessionize,
+)
 from liftgauge.workspace import new_run_folder
 
 FUNNEL_STAGES = [VIEW, CART, PURCHASE]
@@ -276,45 +282,40 @@ def first_purchase_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def count_journey_steps(events: DataFrame) -> DataFrame:
-    """Count the steps that sessions take up to their first purchase, from categorized events.
+def count_journey_steps(actions: DataFrame, categories: DataFrame) -> DataFrame:
+    """Count the steps that sessions take from state to state, up to their first purchase.
 
     A state is a category and a stage, the stage being a position in ``FUNNEL_STAGES``. The next state is null
-    where the session ends. Rows are sorted only within their minute; the last row of a minute steps to the
+    where the session ends. Rows are sorted only within their stretch; the last row of a stretch steps to the
     first row of the session's next one.
     """
     stage = (F.array_position(F.lit(FUNNEL_STAGES), F.col("event_type")) - 1).cast("int")
-    minute = F.floor(F.col("timestamp_ms") / MINUTE_MS)
     row = F.struct("timestamp_ms", "stage", "item_id", "category_id")
     in_funnel, is_purchase = F.col("stage") >= 0, F.col("stage") == FUNNEL_STAGES.index(PURCHASE)
-    # The summary of the minutes and the sort within them share this one shuffle. The join below would add the
-    # null check to one of them only, and Spark reuses a shuffle only if the plans are equal.
-    events = (
-        events.withColumns({"minute": minute, "stage": stage})
-        .where(F.col("user_id").isNotNull() & F.col("minute").isNotNull())
-        .repartition("user_id", "minute")
-    )
+    # The summary of the stretches and the sort within them share this one shuffle.
+    events = assign_categories(events_in_stretches(actions), categories)
+    events = events.withColumn("stage", stage).repartition("user_id", "stretch")
 
-    spans = events.groupBy("user_id", "minute").agg(
+    spans = events.groupBy("user_id", "stretch").agg(
         F.min("timestamp_ms").alias("start_ms"),
         F.max("timestamp_ms").alias("end_ms"),
         F.min(F.when(is_purchase, F.col("timestamp_ms"))).alias("bought_ms"),
         F.min(F.when(in_funnel, row)).alias("first_row"),
     )
-    session = Window.partitionBy("user_id", "session_start_ms").orderBy(F.desc("minute"))
+    session = Window.partitionBy("user_id", "session_start_ms").orderBy(F.desc("stretch"))
     whole_session = session.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    minutes = label_sessions(spans).select(
+    stretches = label_sessions(spans).select(
         "user_id",
-        "minute",
+        "stretch",
         F.min("bought_ms").over(whole_session).alias("bought_ms"),
         F.min("first_row").over(session.rowsBetween(Window.unboundedPreceding, -1)).alias("first_later_row"),
     )
 
-    within_minute = Window.partitionBy("user_id", "minute").orderBy(in_funnel, "timestamp_ms", "stage", "item_id")
+    within_stretch = Window.partitionBy("user_id", "stretch").orderBy(in_funnel, "timestamp_ms", "stage", "item_id")
     return (
-        events.withColumn("next_row", F.lead(row).over(within_minute))
+        events.withColumn("next_row", F.lead(row).over(within_stretch))
         .where(in_funnel & ~is_purchase)
-        .join(minutes, ["user_id", "minute"])
+        .join(stretches, ["user_id", "stretch"])
         .where(F.col("bought_ms").isNull() | (F.col("timestamp_ms") <= F.col("bought_ms")))
         .withColumn("next_row", F.coalesce("next_row", "first_later_row"))
         .groupBy(
@@ -394,7 +395,7 @@ def journey_purchase_probability(
     actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
     categories = spark.read.parquet(f"{data_dir}/category_tree.parquet")
 
-    count_journey_steps(assign_categories(distinct_events(actions), categories)).write.parquet(f"{scratch}/steps")
+    count_journey_steps(actions, categories).write.parquet(f"{scratch}/steps")
     steps = spark.read.parquet(f"{scratch}/steps")
     block_count = max(1, math.ceil(steps.select("category_id").distinct().count() / categories_per_block))
     return solve_chances(steps, block_count, tolerance, scratch).select(

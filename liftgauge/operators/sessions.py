@@ -21,9 +21,14 @@ from liftgauge.functions.clickstream import (
     experiment_variant,
     utc_date,
 )
+from liftgauge.workspace import MAX_BROADCAST_ROWS
 
 SESSION_GAP_MS = 30 * MINUTE_MS
 
+# A slot in which one user has more rows than this is sorted in so many parts.
+BURST_ROWS = 10_000
+BURST_PARTS = 256
+
 
 def distinct_events(actions: DataFrame) -> DataFrame:
     """One row per event, however often and in whichever deliveries it was sent.
@@ -133,6 +138,31 @@ def sessionize(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     )
 
 
+def events_in_stretches(actions: DataFrame) -> DataFrame:
+    """The distinct events, each with a ``stretch``: a part of its user's timeline that one task can sort.
+
+    Stretches are numbered in time order and never span two sessions. Normally a stretch is a slot. A slot with
+    a burst is cut into equal parts between its first and last event. How it is cut changes no result.
+    """
+    slot = F.floor(F.col("timestamp_ms") / SESSION_GAP_MS)
+    bursts = (
+        activity_slots(actions.withColumnsRenamed(EVENT_NAMES))
+        .where(F.col("event_count") > BURST_ROWS)
+        .orderBy(F.desc("event_count"), "user_id", "slot")
+        .limit(MAX_BROADCAST_ROWS)
+    )
+    progress = (F.col("timestamp_ms") - F.col("start_ms")) / (F.col("end_ms") - F.col("start_ms") + 1)
+    part = F.coalesce(F.floor(progress * BURST_PARTS), F.lit(0))
+    return (
+        distinct_events(actions)
+        .withColumn("slot", slot)
+        .join(F.broadcast(bursts), ["user_id", "slot"], "left")
+        .select(*EVENT_KEY, (F.col("slot") * BURST_PARTS + part).alias("stretch"))
+        # A join on these would add the check to one side only, and Spark reuses a shuffle only if the plans are equal.
+        .where(F.col("user_id").isNotNull() & F.col("stretch").isNotNull())
+    )
+
+
 def session_metrics(spark: SparkSession, data_dir: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """The session table: one row per visit with its length, depth, cart and purchase outcome."""
     actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
@@ -153,19 +183,24 @@ def session_metrics(spark: SparkSession, data_dir: str, gap_ms: int = SESSION_GA
 def user_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's events in time order, numbered within the user and within the session.
 
-    Events are sorted only within their minute. A running count over the user's minutes says how many came
+    Events are sorted only within their stretch. A running count over the user's stretches says how many came
     before, so the numbers have no holes although no task sees a whole timeline.
     """
-    events = distinct_events(spark.read.parquet(f"{data_dir}/shop_actions.parquet"))
+    events = events_in_stretches(spark.read.parquet(f"{data_dir}/shop_actions.parquet"))
 
+    spans = events.groupBy("user_id", "stretch").agg(
+        F.min("timestamp_ms").alias("start_ms"),
+        F.max("timestamp_ms").alias("end_ms"),
+        F.count("*").alias("event_count"),
+    )
     so_far = Window.partitionBy("user_id").orderBy("start_ms", "end_ms").rowsBetween(Window.unboundedPreceding, 0)
     opens_session = F.col("start_ms") == F.col("session_start_ms")
-    minutes = (
-        label_sessions(activity_slots(events, MINUTE_MS))
+    stretches = (
+        label_sessions(spans)
         .withColumn("events_before", F.sum("event_count").over(so_far) - F.col("event_count"))
         .select(
             "user_id",
-            "slot",
+            "stretch",
             "active_until_ms",
             "events_before",
             F.sum(opens_session.cast("int")).over(so_far).alias("session_no"),
@@ -173,15 +208,14 @@ def user_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
 
-    within_minute = Window.partitionBy("user_id", "slot").orderBy("timestamp_ms", "event_id", "transaction_id")
-    previous_ms = F.coalesce(F.lag("timestamp_ms").over(within_minute), "active_until_ms")
+    within_stretch = Window.partitionBy("user_id", "stretch").orderBy("timestamp_ms", "event_id", "transaction_id")
+    previous_ms = F.coalesce(F.lag("timestamp_ms").over(within_stretch), "active_until_ms")
     return (
-        events.withColumn("slot", F.floor(F.col("timestamp_ms") / MINUTE_MS))
-        .join(minutes.hint("merge"), ["user_id", "slot"], "left")
+        events.join(stretches.hint("merge"), ["user_id", "stretch"], "left")
         .withColumn("event_id", event_id())
         .withColumns(
             {
-                "event_no": F.col("events_before") + F.row_number().over(within_minute),
+                "event_no": F.col("events_before") + F.row_number().over(within_stretch),
                 "gap_ms": F.col("timestamp_ms") - previous_ms,
             }
         )

@@ -61,6 +61,18 @@ def test_one_endless_session_is_spread_over_all_tasks(cluster_like):
     assert max(task["count"] for task in tasks) < 12_000
 
 
+def test_cutting_bursts_finer_changes_no_result(spark, awkward_dir, monkeypatch):
+    actions = spark.read.parquet(f"{awkward_dir}/shop_actions.parquet")
+    categories = spark.read.parquet(f"{awkward_dir}/category_tree.parquet")
+    steps = journeys.count_journey_steps(actions, categories)
+    stretches = sessions.events_in_stretches(actions).select("stretch").distinct()
+
+    monkeypatch.setattr(sessions, "BURST_ROWS", 2)
+    assert sessions.events_in_stretches(actions).select("stretch").distinct().count() > stretches.count()
+    assert_same_rows(journeys.count_journey_steps(actions, categories), steps)
+    assert_same_rows(sessions.user_timelines(spark, awkward_dir), run_sql(awkward_dir, definition("user_timelines")))
+
+
 def test_only_the_history_that_a_batch_could_repeat_is_compared(spark, monkeypatch):
     monkeypatch.setattr(incremental, "MAX_BROADCAST_ROWS", 4)
     stored = spark.range(0, 10 * DAY_MS, DAY_MS // 2).toDF("timestamp_ms")
