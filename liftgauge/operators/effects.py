@@ -4,10 +4,10 @@ The planted effect applies to the treatment arm on holidays and weekends. It has
 sooner, and a fixed sample of those who left a cart buy after all. It is only ever written to a table of its own.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from liftgauge.functions.clickstream import CART, DAY_MS, PURCHASE, is_treatment, md5_mod, utc_date
+from liftgauge.functions.clickstream import CART, DAY_MS, EVENT_KEY, PURCHASE, is_treatment, md5_mod, utc_date
 from liftgauge.functions.statistics import ALPHA, conversion_test
 from liftgauge.operators.events import EVENT_COLUMNS, SAMPLE_PERCENT, SAMPLE_SALT, flag_context_days, load_events
 from liftgauge.operators.models import build_facts, measure_sessions
@@ -20,24 +20,35 @@ TIME_FACTOR = 0.55
 PLANTED_ORDER_IDS = 1_000_000
 
 
-def moved_time(factor: float) -> Column:
-    """``timestamp_ms``, brought closer to ``anchor_ms`` by the factor."""
-    return F.col("anchor_ms") + F.floor((F.col("timestamp_ms") - F.col("anchor_ms")) * factor)
+def plant_purchases(orders: DataFrame, percent: int, factor: float) -> DataFrame:
+    """The purchases that cart and purchase rows become under the effect; ``change_type`` tells how.
 
+    Rows with the same user and ``anchor_ms`` form a unit, which ``is_eligible`` or not and ``has_bought`` or not.
+    In an eligible unit, times shrink towards the anchor by the factor. If it has bought nothing and its user is in
+    the sample, its last cart turns into a purchase, whose id says that it was planted.
+    """
+    is_cart, salted_user = F.col("event_type") == CART, F.concat(F.lit(SAMPLE_SALT), "user_id")
+    converts = F.col("is_eligible") & ~F.col("has_bought") & (md5_mod(salted_user, 100) < percent)
+
+    # Each purchase is a group of its own, while a unit's carts share one, of which the last remains.
+    purchase = F.when(~is_cart, F.struct("event_id", "transaction_id"))
+    rows = (
+        orders.where(F.when(is_cart, converts).otherwise(True))
+        .groupBy("user_id", "anchor_ms", purchase)
+        .agg(F.max_by(F.struct(*orders.columns), F.struct("timestamp_ms", "event_id")).alias("last"))
+        .select("last.*")
+    )
 
-def convert_carts(carts: DataFrame, percent: int, factor: float) -> DataFrame:
-    """Turn the cart rows of the sampled users into purchases, whose ids say that they were planted."""
-    salted_user = F.concat(F.lit(SAMPLE_SALT), "user_id")
+    moved_ms = F.col("anchor_ms") + F.floor((F.col("timestamp_ms") - F.col("anchor_ms")) * factor)
+    planted_id = F.concat_ws("_", "user_id", "timestamp_ms", F.lit("injected"), "item_id")
+    planted_order = md5_mod(salted_user, PLANTED_ORDER_IDS)
     return (
-        carts.where(md5_mod(salted_user, 100) < percent)
-        .withColumn("timestamp_ms", moved_time(factor))
-        .withColumns(
-            {
-                "event_id": F.concat_ws("_", "user_id", "timestamp_ms", F.lit("injected"), "item_id"),
-                "event_type": F.lit(PURCHASE),
-                "transaction_id": md5_mod(salted_user, PLANTED_ORDER_IDS),
-            }
-        )
+        rows.withColumn("source_timestamp_ms", F.col("timestamp_ms"))
+        .withColumn("timestamp_ms", F.when(F.col("is_eligible"), moved_ms).otherwise(F.col("timestamp_ms")))
+        .withColumn("event_id", F.when(is_cart, planted_id).otherwise(F.col("event_id")))
+        .withColumn("transaction_id", F.when(is_cart, planted_order).otherwise(F.col("transaction_id")))
+        .withColumn("change_type", F.when(is_cart, "added").when(F.col("is_eligible"), "moved"))
+        .withColumn("event_type", F.lit(PURCHASE))
     )
 
 
@@ -67,23 +78,11 @@ def plant_effect(events: DataFrame, percent: int = SAMPLE_PERCENT, factor: float
         )
     )
     orders = treated.where(F.col("event_type").isin(CART, PURCHASE)).join(user_days, ["user_id", "day_no"])
-
-    purchases = orders.where(is_purchase).withColumn(
-        "timestamp_ms", F.when(F.col("is_eligible"), moved_time(factor)).otherwise(F.col("timestamp_ms"))
-    )
-    last_carts = (
-        orders.where((F.col("event_type") == CART) & F.col("is_eligible") & ~F.col("has_bought"))
-        .groupBy("user_id", "anchor_ms")
-        .agg(F.max(F.struct("timestamp_ms", "event_id", "session_id", "item_id", "category_id")).alias("cart"))
-        .select("user_id", "anchor_ms", "cart.*")
-        .withColumns({"is_treatment": F.lit(True), "context_active": F.lit(True)})
-    )
-    return (
-        events.where(~(F.col("is_treatment") & is_purchase))
-        .select(*EVENT_COLUMNS)
-        .unionByName(purchases.select(*EVENT_COLUMNS))
-        .unionByName(convert_carts(last_carts, percent, factor).select(*EVENT_COLUMNS))
+    purchases = plant_purchases(orders, percent, factor).withColumn(
+        "context_active", F.col("context_active") | F.col("change_type").eqNullSafe("added")
     )
+    others = events.where(~(F.col("is_treatment") & is_purchase))
+    return others.select(*EVENT_COLUMNS).unionByName(purchases.select(*EVENT_COLUMNS))
 
 
 def apply_known_effect(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
@@ -106,27 +105,25 @@ def session_known_effect(
     eligible = (
         flag_context_days(orders, utc_date("session_start_ms"), holidays)
         .where(F.col("context_active"))
-        .withColumnRenamed("session_start_ms", "anchor_ms")
-        .withColumn("source_timestamp_ms", F.col("timestamp_ms"))
-    )
-
-    moved = eligible.where(F.col("event_type") == PURCHASE).withColumns(
-        {"timestamp_ms": moved_time(factor), "change_type": F.lit("moved")}
-    )
-    last_carts = (
-        eligible.groupBy("user_id", "session_id", "anchor_ms")
-        .agg(
-            F.bool_or(F.col("event_type") == PURCHASE).alias("has_bought"),
-            F.max(F.struct("timestamp_ms", "event_id", "item_id", "source_timestamp_ms")).alias("cart"),
+        .select(
+            *EVENT_KEY,
+            "event_id",
+            "session_id",
+            F.col("session_start_ms").alias("anchor_ms"),
+            F.col("context_active").alias("is_eligible"),
+            (F.col("converted") == 1).alias("has_bought"),
         )
-        .where(~F.col("has_bought"))
-        .select("user_id", "session_id", "anchor_ms", "cart.*")
     )
-    added = convert_carts(last_carts, percent, factor).withColumn("change_type", F.lit("added"))
-
-    ids = ["event_id", "transaction_id", "change_type", "session_id", "user_id", "item_id"]
-    times = ["source_timestamp_ms", "timestamp_ms"]
-    return moved.select(*ids, *times).unionByName(added.select(*ids, *times))
+    return plant_purchases(eligible, percent, factor).select(
+        "event_id",
+        "transaction_id",
+        "change_type",
+        "session_id",
+        "user_id",
+        "item_id",
+        "source_timestamp_ms",
+        "timestamp_ms",
+    )
 
 
 def effect_recovery(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
