@@ -28,6 +28,7 @@ def assign_provinces(users: DataFrame, provinces: DataFrame) -> DataFrame:
 
     A negative remainder finds no province. Such users are outside the experiment, and their rows are left out.
     """
+    # The window numbers the provinces, which don't grow with the traffic.
     province_count = provinces.count()
     numbered = provinces.withColumn("province_no", (F.row_number().over(Window.orderBy("province")) - 1).cast("long"))
     if province_count <= MAX_BROADCAST_ROWS:

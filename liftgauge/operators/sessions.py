@@ -145,6 +145,7 @@ def events_in_stretches(actions: DataFrame) -> DataFrame:
     a burst is cut into equal parts between its first and last event. How it is cut changes no result.
     """
     slot = F.floor(F.col("timestamp_ms") / SESSION_GAP_MS)
+    # The limit bounds the broadcast. Any smaller bursts beyond it are simply sorted in one piece.
     bursts = (
         activity_slots(actions.withColumnsRenamed(EVENT_NAMES))
         .where(F.col("event_count") > BURST_ROWS)
