@@ -100,8 +100,10 @@ def test_effect_recovery_reports_on_the_rewritten_events(spark, request, tables)
         assert_same_rows(report.filter(in_scenario).drop_columns("scenario"), rows)
 
 
-def test_bootstrap_agrees_with_resampling_single_users(spark, medium_dir):
-    users = run_sql(medium_dir, self_contained(RETURNING_USERS)).to_pandas()
+@pytest.mark.parametrize("tables", ["awkward_dir", "medium_dir"])
+def test_bootstrap_agrees_with_resampling_single_users(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    users = run_sql(data_dir, self_contained(RETURNING_USERS)).to_pandas()
     random = np.random.default_rng(0)
     cvr, ttp = {}, {}
     for treated, arm in users.groupby("treated"):
@@ -110,7 +112,7 @@ def test_bootstrap_agrees_with_resampling_single_users(spark, medium_dir):
         cvr[treated], ttp[treated] = converted / sessions, seconds / purchases
     effects = {"cvr_lift": cvr[True] - cvr[False], "ttp_reduction": ttp[False] - ttp[True]}
 
-    intervals = bootstrap_lift_intervals(spark, medium_dir).collect()
+    intervals = bootstrap_lift_intervals(spark, data_dir).collect()
     assert [row.metric for row in intervals] == list(effects)
     for metric, estimate, lower_bound, upper_bound in intervals:
         assert estimate == pytest.approx(effects[metric][0])
