@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from liftgauge.functions.clickstream import (
     CART,
+    EVENT_KEY,
     EVENT_NAMES,
     PURCHASE,
     VIEW,
@@ -14,7 +15,7 @@ from liftgauge.functions.clickstream import (
 )
 from liftgauge.operators.events import assign_categories
 from liftgauge.operators.models import assign_provinces
-from liftgauge.operators.sessions import build_sessions, distinct_events, sessionize
+from liftgauge.operators.sessions import activity_slots, distinct_events, merge_spans, sessionize
 from liftgauge.workspace import MAX_BROADCAST_ROWS, new_run_folder
 
 # 2^14 registers give the distinct counts a standard error of 0.8%.
@@ -27,20 +28,23 @@ def dashboard_rollup(spark: SparkSession, data_dir: str, destination: str | None
     It holds all subtotals; a column that is totalled over is null. A session belongs to the UTC date of its start.
     """
     destination = destination or new_run_folder(spark, "dashboard_rollup")
-    actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
+    actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet").withColumnsRenamed(EVENT_NAMES).select(*EVENT_KEY)
     provinces = spark.read.parquet(f"{data_dir}/province_income.parquet")
 
+    # Only purchases are counted one by one, so the other rows are spared the shuffle that drops repeats.
+    is_purchase = F.col("event_type") == PURCHASE
+    events = actions.where(is_purchase).distinct().unionByName(actions.where(~is_purchase))
+    sessions = (
+        merge_spans(activity_slots(events))
+        .withColumn("session_date", utc_date("start_ms"))
+        .withColumn("previous_date", F.lag("session_date").over(Window.partitionBy("user_id").orderBy("start_ms")))
+    )
+
     # A user has one province, one first session a day and one first session ever. Counting those makes the
     # distinct users additive, so that the cube runs on the daily totals and not on the sessions.
-    previous_date = F.lag("session_date").over(Window.partitionBy("user_id").orderBy("start_ms"))
     daily = (
-        assign_provinces(
-            build_sessions(actions)
-            .withColumn("session_date", utc_date("start_ms"))
-            .withColumn("previous_date", previous_date),
-            provinces,
-        )
-        .groupBy("experiment_variant", "session_date", "province")
+        assign_provinces(sessions, provinces)
+        .groupBy(experiment_variant().alias("experiment_variant"), "session_date", "province")
         .agg(
             F.count_if(F.col("previous_date").isNull()).alias("new_users"),
             F.count_if(~F.col("session_date").eqNullSafe(F.col("previous_date"))).alias("active_users"),

@@ -13,10 +13,19 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from liftgauge.functions.clickstream import ARMS, MINUTE_MS, PURCHASE, experiment_variant, is_treatment, utc_date
+from liftgauge.functions.clickstream import (
+    ARMS,
+    EVENT_KEY,
+    EVENT_NAMES,
+    MINUTE_MS,
+    PURCHASE,
+    experiment_variant,
+    is_treatment,
+    utc_date,
+)
 from liftgauge.functions.statistics import normal_p_value
 from liftgauge.operators.models import assign_provinces
-from liftgauge.operators.sessions import activity_slots, build_sessions, distinct_events, sessionize
+from liftgauge.operators.sessions import activity_slots, build_sessions, distinct_events, label_sessions, sessionize
 
 # The cumulative probabilities of 0 to 9 under a Poisson distribution with mean 1.
 POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(10)))
@@ -268,23 +277,36 @@ def bootstrap_lift_intervals(
     others, 2012). The buckets are independent just as the users are, so the intervals agree with those from
     drawing users with replacement, while the cost of resampling stays the same however many users there are.
     """
-    actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
+    actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet").withColumnsRenamed(EVENT_NAMES).select(*EVENT_KEY)
     provinces = spark.read.parquet(f"{data_dir}/province_income.parquet")
 
-    sessions = build_sessions(actions).where(F.col("is_returning")).select("user_id", "converted")
-    purchases = (
-        sessionize(distinct_events(actions))
-        .where((F.col("event_type") == PURCHASE) & (utc_date("timestamp_ms") > utc_date("first_seen_ms")))
-        .select("user_id", (F.col("timestamp_ms") - F.col("session_start_ms")).cast("double").alias("ttp_ms"))
+    # Only purchases are counted one by one, so the other rows are spared the shuffle that drops repeats.
+    is_purchase = F.col("event_type") == PURCHASE
+    events = actions.where(is_purchase).distinct().unionByName(actions.where(~is_purchase))
+
+    # A session that runs past the end of the user's first day counts whole, but only with its later purchases.
+    is_returning = utc_date("start_ms") > utc_date("first_seen_ms")
+    head_start_ms = (F.col("start_ms") - F.col("session_start_ms")).cast("double")
+    ttp_total_ms = F.col("ttp_total_ms") + F.col("purchase_count") * head_start_ms
+    sessions = (
+        label_sessions(activity_slots(events))
+        .groupBy("user_id", "session_start_ms")
+        .agg(
+            F.bool_or(is_returning).alias("is_returning"),
+            F.max("converted").alias("converted"),
+            F.sum(F.when(is_returning, F.col("purchase_count"))).alias("purchases"),
+            F.sum(F.when(is_returning, ttp_total_ms)).alias("ttp_ms"),
+        )
+        .where(F.col("is_returning"))
     )
     totals = (
-        assign_provinces(sessions.unionByName(purchases, allowMissingColumns=True), provinces)
+        assign_provinces(sessions, provinces)
         .withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)))
         .groupBy(experiment_variant().alias("experiment_variant"), "bucket")
         .agg(
-            F.count("converted").alias("sessions"),
+            F.count("*").alias("sessions"),
             F.sum("converted").alias("converted"),
-            F.count("ttp_ms").alias("purchases"),
+            F.sum("purchases").alias("purchases"),
             F.sum("ttp_ms").alias("ttp_ms"),
         )
     )

@@ -25,7 +25,7 @@ from liftgauge.workspace import MAX_BROADCAST_ROWS
 
 SESSION_GAP_MS = 30 * MINUTE_MS
 
-# A slot in which one user has more rows than this is sorted in so many parts.
+# More rows than this from one user in one slot are a burst, which is sorted in several parts.
 BURST_ROWS = 10_000
 BURST_PARTS = 256
 
