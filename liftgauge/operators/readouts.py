@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from liftgauge.functions.clickstream import (
     ARMS,
     DAY_MS,
+    EVENT_KEY,
     EVENT_NAMES,
+    PURCHASE,
     category_keyword,
     experiment_variant,
     is_treatment,
@@ -25,9 +27,9 @@ from liftgauge.functions.statistics import (
     sample_ratio_test,
     welch_test,
 )
-from liftgauge.operators.events import assign_categories
-from liftgauge.operators.models import assign_provinces, build_facts
-from liftgauge.operators.sessions import build_sessions, distinct_events, sessionize
+from liftgauge.operators.events import assign_categories, holiday_days
+from liftgauge.operators.models import assign_provinces, trend_scores
+from liftgauge.operators.sessions import SESSION_GAP_MS, build_sessions, label_sessions
 from liftgauge.workspace import new_run_folder
 
 # The labels of the report's standard segments.
@@ -36,42 +38,20 @@ CONTEXT_DAYS = "Context Active (Holidays & Weekends)"
 OTHER_DAYS = "Non-Context Days (Weekdays)"
 
 
-def measure_arms(facts: DataFrame, segments: dict[str, Column] | None = None) -> DataFrame:
-    """Per segment and arm of the returning users: users, sessions, converted sessions, and time to purchase.
+def add_up_arms(session_parts: DataFrame) -> DataFrame:
+    """Per segment and arm: users, sessions, converted sessions, and the seconds to purchase.
 
-    ``segments`` maps labels to conditions on the fact rows, and they may overlap. A session counts once in each
-    segment where it has a row. ``count``, ``mean`` and ``variance`` describe the seconds to purchase, with one
-    observation per purchased item.
+    A session may come in several parts. Each lists the ``segments`` that it belongs to, and has the ``count``,
+    ``total``, sum of ``squares``, ``fastest`` and ``slowest`` of its times to purchase. These are in whole
+    milliseconds, which add up without rounding error. A session counts once in each segment where it has a part.
     """
-    if segments is None:
-        segments = {OVERALL: F.lit(True), CONTEXT_DAYS: F.col("context_active"), OTHER_DAYS: ~F.col("context_active")}
-    flags = {f"in_segment_{number}": condition for number, condition in enumerate(segments.values())}
-    labels = F.array(*[F.when(F.col(flag), label) for flag, label in zip(flags, segments)])
-
-    # Whole milliseconds add up without rounding error, so the means don't depend on the order of the rows.
-    ttp_ms = F.rint(F.col("time_to_purchase_seconds") * 1000)
-    session_parts = (
-        facts.where(F.col("user_tenure_days") > 0)
-        .withColumns(flags)
-        .groupBy("user_id", "session_id", "converted", *flags)
-        .agg(
-            F.count(ttp_ms).alias("count"),
-            F.sum(ttp_ms).alias("total"),
-            F.sum(ttp_ms * ttp_ms).alias("squares"),
-            F.min(ttp_ms).alias("fastest"),
-            F.max(ttp_ms).alias("slowest"),
-        )
-    )
-
-    # The calendar bounds a user's sessions, so one shuffle by user safely serves both distinct counts.
     ttp_totals = [
         *[F.sum(name).alias(name) for name in ("count", "total", "squares")],
         F.min("fastest").alias("fastest"),
         F.max("slowest").alias("slowest"),
     ]
     arms = (
-        session_parts.repartition("user_id")
-        .withColumn("segment", F.explode(labels))
+        session_parts.withColumn("segment", F.explode("segments"))
         .where(F.col("segment").isNotNull())
         .groupBy("user_id", "segment", "session_id", "converted")
         .agg(*ttp_totals)
@@ -91,8 +71,36 @@ def measure_arms(facts: DataFrame, segments: dict[str, Column] | None = None) ->
     )
 
 
+def measure_arms(facts: DataFrame, segments: dict[str, Column] | None = None) -> DataFrame:
+    """The arms' figures among returning users, from the facts. Every purchased item is one time to purchase.
+
+    ``segments`` maps labels to conditions on the fact rows, and they may overlap.
+    """
+    if segments is None:
+        segments = {OVERALL: F.lit(True), CONTEXT_DAYS: F.col("context_active"), OTHER_DAYS: ~F.col("context_active")}
+    flags = {f"in_segment_{number}": condition for number, condition in enumerate(segments.values())}
+
+    # The calendar bounds a user's sessions, so one shuffle by user safely serves the counts of sessions and users.
+    ttp_ms = F.rint(F.col("time_to_purchase_seconds") * 1000)
+    session_parts = (
+        facts.where(F.col("user_tenure_days") > 0)
+        .withColumns(flags)
+        .groupBy("user_id", "session_id", "converted", *flags)
+        .agg(
+            F.count(ttp_ms).alias("count"),
+            F.sum(ttp_ms).alias("total"),
+            F.sum(ttp_ms * ttp_ms).alias("squares"),
+            F.min(ttp_ms).alias("fastest"),
+            F.max(ttp_ms).alias("slowest"),
+        )
+        .repartition("user_id")
+        .withColumn("segments", F.array(*[F.when(F.col(flag), label) for flag, label in zip(flags, segments)]))
+    )
+    return add_up_arms(session_parts)
+
+
 def compare_arms(arms: DataFrame, by: tuple[str, ...] = ("segment",)) -> DataFrame:
-    """Test conversion and time to purchase on the rows of ``measure_arms``, wherever both arms are present.
+    """Test conversion and time to purchase on the arms' figures, wherever both arms are present.
 
     The ``conversions`` columns count purchased items, not converted sessions. Both p-values use the normal tail,
     so ``ttp_p_value`` is too low when there are very few purchases.
@@ -128,15 +136,60 @@ def compare_arms(arms: DataFrame, by: tuple[str, ...] = ("segment",)) -> DataFra
 
 
 def arm_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unrounded figures behind the significance report, with one row per segment and arm."""
-    actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
+    """The unrounded figures behind the significance report, with one row per segment and arm.
+
+    They equal those of ``measure_arms`` on the facts. But a time slot lies within one day and one session, so its
+    events can be added up before the sessions are known, and only the purchases are ever shuffled one by one.
+    """
+    actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet").withColumnsRenamed(EVENT_NAMES).select(*EVENT_KEY)
     categories = spark.read.parquet(f"{data_dir}/category_tree.parquet")
     provinces = spark.read.parquet(f"{data_dir}/province_income.parquet")
     holidays = spark.read.parquet(f"{data_dir}/holiday_calendar.parquet")
     trends = spark.read.parquet(f"{data_dir}/search_trends.parquet")
 
-    events = assign_categories(sessionize(distinct_events(actions)), categories)
-    return measure_arms(build_facts(events, provinces, holidays, trends))
+    is_purchase = F.col("event_type") == PURCHASE
+    events = actions.where(is_purchase).distinct().unionByName(actions.where(~is_purchase))
+
+    slot = F.floor(F.col("timestamp_ms") / SESSION_GAP_MS)
+    offset_ms = F.when(is_purchase, F.pmod("timestamp_ms", F.lit(SESSION_GAP_MS)).cast("double"))
+    spans = (
+        assign_provinces(assign_categories(events, categories), provinces)
+        .withColumn("keyword", category_keyword())
+        .join(trend_scores(trends), ["province", "keyword"], "left")
+        .groupBy("user_id", slot.alias("slot"), F.col("trend_score").isNotNull().alias("has_context"))
+        .agg(
+            F.min("timestamp_ms").alias("start_ms"),
+            F.max("timestamp_ms").alias("end_ms"),
+            F.count(offset_ms).alias("count"),
+            F.sum(offset_ms).alias("total"),
+            F.sum(offset_ms * offset_ms).alias("squares"),
+            F.min(offset_ms).alias("fastest"),
+            F.max(offset_ms).alias("slowest"),
+        )
+    )
+
+    # The purchases were timed from the start of their slot. This shift times them from the start of their session.
+    shift_ms = (F.col("slot") * SESSION_GAP_MS - F.col("session_start_ms")).cast("double")
+    times_to_purchase = {
+        "total": F.col("total") + F.col("count") * shift_ms,
+        "squares": F.col("squares") + (2 * F.col("total") + F.col("count") * shift_ms) * shift_ms,
+        "fastest": F.col("fastest") + shift_ms,
+        "slowest": F.col("slowest") + shift_ms,
+    }
+
+    # Without a trend row for the province and keyword, holidays are unknown, and a weekday is in neither segment.
+    day = utc_date("start_ms")
+    context_active = F.when(F.col("has_context"), F.col("holiday_on").isNotNull()) | (F.weekday(day) >= 5)
+    segments = F.array(F.lit(OVERALL), F.when(context_active, CONTEXT_DAYS).when(~context_active, OTHER_DAYS))
+    whole_session = Window.partitionBy("user_id", "session_start_ms")
+    session_parts = (
+        label_sessions(spans)
+        .withColumn("converted", F.max((F.col("count") > 0).cast("int")).over(whole_session))
+        .where(day > utc_date("first_seen_ms"))
+        .join(holiday_days(holidays), day == F.col("holiday_on"), "left")
+        .withColumns({**times_to_purchase, "segments": segments, "session_id": F.col("session_start_ms")})
+    )
+    return add_up_arms(session_parts)
 
 
 def significance_report(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
