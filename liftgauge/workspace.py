@@ -1,6 +1,5 @@
-"""What the jobs assume of the cluster: a shared folder for their tables, and room for small broadcasts."""
+"""What the jobs assume of the cluster: shared folders for their tables, and room for small broadcasts."""
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -10,19 +9,24 @@ MAX_BROADCAST_ROWS = 500_000
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:
-    """Name a folder for one run of a job, on storage that every executor can reach.
+    """Name a folder for the intermediate tables of one run of a job, on storage that every executor can reach.
 
-    It lies under ``spark.checkpoint.dir``. Only a local session may leave that unset: on a cluster, files in
-    a machine's own temporary folder would be invisible to the other executors and lost with the machine.
+    It lies under ``spark.checkpoint.dir``, or else in the folder ``_scratch`` of the warehouse. Nothing that is
+    meant to last goes there, so it can be given an expiry rule.
     """
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if spark.sparkContext.master.split("[")[0] != "local":
-            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        shared = tempfile.mkdtemp(prefix="liftgauge-")
+    shared = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch"
+    )
     return f"{shared.rstrip('/')}/{job}-{uuid.uuid4().hex}"
 
 
+def new_output_folder(spark: SparkSession, job: str) -> str:
+    """Name a lasting folder in the warehouse for the results of a job that was given no destination."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{job}-{uuid.uuid4().hex}"
+
+
 def path_exists(spark: SparkSession, pattern: str) -> bool:
     """Tell whether a path or glob pattern matches anything, on any file system that Spark can read."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
