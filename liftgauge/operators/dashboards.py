@@ -16,7 +16,7 @@ from liftgauge.functions.clickstream import (
 from liftgauge.operators.events import assign_categories
 from liftgauge.operators.models import assign_provinces
 from liftgauge.operators.sessions import activity_slots, distinct_events, merge_spans, sessionize
-from liftgauge.workspace import MAX_BROADCAST_ROWS, new_run_folder
+from liftgauge.workspace import MAX_BROADCAST_ROWS, new_output_folder, new_run_folder
 
 # 2^14 registers give the distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -27,7 +27,7 @@ def dashboard_rollup(spark: SparkSession, data_dir: str, destination: str | None
 
     It holds all subtotals; a column that is totalled over is null. A session belongs to the UTC date of its start.
     """
-    destination = destination or new_run_folder(spark, "dashboard_rollup")
+    destination = destination or new_output_folder(spark, "dashboard_rollup")
     actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet").withColumnsRenamed(EVENT_NAMES).select(*EVENT_KEY)
     provinces = spark.read.parquet(f"{data_dir}/province_income.parquet")
 
@@ -119,8 +119,7 @@ def category_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
     paths, which doubles the reach, so a tree of depth d takes about log2(d) rounds.
     """
     tree = spark.read.parquet(f"{data_dir}/category_tree.parquet").where(F.col("categoryid").isNotNull())
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(new_run_folder(spark, "checkpoints"))
+    scratch = new_run_folder(spark, "category_ancestors")
 
     links = tree.where(F.col("parentid").isNotNull())
     path = ["category_id", "ancestor_id", "distance"]
@@ -128,12 +127,9 @@ def category_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
     longer = links.select("categoryid", "parentid", F.lit(1)).toDF(*path)
     reach = 1
     while True:
-        paths = (
-            paths.unionByName(longer)
-            .groupBy("category_id", "ancestor_id")
-            .agg(F.min("distance").alias("distance"))
-            .checkpoint()
-        )
+        paths = paths.unionByName(longer).groupBy("category_id", "ancestor_id").agg(F.min("distance").alias("distance"))
+        paths.write.parquet(f"{scratch}/reach-{reach}")
+        paths = spark.read.schema(paths.schema).parquet(f"{scratch}/reach-{reach}")
         longest = paths.where(F.col("distance") == reach).select("category_id", F.col("ancestor_id").alias("via"))
         if longest.isEmpty():
             break

@@ -13,7 +13,7 @@ from liftgauge.operators.events import EVENT_COLUMNS, SAMPLE_PERCENT, SAMPLE_SAL
 from liftgauge.operators.models import build_facts, measure_sessions
 from liftgauge.operators.readouts import compare_arms, measure_arms
 from liftgauge.operators.sessions import build_sessions, distinct_events, sessionize
-from liftgauge.workspace import new_run_folder
+from liftgauge.workspace import new_output_folder
 
 # A planted purchase takes this share of the original time, and draws its order id from this many.
 TIME_FACTOR = 0.55
@@ -87,7 +87,7 @@ def plant_effect(events: DataFrame, percent: int = SAMPLE_PERCENT, factor: float
 
 def apply_known_effect(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Load the events, and store a copy with the planted effect beside them."""
-    destination = destination or new_run_folder(spark, "apply_known_effect")
+    destination = destination or new_output_folder(spark, "apply_known_effect")
     events = load_events(spark, data_dir, destination)
 
     plant_effect(events).write.mode("overwrite").parquet(f"{destination}/planted_events")

@@ -13,7 +13,7 @@ from liftgauge.functions.clickstream import (
     utc_date,
 )
 from liftgauge.operators.sessions import distinct_events, sessionize
-from liftgauge.workspace import MAX_BROADCAST_ROWS, new_run_folder
+from liftgauge.workspace import MAX_BROADCAST_ROWS, new_output_folder
 
 EVENT_COLUMNS = [
     "event_id",
@@ -103,7 +103,7 @@ def load_events(spark: SparkSession, data_dir: str, destination: str | None = No
 
     The table is replaced, so a rerun adds no rows, and sessions that span deliveries come out whole.
     """
-    destination = destination or new_run_folder(spark, "load_events")
+    destination = destination or new_output_folder(spark, "load_events")
     actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
     categories = spark.read.parquet(f"{data_dir}/category_tree.parquet")
     holidays = spark.read.parquet(f"{data_dir}/holiday_calendar.parquet")

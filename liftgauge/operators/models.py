@@ -17,7 +17,7 @@ from liftgauge.functions.clickstream import (
 )
 from liftgauge.operators.events import assign_categories, holiday_days
 from liftgauge.operators.sessions import SESSION_GAP_MS, distinct_events, sessionize
-from liftgauge.workspace import MAX_BROADCAST_ROWS, new_run_folder
+from liftgauge.workspace import MAX_BROADCAST_ROWS, new_output_folder
 
 # The middle of the 0 to 100 scale of search interest stands in for a missing score.
 DEFAULT_TREND_SCORE = 50
@@ -176,7 +176,7 @@ def context_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_facts(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Replace the table ``event_facts``: every event with its arm, session outcome, user tenure and day context."""
-    destination = destination or new_run_folder(spark, "event_facts")
+    destination = destination or new_output_folder(spark, "event_facts")
     actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
     categories = spark.read.parquet(f"{data_dir}/category_tree.parquet")
     provinces = spark.read.parquet(f"{data_dir}/province_income.parquet")

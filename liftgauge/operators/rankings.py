@@ -15,7 +15,7 @@ from liftgauge.functions.clickstream import (
 from liftgauge.operators.events import assign_categories, holiday_days
 from liftgauge.operators.models import DEFAULT_TREND_SCORE, assign_provinces, trend_scores
 from liftgauge.operators.sessions import SESSION_GAP_MS, distinct_events
-from liftgauge.workspace import new_run_folder
+from liftgauge.workspace import new_output_folder
 
 LIST_LENGTH = 10
 POPULARITY_DAYS = 30
@@ -224,7 +224,7 @@ def item_recommender(
     Because the strongest reason counts and not the sum, an item can be listed only through one of its source's
     best ``list_length`` links, or as one of that many most popular items. Leaving the others out changes no list.
     """
-    destination = destination or new_run_folder(spark, "item_recommender")
+    destination = destination or new_output_folder(spark, "item_recommender")
     actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
 
     last_date = actions.agg(F.max("timestamp_ms").alias("last_ms")).select(utc_date("last_ms")).first()[0]

@@ -30,7 +30,7 @@ from liftgauge.functions.statistics import (
 from liftgauge.operators.events import assign_categories, holiday_days
 from liftgauge.operators.models import assign_provinces, trend_scores
 from liftgauge.operators.sessions import SESSION_GAP_MS, build_sessions, label_sessions
-from liftgauge.workspace import new_run_folder
+from liftgauge.workspace import new_output_folder
 
 # The labels of the report's standard segments.
 OVERALL = "Overall"
@@ -194,7 +194,7 @@ def arm_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def significance_report(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Replace the table ``significance_report``, the main readout: both tests, overall and by day context."""
-    destination = destination or new_run_folder(spark, "significance_report")
+    destination = destination or new_output_folder(spark, "significance_report")
     compare_arms(arm_statistics(spark, data_dir)).write.mode("overwrite").saveAsTable(
         "significance_report", format="parquet", path=f"{destination}/significance_report"
     )
@@ -271,7 +271,7 @@ def guardrail_report(spark: SparkSession, data_dir: str, destination: str | None
 
     A user is new on their first UTC date. A session that runs past the end of that date counts in both segments.
     """
-    destination = destination or new_run_folder(spark, "guardrail_report")
+    destination = destination or new_output_folder(spark, "guardrail_report")
     actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
     provinces = spark.read.parquet(f"{data_dir}/province_income.parquet")
 

@@ -21,7 +21,7 @@ from liftgauge.operators.readouts import compare_arms, measure_arms, summarize_g
 from liftgauge.plans.incremental import append_new_rows
 from liftgauge.sources.action_files import LINE_SCHEMA, REJECTED_COLUMNS, number_lines, parse_integer, parse_lines
 from liftgauge.sources.context_feeds import load_holidays, load_trends
-from liftgauge.workspace import new_run_folder, path_exists
+from liftgauge.workspace import matching_paths, new_output_folder
 
 logger = logging.getLogger(__name__)
 
@@ -83,14 +83,14 @@ def ingest(
     the events already stored into its session; ``refresh_store`` does that.
     """
     categories = fallback_categories(spark)
-    if path_exists(spark, f"{input_dir}/category_tree.csv"):
+    if matching_paths(spark, f"{input_dir}/category_tree.csv"):
         text = spark.read.csv(f"{input_dir}/category_tree.csv", **CSV_OPTIONS)
         if not text.isEmpty():
             categories = text.select(*[parse_integer(F.col(name)).alias(name) for name in CATEGORY_SCHEMA.names])
     categories.write.mode("overwrite").parquet(f"{store}/categories")
 
     provinces = spark.createDataFrame(list(fallback_provinces), PROVINCE_SCHEMA)
-    if path_exists(spark, f"{input_dir}/province_income.csv"):
+    if matching_paths(spark, f"{input_dir}/province_income.csv"):
         text = spark.read.csv(f"{input_dir}/province_income.csv", **CSV_OPTIONS)
         if not text.isEmpty():
             provinces = text.select(*[F.col(field.name).try_cast(field.dataType) for field in PROVINCE_SCHEMA])
@@ -100,7 +100,7 @@ def ingest(
     load_holidays(spark, feeds_dir, store)
     load_trends(spark, feeds_dir, store)
 
-    if path_exists(spark, f"{input_dir}/clickstream"):
+    if matching_paths(spark, f"{input_dir}/clickstream"):
         text = spark.read.text(f"{input_dir}/clickstream", recursiveFileLookup=True)
         lines = number_lines(text, f"{store}/staging/lines")
     else:
@@ -132,7 +132,7 @@ def publish_models(spark: SparkSession, store: str, raw_paths: dict[str, str] |
     raw = {}
     for name, columns in RAW_COLUMNS.items():
         path = (raw_paths or {}).get(name, f"{store}/{name}")
-        if not path_exists(spark, path):
+        if not matching_paths(spark, path):
             raise FileNotFoundError(f"The raw table {name} is missing: nothing is stored at {path}.")
         raw[name] = spark.read.parquet(path)
         if missing := [column for column in columns if column not in raw[name].columns]:
@@ -178,7 +178,7 @@ def publish_models(spark: SparkSession, store: str, raw_paths: dict[str, str] |
 
 def build_models(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Store the event table, then build and publish the models from it and the standing context tables."""
-    destination = destination or new_run_folder(spark, "build_models")
+    destination = destination or new_output_folder(spark, "build_models")
     context_paths = {
         "provinces": f"{data_dir}/province_income.parquet",
         "holidays": f"{data_dir}/holiday_calendar.parquet",
@@ -219,7 +219,7 @@ def check_keys(spark: SparkSession, store: str, keys: dict[str, str] = MODEL_KEY
 
 def check_models(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Build the two models that have declared keys, and test those keys."""
-    destination = destination or new_run_folder(spark, "check_models")
+    destination = destination or new_output_folder(spark, "check_models")
     facts = event_facts(spark, data_dir, destination)
     compare_arms(measure_arms(facts)).write.mode("overwrite").saveAsTable(
         "significance_report", format="parquet", path=f"{destination}/significance_report"
@@ -235,7 +235,7 @@ def refresh_store(spark: SparkSession, deliveries: DataFrame, data_dir: str, sto
     repairs sessions that span deliveries. Neither too few users nor a failed test withholds the report; the
     columns ``ready`` and ``failed_tests`` tell its readers.
     """
-    if path_exists(spark, f"{store}/events/load_no=*"):
+    if matching_paths(spark, f"{store}/events/load_no=*"):
         raise ValueError(f"{store} holds ingested events, which a refresh would replace. Use a store of its own.")
     append_new_rows(deliveries.select(*ACTION_SCHEMA.names), f"{store}/actions", ACTION_SCHEMA.names)
     actions = spark.read.parquet(f"{store}/actions")
@@ -270,7 +270,7 @@ def refresh_store(spark: SparkSession, deliveries: DataFrame, data_dir: str, sto
 
 def weekly_refresh(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Two weekly runs on one store, for the earlier deliveries and then the latest. Returns the second's report."""
-    destination = destination or new_run_folder(spark, "weekly_refresh")
+    destination = destination or new_output_folder(spark, "weekly_refresh")
     actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
 
     is_latest = F.col("delivered_on") == actions.agg(F.max("delivered_on")).first()[0]

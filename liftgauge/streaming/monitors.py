@@ -23,7 +23,7 @@ from liftgauge.operators.models import assign_provinces
 from liftgauge.operators.rankings import POPULARITY_DAYS
 from liftgauge.plans.incremental import current_rows, merge_into_sessions, unseen_events
 from liftgauge.streaming.loads import replay_deliveries
-from liftgauge.workspace import new_run_folder
+from liftgauge.workspace import new_output_folder
 
 MAX_DELAY_DAYS = 14
 CART_PATIENCE_MS = 30 * MINUTE_MS
@@ -74,7 +74,7 @@ def follow_sample_ratio(spark: SparkSession, landing: str, provinces: DataFrame,
 
 def stream_srm_monitor(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Replay the deliveries through ``follow_sample_ratio``, and return the history of checks."""
-    destination = destination or new_run_folder(spark, "stream_srm_monitor")
+    destination = destination or new_output_folder(spark, "stream_srm_monitor")
     actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
     provinces = spark.read.parquet(f"{data_dir}/province_income.parquet")
 
@@ -127,7 +127,7 @@ def follow_conversion(spark: SparkSession, landing: str, destination: str) -> St
 
 def stream_conversion_monitor(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Replay the deliveries through ``follow_conversion``, and return the daily figures."""
-    destination = destination or new_run_folder(spark, "stream_conversion_monitor")
+    destination = destination or new_output_folder(spark, "stream_conversion_monitor")
     actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
 
     for _ in replay_deliveries(actions, f"{destination}/landing"):
@@ -199,7 +199,7 @@ def follow_traffic(spark: SparkSession, landing: str, holidays: DataFrame, desti
 
 def stream_context_traffic(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Replay the deliveries through ``follow_traffic``, set the late rows aside, and return the hourly counts."""
-    destination = destination or new_run_folder(spark, "stream_context_traffic")
+    destination = destination or new_output_folder(spark, "stream_context_traffic")
     actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
     holidays = spark.read.parquet(f"{data_dir}/holiday_calendar.parquet")
 
@@ -276,7 +276,7 @@ def follow_abandoned_carts(spark: SparkSession, landing: str, destination: str)
 
 def stream_abandoned_carts(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Replay the deliveries through ``follow_abandoned_carts``, and return the carts that are still listed."""
-    destination = destination or new_run_folder(spark, "stream_abandoned_carts")
+    destination = destination or new_output_folder(spark, "stream_abandoned_carts")
     actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
 
     for _ in replay_deliveries(actions, f"{destination}/landing"):
@@ -331,7 +331,7 @@ def follow_popularity(spark: SparkSession, landing: str, destination: str) -> St
 
 def stream_item_popularity(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Replay the deliveries through ``follow_popularity``, and return the ranking."""
-    destination = destination or new_run_folder(spark, "stream_item_popularity")
+    destination = destination or new_output_folder(spark, "stream_item_popularity")
     actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
 
     for _ in replay_deliveries(actions, f"{destination}/landing"):

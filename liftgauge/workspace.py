@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 # A narrow lookup table is broadcast up to this many rows, some tens of megabytes, and shuffled beyond.
 MAX_BROADCAST_ROWS = 500_000
 
+# A finished write is recognized by its _SUCCESS file, so the writes that are asked about insist on leaving one.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """Name a folder for the intermediate tables of one run of a job, on storage that every executor can reach.
@@ -14,11 +17,11 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     It lies under ``spark.checkpoint.dir``, or else in the folder ``_scratch`` of the warehouse. Nothing that is
     meant to last goes there, so it can be given an expiry rule.
     """
-    shared = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch"
-    )
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        shared = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch"
+        if shared.startswith("file:") and spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
     return f"{shared.rstrip('/')}/{job}-{uuid.uuid4().hex}"
 
 
@@ -27,8 +30,14 @@ def new_output_folder(spark: SparkSession, job: str) -> str:
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{job}-{uuid.uuid4().hex}"
 
 
-def path_exists(spark: SparkSession, pattern: str) -> bool:
-    """Tell whether a path or glob pattern matches anything, on any file system that Spark can read."""
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """List what a path or glob pattern matches, on any file system that Spark can read."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     matches = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
-    return matches is not None and len(matches) > 0
+    return [match.getPath().toString() for match in matches or []]
+
+
+def finished_writes(spark: SparkSession, table: str, column: str) -> list[int]:
+    """The numbers of a table's folders ``column=N`` whose write was finished, in ascending order."""
+    markers = matching_paths(spark, f"{table}/{column}=*/_SUCCESS")
+    return sorted(int(marker.split("/")[-2].removeprefix(f"{column}=")) for marker in markers)
