@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from liftgauge.functions.clickstream import ARMS, KEYWORDS, PURCHASE, category_keyword, experiment_variant, utc_date
+from liftgauge.functions.clickstream import ARMS, KEYWORDS, PURCHASE, experiment_variant, utc_date
 from liftgauge.functions.statistics import ALPHA, conversion_test, normal_p_value, student_p_values, welch_test
 from liftgauge.operators.events import assign_categories, holiday_days
-from liftgauge.operators.models import assign_provinces, build_facts
+from liftgauge.operators.models import assign_provinces, build_slot_facts
 from liftgauge.operators.sessions import build_sessions, distinct_events, sessionize
 
 HIGH_TREND = 0.5
@@ -80,9 +80,6 @@ def signal_band_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     holidays = spark.read.parquet(f"{data_dir}/holiday_calendar.parquet")
     trends = spark.read.parquet(f"{data_dir}/search_trends.parquet")
 
-    events = assign_categories(sessionize(distinct_events(actions)), categories)
-    facts = build_facts(events, provinces, holidays, trends).where(F.col("user_tenure_days") > 0)
-
     trend, income = F.col("trend_score_normalized"), F.nanvl("income_index_normalized", F.lit(None))
     bands = [
         ("holiday", "yes", F.col("is_holiday") == 1),
@@ -97,11 +94,11 @@ def signal_band_lift(spark: SparkSession, data_dir: str) -> DataFrame:
         *[("keyword", keyword, F.col("keyword") == keyword) for keyword in KEYWORDS],
     ]
 
-    # Each band is one bit, so that a session goes through the shuffle as one row and not once per band.
+    # Each band is one bit, so that a session's bands are gathered in one row.
     band_bits = sum(F.when(condition, 1 << number).otherwise(0) for number, (_, _, condition) in enumerate(bands))
     counts = (
-        facts.withColumn("keyword", category_keyword())
-        .groupBy("user_id", "session_id", "converted")
+        build_slot_facts(actions, categories, provinces, holidays, trends)
+        .groupBy("user_id", "session_start_ms", "converted")
         .agg(F.bit_or(band_bits).alias("band_bits"))
         .withColumn("experiment_variant", experiment_variant())
         .withColumn("band_no", F.explode(F.lit(list(range(len(bands))))))
@@ -152,13 +149,13 @@ def context_interaction_test(spark: SparkSession, data_dir: str) -> DataFrame:
     holidays = spark.read.parquet(f"{data_dir}/holiday_calendar.parquet")
     trends = spark.read.parquet(f"{data_dir}/search_trends.parquet")
 
-    events = assign_categories(sessionize(distinct_events(actions)), categories)
     rate = F.avg("converted")
     day_kinds = (
-        build_facts(events, provinces, holidays, trends)
-        .where((F.col("user_tenure_days") > 0) & F.col("context_active").isNotNull())
-        .select("session_id", "experiment_variant", "context_active", "converted")
+        build_slot_facts(actions, categories, provinces, holidays, trends)
+        .where(F.col("context_active").isNotNull())
+        .select("user_id", "session_start_ms", "context_active", "converted")
         .distinct()
+        .withColumn("experiment_variant", experiment_variant())
         .groupBy("context_active")
         .pivot("experiment_variant", ARMS)
         .agg(rate.alias("rate"), (rate * (1 - rate) / F.count("converted")).alias("variance"))

@@ -15,18 +15,22 @@ from liftgauge.functions.clickstream import (
 from liftgauge.operators.sessions import distinct_events, sessionize
 from liftgauge.workspace import MAX_BROADCAST_ROWS, new_output_folder
 
-EVENT_COLUMNS = [
-    "event_id",
-    "session_id",
-    "user_id",
-    "timestamp_ms",
-    "event_type",
-    "item_id",
-    "category_id",
-    "transaction_id",
-    "is_treatment",
-    "context_active",
-]
+EVENT_TYPES = {
+    "event_id": "string",
+    "session_id": "string",
+    "user_id": "long",
+    "timestamp_ms": "long",
+    "event_type": "string",
+    "item_id": "long",
+    "category_id": "long",
+    "transaction_id": "long",
+    "is_treatment": "boolean",
+    "context_active": "boolean",
+}
+EVENT_COLUMNS = list(EVENT_TYPES)
+
+# The stored event table, which has one folder per date. While it is empty, no file could tell its columns.
+STORED_EVENT_SCHEMA = ", ".join([*map(" ".join, EVENT_TYPES.items()), "inserted_at timestamp", "event_date date"])
 
 # Users are sampled by a salted hash, so that the sample is independent of the arms.
 SAMPLE_SALT = "cvr_"
@@ -99,7 +103,7 @@ def prepare_events(actions: DataFrame, categories: DataFrame, holidays: DataFram
 
 
 def load_events(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Store the event table of all deliveries so far, stamped with the load time.
+    """Store the event table of all deliveries so far, by date and stamped with the load time.
 
     The table is replaced, so a rerun adds no rows, and sessions that span deliveries come out whole.
     """
@@ -108,9 +112,15 @@ def load_events(spark: SparkSession, data_dir: str, destination: str | None = No
     categories = spark.read.parquet(f"{data_dir}/category_tree.parquet")
     holidays = spark.read.parquet(f"{data_dir}/holiday_calendar.parquet")
 
-    events = prepare_events(actions, categories, holidays).withColumn("inserted_at", F.current_timestamp())
-    events.write.mode("overwrite").parquet(f"{destination}/events")
-    return spark.read.parquet(f"{destination}/events").select(*EVENT_COLUMNS)
+    (
+        prepare_events(actions, categories, holidays)
+        .withColumns({"inserted_at": F.current_timestamp(), "event_date": utc_date("timestamp_ms")})
+        .hint("rebalance", "event_date")
+        .write.mode("overwrite")
+        .partitionBy("event_date")
+        .parquet(f"{destination}/events")
+    )
+    return spark.read.schema(STORED_EVENT_SCHEMA).parquet(f"{destination}/events").select(*EVENT_COLUMNS)
 
 
 def latest_event_by_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from liftgauge.functions.clickstream import (
     utc_date,
 )
 from liftgauge.operators.events import assign_categories, holiday_days
-from liftgauge.operators.sessions import SESSION_GAP_MS, distinct_events, sessionize
+from liftgauge.operators.sessions import SESSION_GAP_MS, distinct_events, label_sessions, sessionize
 from liftgauge.workspace import MAX_BROADCAST_ROWS, new_output_folder
 
 # The middle of the 0 to 100 scale of search interest stands in for a missing score.
@@ -33,8 +33,9 @@ def assign_provinces(users: DataFrame, provinces: DataFrame) -> DataFrame:
     numbered = provinces.withColumn("province_no", (F.row_number().over(Window.orderBy("province")) - 1).cast("long"))
     if province_count <= MAX_BROADCAST_ROWS:
         numbered = F.broadcast(numbered)
+    # A key that can't be null needs no null check, which Spark would push into only one branch of a shared scan.
     return (
-        users.withColumn("province_no", F.try_mod("user_id", F.lit(province_count)))
+        users.withColumn("province_no", F.coalesce(F.try_mod("user_id", F.lit(province_count)), F.lit(-1)))
         .join(numbered, "province_no")
         .drop("province_no")
     )
@@ -119,7 +120,8 @@ def build_facts(events: DataFrame, provinces: DataFrame, holidays: DataFrame, tr
 
     An event has context only if its province has a trend row for its keyword. Without one, even the holiday is
     unknown, and ``context_active`` is true on weekends and null otherwise. The two halves of the context signals,
-    by region and by date, are joined one by one, which saves a pass over the events to find their dates.
+    by region and by date, are joined one by one, which saves a pass over the events to find their dates. A time
+    beyond the range of timestamps gives a null one, so that a single garbled line can't fail the build.
     """
     has_context = F.col("trend_score").isNotNull()
     is_holiday = F.when(has_context, F.col("holiday_on").isNotNull())
@@ -137,7 +139,7 @@ def build_facts(events: DataFrame, provinces: DataFrame, holidays: DataFrame, tr
             "item_id",
             "category_id",
             "event_type",
-            F.timestamp_millis("timestamp_ms").alias("event_timestamp"),
+            F.timestamp_micros(F.try_multiply("timestamp_ms", F.lit(1000))).alias("event_timestamp"),
             "event_date",
             "province",
             F.when(F.col("event_type") == PURCHASE, seconds_in_session).alias("time_to_purchase_seconds"),
@@ -154,6 +156,51 @@ def build_facts(events: DataFrame, provinces: DataFrame, holidays: DataFrame, tr
     )
 
 
+def build_slot_facts(
+    actions: DataFrame, categories: DataFrame, provinces: DataFrame, holidays: DataFrame, trends: DataFrame
+) -> DataFrame:
+    """The context and session outcome of returning users' facts, with one row per time slot and ``keyword``.
+
+    That is all a report needs which only asks where a session has an event. A slot lies within one day and one
+    session, and notes its keywords as bits, so no event is shuffled, not even to drop repeats.
+    """
+    keyword_bits = F.map_from_arrays(F.lit(KEYWORDS), F.lit([1 << number for number in range(len(KEYWORDS))]))
+    slots = (
+        assign_categories(actions.withColumnsRenamed(EVENT_NAMES), categories)
+        .groupBy("user_id", F.floor(F.col("timestamp_ms") / SESSION_GAP_MS).alias("slot"))
+        .agg(
+            F.min("timestamp_ms").alias("start_ms"),
+            F.max("timestamp_ms").alias("end_ms"),
+            F.max((F.col("event_type") == PURCHASE).cast("int")).alias("converted"),
+            F.bit_or(keyword_bits[category_keyword()]).alias("keyword_bits"),
+        )
+    )
+    has_context, day = F.col("trend_score").isNotNull(), utc_date("start_ms")
+    returning = (
+        label_sessions(slots)
+        .withColumn("converted", F.max("converted").over(Window.partitionBy("user_id", "session_start_ms")))
+        .where(day > utc_date("first_seen_ms"))
+    )
+    is_holiday = F.when(has_context, F.col("holiday_on").isNotNull())
+    return (
+        assign_provinces(returning, provinces)
+        .select("*", F.posexplode(F.lit(KEYWORDS)).alias("keyword_no", "keyword"))
+        .where(F.getbit("keyword_bits", "keyword_no") == 1)
+        .join(trend_scores(trends), ["province", "keyword"], "left")
+        .join(holiday_days(holidays), day == F.col("holiday_on"), "left")
+        .select(
+            "user_id",
+            "session_start_ms",
+            "converted",
+            "keyword",
+            is_holiday.cast("int").alias("is_holiday"),
+            (F.col("trend_score") / 100).alias("trend_score_normalized"),
+            F.when(has_context, F.col("income_index")).alias("income_index_normalized"),
+            (is_holiday | (F.weekday(day) >= 5)).alias("context_active"),
+        )
+    )
+
+
 def user_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view ``user_cohorts``: each user's arm, first-seen time and province."""
     actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet").withColumnsRenamed(EVENT_NAMES)
@@ -175,7 +222,10 @@ def context_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_facts(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Replace the table ``event_facts``: every event with its arm, session outcome, user tenure and day context."""
+    """Replace the table ``event_facts``: every event with its arm, session outcome, user tenure and day context.
+
+    The table is partitioned by ``event_date``, so a reader of a few days scans only those.
+    """
     destination = destination or new_output_folder(spark, "event_facts")
     actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
     categories = spark.read.parquet(f"{data_dir}/category_tree.parquet")
@@ -185,8 +235,9 @@ def event_facts(spark: SparkSession, data_dir: str, destination: str | None = No
 
     events = assign_categories(sessionize(distinct_events(actions)), categories)
     facts = build_facts(events, provinces, holidays, trends)
-    facts.write.mode("overwrite").saveAsTable("event_facts", format="parquet", path=f"{destination}/event_facts")
-    return spark.table("event_facts")
+    writer = facts.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date")
+    writer.saveAsTable("event_facts", format="parquet", path=f"{destination}/event_facts")
+    return spark.table("event_facts").select(*facts.columns)
 
 
 def point_in_time_trends(spark: SparkSession, data_dir: str) -> DataFrame:

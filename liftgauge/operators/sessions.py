@@ -7,7 +7,7 @@ reduces them to one row. Only those rows go through a window, and a visitor has
 however many events they send.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from liftgauge.functions.clickstream import (
@@ -21,13 +21,12 @@ from liftgauge.functions.clickstream import (
     experiment_variant,
     utc_date,
 )
-from liftgauge.workspace import MAX_BROADCAST_ROWS
+from liftgauge.workspace import MAX_BROADCAST_ROWS, new_run_folder
 
 SESSION_GAP_MS = 30 * MINUTE_MS
 
 # More rows than this from one user in one slot are a burst, which is sorted in several parts.
 BURST_ROWS = 10_000
-BURST_PARTS = 256
 
 
 def distinct_events(actions: DataFrame) -> DataFrame:
@@ -61,12 +60,14 @@ def activity_slots(events: DataFrame, slot_ms: int = SESSION_GAP_MS) -> DataFram
     )
 
 
-def label_sessions(spans: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+def label_sessions(
+    spans: DataFrame, gap_ms: int = SESSION_GAP_MS, order: tuple[str, ...] = ("start_ms", "end_ms")
+) -> DataFrame:
     """Add ``session_start_ms`` and the user's ``first_seen_ms`` to spans of unbroken activity.
 
-    Spans may overlap, as a stored session and a late row inside it do.
+    Spans may overlap, as a stored session and a late row inside it do. ``order`` must sort them by their start.
     """
-    in_time_order = Window.partitionBy("user_id").orderBy("start_ms", "end_ms")
+    in_time_order = Window.partitionBy("user_id").orderBy(*order)
     earlier = in_time_order.rowsBetween(Window.unboundedPreceding, -1)
     so_far = in_time_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     idle_ms = F.try_subtract("start_ms", "active_until_ms")
@@ -119,6 +120,9 @@ def sessionize(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     The join back is on user and slot, which spreads even an endless session over many tasks; adaptive execution
     splits a slot that is still too hot.
     """
+    # The join would add this check to one side only, and Spark reuses a scan and shuffle only if the plans are equal.
+    slot = F.floor(F.col("timestamp_ms") / gap_ms)
+    events = events.where(F.col("user_id").isNotNull() & slot.isNotNull())
     whole_session = Window.partitionBy("user_id", "session_start_ms")
     slots = label_sessions(activity_slots(events, gap_ms), gap_ms).select(
         "user_id",
@@ -131,34 +135,42 @@ def sessionize(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     )
     # Both sides grow with the traffic. The hint keeps a low size estimate from getting one of them broadcast.
     return (
-        events.withColumn("slot", F.floor(F.col("timestamp_ms") / gap_ms))
+        events.withColumn("slot", slot)
         .join(slots.hint("merge"), ["user_id", "slot"], "left")
         .withColumns({"event_id": event_id(), "session_id": F.concat_ws("_", "user_id", "session_start_ms")})
         .drop("slot")
     )
 
 
-def events_in_stretches(actions: DataFrame) -> DataFrame:
+def events_in_stretches(actions: DataFrame, *tie_breakers: Column | str) -> DataFrame:
     """The distinct events, each with a ``stretch``: a part of its user's timeline that one task can sort.
 
-    Stretches are numbered in time order and never span two sessions. Normally a stretch is a slot. A slot with
-    a burst is cut into equal parts between its first and last event. How it is cut changes no result.
+    Stretches are numbered in the order of time and then ``tie_breakers``, and never span two slots. Normally a stretch
+    is a whole slot. The rows of bursts are range-partitioned on their full sort key, which cuts them into parts of
+    about equally many rows even within one millisecond. Where the cuts fall changes no result.
     """
+    spark = actions.sparkSession
+    scratch = new_run_folder(spark, "bursts")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     slot = F.floor(F.col("timestamp_ms") / SESSION_GAP_MS)
-    # The limit bounds the broadcast. Any smaller bursts beyond it are simply sorted in one piece.
-    bursts = (
-        activity_slots(actions.withColumnsRenamed(EVENT_NAMES))
-        .where(F.col("event_count") > BURST_ROWS)
-        .orderBy(F.desc("event_count"), "user_id", "slot")
-        .limit(MAX_BROADCAST_ROWS)
+    rows = actions.withColumnsRenamed(EVENT_NAMES).withColumn("slot", slot)
+
+    rows.groupBy("user_id", "slot").count().where(F.col("count") > BURST_ROWS).write.parquet(f"{scratch}/slots")
+    bursts = spark.read.parquet(f"{scratch}/slots")
+    if bursts.count() <= MAX_BROADCAST_ROWS:
+        bursts = F.broadcast(bursts)
+
+    # Spark picks the ranges from a sample, so they are written down before anything uses them twice.
+    (
+        distinct_events(rows.join(bursts, ["user_id", "slot"], "left_semi"))
+        .repartitionByRange(parts, "user_id", "timestamp_ms", *tie_breakers, "event_type", "item_id", "transaction_id")
+        .withColumn("stretch", slot * parts + F.spark_partition_id())
+        .write.parquet(f"{scratch}/events")
     )
-    progress = (F.col("timestamp_ms") - F.col("start_ms")) / (F.col("end_ms") - F.col("start_ms") + 1)
-    part = F.coalesce(F.floor(progress * BURST_PARTS), F.lit(0))
     return (
-        distinct_events(actions)
-        .withColumn("slot", slot)
-        .join(F.broadcast(bursts), ["user_id", "slot"], "left")
-        .select(*EVENT_KEY, (F.col("slot") * BURST_PARTS + part).alias("stretch"))
+        distinct_events(rows.join(bursts, ["user_id", "slot"], "left_anti"))
+        .withColumn("stretch", slot * parts)
+        .unionByName(spark.read.parquet(f"{scratch}/events"))
         # A join on these would add the check to one side only, and Spark reuses a shuffle only if the plans are equal.
         .where(F.col("user_id").isNotNull() & F.col("stretch").isNotNull())
     )
@@ -187,17 +199,17 @@ def user_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     Events are sorted only within their stretch. A running count over the user's stretches says how many came
     before, so the numbers have no holes although no task sees a whole timeline.
     """
-    events = events_in_stretches(spark.read.parquet(f"{data_dir}/shop_actions.parquet"))
+    events = events_in_stretches(spark.read.parquet(f"{data_dir}/shop_actions.parquet"), event_id())
 
     spans = events.groupBy("user_id", "stretch").agg(
         F.min("timestamp_ms").alias("start_ms"),
         F.max("timestamp_ms").alias("end_ms"),
         F.count("*").alias("event_count"),
     )
-    so_far = Window.partitionBy("user_id").orderBy("start_ms", "end_ms").rowsBetween(Window.unboundedPreceding, 0)
-    opens_session = F.col("start_ms") == F.col("session_start_ms")
+    so_far = Window.partitionBy("user_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, 0)
+    opens_session = F.col("active_until_ms").isNull() | (F.col("active_until_ms") < F.col("session_start_ms"))
     stretches = (
-        label_sessions(spans)
+        label_sessions(spans, order=("stretch",))
         .withColumn("events_before", F.sum("event_count").over(so_far) - F.col("event_count"))
         .select(
             "user_id",
