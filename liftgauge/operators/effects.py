@@ -9,11 +9,17 @@ from pyspark.sql import functions as F
 
 from liftgauge.functions.clickstream import CART, DAY_MS, EVENT_KEY, PURCHASE, is_treatment, md5_mod, utc_date
 from liftgauge.functions.statistics import ALPHA, conversion_test
-from liftgauge.operators.events import EVENT_COLUMNS, SAMPLE_PERCENT, SAMPLE_SALT, flag_context_days, load_events
-from liftgauge.operators.models import build_facts, measure_sessions
-from liftgauge.operators.readouts import compare_arms, measure_arms
+from liftgauge.operators.events import (
+    EVENT_COLUMNS,
+    SAMPLE_PERCENT,
+    SAMPLE_SALT,
+    STORED_EVENT_SCHEMA,
+    flag_context_days,
+    prepare_events,
+)
+from liftgauge.operators.readouts import compare_arms, measure_slots, total_slots
 from liftgauge.operators.sessions import build_sessions, distinct_events, sessionize
-from liftgauge.workspace import new_output_folder
+from liftgauge.workspace import new_output_folder, new_run_folder
 
 # A planted purchase takes this share of the original time, and draws its order id from this many.
 TIME_FACTOR = 0.55
@@ -60,7 +66,8 @@ def plant_effect(events: DataFrame, percent: int = SAMPLE_PERCENT, factor: float
     treated = events.where(F.col("is_treatment")).withColumn("day_no", F.floor(F.col("timestamp_ms") / DAY_MS))
     is_purchase = F.col("event_type") == PURCHASE
 
-    # The user's summary is repeated for each of their days, so that the join spreads a robot's rows by day.
+    # The user's summary is repeated for each day with a cart or purchase, so that the join spreads a robot's rows.
+    is_order = F.col("event_type").isin(CART, PURCHASE)
     whole_user = Window.partitionBy("user_id")
     user_days = (
         treated.groupBy("user_id", "day_no")
@@ -68,16 +75,19 @@ def plant_effect(events: DataFrame, percent: int = SAMPLE_PERCENT, factor: float
             F.min("timestamp_ms").alias("first_ms"),
             F.max_by("context_active", "timestamp_ms").alias("ends_in_context"),
             F.bool_or(is_purchase).alias("bought"),
+            F.bool_or(is_order).alias("has_orders"),
         )
         .select(
             "user_id",
             "day_no",
+            "has_orders",
             F.min("first_ms").over(whole_user).alias("anchor_ms"),
             F.max_by("ends_in_context", "day_no").over(whole_user).alias("is_eligible"),
             F.bool_or("bought").over(whole_user).alias("has_bought"),
         )
+        .where(F.col("has_orders"))
     )
-    orders = treated.where(F.col("event_type").isin(CART, PURCHASE)).join(user_days, ["user_id", "day_no"])
+    orders = treated.where(is_order).join(user_days, ["user_id", "day_no"])
     purchases = plant_purchases(orders, percent, factor).withColumn(
         "context_active", F.col("context_active") | F.col("change_type").eqNullSafe("added")
     )
@@ -85,10 +95,23 @@ def plant_effect(events: DataFrame, percent: int = SAMPLE_PERCENT, factor: float
     return others.select(*EVENT_COLUMNS).unionByName(purchases.select(*EVENT_COLUMNS))
 
 
-def apply_known_effect(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Load the events, and store a copy with the planted effect beside them."""
+def real_events(spark: SparkSession, data_dir: str, events_path: str | None) -> DataFrame:
+    """The stored event table at ``events_path``, or without one the events of the raw actions, in a scratch table."""
+    if events_path is None:
+        actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
+        categories = spark.read.parquet(f"{data_dir}/category_tree.parquet")
+        holidays = spark.read.parquet(f"{data_dir}/holiday_calendar.parquet")
+        events_path = new_run_folder(spark, "real_events")
+        prepare_events(actions, categories, holidays).write.parquet(events_path)
+    return spark.read.schema(STORED_EVENT_SCHEMA).parquet(events_path).select(*EVENT_COLUMNS)
+
+
+def apply_known_effect(
+    spark: SparkSession, data_dir: str, destination: str | None = None, events_path: str | None = None
+) -> DataFrame:
+    """Store a copy of the events with the planted effect. Naming a stored event table saves building it again."""
     destination = destination or new_output_folder(spark, "apply_known_effect")
-    events = load_events(spark, data_dir, destination)
+    events = real_events(spark, data_dir, events_path)
 
     plant_effect(events).write.mode("overwrite").parquet(f"{destination}/planted_events")
     return spark.read.parquet(f"{destination}/planted_events")
@@ -126,17 +149,25 @@ def session_known_effect(
     )
 
 
-def effect_recovery(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """The significance report with and without the planted effect, to see whether it detects the effect."""
-    events = load_events(spark, data_dir, destination)
+def effect_recovery(spark: SparkSession, data_dir: str, events_path: str | None = None) -> DataFrame:
+    """The significance report with and without the planted effect, to see whether it detects the effect.
+
+    Sessions are not cut again, so a moved purchase stays in its own. Both reports come from totals per time slot.
+    """
+    events = real_events(spark, data_dir, events_path)
     provinces = spark.read.parquet(f"{data_dir}/province_income.parquet")
     holidays = spark.read.parquet(f"{data_dir}/holiday_calendar.parquet")
     trends = spark.read.parquet(f"{data_dir}/search_trends.parquet")
 
+    starts = {
+        "first_seen_ms": F.min("start_ms").over(Window.partitionBy("user_id")),
+        "session_start_ms": F.min("start_ms").over(Window.partitionBy("user_id", "session_id")),
+    }
     # The effect never touches the control arm, so its observed figures serve in both scenarios.
-    planted_events = plant_effect(events.where(F.col("is_treatment")))
-    planted = measure_arms(build_facts(measure_sessions(planted_events), provinces, holidays, trends))
-    observed = measure_arms(build_facts(measure_sessions(events), provinces, holidays, trends))
+    observed, planted = (
+        measure_slots(total_slots(rows, provinces, trends, "session_id").withColumns(starts), holidays)
+        for rows in (events, plant_effect(events.where(F.col("is_treatment"))))
+    )
     is_control = F.col("experiment_variant") == "control"
     scenarios = F.when(is_control, F.lit(["observed", "planted"])).otherwise(F.lit(["observed"]))
 

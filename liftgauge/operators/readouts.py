@@ -37,19 +37,19 @@ OVERALL = "Overall"
 CONTEXT_DAYS = "Context Active (Holidays & Weekends)"
 OTHER_DAYS = "Non-Context Days (Weekdays)"
 
+# Milliseconds and their squares are added up as whole decimals. A variance is a small difference of such large sums,
+# which doubles would round away.
+EXACT = "decimal(38, 0)"
+
 
 def add_up_arms(session_parts: DataFrame) -> DataFrame:
     """Per segment and arm: users, sessions, converted sessions, and the seconds to purchase.
 
     A session may come in several parts. Each lists the ``segments`` that it belongs to, and has the ``count``,
-    ``total``, sum of ``squares``, ``fastest`` and ``slowest`` of its times to purchase. These are in whole
-    milliseconds, which add up without rounding error. A session counts once in each segment where it has a part.
+    ``total`` and sum of ``squares`` of its times to purchase, in ``EXACT`` milliseconds. A session counts once in each
+    segment where it has a part.
     """
-    ttp_totals = [
-        *[F.sum(name).alias(name) for name in ("count", "total", "squares")],
-        F.min("fastest").alias("fastest"),
-        F.max("slowest").alias("slowest"),
-    ]
+    ttp_totals = [F.sum(name).alias(name) for name in ("count", "total", "squares")]
     arms = (
         session_parts.withColumn("segment", F.explode("segments"))
         .where(F.col("segment").isNotNull())
@@ -61,13 +61,15 @@ def add_up_arms(session_parts: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("users"), *[F.sum(name).alias(name) for name in ("sessions", "converted")], *ttp_totals)
     )
 
+    # The squares are taken around the whole part of the mean first, which is exact, and then around its fraction.
     count, total = F.col("count"), F.col("total")
-    is_constant = F.col("fastest") == F.col("slowest")
-    scatter = F.when(is_constant, 0.0).otherwise(F.col("squares") - F.try_divide(total * total, count))
+    rest = total % count
+    whole_mean = F.call_function("div", total, count)
+    scatter = (F.col("squares") - whole_mean * (total + rest)).cast("double") - rest.cast("double") ** 2 / count
     return (
-        arms.withColumn("mean", F.try_divide(total, count * 1000))
-        .withColumn("variance", F.try_divide(scatter, (count - 1) * 1e6))
-        .drop("total", "squares", "fastest", "slowest")
+        arms.withColumn("mean", F.when(count > 0, total.cast("double") / (count * 1000)))
+        .withColumn("variance", F.when(count > 1, scatter / ((count - 1) * 1e6)))
+        .drop("total", "squares")
     )
 
 
@@ -81,7 +83,7 @@ def measure_arms(facts: DataFrame, segments: dict[str, Column] | None = None) ->
     flags = {f"in_segment_{number}": condition for number, condition in enumerate(segments.values())}
 
     # The calendar bounds a user's sessions, so one shuffle by user safely serves the counts of sessions and users.
-    ttp_ms = F.rint(F.col("time_to_purchase_seconds") * 1000)
+    ttp_ms = F.rint(F.col("time_to_purchase_seconds") * 1000).cast(EXACT)
     session_parts = (
         facts.where(F.col("user_tenure_days") > 0)
         .withColumns(flags)
@@ -90,8 +92,6 @@ def measure_arms(facts: DataFrame, segments: dict[str, Column] | None = None) ->
             F.count(ttp_ms).alias("count"),
             F.sum(ttp_ms).alias("total"),
             F.sum(ttp_ms * ttp_ms).alias("squares"),
-            F.min(ttp_ms).alias("fastest"),
-            F.max(ttp_ms).alias("slowest"),
         )
         .repartition("user_id")
         .withColumn("segments", F.array(*[F.when(F.col(flag), label) for flag, label in zip(flags, segments)]))
@@ -135,63 +135,71 @@ def compare_arms(arms: DataFrame, by: tuple[str, ...] = ("segment",)) -> DataFra
     )
 
 
-def arm_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unrounded figures behind the significance report, with one row per segment and arm.
+def total_slots(events: DataFrame, provinces: DataFrame, trends: DataFrame, *keys: str) -> DataFrame:
+    """Add up categorized events per user, time slot and ``keys``, apart for those with and without context.
 
-    They equal those of ``measure_arms`` on the facts. But a time slot lies within one day and one session, so its
-    events can be added up before the sessions are known, and only the purchases are ever shuffled one by one.
+    The purchases are timed from the start of their slot, since that of their session isn't known yet.
     """
-    actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet").withColumnsRenamed(EVENT_NAMES).select(*EVENT_KEY)
-    categories = spark.read.parquet(f"{data_dir}/category_tree.parquet")
-    provinces = spark.read.parquet(f"{data_dir}/province_income.parquet")
-    holidays = spark.read.parquet(f"{data_dir}/holiday_calendar.parquet")
-    trends = spark.read.parquet(f"{data_dir}/search_trends.parquet")
-
-    is_purchase = F.col("event_type") == PURCHASE
-    events = actions.where(is_purchase).distinct().unionByName(actions.where(~is_purchase))
-
     slot = F.floor(F.col("timestamp_ms") / SESSION_GAP_MS)
-    offset_ms = F.when(is_purchase, F.pmod("timestamp_ms", F.lit(SESSION_GAP_MS)).cast("double"))
-    spans = (
-        assign_provinces(assign_categories(events, categories), provinces)
+    offset_ms = F.when(F.col("event_type") == PURCHASE, F.pmod("timestamp_ms", F.lit(SESSION_GAP_MS)))
+    return (
+        assign_provinces(events, provinces)
         .withColumn("keyword", category_keyword())
         .join(trend_scores(trends), ["province", "keyword"], "left")
-        .groupBy("user_id", slot.alias("slot"), F.col("trend_score").isNotNull().alias("has_context"))
+        .groupBy("user_id", *keys, slot.alias("slot"), F.col("trend_score").isNotNull().alias("has_context"))
         .agg(
             F.min("timestamp_ms").alias("start_ms"),
             F.max("timestamp_ms").alias("end_ms"),
             F.count(offset_ms).alias("count"),
             F.sum(offset_ms).alias("total"),
-            F.sum(offset_ms * offset_ms).alias("squares"),
-            F.min(offset_ms).alias("fastest"),
-            F.max(offset_ms).alias("slowest"),
+            F.sum((offset_ms * offset_ms).cast(EXACT)).alias("squares"),
         )
     )
 
-    # The purchases were timed from the start of their slot. This shift times them from the start of their session.
-    shift_ms = (F.col("slot") * SESSION_GAP_MS - F.col("session_start_ms")).cast("double")
+
+def measure_slots(slots: DataFrame, holidays: DataFrame) -> DataFrame:
+    """The arms' figures from ``total_slots``, given their ``session_id``, ``session_start_ms`` and ``first_seen_ms``.
+
+    They equal those of ``measure_arms`` on the facts, because a slot lies within one day.
+    """
+    shift_ms = (F.col("slot") * SESSION_GAP_MS - F.col("session_start_ms")).cast(EXACT)
     times_to_purchase = {
         "total": F.col("total") + F.col("count") * shift_ms,
         "squares": F.col("squares") + (2 * F.col("total") + F.col("count") * shift_ms) * shift_ms,
-        "fastest": F.col("fastest") + shift_ms,
-        "slowest": F.col("slowest") + shift_ms,
     }
 
     # Without a trend row for the province and keyword, holidays are unknown, and a weekday is in neither segment.
     day = utc_date("start_ms")
     context_active = F.when(F.col("has_context"), F.col("holiday_on").isNotNull()) | (F.weekday(day) >= 5)
     segments = F.array(F.lit(OVERALL), F.when(context_active, CONTEXT_DAYS).when(~context_active, OTHER_DAYS))
-    whole_session = Window.partitionBy("user_id", "session_start_ms")
+    whole_session = Window.partitionBy("user_id", "session_id")
     session_parts = (
-        label_sessions(spans)
-        .withColumn("converted", F.max((F.col("count") > 0).cast("int")).over(whole_session))
+        slots.withColumn("converted", F.max((F.col("count") > 0).cast("int")).over(whole_session))
         .where(day > utc_date("first_seen_ms"))
         .join(holiday_days(holidays), day == F.col("holiday_on"), "left")
-        .withColumns({**times_to_purchase, "segments": segments, "session_id": F.col("session_start_ms")})
+        .withColumns({**times_to_purchase, "segments": segments})
     )
     return add_up_arms(session_parts)
 
 
+def arm_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unrounded figures behind the significance report, with one row per segment and arm.
+
+    A time slot lies within one session, so its events can be added up before the sessions are known. Only the
+    purchases are ever shuffled one by one, to drop their repeats.
+    """
+    actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet").withColumnsRenamed(EVENT_NAMES).select(*EVENT_KEY)
+    categories = spark.read.parquet(f"{data_dir}/category_tree.parquet")
+    provinces = spark.read.parquet(f"{data_dir}/province_income.parquet")
+    holidays = spark.read.parquet(f"{data_dir}/holiday_calendar.parquet")
+    trends = spark.read.parquet(f"{data_dir}/search_trends.parquet")
+
+    is_purchase = F.col("event_type") == PURCHASE
+    events = actions.where(is_purchase).distinct().unionByName(actions.where(~is_purchase))
+    slots = label_sessions(total_slots(assign_categories(events, categories), provinces, trends))
+    return measure_slots(slots.withColumn("session_id", F.col("session_start_ms")), holidays)
+
+
 def significance_report(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Replace the table ``significance_report``, the main readout: both tests, overall and by day context."""
     destination = destination or new_output_folder(spark, "significance_report")
@@ -222,29 +230,68 @@ def cumulative_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion_test(running).drop("control_converted", "treatment_converted")
 
 
-def sequential_test(spark: SparkSession, data_dir: str, typical_lift: float = 0.02) -> DataFrame:
-    """A daily p-value and interval for the conversion lift that stay valid however often they are looked at.
+def sequential_test(spark: SparkSession, data_dir: str, typical_lift: float = 0.02, min_buyers: int = 10) -> DataFrame:
+    """A daily p-value and interval for the conversion lift that stay valid however often they are looked at."""
+    actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
+    provinces = spark.read.parquet(f"{data_dir}/province_income.parquet")
+
+    sessions = assign_provinces(build_sessions(actions), provinces).where(F.col("is_returning"))
+    return watch_lift(sessions.withColumn("as_of_date", utc_date("end_ms")), typical_lift, min_buyers)
 
-    The z test raises false alarms if it is checked every day. This is the mixture sequential probability ratio
-    test (Johari and others, 2017), which weighs no lift against lifts with standard deviation ``typical_lift``.
+
+def watch_lift(sessions: DataFrame, typical_lift: float, min_buyers: int, by: tuple[str, ...] = ()) -> DataFrame:
+    """The mixture sequential probability ratio test (Johari and others, 2017) after each ``as_of_date``.
+
+    It weighs no lift against lifts with standard deviation ``typical_lift``. Users are what is randomized, so the
+    variance treats each user's sessions as one cluster, and is trusted once both arms have ``min_buyers``. Evidence is
+    never given back: the p-value is the lowest so far, and the interval what all so far have in common. ``may_stop``
+    thus holds from the first day on which the interval leaves out 0.
     """
-    control, treatment = F.col("control_sessions"), F.col("treatment_sessions")
-    pooled = (control * F.col("control_cvr") + treatment * F.col("treatment_cvr")) / (control + treatment)
-    lift_variance = F.try_divide(pooled * (1 - pooled) * (control + treatment), control.cast("double") * treatment)
-
-    variance, mixed_variance = F.col("variance"), F.col("variance") + typical_lift**2
-    scale = 2 * variance * mixed_variance / typical_lift**2
-    penalty = F.log(mixed_variance / variance) / 2
-    best_evidence = F.max(F.col("lift") ** 2 / scale - penalty).over(Window.orderBy("as_of_date"))
+    # The variance needs sums of squares over users. A user's day adds to each what it makes their own square grow.
+    own_days = Window.partitionBy(*by, "user_id").orderBy("as_of_date")
+    visits, orders = F.sum("sessions").over(own_days).cast("double"), F.sum("converted").over(own_days).cast("double")
+    visits_before, orders_before = visits - F.col("sessions"), orders - F.col("converted")
+    growth = {
+        "visits": F.col("sessions"),
+        "orders": F.col("converted"),
+        "users": (visits_before == 0).cast("int"),
+        "buyers": ((orders_before == 0) & (orders > 0)).cast("int"),
+        "visits_squared": visits**2 - visits_before**2,
+        "orders_squared": orders**2 - orders_before**2,
+        "products": visits * orders - visits_before * orders_before,
+    }
+    daily = (
+        sessions.groupBy(*by, "user_id", "experiment_variant", "as_of_date")
+        .agg(F.count("*").alias("sessions"), F.sum("converted").alias("converted"))
+        .withColumns(growth)
+        .groupBy(*by, "as_of_date")
+        .pivot("experiment_variant", ARMS)
+        .agg(*[F.sum(name).alias(name) for name in growth])
+    )
+
+    # From here on the windows see one row per day.
+    days_so_far = Window.partitionBy(*by).orderBy("as_of_date")
+    rates, variances = {}, []
+    for arm in ARMS:
+        total = {name: F.sum(f"{arm}_{name}").over(days_so_far) for name in growth}
+        rate = rates[arm] = total["orders"] / total["visits"]
+        scatter = total["orders_squared"] - 2 * rate * total["products"] + rate**2 * total["visits_squared"]
+        arm_variance = F.try_divide(scatter * total["users"], (total["users"] - 1) * total["visits"] ** 2)
+        variances.append(F.when(total["buyers"] >= min_buyers, arm_variance))
+
+    variance = F.when(F.col("variance") > 0, F.col("variance"))
+    scale = 2 * variance * (variance + typical_lift**2) / typical_lift**2
+    penalty = F.log1p(typical_lift**2 / variance) / 2
+    best_evidence = F.max(F.col("lift") ** 2 / scale - penalty).over(days_so_far)
     margin = F.sqrt(scale * (penalty - math.log(ALPHA)))
     return (
-        cumulative_significance(spark, data_dir)
-        .withColumn("variance", F.nullif(lift_variance, F.lit(0.0)))
+        daily.withColumns({"lift": rates["treatment"] - rates["control"], "variance": variances[0] + variances[1]})
         .select(
+            *by,
             "as_of_date",
             "lift",
-            (F.col("lift") - margin).alias("lower_bound"),
-            (F.col("lift") + margin).alias("upper_bound"),
+            F.max(F.col("lift") - margin).over(days_so_far).alias("lower_bound"),
+            F.min(F.col("lift") + margin).over(days_so_far).alias("upper_bound"),
             F.least(F.lit(1.0), F.exp(-best_evidence)).alias("always_valid_p_value"),
         )
         .withColumn("may_stop", F.col("always_valid_p_value") < ALPHA)
@@ -266,6 +313,15 @@ def summarize_guardrails(sessions: DataFrame) -> DataFrame:
     )
 
 
+def measure_guardrails(facts: DataFrame) -> DataFrame:
+    """The rows of ``guardrail_report``, from any table of facts."""
+    return summarize_guardrails(
+        facts.withColumn("user_segment", F.when(F.col("user_tenure_days") == 0, "new_user").otherwise("returning_user"))
+        .select("session_id", "experiment_variant", "user_segment", "items_viewed", "added_to_cart", "converted")
+        .distinct()
+    )
+
+
 def guardrail_report(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Replace the table ``guardrail_report``: depth, browse-only rate and cart abandonment, new and returning.
 
@@ -320,16 +376,22 @@ def guardrail_trend(spark: SparkSession, data_dir: str, window_days: int = 7) ->
     )
 
 
+def measure_split(enrolled: DataFrame) -> DataFrame:
+    """The row of ``srm_check``, from any table of facts, or other rows with the enrolled users' ``user_id``."""
+    users = enrolled.select("user_id").distinct()
+    counts = users.agg(
+        F.count_if(~is_treatment()).alias("observed_control"), F.count_if(is_treatment()).alias("observed_treatment")
+    )
+    return sample_ratio_test(counts)
+
+
 def srm_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view ``srm_check``: do the enrolled users split evenly? A mismatch warns but doesn't fail."""
     actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
     provinces = spark.read.parquet(f"{data_dir}/province_income.parquet")
 
-    users = assign_provinces(actions.select(F.col("visitorid").alias("user_id")).distinct(), provinces)
-    counts = users.agg(
-        F.count_if(~is_treatment()).alias("observed_control"), F.count_if(is_treatment()).alias("observed_treatment")
-    )
-    sample_ratio_test(counts).createOrReplaceTempView("srm_check")
+    users = assign_provinces(actions.select(F.col("visitorid").alias("user_id")), provinces)
+    measure_split(users).createOrReplaceTempView("srm_check")
     return spark.table("srm_check")
 
 
