@@ -30,6 +30,9 @@ from liftgauge.workspace import new_run_folder
 # Log odds are kept within this bound, so that no predicted chance is exactly 0 or 1.
 MAX_LOG_ODDS = 20.0
 
+# Fits run until they converge, which takes some dozens of iterations. One that gets this far has failed.
+RUNAWAY_ITERATIONS = 5000
+
 
 def fit_conversion_model(examples: DataFrame, features: list[str]) -> Column:
     """Fit a logistic regression of ``converted`` on the features, and return its predicted chance as a column.
@@ -46,9 +49,11 @@ def fit_conversion_model(examples: DataFrame, features: list[str]) -> Column:
 
     penalty = 2 * math.sqrt(rate * (1 - rate) / sessions)
     lasso = LogisticRegression(
-        labelCol="converted", weightCol="sessions", regParam=penalty, elasticNetParam=1, maxIter=20, tol=1e-4
+        labelCol="converted", weightCol="sessions", regParam=penalty, elasticNetParam=1, maxIter=RUNAWAY_ITERATIONS
     )
     model = lasso.fit(VectorAssembler(inputCols=features, outputCol="features").transform(examples))
+    if model.summary.totalIterations >= RUNAWAY_ITERATIONS:
+        raise ArithmeticError(f"The conversion model did not converge in {RUNAWAY_ITERATIONS} iterations.")
     weights = model.coefficients.toArray().tolist()
     log_odds = model.intercept + sum(weight * F.col(name) for weight, name in zip(weights, features))
     return 1 / (1 + F.exp(-F.greatest(F.lit(-MAX_LOG_ODDS), F.least(F.lit(MAX_LOG_ODDS), log_odds))))
@@ -264,8 +269,10 @@ def behaviour_segments(spark: SparkSession, data_dir: str, segments: int = 5, se
         return users.select("user_id", *counts, F.lit(0).alias("segment_no"))
 
     assembler = VectorAssembler(inputCols=axes, outputCol="features")
-    k_means = KMeans(k=segments, weightCol="users", seed=seed, initSteps=segments, maxIter=50, tol=1e-3)
+    k_means = KMeans(k=segments, weightCol="users", seed=seed, initSteps=segments, maxIter=RUNAWAY_ITERATIONS)
     model = k_means.fit(assembler.transform(points))
+    if model.summary.numIter >= RUNAWAY_ITERATIONS:
+        raise ArithmeticError(f"The segments did not settle in {RUNAWAY_ITERATIONS} iterations.")
 
     activity = [centre.sum() for centre in model.clusterCenters()]
     by_activity = sorted(range(segments), key=lambda cluster: activity[cluster])

@@ -268,14 +268,11 @@ def session_gap_sensitivity(
     )
 
 
-def bootstrap_lift_intervals(
-    spark: SparkSession, data_dir: str, resamples: int = 1000, buckets: int = 2048, seed: int = 1
-) -> DataFrame:
+def bootstrap_lift_intervals(spark: SparkSession, data_dir: str, resamples: int = 1000, seed: int = 1) -> DataFrame:
     """95% intervals for the conversion lift and the reduction in time to purchase, by resampling returning users.
 
-    Each arm's users are hashed into buckets, and a resample weighs every bucket by a Poisson count (Chamandy and
-    others, 2012). The buckets are independent just as the users are, so the intervals agree with those from
-    drawing users with replacement, while the cost of resampling stays the same however many users there are.
+    A resample weighs every user by a Poisson count, which is drawing with replacement without the need to coordinate
+    (Chamandy and others, 2012). Each task adds up its users' share of all resamples before anything is shuffled.
     """
     actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet").withColumnsRenamed(EVENT_NAMES).select(*EVENT_KEY)
     provinces = spark.read.parquet(f"{data_dir}/province_income.parquet")
@@ -301,8 +298,7 @@ def bootstrap_lift_intervals(
     )
     totals = (
         assign_provinces(sessions, provinces)
-        .withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)))
-        .groupBy(experiment_variant().alias("experiment_variant"), "bucket")
+        .groupBy("user_id")
         .agg(
             F.count("*").alias("sessions"),
             F.sum("converted").alias("converted"),
@@ -311,13 +307,15 @@ def bootstrap_lift_intervals(
         )
     )
 
-    # Resample 0 weighs every bucket once, and so gives the exact estimates.
+    # Resample 0 weighs every user once, and so gives the exact estimates.
     poisson_count = sum((F.col("draw") > probability).cast("int") for probability in POISSON_CDF)
     weight = F.col("weight")
+    # The number of partitions is fixed, since adaptive execution would size them before their rows multiply.
     resampled = (
-        totals.repartition(spark.sparkContext.defaultParallelism, "bucket")
+        totals.withColumn("experiment_variant", experiment_variant())
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
         .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("draw", uniform_draw(seed, "experiment_variant", "bucket", "resample"))
+        .withColumn("draw", uniform_draw(seed, "user_id", "resample"))
         .withColumn("weight", F.when(F.col("resample") == 0, 1).otherwise(poisson_count))
         .groupBy("resample")
         .pivot("experiment_variant", ARMS)
@@ -347,8 +345,8 @@ def randomization_test(spark: SparkSession, data_dir: str, reassignments: int =
     """A p-value for each province's conversion lift, from assigning its returning users to the arms afresh.
 
     Users with the same numbers of sessions and conversions are interchangeable. A reassignment therefore only
-    needs to draw how many users of each such profile go to the treatment, and its cost depends on the number of
-    profiles, not of users.
+    needs to know how many users of each such profile go to the treatment. Every user gets a fair coin, and one 64-bit
+    hash tosses the coins of 64 users at once.
     """
     actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
     provinces = spark.read.parquet(f"{data_dir}/province_income.parquet")
@@ -366,25 +364,27 @@ def randomization_test(spark: SparkSession, data_dir: str, reassignments: int =
         .agg(F.count("*").alias("users"), F.count_if(is_treatment()).alias("treated"))
     )
 
-    # Up to 64 users each get one bit of a hash as their coin. For more, the number of heads is as good as
-    # normal, and is drawn by the Box-Muller method. Reassignment 0 is the real assignment.
-    size, draw_key = F.col("users"), [*profile, "reassignment"]
-    coins = F.xxhash64(F.lit(seed), *draw_key)
-    heads = F.bit_count(F.call_function("shiftrightunsigned", coins, (64 - size).cast("int")))
-    radius = F.sqrt(-2 * F.log(uniform_draw(seed + 1, *draw_key)))
-    normal = radius * F.cos(2 * math.pi * uniform_draw(seed + 2, *draw_key))
-    treated = (
-        F.when(F.col("reassignment") == 0, F.col("treated"))
-        .when(size <= 64, heads)
-        .otherwise(F.rint((size + F.sqrt(size) * normal) / 2).cast("long"))
+    # A profile is cut into hands of 64 users in two steps, so that a huge one spreads over the tasks in between.
+    size, block_users = F.col("users"), 64 * 256
+    hands = (
+        profiles.withColumn("block", F.explode(F.sequence(F.lit(0), size - 1, F.lit(block_users))))
+        .withColumn("users", F.least(size - F.col("block"), F.lit(block_users)))
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        .withColumn("hand", F.explode(F.sequence(F.lit(0), size - 1, F.lit(64))))
+        .withColumn("users", F.least(size - F.col("hand"), F.lit(64)))
     )
 
+    # Reassignment 0 is the real assignment. Only sums matter, so a profile's first hand carries all its treated users.
+    coins = F.xxhash64(F.lit(seed), *profile, "block", "hand", "reassignment")
+    heads = F.bit_count(F.call_function("shiftrightunsigned", coins, (64 - size).cast("int")))
+    really_treated = F.when(F.col("block") + F.col("hand") == 0, F.col("treated")).otherwise(0)
+    treated = F.when(F.col("reassignment") == 0, really_treated).otherwise(heads)
+
     def rate(members: Column) -> Column:
         return F.try_divide(F.sum(members * F.col("converted")), F.sum(members * F.col("sessions")))
 
     lifts = (
-        profiles.repartition(spark.sparkContext.defaultParallelism, "province", "sessions")
-        .withColumn("reassignment", F.explode(F.sequence(F.lit(0), F.lit(reassignments))))
+        hands.withColumn("reassignment", F.explode(F.sequence(F.lit(0), F.lit(reassignments))))
         .withColumn("treated", treated)
         .groupBy("province", "reassignment")
         .agg(F.sum(size).alias("total_users"), (rate(F.col("treated")) - rate(size - F.col("treated"))).alias("drawn"))
