@@ -17,6 +17,7 @@ from liftgauge.functions.clickstream import (
 from liftgauge.operators.events import assign_categories, flag_context_days, holiday_days
 from liftgauge.operators.models import assign_provinces, build_facts, point_in_time_trends
 from liftgauge.operators.sessions import build_sessions, distinct_events, sessionize
+from liftgauge.workspace import new_run_folder
 
 HOURS_PER_WEEK = 168
 
@@ -112,22 +113,14 @@ def transaction_id_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
     """The visitors and items that hold at least ``share`` of the raw rows, such as robots and bestsellers.
 
-    A frequent-items sketch of 2 / share counters per column names the candidates and can't miss a heavy id. A
-    second scan counts only those, so the job never shuffles the long tail of ids.
+    Each task adds up its own rows first, so a heavy id reaches the shuffle once per task, and the counts are exact.
     """
     actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
 
     total_rows = actions.count()
-    # One task merges the sketches, so there is one per core rather than one per input split.
-    per_core = actions.coalesce(spark.sparkContext.defaultParallelism)
-    visitors, items = per_core.freqItems(["visitorid", "itemid"], support=share / 2).first()
     return (
-        actions.select(
-            F.when(F.col("visitorid").isin(visitors), F.col("visitorid")).alias("visitor"),
-            F.when(F.col("itemid").isin(items), F.col("itemid")).alias("item"),
-        )
+        actions.select(F.col("visitorid").alias("visitor"), F.col("itemid").alias("item"))
         .unpivot([], ["visitor", "item"], "id_kind", "id_value")
-        .where(F.col("id_value").isNotNull())
         .groupBy("id_kind", "id_value")
         .agg(F.count("*").alias("approx_rows"))
         .where(F.col("approx_rows") / total_rows >= share)
@@ -171,20 +164,27 @@ def robot_suspects(
 def traffic_anomalies(spark: SparkSession, data_dir: str, weeks: int = 4, max_score: float = 5) -> DataFrame:
     """Every hour's visitors against the same hour of the weeks before, to find tracking outages and floods.
 
-    Hours without any event get a row too. The score is the difference of the square roots, scaled so that
-    it would have a standard deviation of 1 if visitors came at random. The first week has nothing to go by.
+    Silent hours get a row too, from the first to the last event of the weeks that the deliveries cover. An hour
+    outside those, as from a wrong clock, has a row only if it has events, and is neither scored nor expected again.
+    The score is the difference of the square roots, scaled so that it would have a standard deviation of 1 if
+    visitors came at random. The first week has nothing to go by.
     """
     actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
 
-    silent_until = F.coalesce(F.lead("active_hour").over(Window.orderBy("active_hour")) - 1, "active_hour")
-    hours = (
-        actions.groupBy(F.floor(F.col("timestamp_ms") / HOUR_MS).alias("active_hour"))
-        .agg(F.count_distinct("visitorid").alias("visitors"))
-        .withColumn("silent_until", silent_until)
-        .withColumn("hour", F.explode(F.sequence("active_hour", "silent_until")))
-        .withColumn("visitors", F.when(F.col("hour") == F.col("active_hour"), F.col("visitors")).otherwise(0))
-    )
-    weeks_before = Window.partitionBy(F.pmod("hour", F.lit(HOURS_PER_WEEK))).orderBy("hour").rowsBetween(-weeks, -1)
+    scratch = new_run_folder(spark, "active_hours")
+    hour = F.floor(F.col("timestamp_ms") / HOUR_MS)
+    actions.groupBy(hour.alias("hour")).agg(F.count_distinct("visitorid").alias("visitors")).write.parquet(scratch)
+    active = spark.read.parquet(scratch)
+
+    delivery_hour = F.unix_date("delivered_on").cast("long") * 24
+    covered = actions.agg(F.min(delivery_hour) - HOURS_PER_WEEK, F.max(delivery_hour) + 23).first()
+    first, last = active.where(F.col("hour").between(*covered)).agg(F.min("hour"), F.max("hour")).first()
+    calendar = spark.range(0) if first is None else spark.range(first, last + 1)
+    hours = calendar.toDF("hour").join(active, "hour", "full").fillna({"visitors": 0})
+
+    in_period = F.col("hour").between(first, last)
+    hour_of_week = F.when(in_period, F.pmod("hour", F.lit(HOURS_PER_WEEK))).otherwise(F.col("hour"))
+    weeks_before = Window.partitionBy(in_period, hour_of_week).orderBy("hour").rowsBetween(-weeks, -1)
     noise = F.sqrt(1 + F.try_divide(F.lit(1), F.count("*").over(weeks_before))) / 2
     finding = F.when(F.col("score") < -max_score, "drop").when(F.col("score") > max_score, "surge")
     return (

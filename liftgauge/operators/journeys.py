@@ -1,10 +1,10 @@
 """How shoppers get to a purchase, and where they drop out: funnels, carts, retention and time to a first order."""
 
-import itertools
-import math
+import logging
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +32,8 @@ from liftgauge.operators.sessions import (
 )
 from liftgauge.workspace import new_run_folder
 
+logger = logging.getLogger(__name__)
+
 FUNNEL_STAGES = [VIEW, CART, PURCHASE]
 
 
@@ -293,7 +295,7 @@ def count_journey_steps(actions: DataFrame, categories: DataFrame) -> DataFrame:
     row = F.struct("timestamp_ms", "stage", "item_id", "category_id")
     in_funnel, is_purchase = F.col("stage") >= 0, F.col("stage") == FUNNEL_STAGES.index(PURCHASE)
     # The summary of the stretches and the sort within them share this one shuffle.
-    events = assign_categories(events_in_stretches(actions), categories)
+    events = assign_categories(events_in_stretches(actions, stage, "item_id"), categories)
     events = events.withColumn("stage", stage).repartition("user_id", "stretch")
 
     spans = events.groupBy("user_id", "stretch").agg(
@@ -329,67 +331,75 @@ def count_journey_steps(actions: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def solve_chances(steps: DataFrame, block_count: int, tolerance: float, scratch: str) -> DataFrame:
-    """Each state's ``chance`` of ending in a purchase, which is the mean chance of the states that it steps to.
+def solve_by_gmres(
+    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, tolerance: float, restart: int = 200
+) -> tuple[np.ndarray, np.ndarray]:
+    """Solve ``multiply(x) = target`` by restarted GMRES (Saad and Schultz, 1986). Returns x and its residual.
 
-    This linear system is solved by block Jacobi iteration. A task solves the equations of one arm and one block
-    of categories exactly, given the last round's chances for the other blocks. A single block needs a single round.
+    It stops when the residual's length is within the tolerance, or when rounding keeps it from getting shorter.
     """
-    state, next_state = ["is_treatment", "category_id", "stage"], ["is_treatment", "next_category_id", "next_stage"]
-    block, next_block = (F.pmod(F.xxhash64(name), F.lit(block_count)) for name in ("category_id", "next_category_id"))
-    buys = F.col("next_stage").eqNullSafe(FUNNEL_STAGES.index(PURCHASE))
-    # The nulls of steps that leave are filled in, or pandas would turn the ids into floats.
-    steps = (
-        steps.withColumn("block", block)
-        .withColumn("stays_in_block", F.col("next_stage").isNotNull() & ~buys & (block == next_block))
-        .withColumn("next_chance", buys.cast("double"))
-        .fillna({"next_category_id": 0, "next_stage": -1})
-    )
+    solution, residual, previous_length = np.zeros(len(target)), target, np.inf
+    while tolerance < (length := np.linalg.norm(residual)) < 0.99 * previous_length:
+        basis, projections = [residual / length], np.zeros((restart + 1, restart))
+        for step in range(restart):
+            image = multiply(basis[step])
+            for row, vector in enumerate(basis):
+                projections[row, step] = vector @ image
+                image -= projections[row, step] * vector
+            projections[step + 1, step] = np.linalg.norm(image)
+            rotation, triangle = np.linalg.qr(projections[: step + 2, : step + 1], mode="complete")
+            if abs(rotation[0, -1]) <= max(tolerance / length / 2, 1e-14):
+                break
+            basis.append(image / projections[step + 1, step])
+        solution = solution + np.linalg.solve(triangle[:-1], length * rotation[0, :-1]) @ np.array(basis[: step + 1])
+        residual, previous_length = target - multiply(solution), length
+    return solution, residual
+
+
+def solve_chances(moves: DataFrame, buying: np.ndarray, tolerance: float) -> np.ndarray:
+    """Each state's chance of ending in a purchase: that of ``buying`` at once, plus the mean chance after its moves.
+
+    ``moves`` lists for a ``state_no`` some of its ``targets`` with their ``shares`` of its steps. This sparse matrix
+    stays on the cluster, and one job multiplies it with a vector; the driver holds only vectors, of one number per
+    state. An error in one equation is carried along for as many steps as a session goes on, so the residual times the
+    longest expected session bounds the error. That length is solved for first, and the bound is checked at the end.
+    """
+    spark = moves.sparkSession
+
+    def after_one_step(values: np.ndarray) -> np.ndarray:
+        shared = spark.sparkContext.broadcast(values)
+
+        def weigh_targets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                terms = batch["shares"].flatten().to_numpy() * shared.value[batch["targets"].flatten().to_numpy()]
+                sums = np.bincount(batch["targets"].value_parent_indices().to_numpy(), terms, len(batch))
+                yield pa.record_batch({"state_no": batch["state_no"], "value": sums})
+
+        parts = moves.mapInArrow(weigh_targets, "state_no int, value double").toArrow()
+        shared.destroy()
+        return np.bincount(parts["state_no"].to_numpy(), parts["value"].to_numpy(), len(values))
+
+    def left_side(values: np.ndarray) -> np.ndarray:
+        return values - after_one_step(values)
 
-    def solve_block(moves: pd.DataFrame) -> pd.DataFrame:
-        totals = moves.groupby(state)["steps"].sum().rename("step_count")
-        source = totals.index.get_indexer(pd.MultiIndex.from_frame(moves[state]))
-        target = totals.index.get_indexer(pd.MultiIndex.from_frame(moves[next_state]))
-        share = moves["steps"].to_numpy() / totals.to_numpy()[source]
-        inside = moves["stays_in_block"].to_numpy()
-
-        transitions = np.zeros((len(totals), len(totals)))
-        transitions[source[inside], target[inside]] = share[inside]
-        gains = np.bincount(source, share * moves["next_chance"].to_numpy() * ~inside, len(totals))
-
-        # States from which no gain can be reached are left out, so that they come out as exactly 0.
-        hopeful = frontier = gains > 0
-        while frontier.any():
-            frontier = (transitions @ frontier > 0) & ~hopeful
-            hopeful = hopeful | frontier
-        chance = np.zeros(len(totals))
-        chance[hopeful] = np.linalg.solve(np.eye(hopeful.sum()) - transitions[np.ix_(hopeful, hopeful)], gains[hopeful])
-        return totals.reset_index().assign(chance=chance.clip(0, 1))
-
-    schema = "is_treatment boolean, category_id long, stage int, step_count long, chance double"
-    chances = steps.groupBy("is_treatment", "block").applyInPandas(solve_block, schema)
-    if block_count == 1:
-        return chances
-
-    # Starting from 0, the chances rise with every round until they settle.
-    for round_no in itertools.count():
-        known = chances.select(*state, F.col("chance").alias("known"))
-        informed = steps.join(known.toDF(*next_state, "known"), next_state, "left")
-        informed = informed.withColumn("next_chance", F.coalesce("known", "next_chance"))
-        chances = informed.groupBy("is_treatment", "block").applyInPandas(solve_block, schema)
-        chances.write.parquet(f"{scratch}/round-{round_no}")
-        chances = steps.sparkSession.read.parquet(f"{scratch}/round-{round_no}")
-        if chances.join(known, state).where(F.col("chance") > F.col("known") * (1 + tolerance)).isEmpty():
-            return chances
-
-
-def journey_purchase_probability(
-    spark: SparkSession, data_dir: str, categories_per_block: int = 1500, tolerance: float = 1e-10
-) -> DataFrame:
-    """Per arm, the chance that a view or a cart in each category leads on to a purchase.
-
-    Sessions are read as a Markov chain that ends in buying or leaving. The chain grows with the catalogue, not
-    with the traffic, and ``categories_per_block`` bounds how much of it one task holds.
+    lengths, residual = solve_by_gmres(left_side, np.ones(len(buying)), 0.5)
+    longest = lengths.max(initial=1) / max(1 - residual.max(initial=0), 1e-16)
+    chances, residual = solve_by_gmres(left_side, buying, tolerance / longest)
+    if (error_bound := longest * np.abs(residual).max(initial=0)) > tolerance:
+        logger.warning("The purchase probabilities are certain only to within %.1e.", error_bound)
+
+    # However small the chance of a state that can lead to a purchase, it must not pass for none.
+    hopeful = chances > tolerance
+    while ((widened := hopeful | (buying + after_one_step(hopeful.astype(float)) > 0)) != hopeful).any():
+        hopeful = widened
+    return np.where(hopeful, chances.clip(np.finfo(float).tiny, 1), 0.0)
+
+
+def journey_purchase_probability(spark: SparkSession, data_dir: str, tolerance: float = 1e-10) -> DataFrame:
+    """Per arm, the chance that a view or a cart in each category leads on to a purchase, to within ``tolerance``.
+
+    Sessions are read as a Markov chain that ends in buying or leaving. It has at most four states per category,
+    whatever the traffic. The moves between them are far more, and no task holds them all.
     """
     scratch = new_run_folder(spark, "journey_purchase_probability")
     actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
@@ -397,11 +407,28 @@ def journey_purchase_probability(
 
     count_journey_steps(actions, categories).write.parquet(f"{scratch}/steps")
     steps = spark.read.parquet(f"{scratch}/steps")
-    block_count = max(1, math.ceil(steps.select("category_id").distinct().count() / categories_per_block))
-    return solve_chances(steps, block_count, tolerance, scratch).select(
+
+    state, next_state = ["is_treatment", "category_id", "stage"], ["is_treatment", "next_category_id", "next_stage"]
+    purchases = F.when(F.col("next_stage") == FUNNEL_STAGES.index(PURCHASE), F.col("steps")).otherwise(0)
+    totals = steps.groupBy(*state).agg(F.sum("steps").alias("step_count"), F.sum(purchases).alias("purchases"))
+    states = totals.toArrow().sort_by([(name, "ascending") for name in state])
+    numbered = spark.createDataFrame(states.append_column("state_no", pa.array(range(len(states)), pa.int32())))
+    (
+        steps.join(numbered, state)
+        .join(numbered.select(*state, "state_no").toDF(*next_state, "target"), next_state)
+        .withColumn("share", F.col("steps") / F.col("step_count"))
+        .groupBy("state_no", F.floor(F.col("target") / 1024))
+        .agg(F.sort_array(F.collect_list(F.struct("target", "share"))).alias("moves"))
+        .select("state_no", F.col("moves.target").alias("targets"), F.col("moves.share").alias("shares"))
+        .write.parquet(f"{scratch}/moves")
+    )
+
+    buying = states["purchases"].to_numpy() / states["step_count"].to_numpy()
+    chances = solve_chances(spark.read.parquet(f"{scratch}/moves"), buying, tolerance)
+    return spark.createDataFrame(states.append_column("purchase_probability", pa.array(chances))).select(
         "is_treatment",
         "category_id",
         F.get(F.lit(FUNNEL_STAGES), "stage").alias("event_type"),
         "step_count",
-        F.col("chance").alias("purchase_probability"),
+        "purchase_probability",
     )

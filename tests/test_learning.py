@@ -41,11 +41,21 @@ def log_loss(scores: pd.Series | float, outcomes: pd.Series) -> float:
     return -np.mean(outcomes * np.log(scores) + (1 - outcomes) * np.log(1 - scores))
 
 
-@pytest.mark.parametrize(
-    ("tables", "categories_per_block"),
-    [("small_dir", 1500), ("awkward_dir", 1500), ("awkward_dir", 6), ("worked_dir", 1)],
-)
-def test_purchase_probabilities_match_a_walk_through_every_session(spark, request, tables, categories_per_block):
+@pytest.fixture(scope="module")
+def wide_dir(tmp_path_factory):
+    """A catalogue of 4,000 categories, browsed in sessions of up to eight events."""
+    draw = random.Random(3)
+    actions = [
+        (step * 1000, user, draw.choices(STAGES, [8, 2, 1])[0], draw.randrange(5000), None, date(1970, 1, 5))
+        for user in range(900)
+        for step in range(1 + user % 8)
+    ]
+    categories = [(number, None) for number in range(4000)]
+    return write_tables(tmp_path_factory.mktemp("wide"), shop_actions=actions, category_tree=categories)
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "worked_dir", "wide_dir"])
+def test_purchase_probabilities_match_a_walk_through_every_session(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     sessions = defaultdict(list)
     for event in run_sql(data_dir, definition("load_events")).to_pylist():
@@ -65,13 +75,21 @@ def test_purchase_probabilities_match_a_walk_through_every_session(spark, reques
         for state, targets in steps.items():
             chances[state] = sum(count * chances[target] for target, count in targets.items()) / targets.total()
 
-    result = journey_purchase_probability(spark, data_dir, categories_per_block).collect()
+    result = journey_purchase_probability(spark, data_dir).collect()
     assert {row[:3]: row.step_count for row in result} == {state: targets.total() for state, targets in steps.items()}
     for row in result:
         assert row.purchase_probability == pytest.approx(chances[row[:3]], abs=1e-9)
         assert (row.purchase_probability == 0) == (chances[row[:3]] == 0)
 
 
+def test_a_robot_that_circles_before_it_buys_is_certain_to_buy(spark, tmp_path, caplog):
+    actions = [(step * 1000, 1, "view", step % 3, None, date(1970, 1, 5)) for step in range(30_000)]
+    data_dir = write_tables(tmp_path, shop_actions=[*actions, (30_000_000, 1, "transaction", 0, 1, date(1970, 1, 5))])
+    result = journey_purchase_probability(spark, data_dir).collect()
+    assert [row.purchase_probability for row in result] == pytest.approx([1, 1, 1], abs=1e-10)
+    assert "certain only" not in caplog.text
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "small_dir"])
 def test_adjusted_effect_is_the_maximum_likelihood_fit(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
