@@ -1,21 +1,24 @@
-"""The recommenders under test, a replay that scores them against real purchases, and a personal challenger."""
+"""The recommenders under test, their serving log and replay, a personal challenger, and items bought together."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from liftgauge.functions.clickstream import (
     CART,
+    EVENT_KEY,
+    EVENT_NAMES,
     KEYWORDS,
     PURCHASE,
     VIEW,
     category_keyword,
     experiment_variant,
+    is_treatment,
     utc_date,
 )
 from liftgauge.operators.events import assign_categories, holiday_days
 from liftgauge.operators.models import DEFAULT_TREND_SCORE, assign_provinces, trend_scores
-from liftgauge.operators.sessions import SESSION_GAP_MS, distinct_events
-from liftgauge.workspace import new_output_folder
+from liftgauge.operators.sessions import SESSION_GAP_MS, distinct_events, events_in_stretches
+from liftgauge.workspace import MAX_BROADCAST_ROWS, new_output_folder, new_run_folder
 
 LIST_LENGTH = 10
 POPULARITY_DAYS = 30
@@ -26,8 +29,8 @@ TREND_WEIGHT = 0.5
 HOLIDAY_WEIGHT = 1.0
 INCOME_WEIGHT = 0.5
 
-# How strongly one fresh interaction ties a user to an item, and after how many days that has halved.
-INTERACTION_WEIGHTS = {VIEW: 0.12, CART: 0.06, PURCHASE: 0.06}
+# What ties a user to an item, and after how many days the tie has halved.
+INTERACTIONS = [VIEW, CART, PURCHASE]
 HALF_LIFE_DAYS = 42
 
 # Added to an item's audience, so that a link seen among a few users counts for little.
@@ -109,6 +112,53 @@ def context_aware_ranking(spark: SparkSession, data_dir: str, list_length: int =
     )
 
 
+def serve_rankings(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Replace the table ``served_rankings``: the list due to each user on each day of a visit, and its use.
+
+    Control users get the day's popularity ranking and treatment users their province's context-aware one.
+    ``lists_differ`` marks the visits on which the arm made any difference to what was shown.
+    """
+    destination = destination or new_output_folder(spark, "serve_rankings")
+    actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet").withColumnsRenamed(EVENT_NAMES)
+    provinces = spark.read.parquet(f"{data_dir}/province_income.parquet")
+
+    scratch = new_run_folder(spark, "daily_lists")
+    in_order = F.sort_array(F.collect_list(F.struct("item_rank", "item_id")))["item_id"]
+    plain = popularity_ranking(spark, data_dir).groupBy("ranking_date").agg(in_order.alias("plain"))
+    boosted = context_aware_ranking(spark, data_dir).groupBy("ranking_date", "province").agg(in_order.alias("boosted"))
+    boosted.join(plain, "ranking_date").withColumnRenamed("ranking_date", "serve_date").write.parquet(scratch)
+    lists = spark.read.parquet(scratch)
+    if lists.count() * LIST_LENGTH <= MAX_BROADCAST_ROWS:
+        lists = F.broadcast(lists)
+
+    # Only events on listed items are counted, so only those must be told apart to drop their repeats.
+    item_ids = F.coalesce(F.when(is_treatment(), F.col("boosted")).otherwise(F.col("plain")), F.array())
+    listed_event = F.when(F.array_contains(item_ids, F.col("item_id")), F.struct(*EVENT_KEY))
+    counted = {"listed_views": VIEW, "listed_carts": CART, "listed_purchases": PURCHASE}
+    served = (
+        assign_provinces(actions, provinces)
+        .withColumn("serve_date", utc_date("timestamp_ms"))
+        .join(lists, ["serve_date", "province"], "left")
+        .select("user_id", "serve_date", "province", listed_event.alias("event"))
+        .distinct()
+        .groupBy("user_id", "serve_date", "province")
+        .agg(*[F.count_if(F.col("event.event_type") == kind).alias(name) for name, kind in counted.items()])
+        .join(lists, ["serve_date", "province"], "left")
+        .select(
+            "user_id",
+            "serve_date",
+            experiment_variant().alias("experiment_variant"),
+            "province",
+            item_ids.alias("item_ids"),
+            (~F.col("plain").eqNullSafe(F.col("boosted"))).alias("lists_differ"),
+            *counted,
+        )
+    )
+    writer = served.write.mode("overwrite")
+    writer.saveAsTable("served_rankings", format="parquet", path=f"{destination}/served_rankings")
+    return spark.table("served_rankings")
+
+
 def ranking_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arm and day, how often and how high the popularity ranking listed the items that were then bought."""
     actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
@@ -208,6 +258,45 @@ def catalogue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def learn_interaction_weights(interactions: DataFrame, recent_days: int) -> list[float]:
+    """For each of the ``INTERACTIONS``, the chance that a user who visits in the most recent days returns to the item.
+
+    Every user has one vote, so a robot can't set the weights, and one imagined vote either way keeps them above zero.
+    """
+    is_recent = F.col("age_days") < recent_days
+    had = [F.bool_or(~is_recent & (F.col("event_type") == kind)).alias(kind) for kind in INTERACTIONS]
+    own_rates = [F.avg(F.when(F.col(kind), F.col("returned").cast("int"))).alias(kind) for kind in INTERACTIONS]
+    rates = (
+        interactions.groupBy("user_id", "item_id")
+        .agg(F.bool_or(is_recent).alias("returned"), *had)
+        .groupBy("user_id")
+        .agg(F.bool_or("returned").alias("is_active"), *own_rates)
+        .where(F.col("is_active"))
+        .agg(*[(F.coalesce(F.sum(kind), F.lit(0)) + 1) / (F.count(kind) + 2) for kind in INTERACTIONS])
+    )
+    # Rounding keeps the order of summation from changing the model.
+    return [round(rate, 6) for rate in rates.first()]
+
+
+def browsing_steps(interactions: DataFrame) -> DataFrame:
+    """Every step of a user from an item to the next one within the same half hour, ties going by item.
+
+    Rows are sorted only within their stretch. The steps from one stretch to the next come from their ends.
+    """
+    events = events_in_stretches(interactions, "item_id").repartition("user_id", "stretch")
+    within_stretch = Window.partitionBy("user_id", "stretch").orderBy("timestamp_ms", "item_id")
+    inside = events.select("user_id", "item_id", F.lead("item_id").over(within_stretch).alias("next_item_id"))
+
+    visit = F.struct("timestamp_ms", "item_id")
+    within_slot = Window.partitionBy("user_id", "slot").orderBy("stretch")
+    across = (
+        events.groupBy("user_id", "stretch", F.floor(F.col("timestamp_ms") / SESSION_GAP_MS).alias("slot"))
+        .agg(F.min(visit).alias("first"), F.max(visit).alias("last"))
+        .select("user_id", "last.item_id", F.lead("first.item_id").over(within_slot).alias("next_item_id"))
+    )
+    return inside.unionByName(across).where(F.col("next_item_id") != F.col("item_id"))
+
+
 def item_recommender(
     spark: SparkSession,
     data_dir: str,
@@ -228,14 +317,11 @@ def item_recommender(
     actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
 
     last_date = actions.agg(F.max("timestamp_ms").alias("last_ms")).select(utc_date("last_ms")).first()[0]
-    interactions = (
-        distinct_events(actions)
-        .where(F.col("event_type").isin(list(INTERACTION_WEIGHTS)))
-        .withColumn("age_days", F.datediff(F.lit(last_date), utc_date("timestamp_ms")) - held_out_days)
-        .where(F.col("age_days") >= 0)
-    )
+    age_days = F.datediff(F.lit(last_date), utc_date("timestamp_ms")) - held_out_days
+    earlier = actions.where(F.col("event_type").isin(INTERACTIONS) & (age_days >= 0))
+    interactions = distinct_events(earlier).withColumn("age_days", age_days)
 
-    weights = F.map_from_arrays(F.lit(list(INTERACTION_WEIGHTS)), F.lit(list(INTERACTION_WEIGHTS.values())))
+    weights = F.map_from_arrays(F.lit(INTERACTIONS), F.lit(learn_interaction_weights(interactions, HELD_OUT_DAYS)))
     strength = F.sum(weights[F.col("event_type")] * 0.5 ** (F.col("age_days") / HALF_LIFE_DAYS))
     # Rounding keeps the order of summation from breaking ties.
     affinities = interactions.groupBy("user_id", "item_id").agg(F.round(1 - F.exp(-strength), 9).alias("score"))
@@ -243,12 +329,10 @@ def item_recommender(
     affinities = spark.read.parquet(f"{destination}/affinities")
 
     # A link counts each user once, so a robot has no more say than anybody else.
-    browsing = Window.partitionBy("user_id", F.floor(F.col("timestamp_ms") / SESSION_GAP_MS))
     strongest_first = Window.partitionBy("item_id").orderBy(F.desc("followers"), "next_item_id")
     audiences = affinities.groupBy("item_id").agg(F.count("*").alias("audience"), F.sum("score").alias("appeal"))
     links = (
-        interactions.withColumn("next_item_id", F.lead("item_id").over(browsing.orderBy("timestamp_ms", "item_id")))
-        .where(F.col("next_item_id") != F.col("item_id"))
+        browsing_steps(earlier)
         .groupBy("item_id", "next_item_id")
         .agg(F.count_distinct("user_id").alias("followers"))
         .withColumn("link_rank", F.row_number().over(strongest_first))
@@ -306,7 +390,7 @@ def recommender_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     touched = (
         distinct_events(actions)
-        .where(F.col("event_type").isin(list(INTERACTION_WEIGHTS)))
+        .where(F.col("event_type").isin(INTERACTIONS))
         .groupBy("user_id", "item_id")
         .agg(F.min("timestamp_ms").alias("first_ms"), F.max("timestamp_ms").alias("last_ms"))
         .withColumn("is_held_out", utc_date("last_ms") >= first_held_out)
@@ -331,3 +415,58 @@ def recommender_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
             *[F.avg(hit.cast("int")).alias(f"{name}_hit_rate") for name, hit in is_hit.items()],
         )
     )
+
+
+def bought_together(spark: SparkSession, data_dir: str, list_length: int = LIST_LENGTH) -> DataFrame:
+    """For the cart page: each item's most frequent partners in the same order, with their confidence and lift.
+
+    A robot's order may hold much of the catalogue, so orders are not expanded into all their pairs. Ties go to the
+    smaller id, and so a partner met only once can be listed only if it is among the first ids of that order. One met
+    more often is in several orders, and in one of them that isn't the item's largest. So an item is paired only with
+    the first ids of its orders and with the recurring items of all but its largest, which is looked up afterwards.
+    """
+    scratch = new_run_folder(spark, "bought_together")
+    actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet").withColumnsRenamed(EVENT_NAMES)
+
+    order = ["user_id", "transaction_id"]
+    purchases = actions.where((F.col("event_type") == PURCHASE) & F.col("transaction_id").isNotNull())
+    purchases.select(*order, "item_id").distinct().write.parquet(f"{scratch}/lines")
+    lines = spark.read.parquet(f"{scratch}/lines")
+
+    sizes = lines.groupBy(*order).agg(F.count("*").alias("size"))
+    (
+        lines.join(sizes.hint("rebalance"), order)
+        .groupBy("item_id")
+        .agg(F.count("*").alias("item_orders"), F.max_by(F.struct(*order), F.struct("size", *order)).alias("largest"))
+        .write.parquet(f"{scratch}/items")
+    )
+    items = spark.read.parquet(f"{scratch}/items")
+    partners = items.select(F.col("item_id").alias("partner_id"), F.col("item_orders").alias("partner_orders"))
+
+    offers = lines.withColumnRenamed("item_id", "partner_id")
+    place = F.row_number().over(Window.partitionBy(*order).orderBy("partner_id"))
+    first_ids = offers.withColumn("place", place).where(F.col("place") <= list_length + 1)
+    recurring = offers.join(partners.where(F.col("partner_orders") > 1), "partner_id", "left_semi")
+    lesser_lines = lines.join(items, "item_id").where(F.struct(*order) != F.col("largest"))
+    meetings = (
+        lesser_lines.join(recurring, order)
+        .select("item_id", "partner_id", F.lit(1).alias("orders"))
+        .unionByName(lines.join(first_ids, order).select("item_id", "partner_id", F.lit(0).alias("orders")))
+        .where(F.col("item_id") != F.col("partner_id"))
+    )
+
+    in_largest = offers.select(F.struct(*order).alias("largest"), "partner_id", F.lit(1).alias("in_largest"))
+    best_first = Window.partitionBy("item_id").orderBy(F.desc("pair_orders"), "partner_id")
+    return (
+        meetings.groupBy("item_id", "partner_id")
+        .agg(F.sum("orders").alias("orders"))
+        .join(items, "item_id")
+        .join(in_largest, ["largest", "partner_id"], "left")
+        .withColumn("pair_orders", F.greatest(F.col("orders") + F.coalesce("in_largest", F.lit(0)), F.lit(1)))
+        .withColumn("partner_rank", F.row_number().over(best_first))
+        .where(F.col("partner_rank") <= list_length)
+        .join(partners, "partner_id")
+        .select("item_id", "partner_rank", "partner_id", "pair_orders", "item_orders", "partner_orders")
+        .withColumn("confidence", F.col("pair_orders") / F.col("item_orders"))
+        .withColumn("lift", F.col("confidence") * sizes.count() / F.col("partner_orders"))
+    )

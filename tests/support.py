@@ -71,9 +71,10 @@ def comparable(result: DataFrame | pa.Table) -> pa.Table:
     """The result as a sorted Arrow table, its timestamps in UTC without a zone."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    types = [pa.list_(kind.value_type) if pa.types.is_list(kind) else kind for kind in types]
     table = table.cast(pa.schema(zip(table.column_names, types)))
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    return table.sort_by([(field.name, "ascending") for field in exact_first])
+    return table.sort_by([(field.name, "ascending") for field in exact_first if not pa.types.is_list(field.type)])
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
