@@ -9,8 +9,17 @@ from pyspark.sql import SparkSession
 
 from liftgauge.functions.statistics import ALPHA
 from liftgauge.operators.effects import plant_effect
+from liftgauge.operators.events import STORED_EVENT_SCHEMA
 from liftgauge.operators.planning import DETECTABLE_LIFT, POWER, plan_from_store
-from liftgauge.plans.warehouse import check_keys, ingest, publish_models, refresh_store
+from liftgauge.plans.warehouse import (
+    catalog_names,
+    check_keys,
+    ingest,
+    publish_models,
+    refresh_from_export,
+    refresh_store,
+)
+from liftgauge.workspace import matching_paths
 
 
 def parse_arguments(argv: list[str] | None) -> argparse.Namespace:
@@ -35,13 +44,16 @@ def parse_arguments(argv: list[str] | None) -> argparse.Namespace:
     command = commands.add_parser("build", help="build the models from a store's raw tables")
     command.add_argument("store")
     command.add_argument("--events", help="another event table to build from, such as a planted one")
+    command.add_argument("--name", help="publish in the schemas NAME_raw, NAME_marts and so on")
 
     command = commands.add_parser("test", help="test the models' keys; exits with 1 if a test fails")
     command.add_argument("store")
 
     command = commands.add_parser("refresh", help="the weekly run: load, plan, build and test")
-    command.add_argument("data_dir")
+    command.add_argument("data_dir", help="folder of Parquet tables, or an export with a clickstream folder")
     command.add_argument("store")
+    command.add_argument("--name", help="publish in the schemas NAME_raw, NAME_marts and so on")
+    command.add_argument("--feeds-dir", help="folder of an export's holiday and trend replies, if not data_dir")
     command.add_argument("--deliveries", help="Parquet table of the new deliveries, if not all of data_dir's actions")
 
     command = commands.add_parser("run", help="run any job on a folder of input tables and write its result")
@@ -78,11 +90,13 @@ def main(argv: list[str] | None = None) -> int:
             print(f"Look at no results until more than {plan.users_total:,} users have enrolled.")
 
     elif arguments.command == "plant":
-        plant_effect(spark.read.parquet(f"{arguments.store}/events")).write.parquet(arguments.output)
+        events = spark.read.schema(STORED_EVENT_SCHEMA).parquet(f"{arguments.store}/events")
+        plant_effect(events).write.parquet(arguments.output)
 
     elif arguments.command == "build":
-        publish_models(spark, arguments.store, {"events": arguments.events} if arguments.events else None).show()
-        spark.table("srm_check").show(truncate=False)
+        raw_paths = {"events": arguments.events} if arguments.events else None
+        publish_models(spark, arguments.store, raw_paths, arguments.name).show()
+        spark.table(catalog_names(spark, arguments.name)["srm_check"]).show(truncate=False)
 
     elif arguments.command == "test":
         tests = check_keys(spark, arguments.store).collect()
@@ -91,8 +105,13 @@ def main(argv: list[str] | None = None) -> int:
         return int(any(test.status == "fail" for test in tests))
 
     elif arguments.command == "refresh":
-        deliveries = spark.read.parquet(arguments.deliveries or f"{arguments.data_dir}/shop_actions.parquet")
-        refresh_store(spark, deliveries, arguments.data_dir, arguments.store).show(truncate=False, vertical=True)
+        data_dir, store = arguments.data_dir, arguments.store
+        if not arguments.deliveries and matching_paths(spark, f"{data_dir}/clickstream"):
+            report = refresh_from_export(spark, data_dir, store, arguments.feeds_dir, arguments.name)
+        else:
+            deliveries = spark.read.parquet(arguments.deliveries or f"{data_dir}/shop_actions.parquet")
+            report = refresh_store(spark, deliveries, data_dir, store, arguments.name)
+        report.show(truncate=False, vertical=True)
 
     elif arguments.command == "run":
         job = pkgutil.resolve_name(f"liftgauge.{arguments.job}")

@@ -1,27 +1,47 @@
 """The jobs that fill and check a store: ingest the sources, build the models, test them, and the weekly run of all.
 
 A store is a folder of Parquet tables. Its raw tables are ``events``, ``categories``, ``provinces``, ``holidays`` and
-``trends``; its models are ``event_facts``, ``significance_report`` and ``guardrail_report``. Every step can be
-run again after a stop.
+``trends``; its models are ``event_facts``, ``significance_report`` and ``guardrail_report``. These and three views
+are published in the catalog. A store takes both CSV files and Parquet deliveries, and a load reads and rewrites only
+the days that it touches. Every step can be run again after a stop.
 """
 
+import itertools
 import logging
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from liftgauge.functions.clickstream import ACTION_SCHEMA
-from liftgauge.functions.statistics import SRM_PASS, sample_ratio_test
-from liftgauge.operators.events import fallback_categories, load_events, prepare_events
-from liftgauge.operators.models import build_cohorts, build_facts, build_signals, event_facts, measure_sessions
+from liftgauge.functions.clickstream import ACTION_SCHEMA, DAY_MS, EVENT_KEY, event_id, is_treatment, utc_date
+from liftgauge.functions.statistics import SRM_CRITICAL_VALUE, SRM_PASS, SRM_WARNING
+from liftgauge.operators.events import (
+    EVENT_COLUMNS,
+    STORED_EVENT_SCHEMA,
+    assign_categories,
+    fallback_categories,
+    flag_context_days,
+    load_events,
+    prepare_events,
+)
+from liftgauge.operators.models import DEFAULT_TREND_SCORE, build_facts, event_facts, measure_sessions
 from liftgauge.operators.planning import plan_from_store
-from liftgauge.operators.readouts import compare_arms, measure_arms, summarize_guardrails
-from liftgauge.plans.incremental import append_new_rows
-from liftgauge.sources.action_files import LINE_SCHEMA, REJECTED_COLUMNS, number_lines, parse_integer, parse_lines
+from liftgauge.operators.readouts import compare_arms, measure_arms, measure_guardrails, measure_split
+from liftgauge.operators.sessions import SESSION_GAP_MS, distinct_events, sessionize
+from liftgauge.plans.incremental import (
+    SEEN_EVENT_SCHEMA,
+    SESSION_LOG_SCHEMA,
+    append_new_rows,
+    current_rows,
+    merge_into_sessions,
+    read_log,
+)
+from liftgauge.sources.action_files import parse_integer, parse_lines
 from liftgauge.sources.context_feeds import load_holidays, load_trends
-from liftgauge.workspace import matching_paths, new_output_folder
+from liftgauge.streaming.loads import follow_action_files
+from liftgauge.workspace import MARK_SUCCESS, finished_writes, matching_paths, new_output_folder
 
 logger = logging.getLogger(__name__)
 
@@ -50,6 +70,58 @@ MODEL_KINDS = {
     "srm_check": "view",
 }
 
+LAYERS = {
+    "raw": list(WRITE_MODES),
+    "staging": ["user_cohorts", "context_signals"],
+    "marts": ["event_facts", "significance_report", "guardrail_report"],
+    "checks": ["srm_check"],
+}
+
+# The catalog keeps a lasting view as SQL text. These state ``build_cohorts``, ``build_signals`` and ``measure_split``.
+VIEWS = {
+    "user_cohorts": """
+        select user_id, if(md5(string(user_id)) >= '8', 'treatment', 'control') as experiment_variant,
+            first_seen_at, province
+        from (
+            select user_id, timestamp_micros(try_multiply(min(timestamp_ms), 1000)) as first_seen_at,
+                try_mod(user_id, (select count(*) from {provinces})) as province_no
+            from {events} group by user_id
+        )
+        join (select province, row_number() over (order by province) - 1 as province_no from {provinces})
+            using (province_no)
+    """,
+    "context_signals": f"""
+        select signal_date, province, keyword, income_index, int(holiday_date is not null) as is_holiday, holiday_name,
+            coalesce(best_score, {DEFAULT_TREND_SCORE}) as trend_score, double(is_holiday) as holiday_score,
+            trend_score / 100 as trend_score_normalized, income_index as income_index_normalized
+        from (
+            select province, income_index, explode(dates) as signal_date
+            from (
+                select *, (select collect_set(date_from_unix_date(try_cast(floor(timestamp_ms / {DAY_MS}) as int)))
+                    from {{events}}) as dates
+                from {{provinces}}
+            )
+        )
+        left join (select province, keyword, max(trend_score) as best_score from {{trends}} group by all)
+            using (province)
+        left join (select holiday_date, min(english_name) as holiday_name from {{holidays}} group by all)
+            on holiday_date = string(signal_date)
+    """,
+    "srm_check": f"""
+        select * except (statistic), round(statistic, 4) as chi_squared_statistic,
+            if(statistic > {SRM_CRITICAL_VALUE}, '{SRM_WARNING}', '{SRM_PASS}') as srm_status
+        from (
+            select *, coalesce(power(observed_control - observed_treatment, 2) / total_observed, 0) as statistic
+            from (
+                select count_if(experiment_variant = 'control') as observed_control,
+                    count_if(experiment_variant = 'treatment') as observed_treatment,
+                    nullif(count(*), 0) as total_observed
+                from (select distinct user_id, experiment_variant from {{event_facts}})
+            )
+        )
+    """,
+}
+
 # The columns that must be unique and never null.
 MODEL_KEYS = {"event_facts": "event_id", "significance_report": "segment"}
 
@@ -68,19 +140,82 @@ PROVINCE_SCHEMA = StructType(
 FALLBACK_PROVINCES = (("East", 1.0, 0.25), ("North", 1.0, 0.25), ("South", 1.0, 0.25), ("West", 1.0, 0.25))
 
 
+def update_events(spark: SparkSession, store: str, holidays: DataFrame, key: list[str]) -> None:
+    """Merge the loads that are new to a store into its table ``events``, and repair the sessions that they change.
+
+    Rows whose ``key`` an earlier load brought are skipped. A date is written again if it gains an event, or if one of
+    its sessions now starts earlier. It is rebuilt from the seen events and the session table, never from itself, so a
+    stop while dates are being replaced loses nothing. The ledger ``merges`` is written last.
+    """
+    batch_id = len(finished_writes(spark, f"{store}/merges", "batch_id"))
+    ledger = spark.read.parquet(f"{store}/merges/batch_id={batch_id - 1}").first() if batch_id else None
+    loads = [
+        f"{table}/{column}={number}"
+        for table, column in (("accepted_lines", "batch_id"), ("actions", "load_no"))
+        for number in finished_writes(spark, f"{store}/{table}", column)
+    ]
+    new_loads = [f"{store}/{load}" for load in loads if not ledger or load not in ledger["loads"]]
+    changes = merge_into_sessions(spark.read.schema(ACTION_SCHEMA).parquet(*new_loads), batch_id, store, key)
+    seen = spark.read.schema(SEEN_EVENT_SCHEMA).parquet(f"{store}/seen_events")
+
+    # Categories follow from the list of category ids, so a change to that list changes every date.
+    categories = spark.read.parquet(f"{store}/categories")
+    category_digest = categories.select("categoryid").distinct().agg(F.bit_xor(F.xxhash64("categoryid"))).first()[0]
+    first_stale_batch = batch_id if ledger and ledger["category_digest"] == category_digest else 0
+    session_days = F.sequence(F.floor(F.col("start_ms") / DAY_MS), F.floor(F.col("end_ms") / DAY_MS))
+    stale_days = (
+        changes.where(F.col("change_type") == "delete")
+        .select(F.explode(session_days).alias("day_no"))
+        .unionByName(seen.where(F.col("batch_id") >= first_stale_batch).select("day_no"))
+        .distinct()
+    )
+    # All days beyond the range of dates share the folder of the null date, so they are always written together.
+    is_stale = F.col("day_no").isin([day for (day,) in stale_days.collect()]) | F.col("day_no").try_cast("int").isNull()
+
+    # A session is listed once per time slot, which spreads even an endless one over the tasks of the join.
+    session_log = read_log(spark, f"{store}/sessions", SESSION_LOG_SCHEMA).where(is_stale)
+    session_slots = F.sequence(F.floor(F.col("start_ms") / SESSION_GAP_MS), F.floor(F.col("end_ms") / SESSION_GAP_MS))
+    slots = current_rows(session_log, "user_id", "start_ms").select(
+        "user_id", "start_ms", F.explode(session_slots).alias("slot")
+    )
+    events = (
+        seen.where(is_stale)
+        .withColumn("slot", F.floor(F.col("timestamp_ms") / SESSION_GAP_MS))
+        .join(slots.hint("merge"), ["user_id", "slot"])
+    )
+    (
+        flag_context_days(assign_categories(events, categories), utc_date("start_ms"), holidays)
+        .withColumn("event_id", event_id())
+        .withColumn("session_id", F.concat_ws("_", "user_id", "start_ms"))
+        .withColumn("is_treatment", is_treatment())
+        .select(*EVENT_COLUMNS, "inserted_at", utc_date("timestamp_ms").alias("event_date"))
+        .hint("rebalance", "event_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic" if first_stale_batch else "static")
+        .partitionBy("event_date")
+        .parquet(f"{store}/events")
+    )
+
+    merged = {"loads": F.lit(loads).cast("array<string>"), "category_digest": F.lit(category_digest).cast("long")}
+    writer = spark.range(1, numPartitions=1).withColumns(merged).drop("id").write.options(**MARK_SUCCESS)
+    writer.mode("overwrite").parquet(f"{store}/merges/batch_id={batch_id}")
+
+
 def ingest(
     spark: SparkSession,
     input_dir: str,
     store: str,
     feeds_dir: str | None = None,
     fallback_provinces: tuple[tuple[str, float, float], ...] = FALLBACK_PROVINCES,
+    keep_retries: bool = False,
 ) -> DataFrame:
     """Load an export into the store's raw tables, and return each table's write mode and size.
 
     ``input_dir`` holds the folder ``clickstream`` with every CSV file so far, ``category_tree.csv`` and
     ``province_income.csv``; any of them may be missing. ``feeds_dir``, by default the same folder, holds the
-    holiday and trend replies with their standing lists. Stored events never change, so a late row doesn't move
-    the events already stored into its session; ``refresh_store`` does that.
+    holiday and trend replies with their standing lists. Only files that weren't loaded before are read, and their
+    unreadable lines are added to the table ``quarantine``. An event whose id is stored already is skipped, unless
+    ``keep_retries`` is set and it has another order id.
     """
     categories = fallback_categories(spark)
     if matching_paths(spark, f"{input_dir}/category_tree.csv"):
@@ -101,75 +236,84 @@ def ingest(
     load_trends(spark, feeds_dir, store)
 
     if matching_paths(spark, f"{input_dir}/clickstream"):
-        text = spark.read.text(f"{input_dir}/clickstream", recursiveFileLookup=True)
-        lines = number_lines(text, f"{store}/staging/lines")
+        follow_action_files(spark, f"{input_dir}/clickstream", store).awaitTermination()
     else:
         logger.warning("%s has no clickstream folder; no events are loaded.", input_dir)
-        lines = spark.createDataFrame([], LINE_SCHEMA)
-    parse_lines(lines).write.mode("overwrite").parquet(f"{store}/staging/parsed_lines")
-    parsed = spark.read.parquet(f"{store}/staging/parsed_lines")
+    key = [name for name in EVENT_KEY if keep_retries or name != "transaction_id"]
+    update_events(spark, store, spark.read.parquet(f"{feeds_dir}/holiday_calendar.parquet"), key)
+
+    sizes = []
+    for name, mode in WRITE_MODES.items():
+        reader = spark.read.schema(STORED_EVENT_SCHEMA) if name == "events" else spark.read
+        labels = F.lit(name).alias("table_name"), F.lit(mode).alias("write_mode")
+        sizes.append(reader.parquet(f"{store}/{name}").agg(*labels, F.count("*").alias("row_count")))
+    return reduce(DataFrame.unionByName, sizes)
 
-    rejected = parsed.where(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS)
-    rejected.write.mode("overwrite").parquet(f"{store}/quarantine")
-    calendar = spark.read.parquet(f"{feeds_dir}/holiday_calendar.parquet")
-    events = prepare_events(parsed.where(F.col("reason").isNull()), categories, calendar)
-    append_new_rows(events.withColumn("inserted_at", F.current_timestamp()), f"{store}/events", ["event_id"])
 
-    sizes = [
-        spark.read.parquet(f"{store}/{name}").agg(
-            F.lit(name).alias("table_name"), F.lit(mode).alias("write_mode"), F.count("*").alias("row_count")
-        )
-        for name, mode in WRITE_MODES.items()
-    ]
-    return reduce(DataFrame.unionByName, sizes)
+def catalog_names(spark: SparkSession, store_name: str | None) -> dict[str, str]:
+    """The full name of each of a store's tables and views.
+
+    A named store has a schema per layer, as in ``shop_marts.event_facts``. An unnamed one uses the current database,
+    where the names of its raw tables start with ``raw_``.
+    """
+    if store_name is not None and not re.fullmatch(r"\w+", store_name, re.ASCII):
+        raise ValueError(f"A store's name may hold only letters, digits and underscores, unlike {store_name!r}.")
+    database = spark.catalog.currentDatabase()
+    return {
+        name: f"{store_name}_{layer}.{name}" if store_name else f"{database}.{'raw_' if layer == 'raw' else ''}{name}"
+        for layer, names in LAYERS.items()
+        for name in names
+    }
 
 
-def publish_models(spark: SparkSession, store: str, raw_paths: dict[str, str] | None = None) -> DataFrame:
-    """Build the six models from the raw tables, publish them by name, and return each one's kind and size.
+def publish_models(
+    spark: SparkSession, store: str, raw_paths: dict[str, str] | None = None, store_name: str | None = None
+) -> DataFrame:
+    """Build the six models from the raw tables, publish all under ``catalog_names``, and return the models' sizes.
 
     ``raw_paths`` points at raw tables that lie elsewhere, such as an event table with a planted effect.
     """
+    names = catalog_names(spark, store_name)
+    paths = {name: (raw_paths or {}).get(name, f"{store}/{name}") for name in LAYERS["raw"]}
     raw = {}
-    for name, columns in RAW_COLUMNS.items():
-        path = (raw_paths or {}).get(name, f"{store}/{name}")
+    for name, path in paths.items():
         if not matching_paths(spark, path):
-            raise FileNotFoundError(f"The raw table {name} is missing: nothing is stored at {path}.")
-        raw[name] = spark.read.parquet(path)
-        if missing := [column for column in columns if column not in raw[name].columns]:
+            if name in RAW_COLUMNS:
+                raise FileNotFoundError(f"The raw table {name} is missing: nothing is stored at {path}.")
+            continue
+        has_no_days = name == "events" and not matching_paths(spark, f"{path}/{{event_date=*,*.parquet}}")
+        raw[name] = (spark.read.schema(STORED_EVENT_SCHEMA) if has_no_days else spark.read).parquet(path)
+        if missing := [column for column in RAW_COLUMNS.get(name, []) if column not in raw[name].columns]:
             raise ValueError(f"The raw table {name} at {path} lacks the columns {', '.join(missing)}.")
-    events, provinces, holidays, trends = raw["events"], raw["provinces"], raw["holidays"], raw["trends"]
 
-    build_cohorts(events, provinces).createOrReplaceTempView("user_cohorts")
-    build_signals(events, provinces, holidays, trends).createOrReplaceTempView("context_signals")
-
-    facts = build_facts(measure_sessions(events), provinces, holidays, trends)
-    facts.write.mode("overwrite").saveAsTable("event_facts", format="parquet", path=f"{store}/event_facts")
-    facts = spark.table("event_facts")
-
-    compare_arms(measure_arms(facts)).write.mode("overwrite").saveAsTable(
-        "significance_report", format="parquet", path=f"{store}/significance_report"
-    )
-
-    sessions = (
-        facts.withColumn("user_segment", F.when(F.col("user_tenure_days") == 0, "new_user").otherwise("returning_user"))
-        .select("session_id", "experiment_variant", "user_segment", "items_viewed", "added_to_cart", "converted")
-        .distinct()
-    )
-    summarize_guardrails(sessions).write.mode("overwrite").saveAsTable(
-        "guardrail_report", format="parquet", path=f"{store}/guardrail_report"
-    )
-
-    treated = F.col("experiment_variant") == "treatment"
-    users = facts.select("user_id", "experiment_variant").distinct()
-    counts = users.agg(F.count_if(~treated).alias("observed_control"), F.count_if(treated).alias("observed_treatment"))
-    sample_ratio_test(counts).createOrReplaceTempView("srm_check")
+    for database in {name.split(".")[0] for name in names.values()}:
+        spark.sql(f"create database if not exists {database}")
+    # The raw tables are external, so dropping an entry leaves its files alone.
+    for name, table in raw.items():
+        spark.sql(f"drop table if exists {names[name]}")
+        has_days = bool(matching_paths(spark, f"{paths[name]}/event_date=*"))
+        location = matching_paths(spark, paths[name])[0]
+        spark.catalog.createTable(names[name], location, "parquet", schema=None if has_days else table.schema)
+        if has_days:
+            spark.catalog.recoverPartitions(names[name])
+
+    facts = build_facts(measure_sessions(raw["events"]), raw["provinces"], raw["holidays"], raw["trends"])
+    writer = facts.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date")
+    writer.saveAsTable(names["event_facts"], format="parquet", path=f"{store}/event_facts")
+    facts = spark.table(names["event_facts"])
+
+    reports = {"significance_report": compare_arms(measure_arms(facts)), "guardrail_report": measure_guardrails(facts)}
+    for name, report in reports.items():
+        report.write.mode("overwrite").saveAsTable(names[name], format="parquet", path=f"{store}/{name}")
+    for name, statement in VIEWS.items():
+        spark.sql(f"create or replace view {names[name]} as {statement.format(**names)}")
 
     sizes = [
-        spark.table(name).agg(
+        spark.table(names[name]).agg(
             F.lit(name).alias("model_name"),
             F.lit(kind).alias("kind"),
             F.count("*").alias("row_count"),
-            F.lit(len(spark.table(name).columns)).alias("column_count"),
+            F.lit(len(spark.table(names[name]).columns)).alias("column_count"),
         )
         for name, kind in MODEL_KINDS.items()
     ]
@@ -180,6 +324,7 @@ def build_models(spark: SparkSession, data_dir: str, destination: str | None = N
     """Store the event table, then build and publish the models from it and the standing context tables."""
     destination = destination or new_output_folder(spark, "build_models")
     context_paths = {
+        "categories": f"{data_dir}/category_tree.parquet",
         "provinces": f"{data_dir}/province_income.parquet",
         "holidays": f"{data_dir}/holiday_calendar.parquet",
         "trends": f"{data_dir}/search_trends.parquet",
@@ -188,8 +333,112 @@ def build_models(spark: SparkSession, data_dir: str, destination: str | None = N
     return publish_models(spark, destination, context_paths)
 
 
+def build_store(spark: SparkSession, actions: DataFrame, data_dir: str, store: str, store_name: str) -> None:
+    """Replace a named store as a whole: its events from these actions, copies of the context tables, and the models."""
+    sources = {
+        "categories": "category_tree",
+        "provinces": "province_income",
+        "holidays": "holiday_calendar",
+        "trends": "search_trends",
+    }
+    context = {name: spark.read.parquet(f"{data_dir}/{source}.parquet") for name, source in sources.items()}
+    for name, table in context.items():
+        table.write.mode("overwrite").parquet(f"{store}/{name}")
+    (
+        prepare_events(actions, context["categories"], context["holidays"])
+        .withColumns({"inserted_at": F.current_timestamp(), "event_date": utc_date("timestamp_ms")})
+        .hint("rebalance", "event_date")
+        .write.mode("overwrite")
+        .partitionBy("event_date")
+        .parquet(f"{store}/events")
+    )
+    publish_models(spark, store, store_name=store_name)
+
+
+def publish_stores(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Publish the shop and the second storefront side by side, and list what a dashboard finds in the catalog.
+
+    The list is made by a new session that knows nothing but the names of the schemas.
+    """
+    destination = destination or new_output_folder(spark, "publish_stores")
+    lines = spark.read.parquet(f"{data_dir}/action_lines.parquet")
+    clickstreams = {
+        "shop": spark.read.parquet(f"{data_dir}/shop_actions.parquet"),
+        "storefront": parse_lines(lines).where(F.col("reason").isNull()),
+    }
+    for store_name, actions in clickstreams.items():
+        build_store(spark, actions, data_dir, f"{destination}/{store_name}", store_name)
+
+    dashboard, entries = spark.newSession(), []
+    for store_name, layer in itertools.product(clickstreams, LAYERS):
+        for entry in dashboard.catalog.listTables(f"{store_name}_{layer}"):
+            table = dashboard.table(f"{store_name}_{layer}.{entry.name}")
+            user_count = F.count_distinct("user_id") if "user_id" in table.columns else F.lit(None).cast("long")
+            entries.append(
+                table.agg(
+                    F.lit(store_name).alias("store_name"),
+                    F.lit(layer).alias("layer"),
+                    F.lit(entry.name).alias("object_name"),
+                    F.lit("view" if entry.tableType == "VIEW" else "table").alias("kind"),
+                    F.count("*").alias("row_count"),
+                    user_count.alias("user_count"),
+                )
+            )
+    reduce(DataFrame.unionByName, entries).write.mode("overwrite").parquet(f"{destination}/inventory")
+    return spark.read.parquet(f"{destination}/inventory")
+
+
+def readout_changes(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Show how the latest delivery moved every figure of the three readouts.
+
+    The facts are stored as they were before it and as they are now, and the readouts come from those tables alone.
+    """
+    destination = destination or new_output_folder(spark, "readout_changes")
+    actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
+    categories = spark.read.parquet(f"{data_dir}/category_tree.parquet")
+    provinces = spark.read.parquet(f"{data_dir}/province_income.parquet")
+    holidays = spark.read.parquet(f"{data_dir}/holiday_calendar.parquet")
+    trends = spark.read.parquet(f"{data_dir}/search_trends.parquet")
+
+    earlier = actions.where(F.col("delivered_on") < actions.agg(F.max("delivered_on")).first()[0])
+    figures = []
+    for side, deliveries in (("previous", earlier), ("current", actions)):
+        events = assign_categories(sessionize(distinct_events(deliveries)), categories)
+        facts = build_facts(events, provinces, holidays, trends)
+        writer = facts.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date")
+        writer.parquet(f"{destination}/{side}_facts")
+        facts = spark.read.schema(facts.schema).parquet(f"{destination}/{side}_facts")
+
+        readouts = [
+            ("significance_report", compare_arms(measure_arms(facts)), F.col("segment")),
+            ("guardrail_report", measure_guardrails(facts), F.concat_ws("/", "experiment_variant", "user_segment")),
+            ("srm_check", measure_split(facts), F.lit("all")),
+        ]
+        for model_name, report, row_key in readouts:
+            metrics = [F.col(name).cast("double").alias(name) for name, kind in report.dtypes if kind != "string"]
+            figures.append(
+                report.select(row_key.alias("row_key"), *metrics)
+                .unpivot("row_key", None, "metric", "value")
+                .withColumns({"model_name": F.lit(model_name), "is_current": F.lit(side == "current")})
+            )
+
+    previous = F.max(F.when(~F.col("is_current"), F.col("value")))
+    current = F.max(F.when(F.col("is_current"), F.col("value")))
+    change_type = (
+        F.when(F.bool_and("is_current"), "added")
+        .when(~F.bool_or("is_current"), "removed")
+        .when(previous.eqNullSafe(current), "same")
+        .otherwise("changed")
+    )
+    return (
+        reduce(DataFrame.unionByName, figures)
+        .groupBy("model_name", "row_key", "metric")
+        .agg(previous.alias("previous_value"), current.alias("current_value"), change_type.alias("change_type"))
+    )
+
+
 def check_keys(spark: SparkSession, store: str, keys: dict[str, str] = MODEL_KEYS) -> DataFrame:
-    """Test that each stored model's key is unique and never null, with one row per test.
+    """Test that each stored model's key, a text column, is unique and never null, with one row per test.
 
     The failures are the values that occur more than once, and the rows without a value.
     """
@@ -197,7 +446,8 @@ def check_keys(spark: SparkSession, store: str, keys: dict[str, str] = MODEL_KEY
     for model, key in keys.items():
         has_value = F.col(key).isNotNull()
         outcomes.append(
-            spark.read.parquet(f"{store}/{model}")
+            spark.read.schema(f"{key} string")
+            .parquet(f"{store}/{model}")
             .groupBy(key)
             .agg(F.count("*").alias("copies"))
             .agg(
@@ -227,18 +477,39 @@ def check_models(spark: SparkSession, data_dir: str, destination: str | None = N
     return check_keys(spark, destination)
 
 
-def refresh_store(spark: SparkSession, deliveries: DataFrame, data_dir: str, store: str) -> DataFrame:
-    """One weekly run: store the deliveries and the context, size the test, rebuild and test the models, and report.
+def report_on_store(spark: SparkSession, store: str, store_name: str | None = None) -> DataFrame:
+    """The end of every weekly run: size the test, rebuild and test the models, and publish the ``weekly_report``.
 
-    Rows that are stored already are skipped, so a delivery may be sent again, whole or in part. Everything after
-    that is rebuilt from the stored actions: new holidays or trends can change any fact, and the rebuild also
-    repairs sessions that span deliveries. Neither too few users nor a failed test withholds the report; the
-    columns ``ready`` and ``failed_tests`` tell its readers.
+    The models are rebuilt whole, since new holidays or trends can change any fact. Neither too few users nor a failed
+    test withholds the report; the columns ``ready`` and ``failed_tests`` tell its readers.
+    """
+    names = catalog_names(spark, store_name)
+    required_users = plan_from_store(spark, store).first()["users_total"]
+    publish_models(spark, store, store_name=store_name)
+    split = spark.table(names["srm_check"]).first()
+    if split["srm_status"] != SRM_PASS:
+        logger.warning("%s: %s against %s users.", split["srm_status"], *split[:2])
+    ready = required_users is not None and (split["total_observed"] or 0) > required_users
+    failed_tests = [test for test in check_keys(spark, store).collect() if test["status"] == "fail"]
+    for test in failed_tests:
+        logger.warning("The test %s failed on %s.%s.", test["test_name"], test["model_name"], test["column_name"])
+
+    verdict = {"ready": F.lit(ready), "failed_tests": F.lit(len(failed_tests))}
+    report_name = names["significance_report"].replace(".significance_report", ".weekly_report")
+    spark.table(names["significance_report"]).withColumns(verdict).write.mode("overwrite").saveAsTable(
+        report_name, format="parquet", path=f"{store}/weekly_report"
+    )
+    return spark.table(report_name)
+
+
+def refresh_store(
+    spark: SparkSession, deliveries: DataFrame, data_dir: str, store: str, store_name: str | None = None
+) -> DataFrame:
+    """One weekly run on Parquet deliveries: store them and the context, update the events, and report.
+
+    Rows that are stored already are skipped, so a delivery may be sent again, whole or in part.
     """
-    if matching_paths(spark, f"{store}/events/load_no=*"):
-        raise ValueError(f"{store} holds ingested events, which a refresh would replace. Use a store of its own.")
     append_new_rows(deliveries.select(*ACTION_SCHEMA.names), f"{store}/actions", ACTION_SCHEMA.names)
-    actions = spark.read.parquet(f"{store}/actions")
 
     categories = spark.read.parquet(f"{data_dir}/category_tree.parquet")
     if categories.isEmpty():
@@ -248,24 +519,16 @@ def refresh_store(spark: SparkSession, deliveries: DataFrame, data_dir: str, sto
     holidays = load_holidays(spark, data_dir, store)
     load_trends(spark, data_dir, store)
 
-    events = prepare_events(actions, categories, holidays).withColumn("inserted_at", F.current_timestamp())
-    events.write.mode("overwrite").parquet(f"{store}/events")
+    update_events(spark, store, holidays, EVENT_KEY)
+    return report_on_store(spark, store, store_name)
 
-    required_users = plan_from_store(spark, store).first()["users_total"]
-    publish_models(spark, store)
-    split = spark.table("srm_check").first()
-    if split["srm_status"] != SRM_PASS:
-        logger.warning("%s: %s against %s users.", split["srm_status"], *split[:2])
-    ready = required_users is not None and (split["total_observed"] or 0) > required_users
-    failed_tests = [test for test in check_keys(spark, store).collect() if test["status"] == "fail"]
-    for test in failed_tests:
-        logger.warning("The test %s failed on %s.%s.", test["test_name"], test["model_name"], test["column_name"])
 
-    verdict = {"ready": F.lit(ready), "failed_tests": F.lit(len(failed_tests))}
-    spark.table("significance_report").withColumns(verdict).write.mode("overwrite").saveAsTable(
-        "weekly_report", format="parquet", path=f"{store}/weekly_report"
-    )
-    return spark.table("weekly_report")
+def refresh_from_export(
+    spark: SparkSession, input_dir: str, store: str, feeds_dir: str | None = None, store_name: str | None = None
+) -> DataFrame:
+    """One weekly run on an export: ingest its new CSV files, retried payments included, and report."""
+    ingest(spark, input_dir, store, feeds_dir, keep_retries=True)
+    return report_on_store(spark, store, store_name)
 
 
 def weekly_refresh(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:

@@ -21,13 +21,23 @@ from liftgauge.functions.statistics import sample_ratio_test
 from liftgauge.operators.events import flag_context_days
 from liftgauge.operators.models import assign_provinces
 from liftgauge.operators.rankings import POPULARITY_DAYS
-from liftgauge.plans.incremental import current_rows, merge_into_sessions, unseen_events
+from liftgauge.plans.incremental import (
+    SEEN_EVENT_SCHEMA,
+    compact_log,
+    current_rows,
+    merge_into_sessions,
+    read_log,
+    unseen_events,
+)
 from liftgauge.streaming.loads import replay_deliveries
 from liftgauge.workspace import new_output_folder
 
 MAX_DELAY_DAYS = 14
 CART_PATIENCE_MS = 30 * MINUTE_MS
 
+# Spark's watermark starts at 1970 and would drop earlier rows, so the stream's clock runs 2,000 years ahead.
+CLOCK_SHIFT_MS = 730_485 * DAY_MS
+
 
 def follow_sample_ratio(spark: SparkSession, landing: str, provinces: DataFrame, destination: str) -> StreamingQuery:
     """Keep the table ``srm_history``: the sample ratio check as it stood after every delivery."""
@@ -152,14 +162,17 @@ def follow_traffic(spark: SparkSession, landing: str, holidays: DataFrame, desti
     """Keep the table ``hourly_traffic``: events, views, carts and purchases per arm and hour, with the day context.
 
     Hours close after two weeks, so a watermark bounds the state. It trails by one day more than a row may be
-    late, and so never overtakes an acceptable row as long as deliveries come in order.
+    late, and so never overtakes an acceptable row as long as deliveries come in order. Rows that are too late go to
+    the table ``late_rows`` first.
     """
+    follow_late_rows(spark, landing, destination).awaitTermination()
 
     def upsert_hours(hours: DataFrame, batch_id: int) -> None:
-        hours = hours.withColumns({"hour_start": F.col("hour.start"), "start_ms": F.unix_millis("hour.start")})
+        compact_log(spark, f"{destination}/hourly_traffic", batch_id, "experiment_variant", "hour_start")
+        hours = hours.withColumn("start_ms", F.unix_millis("hour.start") - CLOCK_SHIFT_MS)
         traffic = flag_context_days(hours, utc_date("start_ms"), holidays).select(
             "experiment_variant",
-            "hour_start",
+            F.timestamp_millis("start_ms").alias("hour_start"),
             "context_active",
             "event_count",
             "view_count",
@@ -173,7 +186,7 @@ def follow_traffic(spark: SparkSession, landing: str, holidays: DataFrame, desti
         spark.readStream.schema(ACTION_SCHEMA)
         .parquet(landing, recursiveFileLookup=True)
         .withColumnsRenamed(EVENT_NAMES)
-        .withColumn("event_time", F.timestamp_millis("timestamp_ms"))
+        .withColumn("event_time", F.timestamp_millis(F.col("timestamp_ms") + CLOCK_SHIFT_MS))
     )
     # Rows dated after their own delivery count too, but a wrong clock must not push the watermark forward.
     delay_days = F.datediff("delivered_on", utc_date("timestamp_ms"))
@@ -198,15 +211,14 @@ def follow_traffic(spark: SparkSession, landing: str, holidays: DataFrame, desti
 
 
 def stream_context_traffic(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Replay the deliveries through ``follow_traffic``, set the late rows aside, and return the hourly counts."""
+    """Replay the deliveries through ``follow_traffic``, and return the hourly counts."""
     destination = destination or new_output_folder(spark, "stream_context_traffic")
     actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
     holidays = spark.read.parquet(f"{data_dir}/holiday_calendar.parquet")
 
     for _ in replay_deliveries(actions, f"{destination}/landing"):
         follow_traffic(spark, f"{destination}/landing", holidays, destination).awaitTermination()
-    follow_late_rows(spark, f"{destination}/landing", destination).awaitTermination()
-    return current_rows(spark.read.parquet(f"{destination}/hourly_traffic"), "experiment_variant", "hour_start")
+    return current_rows(read_log(spark, f"{destination}/hourly_traffic"), "experiment_variant", "hour_start")
 
 
 def follow_abandoned_carts(spark: SparkSession, landing: str, destination: str) -> StreamingQuery:
@@ -236,8 +248,9 @@ def follow_abandoned_carts(spark: SparkSession, landing: str, destination: str)
             "user_id", "item_id", F.col("timestamp_ms").alias("cart_ms"), F.lit(False).alias("is_listed")
         )
         if batch_id > 0:
-            log = spark.read.parquet(f"{destination}/abandoned_carts")
-            listed = current_rows(log.where((F.col("batch_id") < batch_id) & (F.col("cart_ms") >= reach_ms)), *cart)
+            compact_log(spark, f"{destination}/abandoned_carts", batch_id, *cart)
+            log = read_log(spark, f"{destination}/abandoned_carts", before_batch=batch_id)
+            listed = current_rows(log.where(F.col("cart_ms") >= reach_ms), *cart)
             carts = carts.unionByName(listed.select(*cart, F.lit(True).alias("is_listed")))
 
         cleared = (
@@ -281,7 +294,7 @@ def stream_abandoned_carts(spark: SparkSession, data_dir: str, destination: str
 
     for _ in replay_deliveries(actions, f"{destination}/landing"):
         follow_abandoned_carts(spark, f"{destination}/landing", destination).awaitTermination()
-    return current_rows(spark.read.parquet(f"{destination}/abandoned_carts"), "user_id", "item_id", "cart_ms")
+    return current_rows(read_log(spark, f"{destination}/abandoned_carts"), "user_id", "item_id", "cart_ms")
 
 
 def follow_popularity(spark: SparkSession, landing: str, destination: str) -> StreamingQuery:
@@ -289,7 +302,8 @@ def follow_popularity(spark: SparkSession, landing: str, destination: str) -> St
 
     def rank_items(actions: DataFrame, batch_id: int) -> None:
         purchases = unseen_events(actions.where(F.col("event_type") == PURCHASE), f"{destination}/purchases", batch_id)
-        purchases.write.mode("overwrite").parquet(f"{destination}/purchases/batch_id={batch_id}")
+        writer = purchases.hint("rebalance", "day_no").write.mode("overwrite").partitionBy("day_no")
+        writer.parquet(f"{destination}/purchases/batch_id={batch_id}")
         clock = actions.agg(F.floor(F.max("timestamp_ms") / DAY_MS).alias("day_no"))
         clock.write.mode("overwrite").parquet(f"{destination}/clock/batch_id={batch_id}")
         today = F.lit(spark.read.parquet(f"{destination}/clock").agg(F.max("day_no")).first()[0]).cast("long")
@@ -298,9 +312,9 @@ def follow_popularity(spark: SparkSession, landing: str, destination: str) -> St
         # the ranges from a sample, so they are written down before they are used twice.
         best_first = [F.desc("purchase_count"), F.asc("item_id")]
         ranges = (
-            spark.read.schema(purchases.schema)
+            spark.read.schema(SEEN_EVENT_SCHEMA)
             .parquet(f"{destination}/purchases")
-            .where(F.col("timestamp_ms") >= (today + 1 - POPULARITY_DAYS) * DAY_MS)
+            .where(F.col("day_no") > today - POPULARITY_DAYS)
             .groupBy("item_id")
             .agg(F.count("*").alias("purchase_count"))
             .repartitionByRange(*best_first)

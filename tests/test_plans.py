@@ -2,28 +2,58 @@
 
 from collections import Counter
 from datetime import date
+from pathlib import Path
 
 import pyarrow.compute as pc
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from liftgauge.__main__ import main
 from liftgauge.definitions import definition
-from liftgauge.functions.clickstream import event_id
+from liftgauge.functions.clickstream import DAY_MS, event_id
 from liftgauge.operators.sessions import distinct_events
 from liftgauge.plans.incremental import (
+    SESSION_LOG_SCHEMA,
+    append_new_events,
     append_new_rows,
     current_rows,
     merge_into_cohorts,
     merge_into_sessions,
+    read_log,
     restate_fact_days,
 )
-from liftgauge.plans.warehouse import MODEL_KINDS, ingest, publish_models, weekly_refresh
-from tests.samples import awkward_tables, worked_tables
+from liftgauge.plans.warehouse import (
+    MODEL_KINDS,
+    catalog_names,
+    ingest,
+    publish_models,
+    publish_stores,
+    readout_changes,
+    refresh_from_export,
+    weekly_refresh,
+)
+from tests.samples import awkward_tables, ms, worked_tables
 from tests.support import assert_same_rows, run_sql, write_tables
 
 LATEST = date(2024, 3, 11)
 UNFINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+HEADER = "timestamp,visitorid,event,itemid,transactionid"
+
+
+@pytest.fixture
+def stop_before_writing(monkeypatch):
+    """Make the first write to a path with a given ending fail, as if the job had been stopped there."""
+    write, endings = DataFrameWriter.parquet, []
+
+    def write_or_stop(writer, path):
+        if path.endswith(tuple(endings)):
+            endings.clear()
+            raise RuntimeError("stopped for the test")
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_or_stop)
+    return endings.append
 
 
 def test_commands_take_an_export_to_tested_models(spark, worked_dir, tmp_path, capsys):
@@ -43,8 +73,9 @@ def test_commands_take_an_export_to_tested_models(spark, worked_dir, tmp_path, c
     main(["ingest", str(export), store, "--feeds-dir", worked_dir])
     (export / "clickstream/week2.csv").write_text("\n".join([header, *lines[8:]]))
     main(["ingest", str(export), store, "--feeds-dir", worked_dir])
-    assert sorted(spark.read.parquet(f"{store}/events").groupBy("load_no").count().collect()) == [(1, 10), (2, 9)]
-    assert [row[1:] for row in spark.read.parquet(f"{store}/quarantine").collect()] == [(13, "6,14394", "field_count")]
+    loads = spark.read.parquet(f"{store}/events").groupBy("inserted_at").count().collect()
+    assert [size for _, size in sorted(loads)] == [10, 9]
+    assert [row[1:4] for row in spark.read.parquet(f"{store}/quarantine").collect()] == [(13, "6,14394", "field_count")]
     assert sorted(spark.read.parquet(f"{store}/categories").collect()) == [(1, None), (2, 1)]
     assert spark.read.parquet(f"{store}/provinces").collect() == [("Province A", 0.5, None)]
 
@@ -95,7 +126,8 @@ def test_two_weekly_runs_publish_what_one_run_over_everything_would(spark, awkwa
         "search_trends": run_sql(awkward_dir, definition("load_trends")),
     }
     for model in MODEL_KINDS:
-        assert_same_rows(spark.table(model), run_sql(awkward_dir, definition(model), **refreshed_context))
+        expected = run_sql(awkward_dir, definition(model), **refreshed_context)
+        assert_same_rows(spark.newSession().table(model).select(*expected.column_names), expected)
     assert_same_rows(report.drop("ready", "failed_tests"), spark.table("significance_report"))
     assert set(report.select("ready", "failed_tests").collect()) == {(False, 1)}
 
@@ -118,17 +150,107 @@ def test_a_delivery_may_come_in_overlapping_parts(spark, awkward_dir, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path)).drop("load_no"), actions)
 
 
-def test_an_appended_and_a_rebuilt_event_table_are_not_mixed(spark, worked_dir, tmp_path):
-    spark.range(1).write.parquet(f"{tmp_path}/ingested/events/load_no=1")
-    with pytest.raises(ValueError, match="holds ingested events"):
-        weekly_refresh(spark, worked_dir, f"{tmp_path}/ingested")
-
+def test_loads_keep_their_numbers_after_a_restart(spark, awkward_dir, tmp_path, stop_before_writing):
+    stop_before_writing("load_no=2")
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        append_new_events(spark, awkward_dir, str(tmp_path))
+    expected = run_sql(awkward_dir, definition("append_new_events"))
+    assert_same_rows(append_new_events(spark, awkward_dir, str(tmp_path)), expected)
+
+
+def test_a_delivery_costs_only_its_own_files_and_days(spark, worked_dir, tmp_path, stop_before_writing):
+    def land(name: str, *rows: tuple[str, str]) -> Path:
+        path = tmp_path / "export/clickstream" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        # The last line is deliberately broken.
+        path.write_text("\n".join([HEADER, *(f"{ms(f'2024-01-{time}')},{rest}" for time, rest in rows), name]))
+        return path
+
+    export, store = f"{tmp_path}/export", f"{tmp_path}/store"
+    visit = [("10 23:20", "1,view,5,"), ("11 00:15", "1,transaction,5,7"), ("11 00:20", "1,view,6,")]
+    old_file = land("a.csv", ("03 12:00", "1,view,5,"), ("06 12:00", "2,view,5,"), *visit)
+    ingest(spark, export, store, worked_dir)
+
+    # Whatever the next delivery has no need of is made unreadable on purpose.
+    quiet_day = f"day_no={ms('2024-01-06') // DAY_MS}"
+    untouched = [*Path(store).glob(f"*/*/{quiet_day}/*.parquet"), *Path(store).glob("events/*01-06/*.parquet")]
+    originals = {path: path.read_bytes() for path in [old_file, *untouched]}
+    for path in originals:
+        path.write_bytes(b"spoilt\n" * 9)
+    land("b.csv", ("10 23:50", "1,addtocart,5,"), ("03 12:00", "1,view,5,"))
+    stop_before_writing("merges/batch_id=1")
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        ingest(spark, export, store, worked_dir)
+    ingest(spark, export, store, worked_dir)
+    assert len(untouched) == 3 and all(path.read_bytes().startswith(b"spoilt") for path in untouched)
+    for path, content in originals.items():
+        path.write_bytes(content)
+
+    sessions = spark.read.parquet(f"{store}/events").where(F.col("event_date") >= "2024-01-10").groupBy("session_id")
+    assert sessions.count().collect() == [(f"1_{ms('2024-01-10 23:20')}", 4)]
+
+    # The weekly run takes over the same store, from an export with a retried payment or from Parquet.
+    land("c.csv", ("11 00:15", "1,transaction,5,8"))
+    main(["refresh", export, store, "--feeds-dir", worked_dir, "--name", "mixed"])
+    assert spark.table("mixed_marts.event_facts").count() == 7
+    main(["refresh", worked_dir, store, "--name", "mixed"])
+    assert spark.newSession().table("mixed_raw.events").count() == 7 + 19
+    ingest(spark, f"{tmp_path}/nothing", store, worked_dir)
+    quarantine = spark.read.parquet(f"{store}/quarantine").collect()
+    assert sorted(row.line_text for row in quarantine) == ["a.csv", "b.csv", "c.csv"]
+
+
+def test_a_time_beyond_all_dates_fails_no_run(spark, worked_dir, tmp_path):
+    # The second line is garbled on purpose.
+    (tmp_path / "clickstream").mkdir()
+    (tmp_path / "clickstream/a.csv").write_text(f"{HEADER}\n5,1,view,1,\n{2**63 - 1},1,view,1,")
+    refresh_from_export(spark, str(tmp_path), f"{tmp_path}/store", worked_dir, "garbled")
+    assert {row.event_date for row in spark.table("garbled_marts.event_facts").collect()} == {date(1970, 1, 1), None}
+
+
+def test_two_stores_lie_side_by_side_in_the_catalog(spark, worked_dir, tmp_path):
+    lines = [HEADER, *(",".join(str(field or "") for field in row[:5]) for row in worked_tables()["shop_actions"])]
+    action_lines = [("all.csv", line_no, line) for line_no, line in enumerate(lines, 1)]
+    data_dir = write_tables(tmp_path, **awkward_tables() | {"action_lines": action_lines})
+    inventory = {row[:3]: row[3:] for row in publish_stores(spark, data_dir).collect()}
+    assert len(inventory) == 22
+
+    storefront = run_sql(worked_dir, "from shop_actions")
+    for store_name, inputs in (("shop", {}), ("storefront", {"shop_actions": storefront})):
+        for name, full_name in catalog_names(spark, store_name).items():
+            if name in MODEL_KINDS or name == "events":
+                expected = run_sql(data_dir, definition(name if name in MODEL_KINDS else "load_events"), **inputs)
+                assert_same_rows(spark.newSession().table(full_name).select(*expected.column_names), expected)
+                layer = full_name.split(".")[0].split("_")[1]
+                users = len(expected["user_id"].unique()) if "user_id" in expected.column_names else None
+                assert inventory[store_name, layer, name] == (MODEL_KINDS.get(name, "table"), len(expected), users)
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "worked_dir"])
+def test_readout_changes_compare_the_reports_before_and_after(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    earlier = run_sql(data_dir, "from shop_actions qualify delivered_on < max(delivered_on) over ()")
+    previous, current = (
+        {tuple(row.values())[:3]: row["value"] for row in run_sql(data_dir, statement, **inputs).to_pylist()}
+        for statement in [definition("readout_figures")]
+        for inputs in ({"shop_actions": earlier}, {})
+    )
+    changes = {row[:3]: row[3:] for row in readout_changes(spark, data_dir).collect()}
+    assert changes.keys() == current.keys() | previous.keys()
+    for key, value in current.items():
+        change_type = "added" if key not in previous else "same" if previous[key] == value else "changed"
+        assert changes[key] == (previous.get(key), value, change_type)
+
+
+def test_nothing_is_appended_to_a_table_that_is_not_a_series_of_loads(spark, tmp_path):
     spark.range(1).write.parquet(f"{tmp_path}/rebuilt/events")
     with pytest.raises(ValueError, match="not an unbroken series of loads"):
         append_new_rows(spark.range(1), f"{tmp_path}/rebuilt/events", ["id"])
 
 
-def test_repeating_a_merge_leaves_the_same_tables(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("snapshot_batches", [1, 10])
+def test_repeating_a_merge_leaves_the_same_tables(spark, awkward_dir, tmp_path, monkeypatch, snapshot_batches):
+    monkeypatch.setattr("liftgauge.plans.incremental.SNAPSHOT_BATCHES", snapshot_batches)
     actions = spark.read.parquet(f"{awkward_dir}/shop_actions.parquet")
     provinces = spark.read.parquet(f"{awkward_dir}/province_income.parquet")
     earlier, latest = actions.where(F.col("delivered_on") < LATEST), actions.where(F.col("delivered_on") == LATEST)
@@ -139,9 +261,11 @@ def test_repeating_a_merge_leaves_the_same_tables(spark, awkward_dir, tmp_path):
     assert session_changes.isEmpty() and cohort_changes.isEmpty()
 
     expected = run_sql(awkward_dir, definition("stream_sessions")).drop_columns("session_id")
-    sessions = current_rows(spark.read.parquet(f"{tmp_path}/sessions"), "user_id", "start_ms")
+    log = read_log(spark, f"{tmp_path}/sessions", SESSION_LOG_SCHEMA)
+    assert log.where(F.col("change_type") != "insert").isEmpty() == (snapshot_batches == 1)
+    sessions = current_rows(log, "user_id", "start_ms")
     assert_same_rows(sessions.select(*expected.column_names), expected)
-    cohorts = current_rows(spark.read.parquet(f"{tmp_path}/cohorts"), "user_id").drop("previous_first_seen_at")
+    cohorts = current_rows(read_log(spark, f"{tmp_path}/cohorts"), "user_id").drop("previous_first_seen_at")
     assert_same_rows(cohorts, run_sql(awkward_dir, definition("user_cohorts")))
 
 

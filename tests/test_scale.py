@@ -1,18 +1,19 @@
 """What keeps the jobs working on a cluster: their plans, their fallbacks, and how they spread a robot's rows."""
 
 import re
+from datetime import date
 from types import SimpleNamespace
 
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from liftgauge.definitions import definition
-from liftgauge.functions.clickstream import DAY_MS
 from liftgauge.operators import dashboards, events, journeys, models, planning, rankings, readouts, sessions
 from liftgauge.plans import incremental
 from liftgauge.sources import action_files
 from liftgauge.workspace import new_run_folder
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, write_tables
 
 
 @pytest.fixture
@@ -73,12 +74,51 @@ def test_cutting_bursts_finer_changes_no_result(spark, awkward_dir, monkeypatch)
     assert_same_rows(sessions.user_timelines(spark, awkward_dir), run_sql(awkward_dir, definition("user_timelines")))
 
 
-def test_only_the_history_that_a_batch_could_repeat_is_compared(spark, monkeypatch):
-    monkeypatch.setattr(incremental, "MAX_BROADCAST_ROWS", 4)
-    stored = spark.range(0, 10 * DAY_MS, DAY_MS // 2).toDF("timestamp_ms")
-    batch = spark.createDataFrame([(3 * DAY_MS,), *[(9 * DAY_MS + late,) for late in (1, 2, 3)]], "timestamp_ms long")
-    kept = incremental.possible_repeats(stored, batch).collect()
-    assert sorted(time / DAY_MS for (time,) in kept) == [3, 9, 9.5]
+@pytest.mark.parametrize("burst_ms", [5000, 1])
+def test_a_burst_is_cut_by_its_rows_and_not_by_its_time_span(cluster_like, tmp_path, burst_ms):
+    actions = [(number % burst_ms, 1, "view", number, None, date(1970, 1, 5)) for number in range(24_000)]
+    data_dir = write_tables(tmp_path, shop_actions=[*actions, (1_799_999, 1, "view", 5, None, date(1970, 1, 5))])
+    actions = cluster_like.read.parquet(f"{data_dir}/shop_actions.parquet")
+
+    sizes = sessions.events_in_stretches(actions).groupBy("stretch").count()
+    assert sizes.agg(F.max("count")).first()[0] < 5000
+    assert_same_rows(sessions.user_timelines(cluster_like, data_dir), run_sql(data_dir, definition("user_timelines")))
+    steps = """
+        select visitorid as user_id, itemid as item_id,
+            lead(itemid) over (order by timestamp_ms, itemid) as next_item_id
+        from shop_actions qualify next_item_id <> item_id
+    """
+    assert_same_rows(rankings.browsing_steps(actions), run_sql(data_dir, steps))
+
+
+def test_facts_take_one_scan_and_one_shuffle_to_drop_repeats(cluster_like, awkward_dir, capsys):
+    names = ["shop_actions", "category_tree", "province_income", "holiday_calendar", "search_trends"]
+    actions, categories, *context = (cluster_like.read.parquet(f"{awkward_dir}/{name}.parquet") for name in names)
+    categorized = events.assign_categories(sessions.sessionize(sessions.distinct_events(actions)), categories)
+    facts = models.build_facts(categorized, *context)
+    facts.collect()
+    facts.explain()
+
+    executed = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[timestamp_ms", executed)) == 1
+    assert len(re.findall(r"- Exchange hashpartitioning\([^)]*transaction_id", executed)) == 1
+    assert re.search(r"ReusedExchange \[[^]]*transaction_id", executed)
+
+
+def test_events_and_facts_are_stored_by_date(spark, worked_dir, tmp_path):
+    events.load_events(spark, worked_dir, str(tmp_path))
+    models.event_facts(spark, worked_dir, str(tmp_path))
+    for table in ("events", "event_facts"):
+        assert len(list(tmp_path.glob(f"{table}/event_date=2015-08-14/*.parquet"))) == 1
+
+
+def test_a_huge_order_is_not_paired_up(spark, tmp_path):
+    orders = {1: range(30_000), 2: [20_000, 25_000], 3: [20_000, 25_000, 40_000]}
+    actions = [(0, 1, "transaction", item, order, date(1970, 1, 5)) for order in orders for item in orders[order]]
+    result = rankings.bought_together(spark, write_tables(tmp_path, shop_actions=actions)).toArrow()
+    assert len(result) == 30_000 * 10 + 2
+    best = result.filter(pc.field("item_id") == 25_000).sort_by("partner_rank").to_pydict()
+    assert (best["partner_id"], best["pair_orders"]) == ([20_000, *range(9)], [3, *[1] * 9])
 
 
 @pytest.mark.parametrize(
@@ -89,10 +129,13 @@ def test_only_the_history_that_a_batch_could_repeat_is_compared(spark, monkeypat
         dashboards.category_subtree_metrics,
         action_files.read_action_files,
         incremental.merge_late_sessions,
+        sessions.user_timelines,
+        rankings.serve_rankings,
     ],
 )
 def test_lookups_too_large_to_broadcast_give_the_same_rows(cluster_like, awkward_dir, monkeypatch, job):
-    for module in (action_files, dashboards, events, incremental, models):
+    monkeypatch.setattr(sessions, "BURST_ROWS", 5)
+    for module in (action_files, dashboards, events, incremental, models, rankings, sessions):
         monkeypatch.setattr(module, "MAX_BROADCAST_ROWS", 1)
     assert_same_rows(job(cluster_like, awkward_dir), run_sql(awkward_dir, definition(job.__name__)))
 
@@ -100,8 +143,10 @@ def test_lookups_too_large_to_broadcast_give_the_same_rows(cluster_like, awkward
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        new_run_folder(SimpleNamespace(conf={}, sparkContext=context), "job")
+        new_run_folder(SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/own"}, sparkContext=context), "job")
 
-    # The address is made up for the test.
+    # The addresses are made up for the test.
+    in_warehouse = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:///tables"}, sparkContext=context)
+    assert new_run_folder(in_warehouse, "job").startswith("hdfs:///tables/_scratch/job-")
     configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
     assert new_run_folder(configured, "job").startswith("hdfs:///shared/job-")

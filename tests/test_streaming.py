@@ -34,6 +34,7 @@ def stop_after_second_batch(monkeypatch):
     "job",
     [
         loads.stream_load_events,
+        loads.stream_sessions,
         loads.stream_user_cohorts,
         monitors.stream_srm_monitor,
         monitors.stream_conversion_monitor,
@@ -95,6 +96,18 @@ def test_a_wrong_clock_closes_no_hour_early(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/store/late_rows").collect() == [actions[3]]
 
 
+def test_traffic_before_1970_is_counted(spark, tmp_path):
+    actions = [
+        (ms("1969-12-20 10:00:00"), 1, "view", 5, None, date(1969, 12, 22)),
+        (ms("1969-12-28 10:00:00"), 1, "view", 5, None, date(1969, 12, 29)),
+        (0, 1, "view", 5, None, date(1970, 1, 5)),
+    ]
+    data_dir = write_tables(tmp_path, shop_actions=actions)
+    expected = run_sql(data_dir, definition("stream_context_traffic"))
+    assert expected.num_rows == 3
+    assert_same_rows(monitors.stream_context_traffic(spark, data_dir), expected)
+
+
 def test_closed_hours_leave_the_state_whatever_the_batches(spark, awkward_dir, tmp_path):
     actions = spark.read.parquet(f"{awkward_dir}/shop_actions.parquet")
     holidays = spark.read.parquet(f"{awkward_dir}/holiday_calendar.parquet")
@@ -105,6 +118,7 @@ def test_closed_hours_leave_the_state_whatever_the_batches(spark, awkward_dir, t
     expected = run_sql(awkward_dir, definition("stream_context_traffic"))
     hours = current_rows(spark.read.parquet(f"{tmp_path}/hourly_traffic"), "experiment_variant", "hour_start")
     assert_same_rows(hours, expected)
+    assert not spark.read.parquet(f"{tmp_path}/late_rows").isEmpty()
     open_hours, open_events = (state.numRowsTotal for state in query.lastProgress.stateOperators)
     assert open_hours < expected.num_rows / 2
     assert open_events < sum(expected["event_count"].to_pylist()) / 2
