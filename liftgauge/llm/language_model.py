@@ -5,7 +5,6 @@
 Tokens are the words of a text, with A to Z lower-cased, and then one end token, which is also the context of the first.
 """
 
-import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -117,25 +116,17 @@ def class_likelihood(transitions: np.ndarray) -> float:
     return x_log_x(transitions).sum() - 2 * x_log_x(transitions.sum(axis=1)).sum()
 
 
-def best_class(transitions: np.ndarray, current: int, after: np.ndarray, before: np.ndarray, doubled: float) -> int:
+def best_class(class_profiles: np.ndarray, current: int, profile: np.ndarray) -> int:
     """The class in which a unit gives the highest likelihood. It stays unless it gains, and class 0 is the end token's.
 
-    ``after`` and ``before`` count the unit's other neighbours by class, and ``doubled`` the times it follows itself.
+    A profile counts the classes of what follows, and then those of what precedes. A class has the sum of its units'.
     """
-    rest = transitions.astype(float)
-    rest[current] -= after
-    rest[:, current] -= before
-    rest[current, current] -= doubled
-    own, sizes = rest.diagonal(), rest.sum(axis=1)
-    rows, columns = rest[:, after > 0], rest.T[:, before > 0]
-    gains = (
-        (x_log_x(rows + after[after > 0]) - x_log_x(rows)).sum(axis=1)
-        + (x_log_x(columns + before[before > 0]) - x_log_x(columns)).sum(axis=1)
-        # The cell on the diagonal takes all three counts at once, not one at a time as in the sums above.
-        + x_log_x(own + after + before + doubled)
-        - (x_log_x(own + after) + x_log_x(own + before) - x_log_x(own))
-        - 2 * (x_log_x(sizes + after.sum() + doubled) - x_log_x(sizes))
-    )
+    is_seen = profile > 0
+    others, sizes = class_profiles[:, is_seen], class_profiles.sum(axis=1)
+    others[current] -= profile[is_seen]
+    sizes[current] -= profile.sum()
+    gains = (x_log_x(others + profile[is_seen]) - x_log_x(others)).sum(axis=1)
+    gains -= x_log_x(sizes + profile.sum()) - x_log_x(sizes)
     best = 1 + int(gains[1:].argmax())
     return best if gains[best] > gains[current] + 1e-6 else current
 
@@ -156,53 +147,49 @@ def count_transitions(contexts: DataFrame, classes: np.ndarray, n_classes: int)
 
 
 def move_units(contexts: DataFrame, classes: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Move each of the given units to the class that is best for it if all others stay."""
-    n_classes = len(transitions)
+    """One sweep of the exchange: move each unit to its best class, its neighbours being seen in their old classes.
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sides = np.concatenate([classes, classes + n_classes])
-        for batch in batches:
-            choices = []
+    Tasks work out the profiles and propose the units that would gain. Made all at once, these moves would crowd into
+    the same few classes, so they are made one at a time, each judged again. There are at most as many as units.
+    """
+    class_profiles = np.hstack([transitions, transitions.T])
+
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sides = np.concatenate([classes, classes + len(transitions)])
+        for batch in filter(len, batches):
+            profiles, would_gain = [], []
             for unit, neighbours, counts in zip(batch["unit"].to_pylist(), batch["neighbours"], batch["counts"]):
-                neighbours, counts = neighbours.values.to_numpy(), counts.values.to_numpy()
-                doubled = counts[neighbours == unit].sum()
-                profile = np.bincount(sides[neighbours], counts, 2 * n_classes).reshape(2, n_classes)
-                profile[:, classes[unit]] -= doubled
-                choices.append(best_class(transitions, classes[unit], *profile, doubled))
-            yield pa.record_batch({"unit": batch["unit"], "choice": pa.array(choices, pa.int64())})
-
-    moves = contexts.mapInArrow(choose, "unit int, choice long").toArrow()
+                profiles.append(np.bincount(sides[neighbours.values], counts.values, 2 * len(transitions)))
+                would_gain.append(best_class(class_profiles, classes[unit], profiles[-1]) != classes[unit])
+            yield pa.record_batch({"unit": batch["unit"], "profile": profiles}).filter(pa.array(would_gain))
+
+    proposals = contexts.where(F.col("unit") > 0).mapInArrow(propose, "unit int, profile array<double>").toArrow()
+    proposals = proposals.sort_by("unit")
     moved = classes.copy()
-    moved[moves["unit"].to_numpy()] = moves["choice"].to_numpy()
+    for unit, profile in zip(proposals["unit"].to_numpy(), proposals["profile"].to_numpy()):
+        moved[unit] = best_class(class_profiles, classes[unit], profile)
+        class_profiles[classes[unit]] -= profile
+        class_profiles[moved[unit]] += profile
     return moved
 
 
 def exchange_classes(
     contexts: DataFrame, n_units: int, n_classes: int, tolerance: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Cluster the units by distributed exchange (Uszkoreit and Brants, 2008). Returns classes and transition counts.
+    """Cluster the units by the exchange algorithm (Kneser and Ney, 1993). Returns classes and transition counts.
 
-    Tasks move many units at once, each as if the others stayed. Moves that suit one by one can clash, so only a part
-    of the units moves in a step, a step that lowers the likelihood is undone, and the parts then get smaller. The
-    search ends when a sweep over all parts gains less than ``tolerance`` nats per token.
+    The class bigrams are counted afresh after every sweep, and a sweep is kept only if it raised their likelihood.
+    The search ends when one gains less than ``tolerance`` nats per token.
     """
     classes = np.append(0, 1 + np.arange(n_units - 1) % (n_classes - 1))
     transitions = count_transitions(contexts, classes, n_classes)
-    worthwhile = tolerance * transitions.sum()
-    n_parts = 2
-    for sweep_no in itertools.count():
-        at_start, worst_loss = class_likelihood(transitions), 0.0
-        for part in range(n_parts):
-            is_moving = (F.col("unit") > 0) & (F.pmod(F.xxhash64("unit", F.lit(sweep_no)), n_parts) == part)
-            moved = move_units(contexts.where(is_moving), classes, transitions)
-            recounted = count_transitions(contexts, moved, n_classes)
-            gain = class_likelihood(recounted) - class_likelihood(transitions)
-            worst_loss = max(worst_loss, -gain)
-            if gain > 0:
-                classes, transitions = moved, recounted
-        if worst_loss > worthwhile:
-            n_parts *= 2
-        elif class_likelihood(transitions) - at_start <= worthwhile:
+    while True:
+        moved = move_units(contexts, classes, transitions)
+        recounted = count_transitions(contexts, moved, n_classes)
+        gain = class_likelihood(recounted) - class_likelihood(transitions)
+        if gain > 0:
+            classes, transitions = moved, recounted
+        if gain <= tolerance * transitions.sum():
             return classes, transitions
 
 
