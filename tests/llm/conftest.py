@@ -1,6 +1,6 @@
 import pytest
 
-from tests.llm.corpora import CLASHING_COLUMNS, odd_tables, write_corpus
+from tests.llm.corpora import CLASHING_COLUMNS, SCHEMAS, odd_tables, write_corpus
 
 
 @pytest.fixture(scope="session")
@@ -13,7 +13,14 @@ def empty_corpus(tmp_path_factory):
     return write_corpus(tmp_path_factory.mktemp("empty_corpus"))
 
 
-@pytest.fixture(params=["odd_corpus", "empty_corpus", "small_dir"])
+@pytest.fixture(scope="session")
+def null_corpus(tmp_path_factory):
+    """Tables with ids and nothing else, so that whole batches have no word in them."""
+    tables = {name: [(1, *[None] * (len(columns) - 1))] for name, columns in SCHEMAS.items()}
+    return write_corpus(tmp_path_factory.mktemp("null_corpus"), **tables)
+
+
+@pytest.fixture(params=["odd_corpus", "null_corpus", "empty_corpus", "small_dir"])
 def corpus(request):
     return request.getfixturevalue(request.param)
 

@@ -1,4 +1,4 @@
-"""Site rules and benchmark passages, against SQL and on cases worked by hand."""
+"""Site rules and benchmark passages, against SQL and on cases worked by hand. All addresses are made up."""
 
 import pytest
 

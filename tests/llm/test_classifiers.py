@@ -35,7 +35,7 @@ def test_held_out_labels_and_sources_change_no_score(spark, small_dir, tmp_path,
     assert_same_rows(JOBS[label](spark, write_corpus(tmp_path, documents=documents, labels=labels)), scores)
 
 
-@pytest.mark.parametrize("tables", ["odd_corpus", "empty_corpus"])
+@pytest.mark.parametrize("tables", ["odd_corpus", "null_corpus", "empty_corpus"])
 @pytest.mark.parametrize("label", JOBS)
 def test_every_odd_row_gets_a_score(spark, request, tables, label):
     data_dir = request.getfixturevalue(tables)
