@@ -75,8 +75,9 @@ def context_aware_ranking(spark: SparkSession, data_dir: str, list_length: int =
     """The treatment arm's recommender: for each day and province, the best items by popularity times a boost.
 
     The boost grows with the province's search interest in the item's keyword, and more steeply on holidays and
-    where incomes are high. All items of a keyword share their boost, so an item outside its keyword's own best
-    can't make any list, and only those best are scored per province.
+    where incomes are high. A province without a score of its own takes the keyword's mean over all areas. All items of
+    a keyword share their boost, so an item outside its keyword's own best can't make any list, and only those best
+    are scored per province.
     """
     actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
     categories = spark.read.parquet(f"{data_dir}/category_tree.parquet")
@@ -94,10 +95,13 @@ def context_aware_ranking(spark: SparkSession, data_dir: str, list_length: int =
         .withColumn("is_holiday", F.col("holiday_on").isNotNull().cast("int"))
     )
 
+    scores = trend_scores(trends)
     markets = (
         provinces.withColumn("keyword", F.explode(F.lit(KEYWORDS)))
-        .join(trend_scores(trends), ["province", "keyword"], "left")
-        .fillna({"trend_score": DEFAULT_TREND_SCORE, "income_index": 0.0})
+        .join(scores, ["province", "keyword"], "left")
+        .join(scores.groupBy("keyword").agg(F.avg("trend_score").alias("mean_score")), "keyword", "left")
+        .withColumn("trend_score", F.coalesce("trend_score", F.floor("mean_score"), F.lit(DEFAULT_TREND_SCORE)))
+        .fillna({"income_index": 0.0})
     )
 
     steepness = TREND_WEIGHT + HOLIDAY_WEIGHT * F.col("is_holiday") + INCOME_WEIGHT * F.col("income_index")

@@ -112,13 +112,14 @@ def test_search_interest_lifts_an_item_past_the_bestseller_on_a_holiday(spark, s
     trends = [("Even", word, 100 * (word == "gadget"), instant("2024-01-01")) for word in KEYWORDS]
     data_dir = shop([*actions, action(0, 1)], search_trends=trends)
 
-    # In the rich province the gadget's 4 purchases count double on the 2nd, and threefold on the holiday.
+    # In the rich province the gadget's 4 purchases count double on the 2nd, and threefold on the holiday. The poor one
+    # has no scores and borrows them.
     best = rankings.context_aware_ranking(spark, data_dir).where(F.col("item_rank") == 1).collect()
     assert {(row.ranking_date.day, row.province): (row.keyword, row.score) for row in best} == {
         (2, "Even"): ("fashion", 9),
         (3, "Even"): ("gadget", 12),
-        (2, "Odd"): ("fashion", 9 * 1.25),
-        (3, "Odd"): ("fashion", 9 * 1.75),
+        (2, "Odd"): ("fashion", 9),
+        (3, "Odd"): ("gadget", 10),
     }
     (replay,) = rankings.ranking_comparison(spark, data_dir).collect()
     assert (replay.province, replay.gained_hits, replay.lost_hits) == ("Even", 3, 0)
