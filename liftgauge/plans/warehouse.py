@@ -147,6 +147,8 @@ def update_events(spark: SparkSession, store: str, holidays: DataFrame, key: lis
     its sessions now starts earlier. It is rebuilt from the seen events and the session table, never from itself, so a
     stop while dates are being replaced loses nothing. The ledger ``merges`` is written last.
     """
+    if matching_paths(spark, f"{store}/events") and not matching_paths(spark, f"{store}/seen_events"):
+        raise ValueError(f"The events in {store} were built whole, and a load would replace them. Use another store.")
     batch_id = len(finished_writes(spark, f"{store}/merges", "batch_id"))
     ledger = spark.read.parquet(f"{store}/merges/batch_id={batch_id - 1}").first() if batch_id else None
     loads = [
@@ -288,9 +290,10 @@ def publish_models(
 
     for database in {name.split(".")[0] for name in names.values()}:
         spark.sql(f"create database if not exists {database}")
-    # The raw tables are external, so dropping an entry leaves its files alone.
     for name, table in raw.items():
-        spark.sql(f"drop table if exists {names[name]}")
+        # Only the entry of an external table is dropped, as that leaves its files alone.
+        if spark.catalog.tableExists(names[name]) and spark.catalog.getTable(names[name]).tableType == "EXTERNAL":
+            spark.sql(f"drop table {names[name]}")
         has_days = bool(matching_paths(spark, f"{paths[name]}/event_date=*"))
         location = matching_paths(spark, paths[name])[0]
         spark.catalog.createTable(names[name], location, "parquet", schema=None if has_days else table.schema)

@@ -242,8 +242,10 @@ def test_readout_changes_compare_the_reports_before_and_after(spark, request, ta
         assert changes[key] == (previous.get(key), value, change_type)
 
 
-def test_nothing_is_appended_to_a_table_that_is_not_a_series_of_loads(spark, tmp_path):
+def test_nothing_is_loaded_into_a_table_that_was_built_whole(spark, worked_dir, tmp_path):
     spark.range(1).write.parquet(f"{tmp_path}/rebuilt/events")
+    with pytest.raises(ValueError, match="were built whole"):
+        weekly_refresh(spark, worked_dir, f"{tmp_path}/rebuilt")
     with pytest.raises(ValueError, match="not an unbroken series of loads"):
         append_new_rows(spark.range(1), f"{tmp_path}/rebuilt/events", ["id"])
 
