@@ -5,11 +5,18 @@ with interactions as (
     from (select *, max(event_date) over () - event_date - 28 as age_days from timed_events)
     where age_days >= 0 and event_type in ('view', 'addtocart', 'transaction')
 ),
+recent as (select distinct user_id, item_id, 1 as returned from interactions where age_days < 28),
+votes as (
+    select user_id, event_type, avg(coalesce(returned, 0)) as vote
+    from (select distinct user_id, item_id, event_type from interactions where age_days >= 28)
+    left join recent using (user_id, item_id)
+    where user_id in (select user_id from recent)
+    group by all
+),
+weights as (select event_type, round((sum(vote) + 1) / (count(*) + 2), 6) as weight from votes group by all),
 affinities as (
-    select
-        user_id, item_id,
-        round(1 - exp(-sum(if(event_type = 'view', 0.12, 0.06) * 0.5 ^ (age_days / 42))), 9) as score
-    from interactions
+    select user_id, item_id, round(1 - exp(-sum(coalesce(weight, 0.5) * 0.5 ^ (age_days / 42))), 9) as score
+    from interactions left join weights using (event_type)
     group by all
 ),
 audiences as (

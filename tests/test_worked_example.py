@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from liftgauge.functions.clickstream import category_keyword, is_treatment, md5_mod
 from liftgauge.operators.effects import apply_known_effect
-from liftgauge.operators.events import assign_categories, earliest_actions
+from liftgauge.operators.events import assign_categories, earliest_actions, load_events
 from liftgauge.operators.models import event_facts
 from liftgauge.operators.planning import plan_from_store
 from liftgauge.operators.readouts import (
@@ -63,8 +63,9 @@ def test_planted_effect_moves_and_adds_purchases_but_not_the_baseline(spark, tmp
         (ms("2015-08-15 10:00:00"), 52, "view", 100, None, date(2015, 8, 24)),
         (ms("2015-08-15 10:10:00"), 52, "addtocart", 100, None, date(2015, 8, 24)),
     ]
-    planted = apply_known_effect(spark, write_tables(tmp_path / "input", **tables), f"{tmp_path}/real")
-    real = spark.read.parquet(f"{tmp_path}/real/events").drop("inserted_at")
+    data_dir = write_tables(tmp_path / "input", **tables)
+    real = load_events(spark, data_dir, f"{tmp_path}/real")
+    planted = apply_known_effect(spark, data_dir, f"{tmp_path}/real", events_path=f"{tmp_path}/real/events")
 
     changed = planted.exceptAll(real).select("event_id", "timestamp_ms", "transaction_id")
     assert sorted(changed.collect()) == [
