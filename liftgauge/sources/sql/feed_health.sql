@@ -7,12 +7,14 @@ with calls as (
     union all
     select 'countries', fetched_at, reply_id, origin = 'reply' from load_countries
     union all
-    select 'trends', fetched_at at time zone 'UTC', 0, count(coalesce(fashion, elektronik, kosmetik, makanan, gadget)) > 0
+    select 'trends', fetched_at at time zone 'UTC', 0,
+        count(coalesce(fashion, elektronik, kosmetik, makanan, gadget)) > 0
     from trend_replies
     group by fetched_at
 ),
 mondays as (
-    select unnest(generate_series(date_trunc('week', min(called_at)), max(called_at), interval 7 day))::date as week_start
+    select unnest(generate_series(date_trunc('week', min(called_at)), max(called_at), interval 7 day))::date
+        as week_start
     from calls
 ),
 weeks as (
@@ -27,12 +29,14 @@ weeks as (
 )
 select
     *,
-    (select max(called_at) from calls where feed = weeks.feed and is_good and called_at < week_start + 7) as last_good_at,
+    (select max(called_at) from calls where feed = weeks.feed and is_good and called_at < week_start + 7)
+        as last_good_at,
     (
         select count(*)::int from weeks as down
         where down.feed = weeks.feed and down.week_start <= weeks.week_start and not exists (
             from weeks as up
-            where up.feed = weeks.feed and up.status = 'ok' and up.week_start between down.week_start and weeks.week_start
+            where up.feed = weeks.feed and up.status = 'ok'
+                and up.week_start between down.week_start and weeks.week_start
         )
     ) as weeks_down
 from weeks
