@@ -37,12 +37,16 @@ def uniform_draw(seed: int, *keys: str) -> Column:
 
 
 def user_clustered_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test conversion and the three guardrails with errors that respect randomization by user.
+    """Test conversion and the three guardrails with errors that respect randomization by user."""
+    actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
+    return compare_user_ratios(build_sessions(actions))
+
+
+def compare_user_ratios(sessions: DataFrame) -> DataFrame:
+    """Compare the arms' sessions in ``converted``, ``items_viewed`` and ``added_to_cart``, with one row per metric.
 
     Each metric is a ratio of two sums over users, y and x; its variance comes from the delta method.
     """
-    actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
-
     ratios = {
         "cvr": (F.sum("converted"), F.count("*")),
         "session_depth": (F.sum("items_viewed"), F.count("*")),
@@ -51,8 +55,7 @@ def user_clustered_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     metrics = [F.struct(F.lit(name).alias("metric"), y.alias("y"), x.alias("x")) for name, (y, x) in ratios.items()]
     users = (
-        build_sessions(actions)
-        .groupBy("user_id")
+        sessions.groupBy("user_id")
         .agg(F.array(*metrics).alias("metrics"))
         .withColumn("experiment_variant", experiment_variant())
         .select("experiment_variant", F.inline("metrics"))
@@ -71,7 +74,7 @@ def user_clustered_tests(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count(x).alias("users"), ratio.alias("value"), variance.alias("variance"))
     )
     return (
-        spark.tvf.explode(F.lit(list(ratios)))
+        sessions.sparkSession.tvf.explode(F.lit(list(ratios)))
         .toDF("metric")
         .join(paired, "metric", "left")
         .fillna(0, ["control_users", "treatment_users"])
