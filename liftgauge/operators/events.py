@@ -12,7 +12,7 @@ from liftgauge.functions.clickstream import (
     md5_mod,
     utc_date,
 )
-from liftgauge.operators.sessions import distinct_events, sessionize
+from liftgauge.operators.sessions import events_by_day
 from liftgauge.workspace import MAX_BROADCAST_ROWS, new_output_folder
 
 EVENT_TYPES = {
@@ -92,9 +92,10 @@ def flag_context_days(rows: DataFrame, day: Column, holidays: DataFrame) -> Data
 def prepare_events(actions: DataFrame, categories: DataFrame, holidays: DataFrame) -> DataFrame:
     """The event table's rows: deduplicated, cut into sessions, categorized, and flagged by arm and day context.
 
-    Here the day on which a session starts decides the context of all its events.
+    Here the day on which a session starts decides the context of all its events. The rows come gathered by their own
+    date, so writing them by date takes no further shuffle.
     """
-    events = assign_categories(sessionize(distinct_events(actions)), categories)
+    events = assign_categories(events_by_day(actions), categories)
     return (
         flag_context_days(events, utc_date("session_start_ms"), holidays)
         .withColumn("is_treatment", is_treatment())
@@ -115,7 +116,6 @@ def load_events(spark: SparkSession, data_dir: str, destination: str | None = No
     (
         prepare_events(actions, categories, holidays)
         .withColumns({"inserted_at": F.current_timestamp(), "event_date": utc_date("timestamp_ms")})
-        .hint("rebalance", "event_date")
         .write.mode("overwrite")
         .partitionBy("event_date")
         .parquet(f"{destination}/events")

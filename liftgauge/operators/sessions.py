@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from liftgauge.functions.clickstream import (
     CART,
+    DAY_MS,
     EVENT_KEY,
     EVENT_NAMES,
     MINUTE_MS,
@@ -28,6 +29,9 @@ SESSION_GAP_MS = 30 * MINUTE_MS
 # More rows than this from one user in one slot are a burst, which is sorted in several parts.
 BURST_ROWS = 10_000
 
+# A day's rows are shuffled in batches of about this many. Each batch ends up in one file of the event table.
+BATCH_ROWS = 1_000_000
+
 
 def distinct_events(actions: DataFrame) -> DataFrame:
     """One row per event, however often and in whichever deliveries it was sent.
@@ -142,6 +146,58 @@ def sessionize(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     )
 
 
+def events_by_day(actions: DataFrame) -> DataFrame:
+    """The distinct events with their id and their session's id and start, gathered into batches of one day each.
+
+    Repeats move no session boundary, so the slots are labelled from just the raw users and times. Each slot then
+    travels with its events, as a row without a time. That way a single shuffle serves to drop the repeats, to hand
+    out the sessions and to write by date. Bursts would overfill a batch; they are joined to their session first, and
+    their distinct events are dealt out over the day's batches.
+    """
+    spark = actions.sparkSession
+    scratch = new_run_folder(spark, "slots")
+    rows = (
+        actions.withColumnsRenamed(EVENT_NAMES)
+        .select(*EVENT_KEY, F.floor(F.col("timestamp_ms") / SESSION_GAP_MS).alias("slot"))
+        .where(F.col("user_id").isNotNull() & F.col("timestamp_ms").isNotNull())
+    )
+
+    spans = rows.groupBy("user_id", "slot").agg(
+        F.min("timestamp_ms").alias("start_ms"), F.max("timestamp_ms").alias("end_ms"), F.count("*").alias("rows")
+    )
+    slots = label_sessions(spans).select("user_id", "slot", "session_start_ms", "rows")
+    slots.write.parquet(scratch)
+    slots = spark.read.schema(slots.schema).parquet(scratch)
+
+    day, is_burst = F.floor(F.col("slot") / (DAY_MS // SESSION_GAP_MS)), F.col("rows") > BURST_ROWS
+    days = slots.groupBy(day.alias("day")).agg(
+        F.ceil(F.sum("rows") / BATCH_ROWS).alias("batches"), F.count_if(is_burst).alias("bursts")
+    )
+    bursts = slots.where(is_burst).drop("rows")
+    if (days.agg(F.sum(F.col("bursts") + 1)).first()[0] or 0) <= MAX_BROADCAST_ROWS:
+        days, bursts = F.broadcast(days), F.broadcast(bursts)
+
+    calm_rows = (
+        rows.join(bursts, ["user_id", "slot"], "left_anti")
+        .unionByName(slots.where(~is_burst).drop("rows"), allowMissingColumns=True)
+        .withColumn("spread", F.xxhash64("user_id", "slot"))
+    )
+    burst_rows = rows.join(bursts, ["user_id", "slot"]).distinct().withColumn("spread", F.xxhash64(*EVENT_KEY))
+    own_slot = Window.partitionBy("day", "batch_no", "user_id", "slot")
+    return (
+        calm_rows.unionByName(burst_rows)
+        .withColumn("day", day)
+        .join(days, "day")
+        .select(*EVENT_KEY, "slot", "session_start_ms", "day", F.pmod("spread", "batches").alias("batch_no"))
+        .repartition("day", "batch_no")
+        .distinct()
+        .withColumn("session_start_ms", F.max("session_start_ms").over(own_slot))
+        .where(F.col("timestamp_ms").isNotNull())
+        .select(*EVENT_KEY, "session_start_ms")
+        .withColumns({"event_id": event_id(), "session_id": F.concat_ws("_", "user_id", "session_start_ms")})
+    )
+
+
 def events_in_stretches(actions: DataFrame, *tie_breakers: Column | str) -> DataFrame:
     """The distinct events, each with a ``stretch``: a part of its user's timeline that one task can sort.
 

@@ -350,7 +350,6 @@ def build_store(spark: SparkSession, actions: DataFrame, data_dir: str, store: s
     (
         prepare_events(actions, context["categories"], context["holidays"])
         .withColumns({"inserted_at": F.current_timestamp(), "event_date": utc_date("timestamp_ms")})
-        .hint("rebalance", "event_date")
         .write.mode("overwrite")
         .partitionBy("event_date")
         .parquet(f"{store}/events")

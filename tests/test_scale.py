@@ -105,6 +105,32 @@ def test_facts_take_one_scan_and_one_shuffle_to_drop_repeats(cluster_like, awkwa
     assert re.search(r"ReusedExchange \[[^]]*transaction_id", executed)
 
 
+def test_the_event_table_takes_one_shuffle_of_the_events(cluster_like, awkward_dir, capsys):
+    names = ["shop_actions", "category_tree", "holiday_calendar"]
+    table = events.prepare_events(*(cluster_like.read.parquet(f"{awkward_dir}/{name}.parquet") for name in names))
+    table.collect()
+    table.explain()
+
+    # The actions are the first leaf of the plan, so all the steps printed before their scan lie on their way.
+    executed = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    steps, _ = executed.split("FileScan parquet [timestamp_ms")
+    assert "FileScan" not in steps
+    assert steps.count("Exchange") == 1
+
+
+def test_a_burst_is_dealt_out_over_the_batches_of_its_day(cluster_like, tmp_path, monkeypatch):
+    monkeypatch.setattr(sessions, "BATCH_ROWS", 500)
+    items = [*range(12_000), *[7] * 12_000]
+    actions = [(1_900_000, 1, "view", item, None, date(1970, 1, 5)) for item in items]
+    data_dir = write_tables(tmp_path, shop_actions=[*actions, (200_000, 1, "view", 5, None, date(1970, 1, 5))])
+
+    batched = sessions.events_by_day(cluster_like.read.parquet(f"{data_dir}/shop_actions.parquet"))
+    tasks = batched.groupBy(F.spark_partition_id(), "session_id").count().collect()
+    assert {task.session_id for task in tasks} == {"1_200000"}
+    assert sum(task["count"] for task in tasks) == 12_001
+    assert max(task["count"] for task in tasks) < 4000
+
+
 def test_events_and_facts_are_stored_by_date(spark, worked_dir, tmp_path):
     events.load_events(spark, worked_dir, str(tmp_path))
     models.event_facts(spark, worked_dir, str(tmp_path))
@@ -124,6 +150,7 @@ def test_a_huge_order_is_not_paired_up(spark, tmp_path):
 @pytest.mark.parametrize(
     "job",
     [
+        events.load_events,
         models.event_facts,
         models.point_in_time_trends,
         dashboards.category_subtree_metrics,
