@@ -373,13 +373,11 @@ def group_near_copies(
     )
     members = spark.read.parquet(f"{folder}/members")
 
-    examples = (
-        signed.groupBy("node").agg(F.min("document_key").alias("document_key")).join(members, "node", "left_semi")
-    )
+    # Copies are dropped before the join, so each task sends a text to the shuffle only once.
     (
-        texts.select("document_key", "text")
-        .join(examples, "document_key")
-        .dropDuplicates(["document_key"])
+        texts.select("node", "text")
+        .dropDuplicates(["node"])
+        .join(members.select("node").distinct(), "node")
         .select("node", numbered_shingles("text").alias("shingles"))
         .write.parquet(f"{folder}/shingles")
     )
@@ -443,13 +441,14 @@ def drop_copies(documents: DataFrame, groups: DataFrame) -> DataFrame:
     """Keep one row, with all its columns, of each group from ``group_exact_copies`` or ``group_near_copies``.
 
     If several rows have the kept document's id and text, a hash of their other columns picks one, the same in every
-    run. Rows travel as a struct, so their columns may have any names.
+    run. Such repeats are combined before the shuffle, however many there are. Rows travel as a struct, so their
+    columns may have any names.
     """
-    rows = documents.select(document_key().alias("document_key"), F.struct("*").alias("row"))
-    repeats = Window.partitionBy("document_key").orderBy(F.xxhash64(F.col("row").dropFields("text").cast("string")))
+    keepers = groups.where(F.col("kept")).select("document_key").distinct()
     return (
-        rows.join(groups.where(F.col("kept")), "document_key", "left_semi")
-        .withColumn("repeat_no", F.row_number().over(repeats))
-        .where(F.col("repeat_no") == 1)
+        documents.select(document_key().alias("document_key"), F.struct("*").alias("row"))
+        .groupBy("document_key")
+        .agg(F.min_by("row", F.xxhash64(F.col("row").dropFields("text").cast("string"))).alias("row"))
+        .join(keepers, "document_key", "left_semi")
         .select("row.*")
     )

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -58,6 +59,20 @@ def test_groups_that_span_partitions_are_joined_up(scattered, tmp_path, monkeypa
     assert per_task.agg(F.max("count")).first()[0] < 150
 
 
+def test_a_flood_of_one_row_is_combined_before_the_shuffle(scattered, tmp_path, capsys):
+    scattered.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [(None, prose(0, 30), f"mirror {number % 9}") for number in range(200)] + [(1, prose(1, 30), "web")]
+    documents = scattered.read.parquet(f"{write_corpus(tmp_path, documents=rows)}/documents.parquet")
+    groups = duplicates.group_exact_copies(documents)
+
+    kept = duplicates.drop_copies(documents, groups)
+    kept.explain()
+    assert re.search(r"Exchange hashpartitioning\(document_key.*\n.*partial_min_by", capsys.readouterr().out)
+    kept_rows = kept.collect()
+    assert Counter(row.doc_id for row in kept_rows) == Counter([None, 1])
+    assert set(duplicates.drop_copies(documents.repartition(5), groups).collect()) == set(kept_rows)
+
+
 def test_near_copies_match_brute_force(spark, corpus):
     result = duplicates.near_duplicates(spark, corpus).collect()
     assert Counter(row[:3] for row in result) == classes_by_brute_force(read_rows(corpus))
