@@ -101,7 +101,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         .groupBy("page")
         .agg(F.max(F.struct(F.length("rule"), F.col("verdict") == "block", "rule", "verdict")).alias("winner"))
     )
-    return addresses.join(winners, "page", "left").select(
+    # With a shuffle of its own on this side too, adaptive execution can split the join if one page is repeated a lot.
+    return addresses.join(winners.hint("rebalance"), "page", "left").select(
         "page.page_id",
         "host",
         "path",
