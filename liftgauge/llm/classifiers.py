@@ -252,7 +252,8 @@ def fit_toxicity(
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("double").alias("label"))
     (
         documents.select("doc_id", find_cues(F.col("text"), mined).alias("cues"))
-        .join(known, "doc_id", "left")
+        # With a shuffle of its own on this side too, adaptive execution can split the join at a common or null id.
+        .join(known.hint("rebalance"), "doc_id", "left")
         .groupBy("cues", F.coalesce("label", F.lit(math.nan)).alias("label"))
         .count()
         .withColumn("votes", sum(F.array_contains("cues", name).cast("long") * 2**no for no, name in enumerate(VOTERS)))
@@ -432,6 +433,8 @@ def fit_quality(
     Null ids and labels are left out, repeated ids count once, with the higher label, and other columns are ignored.
     Without any labelled line all weights are zero, which makes every line good with probability one half.
     """
+    spark = documents.sparkSession
+    folder = new_run_folder(spark, "labelled_texts")
 
     @F.arrow_udf("array<double>")
     def line_features(texts: pa.Array) -> pa.Array:
@@ -442,13 +445,18 @@ def fit_quality(
             parts.append(pa.ListArray.from_arrays(offsets, features.ravel()))
         return pa.concat_arrays(parts)
 
-    sample = (
+    (
         labelled_sample(documents, labels, "quality", max_documents)
         .withColumn("n_lines", F.regexp_count("text", F.lit(r"\S[^\n]*")))
-        .where(F.col("n_lines").between(1, max_lines))
+        .write.parquet(folder)
+    )
+    texts = spark.read.parquet(folder).where(F.col("n_lines").between(1, max_lines))
+
+    # The window sees two numbers for each of at most max_documents texts. Only the texts that fit are described.
+    running = texts.select("draw", F.sum("n_lines").over(Window.orderBy("draw")).alias("lines_so_far"))
+    sample = (
+        texts.join(F.broadcast(running.where(F.col("lines_so_far") <= max_lines)), "draw")
         .select("draw", "label", "n_lines", line_features("text").alias("features"))
-        .withColumn("lines_so_far", F.sum("n_lines").over(Window.orderBy("draw")))
-        .where(F.col("lines_so_far") <= max_lines)
         .toArrow()
         .sort_by("draw")
     )

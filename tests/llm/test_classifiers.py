@@ -93,6 +93,20 @@ def test_field_recovers_the_weights_that_drew_its_labels():
     assert fitted == pytest.approx([1.0, -0.5, 0.8], abs=0.06)
 
 
+def test_the_field_is_fitted_to_whole_texts_within_the_line_budget(spark, tmp_path, monkeypatch):
+    texts = [prose(no, 100) for no in range(20)] + [prose(20, 1000)]
+    data_dir = write_corpus(
+        tmp_path,
+        documents=[(no, text, "web") for no, text in enumerate(texts)],
+        labels=[(no, no % 2, 0) for no in range(len(texts))],
+    )
+    documents, labels = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels"))
+    monkeypatch.setattr(classifiers, "fit_chain_field", lambda features, is_good, chains, penalty: chains)
+
+    # Seven texts of four lines fit, and make two chains. The text of forty lines never does.
+    assert classifiers.fit_quality(documents, labels, max_lines=30).tolist() == [0] * 16 + [1] * 12
+
+
 def test_a_bad_stretch_lowers_quality_by_its_length(spark, medium_dir):
     documents, labels = (spark.read.parquet(f"{medium_dir}/{name}.parquet") for name in ("documents", "labels"))
     weights = classifiers.fit_quality(documents, labels)
