@@ -131,6 +131,11 @@ def test_a_burst_is_dealt_out_over_the_batches_of_its_day(cluster_like, tmp_path
     assert max(task["count"] for task in tasks) < 4000
 
 
+@pytest.mark.parametrize("job", [events.load_events, planning.launch_checklist])
+def test_empty_scratch_tables_can_be_read_back(cluster_like, empty_dir, job):
+    assert_same_rows(job(cluster_like, empty_dir), run_sql(empty_dir, definition(job.__name__)))
+
+
 def test_events_and_facts_are_stored_by_date(spark, worked_dir, tmp_path):
     events.load_events(spark, worked_dir, str(tmp_path))
     models.event_facts(spark, worked_dir, str(tmp_path))
