@@ -5,6 +5,7 @@
 Tokens are the words of a text, with A to Z lower-cased, and then one end token, which is also the context of the first.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -13,12 +14,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftgauge.llm.texts import bounded_slices, split_words
-from liftgauge.workspace import new_run_folder
+from liftgauge.workspace import MAX_BROADCAST_ROWS, new_run_folder
 
 # Added to every count before it is turned into a probability.
 SMOOTHING = 0.1
@@ -30,14 +31,18 @@ ENDING_UNITS = 512
 # Longer words are never broadcast, which bounds the lookup table in bytes as well as in rows.
 MAX_LOOKUP_WORD_BYTES = 64
 
+# A unit with this share of all tokens changes a class by joining it, so such units take turns to move.
+HEAVY_SHARE = 1 / 50_000
+
 
 @dataclass
 class ClassModel:
     """A fitted model.
 
     ``vocabulary`` is the table of every training ``word`` and its ``count``, and ``lookup`` its most frequent rows,
-    with their ``unit``. ``classes`` gives the class of each unit, ``transitions`` counts the class bigrams, and
-    ``class_types`` the distinct tokens of each class.
+    with their ``unit``. ``classes`` gives the class of those units and of the endings. A word with a unit of its own
+    that the lookup doesn't hold has a ``class_no`` in the vocabulary instead. ``transitions`` counts the class bigrams,
+    and ``class_types`` the distinct tokens of each class.
     """
 
     vocabulary: DataFrame
@@ -71,39 +76,47 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from pa.table({"word": totals["word"], "count": totals["count_sum"]}).to_batches()
 
 
-def count_contexts(texts: DataFrame, lookup: Broadcast, n_units: int) -> DataFrame:
-    """One row per ``unit``, with the ``neighbours`` that it has in the texts and their ``counts``.
+def count_bigrams(texts: DataFrame, lookup: Broadcast, joined_words: DataFrame, n_units: int) -> DataFrame:
+    """The ``count`` of every pair of units, ``first`` and ``second``, that follow each other in the texts.
 
-    A neighbour that follows the unit goes by its own number, one that precedes it by its number plus ``n_units``. The
-    lists are thus bounded by the number of units, however large the corpus.
+    ``joined_words`` gives the ``unit`` of each ``word`` that has its own but is not in the lookup. If there are any,
+    words that the lookup doesn't hold leave the scan spelled out, and keep their ending's unit unless the join has one.
     """
+    n_joined = joined_words.count()
 
-    def count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["first", "second", "first_word", "second_word", "count"]
         for batch in filter(len, batches):
-            pairs = []
+            settled = []
             for part in bounded_slices(batch["text"]):
                 distinct, codes, rows = split_words(pc.ascii_lower(batch["text"][part]))
-                tokens = np.zeros(1 + len(codes) + part.stop - part.start, np.min_scalar_type(n_units**2))
-                tokens[1 + np.arange(len(codes)) + rows] = look_up(distinct, lookup.value)[0][codes]
-                pairs.append(tokens[:-1] * n_units + tokens[1:])
-            pairs, counts = np.unique(np.concatenate(pairs), return_counts=True)
-            yield from pa.table({"pair": pairs.astype(np.int64), "count": counts}).to_batches(100_000)
-
-    first, second = F.floor(F.col("pair") / n_units).cast("int"), (F.col("pair") % n_units).cast("int")
-    both_sides = F.array(
-        F.struct(first.alias("unit"), second.alias("neighbour")),
-        F.struct(second.alias("unit"), (first + n_units).alias("neighbour")),
-    )
-    return (
-        texts.mapInArrow(count_bigrams, "pair long, count long")
-        .groupBy("pair")
-        .agg(F.sum("count").alias("count"))
-        .select(F.inline(both_sides), "count")
-        .repartition("unit")
-        .groupBy("unit")
-        .agg(F.collect_list(F.struct("neighbour", "count")).alias("entries"))
-        .select("unit", F.col("entries.neighbour").alias("neighbours"), F.col("entries.count").alias("counts"))
-    )
+                units, counts = look_up(distinct, lookup.value)
+                # The end token takes the code after those of the words.
+                tokens = np.full(1 + len(codes) + part.stop - part.start, len(distinct))
+                tokens[1 + np.arange(len(codes)) + rows] = codes
+                path = np.append(units, 0)[tokens]
+                is_open = np.append((counts == 0) & (n_joined > 0), False)[tokens]
+                needs_join = is_open[:-1] | is_open[1:]
+                settled.append((path[:-1] * n_units + path[1:])[~needs_join])
+                starts = np.flatnonzero(needs_join)
+                words = [distinct.take(pa.array(tokens[at], mask=~is_open[at])) for at in (starts, starts + 1)]
+                yield pa.record_batch([path[starts], path[starts + 1], *words, np.ones_like(starts)], names)
+            pairs, counts = np.unique(np.concatenate(settled), return_counts=True)
+            for chunk in pa.table({"pair": pairs, "count": counts}).to_batches(100_000):
+                first, second = np.divmod(chunk["pair"].to_numpy(), n_units)
+                no_words = pa.nulls(len(chunk), pa.string())
+                yield pa.record_batch([first, second, no_words, no_words, chunk["count"]], names)
+
+    pairs = texts.mapInArrow(count_pairs, "first long, second long, first_word string, second_word string, count long")
+    for side in ("first", "second"):
+        if n_joined <= MAX_BROADCAST_ROWS:
+            matched = pairs.join(F.broadcast(joined_words), F.col(f"{side}_word") == F.col("word"), "left")
+        else:
+            # No word has a blank in it. Unlike null, such a key spreads the settled rows over all tasks.
+            key = F.coalesce(f"{side}_word", F.concat_ws(" ", "first", "second", "first_word", "second_word"))
+            matched = pairs.join(joined_words, key == F.col("word"), "left")
+        pairs = matched.withColumn(side, F.coalesce("unit", side)).drop("word", "unit")
+    return pairs.groupBy("first", "second").agg(F.sum("count").alias("count"))
 
 
 def x_log_x(counts: np.ndarray) -> np.ndarray:
@@ -131,81 +144,172 @@ def best_class(class_profiles: np.ndarray, current: int, profile: np.ndarray) ->
     return best if gains[best] > gains[current] + 1e-6 else current
 
 
-def count_transitions(contexts: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    """Add up the bigrams by pair of classes. Each batch of units sends one small matrix to the driver."""
+def best_classes(class_profiles: np.ndarray, current: np.ndarray, profiles: np.ndarray) -> np.ndarray:
+    """``best_class`` for many units, each as if it alone moved. Equal counts share their logarithms."""
+    sizes, uses = class_profiles.sum(axis=1), profiles.sum(axis=1)
+    gains = x_log_x(sizes) - x_log_x(sizes + uses[:, None])
+    for totals, counts in zip(class_profiles.T, profiles.T):
+        seen = np.flatnonzero(counts)
+        values, codes = np.unique(counts[seen], return_inverse=True)
+        gains[seen] += (x_log_x(totals + values[:, None]) - x_log_x(totals))[codes]
+
+    rows = np.arange(len(current))
+    staying = (x_log_x(class_profiles)[current] - x_log_x(class_profiles[current] - profiles)).sum(axis=1)
+    gains[rows, current] = staying - x_log_x(sizes[current]) + x_log_x(sizes[current] - uses)
+    best = 1 + gains[:, 1:].argmax(axis=1)
+    return np.where(gains[rows, best] > gains[rows, current] + 1e-6, best, current)
+
+
+def profiles_by_broadcast(contexts: DataFrame, classes: DataFrame, n_classes: int) -> DataFrame:
+    """The rows of ``profiles_by_join`` without a shuffle, from packed lists of neighbours and few enough classes."""
+    units, class_numbers = (column.to_numpy() for column in classes.select("unit", "class_no").toArrow().columns)
+    class_of = np.zeros(units.max(initial=0) + 1, np.min_scalar_type(2 * n_classes))
+    class_of[units] = class_numbers
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sides = np.concatenate([classes, classes + n_classes])
-        for batch in batches:
-            totals = np.zeros((n_classes, 2 * n_classes))
-            for unit, neighbours, counts in zip(batch["unit"].to_pylist(), batch["neighbours"], batch["counts"]):
-                totals[classes[unit]] += np.bincount(sides[neighbours.values], counts.values, 2 * n_classes)
-            yield pa.record_batch({"totals": [totals[:, :n_classes].ravel()]})
+        sides = np.column_stack([class_of, class_of + n_classes]).ravel()
+        for batch in filter(len, batches):
+            profiles = np.zeros((len(batch), 2 * n_classes), np.int64)
+            for profile, packed in zip(profiles, batch["neighbours"]):
+                neighbours, counts = np.frombuffer(packed.as_buffer(), np.int64).reshape(2, -1)
+                profile[:] = np.bincount(sides[neighbours], counts, 2 * n_classes)
+            rows, cells = np.nonzero(profiles)
+            offsets = np.searchsorted(rows, np.arange(len(batch) + 1))
+            yield pa.record_batch(
+                {
+                    "unit": batch["unit"],
+                    "class_no": class_of[batch["unit"].to_numpy()].astype(np.int64),
+                    "size": profiles.sum(axis=1),
+                    "cells": pa.ListArray.from_arrays(offsets, cells.astype(np.int32)),
+                    "counts": pa.ListArray.from_arrays(offsets, profiles[rows, cells]),
+                }
+            )
+
+    return contexts.mapInArrow(add_up, "unit long, class_no long, size long, cells array<int>, counts array<long>")
+
+
+def profiles_by_join(neighbours: DataFrame, classes: DataFrame, n_classes: int) -> DataFrame:
+    """Each ``unit`` with its ``class_no`` and the filled ``cells`` of its profile, whose ``counts`` sum to ``size``."""
+    return (
+        neighbours.join(classes.withColumnRenamed("unit", "neighbour"), "neighbour")
+        .groupBy("unit", (F.col("class_no") + F.col("side") * n_classes).cast("int").alias("cell"))
+        .agg(F.sum("count").alias("count"))
+        .groupBy("unit")
+        .agg(F.sum("count").alias("size"), F.collect_list(F.struct("cell", "count")).alias("filled"))
+        .join(classes, "unit")
+        .select("unit", "class_no", "size", F.col("filled.cell").alias("cells"), F.col("filled.count").alias("counts"))
+    )
 
-    partial = pc.list_flatten(contexts.mapInArrow(add_up, "totals array<double>").toArrow()["totals"])
-    return partial.to_numpy().reshape(-1, n_classes, n_classes).sum(axis=0)
 
+def profile_matrix(profiles: pa.RecordBatch | pa.Table, n_classes: int) -> np.ndarray:
+    """Spread the filled cells of some profiles into a matrix with one row per unit."""
+    matrix = np.zeros((len(profiles), 2 * n_classes))
+    rows, cells = pc.list_parent_indices(profiles["cells"]), pc.list_flatten(profiles["cells"])
+    matrix[rows.to_numpy(), cells.to_numpy()] = pc.list_flatten(profiles["counts"]).to_numpy()
+    return matrix
 
-def move_units(contexts: DataFrame, classes: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+
+def move_units(profiles: DataFrame, transitions: np.ndarray) -> DataFrame:
     """One sweep of the exchange: move each unit to its best class, its neighbours being seen in their old classes.
 
-    Tasks work out the profiles and propose the units that would gain. Made all at once, these moves would crowd into
-    the same few classes, so they are made one at a time, each judged again. There are at most as many as units.
+    Moved all at once, the heavy units would crowd into the same few classes, so the driver moves them one at a time.
+    There can't be more than ``1 / HEAVY_SHARE`` of them. Tasks then move all the others, by the same criterion.
     """
+    n_classes = len(transitions)
     class_profiles = np.hstack([transitions, transitions.T])
+    is_heavy = (F.col("size") >= HEAVY_SHARE * float(class_profiles.sum())) | (F.col("unit") == 0)
+
+    heavy = profiles.where(is_heavy).toArrow().sort_by("unit")
+    moved = heavy["class_no"].to_numpy().copy()
+    for row, profile in enumerate(profile_matrix(heavy, n_classes)):
+        if (current := moved[row]) > 0:
+            moved[row] = best_class(class_profiles, current, profile)
+            class_profiles[current] -= profile
+            class_profiles[moved[row]] += profile
 
-    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sides = np.concatenate([classes, classes + len(transitions)])
+    def move_light(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            profiles, would_gain = [], []
-            for unit, neighbours, counts in zip(batch["unit"].to_pylist(), batch["neighbours"], batch["counts"]):
-                profiles.append(np.bincount(sides[neighbours.values], counts.values, 2 * len(transitions)))
-                would_gain.append(best_class(class_profiles, classes[unit], profiles[-1]) != classes[unit])
-            yield pa.record_batch({"unit": batch["unit"], "profile": profiles}).filter(pa.array(would_gain))
-
-    proposals = contexts.where(F.col("unit") > 0).mapInArrow(propose, "unit int, profile array<double>").toArrow()
-    proposals = proposals.sort_by("unit")
-    moved = classes.copy()
-    for unit, profile in zip(proposals["unit"].to_numpy(), proposals["profile"].to_numpy()):
-        moved[unit] = best_class(class_profiles, classes[unit], profile)
-        class_profiles[classes[unit]] -= profile
-        class_profiles[moved[unit]] += profile
-    return moved
+            best = best_classes(class_profiles, batch["class_no"].to_numpy(), profile_matrix(batch, n_classes))
+            yield pa.record_batch({"unit": batch["unit"], "class_no": best})
+
+    moved_heavy = profiles.sparkSession.createDataFrame(pa.table({"unit": heavy["unit"], "class_no": moved}))
+    return profiles.where(~is_heavy).mapInArrow(move_light, "unit long, class_no long").unionByName(moved_heavy)
 
 
 def exchange_classes(
-    contexts: DataFrame, n_units: int, n_classes: int, tolerance: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Cluster the units by the exchange algorithm (Kneser and Ney, 1993). Returns classes and transition counts.
+    bigrams: DataFrame, n_units: int, n_classes: int, tolerance: float
+) -> tuple[DataFrame, np.ndarray]:
+    """Cluster the units by the exchange algorithm (Kneser and Ney, 1993).
 
     The class bigrams are counted afresh after every sweep, and a sweep is kept only if it raised their likelihood.
-    The search ends when one gains less than ``tolerance`` nats per token.
+    The search ends when one gains less than ``tolerance`` nats per token. Returns the ``class_no`` of each ``unit``
+    that occurs, and the transition counts.
     """
-    classes = np.append(0, 1 + np.arange(n_units - 1) % (n_classes - 1))
-    transitions = count_transitions(contexts, classes, n_classes)
-    while True:
-        moved = move_units(contexts, classes, transitions)
-        recounted = count_transitions(contexts, moved, n_classes)
-        gain = class_likelihood(recounted) - class_likelihood(transitions)
+    spark = bigrams.sparkSession
+    folder = new_run_folder(spark, "exchange")
+    can_broadcast = n_units <= MAX_BROADCAST_ROWS
+
+    # Every sweep reads all the lists again, and as bytes they reach Python without being converted entry by entry.
+    @F.arrow_udf("binary")
+    def pack(neighbours: pa.Array, counts: pa.Array) -> pa.Array:
+        packed = [np.concatenate([row.values.to_numpy() for row in rows]).tobytes() for rows in zip(neighbours, counts)]
+        return pa.array(packed, pa.binary())
+
+    # A neighbour on side 0 follows the unit, and one on side 1 precedes it.
+    both_sides = F.array(
+        F.struct(F.col("first").alias("unit"), F.col("second").alias("neighbour"), F.lit(0).alias("side")),
+        F.struct(F.col("second").alias("unit"), F.col("first").alias("neighbour"), F.lit(1).alias("side")),
+    )
+    contexts = bigrams.select(F.inline(both_sides), "count")
+    if can_broadcast:
+        contexts = (
+            contexts.select("unit", (2 * F.col("neighbour") + F.col("side")).alias("neighbour"), "count")
+            .repartition("unit")
+            .groupBy("unit")
+            .agg(F.collect_list(F.struct("neighbour", "count")).alias("entries"))
+            .select("unit", pack("entries.neighbour", "entries.count").alias("neighbours"))
+        )
+    contexts.write.parquet(f"{folder}/contexts", compression="zstd")
+    contexts = spark.read.parquet(f"{folder}/contexts")
+    count_profiles = profiles_by_broadcast if can_broadcast else profiles_by_join
+
+    dealt_in_turn = F.when(F.col("id") == 0, 0).otherwise(1 + (F.col("id") - 1) % (n_classes - 1))
+    moved = spark.range(n_units).select(F.col("id").alias("unit"), dealt_in_turn.alias("class_no"))
+    likelihood = -math.inf
+    for sweep in itertools.count():
+        profiles = count_profiles(contexts, moved, n_classes).persist(StorageLevel.DISK_ONLY)
+        class_bigrams = (
+            profiles.select("class_no", F.inline(F.arrays_zip("cells", "counts")).alias("cell", "count"))
+            .where(F.col("cell") < n_classes)
+            .groupBy("class_no", "cell")
+            .agg(F.sum("count"))
+        )
+        recounted = np.zeros((n_classes, n_classes))
+        for first, second, count in class_bigrams.collect():
+            recounted[first, second] = count
+        gain = class_likelihood(recounted) - likelihood
         if gain > 0:
-            classes, transitions = moved, recounted
-        if gain <= tolerance * transitions.sum():
+            classes, transitions, likelihood = moved, recounted, class_likelihood(recounted)
+        if gain <= tolerance * recounted.sum():
+            profiles.unpersist()
             return classes, transitions
+        move_units(profiles, transitions).write.parquet(f"{folder}/classes_{sweep}")
+        profiles.unpersist()
+        moved = spark.read.schema(classes.schema).parquet(f"{folder}/classes_{sweep}")
 
 
 def fit_class_model(
     documents: DataFrame,
     n_classes: int = 64,
-    single_words: int = 8192,
     min_count: int = 20,
     lookup_words: int = 250_000,
     tolerance: float = 0.005,
 ) -> ClassModel:
     """Learn a class bigram model from every word and bigram of the documents' texts.
 
-    Up to ``single_words`` words of at least ``min_count`` uses are clustered one by one. The others would only learn
-    their few contexts by heart, so they are clustered in groups by their ending, which also gives unseen words a
-    class. Every word keeps its own count. Up to ``lookup_words`` counts are broadcast; the rest stay in a table.
+    Every word of at least ``min_count`` uses is clustered on its own. The others would only learn their few contexts
+    by heart, so they are clustered in groups by their ending, which also gives unseen words a class. Every word keeps
+    its own count. Up to ``lookup_words`` words are broadcast; the rest stay in tables and are joined.
 
     A null text is empty and gives one end token, repeated rows count again, and other columns are ignored. With no
     documents, all classes are equally likely.
@@ -230,14 +334,36 @@ def fit_class_model(
     frequent = short_words.where(F.col("count") > highest_left_out).toArrow()
     frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
 
-    n_single = min(single_words, int((frequent["count"].to_numpy() >= min_count).sum()))
-    n_units = 1 + ENDING_UNITS + n_single
+    n_single = int((frequent["count"].to_numpy() >= min_count).sum())
+    n_lookup_units = 1 + ENDING_UNITS + n_single
     units = ending_units(frequent["word"].combine_chunks())
-    units[:n_single] = np.arange(n_units - n_single, n_units)
+    units[:n_single] = np.arange(n_lookup_units - n_single, n_lookup_units)
     lookup = spark.sparkContext.broadcast(frequent.append_column("unit", pa.array(units)))
 
-    count_contexts(texts, lookup, n_units).write.parquet(f"{folder}/contexts")
-    classes, transitions = exchange_classes(spark.read.parquet(f"{folder}/contexts"), n_units, n_classes, tolerance)
+    # The words that earn a unit but don't fit the lookup are numbered on from there, partition by sorted partition.
+    is_left_out = (F.col("count") <= highest_left_out) | (F.octet_length("word") > MAX_LOOKUP_WORD_BYTES)
+    (
+        vocabulary.where((F.col("count") >= min_count) & is_left_out)
+        .orderBy(F.desc("count"), "word")
+        .select("word", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("position"))
+        .write.parquet(f"{folder}/ranked_words")
+    )
+    ranked = spark.read.parquet(f"{folder}/ranked_words")
+    n_units, shifts = n_lookup_units, []
+    for part, start, size in sorted(ranked.groupBy("part").agg(F.min("position"), F.count("*")).collect()):
+        shifts += [F.lit(part), F.lit(n_units - start)]
+        n_units += size
+    shift = F.create_map(*shifts).cast("map<int, long>")[F.col("part")]
+    joined_words = ranked.select("word", (F.col("position") + shift).alias("unit"))
+
+    bigrams = count_bigrams(texts, lookup, joined_words, n_units)
+    unit_classes, transitions = exchange_classes(bigrams, n_units, n_classes, tolerance)
+
+    # An ending that no training word has stays in the class that it was dealt.
+    classes = np.append(0, 1 + np.arange(n_lookup_units - 1) % (n_classes - 1))
+    learned = unit_classes.where(F.col("unit") < n_lookup_units).toArrow()
+    classes[learned["unit"].to_numpy()] = learned["class_no"].to_numpy()
+    vocabulary = vocabulary.join(joined_words.join(unit_classes, "unit").drop("unit"), "word", "left")
 
     @F.arrow_udf("long")
     def word_class(words: pa.Array) -> pa.Array:
@@ -245,7 +371,8 @@ def fit_class_model(
 
     class_types = np.zeros(n_classes, np.int64)
     class_types[0] = transitions.any()
-    for class_no, n_types in vocabulary.groupBy(word_class("word")).count().collect():
+    word_classes = vocabulary.select(F.coalesce("class_no", word_class("word")).alias("class_no"))
+    for class_no, n_types in word_classes.groupBy("class_no").count().collect():
         class_types[class_no] = n_types
     return ClassModel(vocabulary, lookup, classes, transitions, class_types)
 
@@ -254,7 +381,7 @@ def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
     """Score each whole text with the class model, and for comparison with the unigram model of the same counts.
 
     Transitions and emissions are smoothed by adding ``SMOOTHING`` to each count; every class but the end token's has
-    one more slot, for unseen words. One scan settles all that depends on classes and frequent words. Only the rare
+    one more slot, for unseen words. One scan settles the counts and classes of the frequent words. Only the rare
     words of a document are then joined to the full vocabulary, so no common word becomes a hot key.
 
     Returns for every row, repeated ones and null ids included, ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in
@@ -272,6 +399,9 @@ def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
         / (class_sizes + SMOOTHING * slots)
     )
 
+    # A text's path lists the classes of its tokens. Until the join, a rare word has that of its ending, negated.
+    path_type = np.min_scalar_type(-len(class_sizes))
+
     def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in bounded_slices(batch["text"]):
@@ -279,8 +409,8 @@ def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
                 distinct, codes, rows = split_words(pc.ascii_lower(batch["text"][part]))
                 units, counts = look_up(distinct, lookup.value)
                 n_tokens = np.bincount(rows, minlength=n_texts) + 1
-                path = np.zeros(1 + n_tokens.sum(), np.int64)
-                path[1 + np.arange(len(codes)) + rows] = classes[units][codes]
+                paths = np.zeros(n_tokens.sum(), path_type)
+                paths[np.arange(len(codes)) + rows] = np.where(counts > 0, classes[units], -classes[units])[codes]
                 log_counts = np.where(counts > 0, np.log10(counts + SMOOTHING), 0)
                 is_rare = counts[codes] == 0
                 rare_offsets = np.searchsorted(rows[is_rare], np.arange(n_texts + 1))
@@ -288,29 +418,41 @@ def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
                     {
                         "doc_id": batch["doc_id"][part],
                         "n_tokens": n_tokens,
-                        "log_steps": np.add.reduceat(log_steps[path[:-1], path[1:]], np.cumsum(n_tokens) - n_tokens),
+                        "path": [path.tobytes() for path in np.split(paths, np.cumsum(n_tokens)[:-1])],
                         "log_counts": np.bincount(rows, log_counts[codes], n_texts) + math.log10(n_ends + SMOOTHING),
                         "rare_words": pa.ListArray.from_arrays(rare_offsets, distinct.take(codes[is_rare])),
                     }
                 )
 
+    @F.arrow_udf("double")
+    def score_steps(paths: pa.Array, joined_classes: pa.Array) -> pa.Array:
+        sums = np.zeros(len(paths))
+        for row, (packed, joined) in enumerate(zip(paths.to_pylist(), joined_classes.to_pylist())):
+            signed = np.append(0, np.frombuffer(packed, path_type))
+            path, rare_positions = np.abs(signed), np.flatnonzero(signed < 0)
+            for word in joined or []:
+                path[rare_positions[word["rare_no"]]] = word["class_no"]
+            sums[row] = log_steps[path[:-1], path[1:]].sum()
+        return pa.array(sums)
+
     folder = new_run_folder(spark, "partial_scores")
     (
         documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
         .mapInArrow(
-            score_frequent, "doc_id long, n_tokens long, log_steps double, log_counts double, rare_words array<string>"
+            score_frequent, "doc_id long, n_tokens long, path binary, log_counts double, rare_words array<string>"
         )
         .withColumn("row_no", F.monotonically_increasing_id())
         .write.parquet(folder)
     )
     partial = spark.read.parquet(folder)
     rare = (
-        partial.select("row_no", F.explode("rare_words").alias("word"))
+        partial.select("row_no", F.posexplode("rare_words").alias("rare_no", "word"))
         .join(model.vocabulary, "word", "left")
         .groupBy("row_no")
         .agg(
             F.count_if(F.col("count").isNull()).alias("n_unseen"),
             F.sum(F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)).alias("rare_log_counts"),
+            F.collect_list(F.when(F.col("class_no").isNotNull(), F.struct("rare_no", "class_no"))).alias("joined"),
         )
     )
 
@@ -325,7 +467,7 @@ def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
             (n_tokens - F.coalesce("n_unseen", F.lit(0)) - int(n_ends == 0)).alias("n_known"),
             F.lit(train_tokens).cast("long").alias("train_tokens"),
             (log_counts - n_tokens * log_all_counts).alias("base_score"),
-            (log_counts + F.col("log_steps")).alias("score"),
+            (log_counts + score_steps("path", "joined")).alias("score"),
         )
         .withColumn("perplexity", F.pow(10, -F.col("score") / n_tokens))
     )

@@ -94,3 +94,31 @@ def test_best_class_is_that_of_recounting_every_choice(seed):
         chosen = language_model.best_class(class_profiles(unit, classes[unit]), classes[unit], profiles[unit])
         likelihoods = {choice: log_likelihood(class_profiles(unit, choice)) for choice in range(1, 5)}
         assert likelihoods[chosen] == pytest.approx(max(likelihoods.values()), abs=1e-5)
+
+    one_by_one = [language_model.best_class(class_profiles(0, 0), classes[no], profiles[no]) for no in range(1, 12)]
+    assert language_model.best_classes(class_profiles(0, 0), classes[1:], profiles[1:]).tolist() == one_by_one
+
+
+def test_every_frequent_word_is_clustered_by_its_own_contexts(spark):
+    # These words are made up for the test. They all end alike, so only their contexts tell the two kinds apart.
+    nouns, verbs = ([f"{kind}{no}xx" for no in range(4500)] for kind in "nv")
+    texts = [f"the {noun} will {verb} " * 20 + "so " * 200 for noun, verb in zip(nouns, verbs)]
+    model = language_model.fit_class_model(spark.createDataFrame(pa.table({"text": texts})), n_classes=8)
+
+    units = [language_model.look_up(pa.array(words), model.lookup.value)[0] for words in (nouns, verbs)]
+    assert len(set(np.concatenate(units))) == 9000
+    assert set(model.classes[units[0]]).isdisjoint(model.classes[units[1]])
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_words_too_many_or_too_long_to_broadcast_score_the_same(
+    scattered, model, training_texts, monkeypatch, broadcast_rows
+):
+    def scores(texts: list, fitted: language_model.ClassModel | None = None) -> list[float]:
+        documents = scattered.createDataFrame(pa.table({"doc_id": range(len(texts)), "text": texts})).coalesce(3)
+        fitted = fitted or language_model.fit_class_model(documents, n_classes=6, lookup_words=3, tolerance=1e-4)
+        return [row.score for row in sorted(language_model.score_documents(documents, fitted).collect())]
+
+    expected = scores(training_texts, model)
+    monkeypatch.setattr(language_model, "MAX_BROADCAST_ROWS", broadcast_rows)
+    assert scores([text and text.replace("owl", "owl" * 30) for text in training_texts]) == pytest.approx(expected)
