@@ -79,13 +79,16 @@ def mine_lexicons(sample: DataFrame, max_terms: int) -> dict[str, str]:
     """Find the words and word stems that are typical of the sample's toxic documents, and name the voter of each.
 
     A term starts with a blank and, if it is a whole word, ends with one. Its evidence is the log likelihood ratio of
-    its share of uses in toxic documents against that of all words, a word counting once per document.
+    its share of uses in toxic documents against that of all words, a word counting once per distinct text. Copies
+    of a text are no further evidence, and the text is toxic if any of them is labelled so.
     """
     spark = sample.sparkSession
     folder = new_run_folder(spark, "word_uses")
     is_toxic = F.col("label") == 1
     (
-        sample.withColumn("word", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))))
+        sample.groupBy("text")
+        .agg(F.max("label").alias("label"), F.min("draw").alias("draw"))
+        .withColumn("word", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))))
         .where(F.length("word").between(1, 40))
         .groupBy("word")
         .agg(

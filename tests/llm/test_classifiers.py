@@ -56,6 +56,21 @@ def test_toxicity_is_learned_without_any_label(spark):
     assert sorted(row.doc_id for row in rejected.collect()) == list(range(20))
 
 
+def test_copies_of_a_toxic_text_change_no_mined_term(spark):
+    # The texts and their abusive words are made up for the test.
+    abuse = ["grox", "zwelp", "quarg"]
+    rows = [(int(no < 60), f"{prose(no, 60)} {abuse[no % 3] if no < 60 else ''}") for no in range(400)]
+    mined, mined_with_copies = (
+        classifiers.mine_lexicons(
+            spark.createDataFrame([(no, *row) for no, row in enumerate(sample)], "draw long, label int, text string"),
+            max_terms=1000,
+        )
+        for sample in (rows, rows + [rows[0]] * 200)
+    )
+    assert {f" {word} " for word in abuse} <= mined.keys()
+    assert mined_with_copies == mined
+
+
 def test_label_model_finds_accuracies_and_a_copying_voter():
     generator = np.random.default_rng(0)
     is_toxic = generator.random(50_000) < 0.2
