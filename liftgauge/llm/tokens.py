@@ -34,9 +34,15 @@ HARMLESS_FORMS = {
     "named digest": r"(?:md5|sha1|sha256|sha384|sha512)-.+",
     "uuid": r"(?i:(?:.*/)?[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}/?)",
     "number or date": r"[0-9+/_T-]+",
-    "name or path": r"[/_-]*(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)[0-9]{0,4}+[/_-]++)++(?:[A-Z]?[a-z]+|[A-Z]+)?[0-9]*",
+    # Up to this length, uncommon words and those of other languages take as many tokens as random letters do.
+    "short word": r"[A-Za-z][a-z]{1,14}|[A-Z]{1,15}",
 }
 
+# Words and numbers joined by separators. Such a string is as harmless as its segments are.
+NAME_OR_PATH = re.compile(
+    r"[/_-]*(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)[0-9]{0,4}+[/_-]++)++(?:[A-Z]?[a-z]+|[A-Z]+)?[0-9]*"
+)
+
 
 def read_vocabulary(path: str | None = None) -> dict[bytes, int]:
     """Read a tiktoken rank file on the driver, by default from the folder that ``TOKENIZER_DIR`` names."""
@@ -142,13 +148,14 @@ def token_counts(spark: SparkSession, data_dir: str, vocabulary_path: str | None
 
 
 def find_secrets(
-    documents: DataFrame, vocabulary_path: str | None = None, max_chars_per_token: float = 1.8, min_length: int = 20
+    documents: DataFrame, vocabulary_path: str | None = None, max_chars_per_token: float = 1.8, min_length: int = 12
 ) -> DataFrame:
     """Find the secrets in each text: those of a known form, and random strings of any form.
 
     A vocabulary learned from language has no long tokens for random text. Words and names take three to five characters
     per token, keys about 1.4. So a run of ``min_length`` or more key characters is of the kind ``random`` if it stays
-    under ``max_chars_per_token`` and has none of the ``HARMLESS_FORMS``. Matches of ``SECRET_FORMS`` always count.
+    under ``max_chars_per_token`` and has none of the ``HARMLESS_FORMS``. A name or path is random if one of its
+    segments is, as with a key behind a prefix. Matches of ``SECRET_FORMS`` always count.
 
     Returns every row, repeated ones and null ids included, with ``secrets`` added in place of any column of that name.
     It lists ``kind``, ``start`` and ``end`` of each whole match, in code points from 0 and without the end, ordered by
@@ -164,6 +171,13 @@ def find_secrets(
     def secret_spans(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         count_tokens = token_counter(ranks.value)
 
+        def is_random(run: str) -> bool:
+            if len(run) < min_length or harmless.fullmatch(run):
+                return False
+            if NAME_OR_PATH.fullmatch(run):
+                return any(map(is_random, re.split(r"[/_-]+", run)))
+            return len(run) < max_chars_per_token * count_tokens(run)
+
         def scan(text: str) -> list[dict]:
             found = [
                 (kind, match)
@@ -171,9 +185,7 @@ def find_secrets(
                 for match in pattern.finditer(text)
                 if len(match[group]) >= least
             ]
-            for match in key_like.finditer(text):
-                if not harmless.fullmatch(match[1]) and len(match[1]) < max_chars_per_token * count_tokens(match[1]):
-                    found.append(("random", match))
+            found += [("random", match) for match in key_like.finditer(text) if is_random(match[1])]
             spans = [{"kind": kind, "start": match.start(), "end": match.end()} for kind, match in found]
             return sorted(spans, key=lambda span: span["start"])
 
