@@ -5,6 +5,7 @@ Each is fitted once and then gives a Column expression over ``text``, so scoring
 
 import math
 import re
+import zlib
 from dataclasses import dataclass
 
 import ahocorasick
@@ -43,6 +44,9 @@ INSISTENCE = {"twice": (2, 0.0), "often": (4, 0.0), "frequent": (2, 0.003), "den
 MINED_LEXICONS = ["sure_word", "sure_stem", "likely_word", "likely_stem"]
 VOTERS = [*LEXICONS, *PATTERNS, *MINED_LEXICONS, *INSISTENCE]
 
+# Words are hashed to this many features, so each has a weight and the model stays bounded. Voters share with nothing.
+WORD_SLOTS = 2**20
+
 # Before any data, a voter is taken to fire on these shares of clean and of toxic documents.
 PRIOR_FIRING_RATES = np.array([0.01, 0.3])
 
@@ -226,7 +230,10 @@ def fit_label_model(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -
 
 @dataclass
 class ToxicityModel:
-    """The mined lexicons, the label model over ``VOTERS``, and the linear classifier over cues."""
+    """The mined lexicons, the label model over ``VOTERS``, and the linear classifier over cues.
+
+    ``coefficients`` holds the weight of each voter under its name, and that of each word under its slot's number.
+    """
 
     mined: dict[str, str]
     label_model: LabelModel
@@ -242,7 +249,7 @@ def fit_toxicity(
     1. Up to ``max_terms`` lexicon terms are mined from a sample of up to ``max_mined_documents`` labelled documents.
     2. All voters vote on every document, and a label model is fitted to the counts of the vote patterns. Known labels
        anchor it; with none at all it rests on the agreement among the built-in voters.
-    3. A logistic regression over the votes and the ``max_terms`` commonest words hit is trained on all documents, each
+    3. A logistic regression over the votes and the hashes of all words hit is trained on all documents, each
        counting as toxic with its posterior probability.
 
     A null text is empty, a null id or label means unlabelled, and of conflicting labels the toxic one counts. Repeated
@@ -251,6 +258,9 @@ def fit_toxicity(
     spark = documents.sparkSession
     mined = mine_lexicons(labelled_sample(documents, labels, "toxic", max_mined_documents), max_terms)
 
+    def feature_name(cue: Column) -> Column:
+        return F.when(cue.startswith("word:"), (F.crc32(cue) % WORD_SLOTS).cast("string")).otherwise(cue)
+
     folder = new_run_folder(spark, "cue_patterns")
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("double").alias("label"))
     (
@@ -260,6 +270,7 @@ def fit_toxicity(
         .groupBy("cues", F.coalesce("label", F.lit(math.nan)).alias("label"))
         .count()
         .withColumn("votes", sum(F.array_contains("cues", name).cast("long") * 2**no for no, name in enumerate(VOTERS)))
+        .withColumn("cues", F.transform("cues", feature_name))
         .write.parquet(folder)
     )
     cue_patterns = spark.read.parquet(folder)
@@ -282,14 +293,8 @@ def fit_toxicity(
         .repartition(1 + cue_patterns.count() // 100_000)
         .sortWithinPartitions("cues", "toxic", "weight")
     )
-    commonest = (
-        cue_patterns.select(F.explode("cues").alias("cue"), "count")
-        .groupBy("cue")
-        .agg(F.sum("count").alias("documents"))
-        .orderBy(F.desc("documents"), "cue")
-        .limit(max_terms)
-    )
-    features = sorted({*VOTERS, *(row["cue"] for row in commonest.collect())})
+    in_use = cue_patterns.select(F.explode("cues").alias("cue")).distinct().toArrow()
+    features = sorted({*VOTERS, *in_use["cue"].to_pylist()})
     regression = LogisticRegression(
         labelCol="toxic",
         weightCol="weight",
@@ -305,9 +310,13 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     """The probability that a whole text is toxic. Null and empty texts score like any on which no voter fires."""
     coefficients, intercept = model.coefficients, model.intercept
 
+    def weight(cue: str) -> float:
+        name = str(zlib.crc32(cue.encode()) % WORD_SLOTS) if cue.startswith("word:") else cue
+        return coefficients.get(name, 0.0)
+
     @F.arrow_udf("double")
     def probability(cue_lists: pa.Array) -> pa.Array:
-        sums = [sum(coefficients.get(cue, 0.0) for cue in cues) for cues in cue_lists.to_pylist()]
+        sums = [sum(map(weight, cues)) for cues in cue_lists.to_pylist()]
         return pa.array(sigmoid(intercept + np.array(sums, float)))
 
     return probability(find_cues(text, model.mined))

@@ -71,6 +71,18 @@ def test_copies_of_a_toxic_text_change_no_mined_term(spark):
     assert mined_with_copies == mined
 
 
+def test_the_rarest_hit_word_has_a_weight(spark):
+    # The texts and their abusive words are made up for the test. One mined stem hits all forty words.
+    texts = [f"{prose(no, 60)} {f'zwölpig{no}' if no < 40 else ''}" for no in range(200)]
+    documents = spark.createDataFrame([(no, text, None) for no, text in enumerate(texts)], DOCUMENT_COLUMNS)
+    labels = spark.createDataFrame([(no, int(no < 40)) for no in range(200)], "doc_id long, toxic int")
+    model = classifiers.fit_toxicity(documents, labels, max_terms=1)
+
+    words = spark.createDataFrame([(f"zwölpig{no}",) for no in range(41)], "text string")
+    *seen, unseen = [row[0] for row in words.select(classifiers.toxicity(F.col("text"), model)).collect()]
+    assert min(seen) > unseen
+
+
 def test_label_model_finds_accuracies_and_a_copying_voter():
     generator = np.random.default_rng(0)
     is_toxic = generator.random(50_000) < 0.2
