@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # A narrow lookup table is broadcast up to this many rows, some tens of megabytes, and shuffled beyond.
 MAX_BROADCAST_ROWS = 500_000
@@ -11,6 +11,18 @@ MAX_BROADCAST_ROWS = 500_000
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
+def shared_warehouse(spark: SparkSession, advice: str) -> str:
+    """The folder of the warehouse. On a cluster, one on a local disk is refused, as every machine would have its own.
+
+    A ``spark.checkpoint.dir`` that is a local path too says that such paths are shared mounts here.
+    """
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    shares_files = (spark.conf.get("spark.checkpoint.dir", None) or "").startswith(("file:", "/"))
+    if warehouse.startswith("file:") and not shares_files and spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError(advice)
+    return warehouse
+
+
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """Name a folder for the intermediate tables of one run of a job, on storage that every executor can reach.
 
@@ -19,15 +31,21 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     """
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        shared = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch"
-        if shared.startswith("file:") and spark.sparkContext.master.split("[")[0] != "local":
-            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
+        shared = shared_warehouse(spark, "Set spark.checkpoint.dir to a folder that all executors share.") + "/_scratch"
     return f"{shared.rstrip('/')}/{job}-{uuid.uuid4().hex}"
 
 
 def new_output_folder(spark: SparkSession, job: str) -> str:
     """Name a lasting folder in the warehouse for the results of a job that was given no destination."""
-    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{job}-{uuid.uuid4().hex}"
+    advice = "Give the job a destination, or set spark.sql.warehouse.dir to a folder that all executors share."
+    return f"{shared_warehouse(spark, advice)}/{job}-{uuid.uuid4().hex}"
+
+
+def write_scratch(rows: DataFrame, job: str) -> DataFrame:
+    """Write rows to a new scratch table and read them back, so that they are worked out only once."""
+    folder = new_run_folder(rows.sparkSession, job)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
