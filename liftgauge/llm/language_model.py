@@ -5,6 +5,7 @@
 Tokens are the words of a text, with A to Z lower-cased, and then one end token, which is also the context of the first.
 """
 
+import hashlib
 import itertools
 import math
 from collections.abc import Iterator
@@ -14,12 +15,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, StorageLevel
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from liftgauge.llm.blocks import store_blocks
 from liftgauge.llm.texts import bounded_slices, split_words
-from liftgauge.workspace import MAX_BROADCAST_ROWS, new_run_folder
+from liftgauge.llm.word_classes import NEIGHBOUR_SCHEMA, Layout, class_page, exchange_classes, neighbour_blocks
+from liftgauge.workspace import MAX_BROADCAST_ROWS, new_run_folder, write_scratch
 
 # Added to every count before it is turned into a probability.
 SMOOTHING = 0.1
@@ -28,11 +31,14 @@ SMOOTHING = 0.1
 # and the others are single frequent words.
 ENDING_UNITS = 512
 
-# Longer words are never broadcast, which bounds the lookup table in bytes as well as in rows.
-MAX_LOOKUP_WORD_BYTES = 64
+# A longer word goes by its digest, which bounds the lookup table in bytes as well as in rows.
+MAX_WORD_BYTES = 64
 
-# A unit with this share of all tokens changes a class by joining it, so such units take turns to move.
-HEAVY_SHARE = 1 / 50_000
+# The words that have a unit but no room in the lookup are noted in a table of this many bits, by their hash.
+HINT_BITS = 1 << 26
+
+# Bigrams are counted within a task in batches of about this many.
+BATCH_BIGRAMS = 1 << 19
 
 
 @dataclass
@@ -52,11 +58,24 @@ class ClassModel:
     class_types: np.ndarray
 
 
+def hash_words(words: pa.Array, n_slots: int) -> np.ndarray:
+    """Spread words evenly over slots, alike in every process."""
+    return (pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False) % n_slots).astype(np.int64)
+
+
 def ending_units(words: pa.Array) -> np.ndarray:
     """The unit of each word if it has none of its own, hashed from its last two characters."""
     endings = pc.utf8_slice_codeunits(words, -2).dictionary_encode()
-    hashes = pd.util.hash_array(endings.dictionary.to_numpy(zero_copy_only=False), categorize=False)
-    return 1 + (hashes % ENDING_UNITS).astype(np.int64)[endings.indices.to_numpy()]
+    return 1 + hash_words(endings.dictionary, ENDING_UNITS)[endings.indices.to_numpy()]
+
+
+def read_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """``split_words`` in lower case. A long word becomes its digest, a blank, which no word holds, and its ending."""
+    distinct, codes, rows = split_words(pc.ascii_lower(texts))
+    is_long = pc.greater(pc.binary_length(distinct), MAX_WORD_BYTES)
+    long_words = distinct.filter(is_long).to_pylist()
+    digests = [f"{hashlib.blake2b(word.encode(), digest_size=20).hexdigest()} {word[-2:]}" for word in long_words]
+    return pc.replace_with_mask(distinct, is_long, pa.array(digests, distinct.type)), codes, rows
 
 
 def look_up(words: pa.Array, lookup: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -70,232 +89,91 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         parts = []
         for part in bounded_slices(batch["text"]):
-            distinct, codes, _ = split_words(pc.ascii_lower(batch["text"][part]))
+            distinct, codes, _ = read_words(batch["text"][part])
             parts.append(pa.table({"word": distinct, "count": np.bincount(codes)}))
         totals = pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("count", "sum")])
         yield from pa.table({"word": totals["word"], "count": totals["count_sum"]}).to_batches()
 
 
-def count_bigrams(texts: DataFrame, lookup: Broadcast, joined_words: DataFrame, n_units: int) -> DataFrame:
-    """The ``count`` of every pair of units, ``first`` and ``second``, that follow each other in the texts.
+def hint_at(words: DataFrame) -> Broadcast:
+    """A table of ``HINT_BITS`` bits, in which the bit that each ``word`` hashes to is set."""
+    slot = F.arrow_udf(lambda batch: pa.array(hash_words(batch, HINT_BITS)), "long")("word")
+    filled = (
+        words.select(slot.alias("slot"))
+        .groupBy(F.shiftright("slot", 6).alias("place"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(slot & 63)))").alias("bits"))
+        .toArrow()
+    )
+    bits = np.zeros(HINT_BITS // 64, np.int64)
+    bits[filled["place"].to_numpy()] = filled["bits"].to_numpy()
+    return words.sparkSession.sparkContext.broadcast(bits)
+
 
-    ``joined_words`` gives the ``unit`` of each ``word`` that has its own but is not in the lookup. If there are any,
-    words that the lookup doesn't hold leave the scan spelled out, and keep their ending's unit unless the join has one.
+def count_bigrams(texts: DataFrame, lookup: Broadcast, joined_words: DataFrame, layout: Layout) -> DataFrame:
+    """Count the pairs of units that follow each other in the texts, into the blocks of ``neighbour_blocks``.
+
+    ``joined_words`` gives the ``unit`` of each ``word`` that has its own but is not in the lookup. A pair with a word
+    that may be one of those is open: it leaves the scan spelled out, counted within its slice of texts, and the word
+    keeps its ending's unit unless the join has one. All other pairs go straight into blocks.
     """
-    n_joined = joined_words.count()
+    n_units, hints = layout.n_units, hint_at(joined_words)
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["first", "second", "first_word", "second_word", "count"]
-        for batch in filter(len, batches):
-            settled = []
+        def close(settled: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+            pairs, counts = np.unique(np.concatenate(settled), return_counts=True)
+            settled.clear()
+            blocks = neighbour_blocks(*np.divmod(pairs, n_units), counts, layout)
+            yield pa.record_batch([blocks.to_struct_array(), pa.nulls(len(blocks), open_type)], ["blocks", "pair"])
+
+        nothing = np.zeros(0, np.int64)
+        block_type = neighbour_blocks(nothing, nothing, nothing, layout).to_struct_array().type
+        numbers = [(name, pa.int64()) for name in ("first", "second", "count")]
+        open_type = pa.struct([*numbers, ("first_word", pa.string()), ("second_word", pa.string())])
+        settled = []
+        for batch in batches:
             for part in bounded_slices(batch["text"]):
-                distinct, codes, rows = split_words(pc.ascii_lower(batch["text"][part]))
+                distinct, codes, rows = read_words(batch["text"][part])
                 units, counts = look_up(distinct, lookup.value)
+                is_open = counts == 0
+                slots = hash_words(distinct.filter(is_open), HINT_BITS)
+                is_open[counts == 0] = hints.value[slots >> 6] >> (slots & 63) & 1
+
                 # The end token takes the code after those of the words.
+                units, is_open = np.append(units, 0), np.append(is_open, False)
                 tokens = np.full(1 + len(codes) + part.stop - part.start, len(distinct))
                 tokens[1 + np.arange(len(codes)) + rows] = codes
-                path = np.append(units, 0)[tokens]
-                is_open = np.append((counts == 0) & (n_joined > 0), False)[tokens]
-                needs_join = is_open[:-1] | is_open[1:]
-                settled.append((path[:-1] * n_units + path[1:])[~needs_join])
-                starts = np.flatnonzero(needs_join)
-                words = [distinct.take(pa.array(tokens[at], mask=~is_open[at])) for at in (starts, starts + 1)]
-                yield pa.record_batch([path[starts], path[starts + 1], *words, np.ones_like(starts)], names)
-            pairs, counts = np.unique(np.concatenate(settled), return_counts=True)
-            for chunk in pa.table({"pair": pairs, "count": counts}).to_batches(100_000):
-                first, second = np.divmod(chunk["pair"].to_numpy(), n_units)
-                no_words = pa.nulls(len(chunk), pa.string())
-                yield pa.record_batch([first, second, no_words, no_words, chunk["count"]], names)
-
-    pairs = texts.mapInArrow(count_pairs, "first long, second long, first_word string, second_word string, count long")
+                first, second = tokens[:-1], tokens[1:]
+                needs_join = is_open[first] | is_open[second]
+                settled.append((units[first] * n_units + units[second])[~needs_join])
+                if sum(map(len, settled)) >= BATCH_BIGRAMS:
+                    yield from close(settled)
+
+                pairs, counts = np.unique((first * len(units) + second)[needs_join], return_counts=True)
+                sides = np.divmod(pairs, len(units))
+                words = [distinct.take(pa.array(side, mask=~is_open[side])) for side in sides]
+                opened = pa.StructArray.from_arrays([units[sides[0]], units[sides[1]], counts, *words], fields=open_type)
+                yield pa.record_batch([pa.nulls(len(opened), block_type), opened], ["blocks", "pair"])
+        if settled:
+            yield from close(settled)
+
+    def pack_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while group := list(itertools.islice(batches, 32)):
+            columns = pa.Table.from_batches(group).columns
+            yield neighbour_blocks(*(column.to_numpy() for column in columns), layout)
+
+    pair_schema = "first long, second long, count long, first_word string, second_word string"
+    scanned = store_blocks(
+        texts.mapInArrow(count_pairs, f"blocks struct<{NEIGHBOUR_SCHEMA}>, pair struct<{pair_schema}>"), "bigrams"
+    )
+    pairs = scanned.where(F.col("pair").isNotNull()).select("pair.*")
+    can_broadcast = joined_words.count() <= MAX_BROADCAST_ROWS
     for side in ("first", "second"):
-        if n_joined <= MAX_BROADCAST_ROWS:
-            matched = pairs.join(F.broadcast(joined_words), F.col(f"{side}_word") == F.col("word"), "left")
-        else:
-            # No word has a blank in it. Unlike null, such a key spreads the settled rows over all tasks.
-            key = F.coalesce(f"{side}_word", F.concat_ws(" ", "first", "second", "first_word", "second_word"))
-            matched = pairs.join(joined_words, key == F.col("word"), "left")
+        # No word holds a tab. Unlike null, such a key spreads the pairs whose word on this side is settled.
+        key = F.coalesce(f"{side}_word", F.concat_ws("\t", "first", "second", "first_word", "second_word"))
+        matched = pairs.join(F.broadcast(joined_words) if can_broadcast else joined_words, key == F.col("word"), "left")
         pairs = matched.withColumn(side, F.coalesce("unit", side)).drop("word", "unit")
-    return pairs.groupBy("first", "second").agg(F.sum("count").alias("count"))
-
-
-def x_log_x(counts: np.ndarray) -> np.ndarray:
-    """n log n for whole counts, with 0 for 0."""
-    return counts * np.log(np.maximum(counts, 1))
-
-
-def class_likelihood(transitions: np.ndarray) -> float:
-    """The part of the training log likelihood that depends on the classes."""
-    return x_log_x(transitions).sum() - 2 * x_log_x(transitions.sum(axis=1)).sum()
-
-
-def best_class(class_profiles: np.ndarray, current: int, profile: np.ndarray) -> int:
-    """The class in which a unit gives the highest likelihood. It stays unless it gains, and class 0 is the end token's.
-
-    A profile counts the classes of what follows, and then those of what precedes. A class has the sum of its units'.
-    """
-    is_seen = profile > 0
-    others, sizes = class_profiles[:, is_seen], class_profiles.sum(axis=1)
-    others[current] -= profile[is_seen]
-    sizes[current] -= profile.sum()
-    gains = (x_log_x(others + profile[is_seen]) - x_log_x(others)).sum(axis=1)
-    gains -= x_log_x(sizes + profile.sum()) - x_log_x(sizes)
-    best = 1 + int(gains[1:].argmax())
-    return best if gains[best] > gains[current] + 1e-6 else current
-
-
-def best_classes(class_profiles: np.ndarray, current: np.ndarray, profiles: np.ndarray) -> np.ndarray:
-    """``best_class`` for many units, each as if it alone moved. Equal counts share their logarithms."""
-    sizes, uses = class_profiles.sum(axis=1), profiles.sum(axis=1)
-    gains = x_log_x(sizes) - x_log_x(sizes + uses[:, None])
-    for totals, counts in zip(class_profiles.T, profiles.T):
-        seen = np.flatnonzero(counts)
-        values, codes = np.unique(counts[seen], return_inverse=True)
-        gains[seen] += (x_log_x(totals + values[:, None]) - x_log_x(totals))[codes]
-
-    rows = np.arange(len(current))
-    staying = (x_log_x(class_profiles)[current] - x_log_x(class_profiles[current] - profiles)).sum(axis=1)
-    gains[rows, current] = staying - x_log_x(sizes[current]) + x_log_x(sizes[current] - uses)
-    best = 1 + gains[:, 1:].argmax(axis=1)
-    return np.where(gains[rows, best] > gains[rows, current] + 1e-6, best, current)
-
-
-def profiles_by_broadcast(contexts: DataFrame, classes: DataFrame, n_classes: int) -> DataFrame:
-    """The rows of ``profiles_by_join`` without a shuffle, from packed lists of neighbours and few enough classes."""
-    units, class_numbers = (column.to_numpy() for column in classes.select("unit", "class_no").toArrow().columns)
-    class_of = np.zeros(units.max(initial=0) + 1, np.min_scalar_type(2 * n_classes))
-    class_of[units] = class_numbers
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sides = np.column_stack([class_of, class_of + n_classes]).ravel()
-        for batch in filter(len, batches):
-            profiles = np.zeros((len(batch), 2 * n_classes), np.int64)
-            for profile, packed in zip(profiles, batch["neighbours"]):
-                neighbours, counts = np.frombuffer(packed.as_buffer(), np.int64).reshape(2, -1)
-                profile[:] = np.bincount(sides[neighbours], counts, 2 * n_classes)
-            rows, cells = np.nonzero(profiles)
-            offsets = np.searchsorted(rows, np.arange(len(batch) + 1))
-            yield pa.record_batch(
-                {
-                    "unit": batch["unit"],
-                    "class_no": class_of[batch["unit"].to_numpy()].astype(np.int64),
-                    "size": profiles.sum(axis=1),
-                    "cells": pa.ListArray.from_arrays(offsets, cells.astype(np.int32)),
-                    "counts": pa.ListArray.from_arrays(offsets, profiles[rows, cells]),
-                }
-            )
-
-    return contexts.mapInArrow(add_up, "unit long, class_no long, size long, cells array<int>, counts array<long>")
-
-
-def profiles_by_join(neighbours: DataFrame, classes: DataFrame, n_classes: int) -> DataFrame:
-    """Each ``unit`` with its ``class_no`` and the filled ``cells`` of its profile, whose ``counts`` sum to ``size``."""
-    return (
-        neighbours.join(classes.withColumnRenamed("unit", "neighbour"), "neighbour")
-        .groupBy("unit", (F.col("class_no") + F.col("side") * n_classes).cast("int").alias("cell"))
-        .agg(F.sum("count").alias("count"))
-        .groupBy("unit")
-        .agg(F.sum("count").alias("size"), F.collect_list(F.struct("cell", "count")).alias("filled"))
-        .join(classes, "unit")
-        .select("unit", "class_no", "size", F.col("filled.cell").alias("cells"), F.col("filled.count").alias("counts"))
-    )
-
-
-def profile_matrix(profiles: pa.RecordBatch | pa.Table, n_classes: int) -> np.ndarray:
-    """Spread the filled cells of some profiles into a matrix with one row per unit."""
-    matrix = np.zeros((len(profiles), 2 * n_classes))
-    rows, cells = pc.list_parent_indices(profiles["cells"]), pc.list_flatten(profiles["cells"])
-    matrix[rows.to_numpy(), cells.to_numpy()] = pc.list_flatten(profiles["counts"]).to_numpy()
-    return matrix
-
-
-def move_units(profiles: DataFrame, transitions: np.ndarray) -> DataFrame:
-    """One sweep of the exchange: move each unit to its best class, its neighbours being seen in their old classes.
-
-    Moved all at once, the heavy units would crowd into the same few classes, so the driver moves them one at a time.
-    There can't be more than ``1 / HEAVY_SHARE`` of them. Tasks then move all the others, by the same criterion.
-    """
-    n_classes = len(transitions)
-    class_profiles = np.hstack([transitions, transitions.T])
-    is_heavy = (F.col("size") >= HEAVY_SHARE * float(class_profiles.sum())) | (F.col("unit") == 0)
-
-    heavy = profiles.where(is_heavy).toArrow().sort_by("unit")
-    moved = heavy["class_no"].to_numpy().copy()
-    for row, profile in enumerate(profile_matrix(heavy, n_classes)):
-        if (current := moved[row]) > 0:
-            moved[row] = best_class(class_profiles, current, profile)
-            class_profiles[current] -= profile
-            class_profiles[moved[row]] += profile
-
-    def move_light(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            best = best_classes(class_profiles, batch["class_no"].to_numpy(), profile_matrix(batch, n_classes))
-            yield pa.record_batch({"unit": batch["unit"], "class_no": best})
-
-    moved_heavy = profiles.sparkSession.createDataFrame(pa.table({"unit": heavy["unit"], "class_no": moved}))
-    return profiles.where(~is_heavy).mapInArrow(move_light, "unit long, class_no long").unionByName(moved_heavy)
-
-
-def exchange_classes(
-    bigrams: DataFrame, n_units: int, n_classes: int, tolerance: float
-) -> tuple[DataFrame, np.ndarray]:
-    """Cluster the units by the exchange algorithm (Kneser and Ney, 1993).
-
-    The class bigrams are counted afresh after every sweep, and a sweep is kept only if it raised their likelihood.
-    The search ends when one gains less than ``tolerance`` nats per token. Returns the ``class_no`` of each ``unit``
-    that occurs, and the transition counts.
-    """
-    spark = bigrams.sparkSession
-    folder = new_run_folder(spark, "exchange")
-    can_broadcast = n_units <= MAX_BROADCAST_ROWS
-
-    # Every sweep reads all the lists again, and as bytes they reach Python without being converted entry by entry.
-    @F.arrow_udf("binary")
-    def pack(neighbours: pa.Array, counts: pa.Array) -> pa.Array:
-        packed = [np.concatenate([row.values.to_numpy() for row in rows]).tobytes() for rows in zip(neighbours, counts)]
-        return pa.array(packed, pa.binary())
-
-    # A neighbour on side 0 follows the unit, and one on side 1 precedes it.
-    both_sides = F.array(
-        F.struct(F.col("first").alias("unit"), F.col("second").alias("neighbour"), F.lit(0).alias("side")),
-        F.struct(F.col("second").alias("unit"), F.col("first").alias("neighbour"), F.lit(1).alias("side")),
-    )
-    contexts = bigrams.select(F.inline(both_sides), "count")
-    if can_broadcast:
-        contexts = (
-            contexts.select("unit", (2 * F.col("neighbour") + F.col("side")).alias("neighbour"), "count")
-            .repartition("unit")
-            .groupBy("unit")
-            .agg(F.collect_list(F.struct("neighbour", "count")).alias("entries"))
-            .select("unit", pack("entries.neighbour", "entries.count").alias("neighbours"))
-        )
-    contexts.write.parquet(f"{folder}/contexts", compression="zstd")
-    contexts = spark.read.parquet(f"{folder}/contexts")
-    count_profiles = profiles_by_broadcast if can_broadcast else profiles_by_join
-
-    dealt_in_turn = F.when(F.col("id") == 0, 0).otherwise(1 + (F.col("id") - 1) % (n_classes - 1))
-    moved = spark.range(n_units).select(F.col("id").alias("unit"), dealt_in_turn.alias("class_no"))
-    likelihood = -math.inf
-    for sweep in itertools.count():
-        profiles = count_profiles(contexts, moved, n_classes).persist(StorageLevel.DISK_ONLY)
-        class_bigrams = (
-            profiles.select("class_no", F.inline(F.arrays_zip("cells", "counts")).alias("cell", "count"))
-            .where(F.col("cell") < n_classes)
-            .groupBy("class_no", "cell")
-            .agg(F.sum("count"))
-        )
-        recounted = np.zeros((n_classes, n_classes))
-        for first, second, count in class_bigrams.collect():
-            recounted[first, second] = count
-        gain = class_likelihood(recounted) - likelihood
-        if gain > 0:
-            classes, transitions, likelihood = moved, recounted, class_likelihood(recounted)
-        if gain <= tolerance * recounted.sum():
-            profiles.unpersist()
-            return classes, transitions
-        move_units(profiles, transitions).write.parquet(f"{folder}/classes_{sweep}")
-        profiles.unpersist()
-        moved = spark.read.schema(classes.schema).parquet(f"{folder}/classes_{sweep}")
+    joined = pairs.select("first", "second", "count").mapInArrow(pack_pairs, NEIGHBOUR_SCHEMA)
+    return scanned.where(F.col("blocks").isNotNull()).select("blocks.*").unionByName(joined)
 
 
 def fit_class_model(
@@ -311,8 +189,8 @@ def fit_class_model(
     by heart, so they are clustered in groups by their ending, which also gives unseen words a class. Every word keeps
     its own count. Up to ``lookup_words`` words are broadcast; the rest stay in tables and are joined.
 
-    A null text is empty and gives one end token, repeated rows count again, and other columns are ignored. With no
-    documents, all classes are equally likely.
+    A null text is empty and gives one end token, a very long text or word counts in full, repeated rows count again,
+    and other columns are ignored. With no documents, all classes are equally likely.
     """
     spark = documents.sparkSession
     folder = new_run_folder(spark, "class_model")
@@ -326,12 +204,11 @@ def fit_class_model(
     vocabulary = spark.read.parquet(f"{folder}/vocabulary")
 
     # N tokens make at most sqrt(2N) different counts. Their histogram tells from which count on the words still fit.
-    short_words = vocabulary.where(F.octet_length("word") <= MAX_LOOKUP_WORD_BYTES)
-    histogram = short_words.groupBy("count").agg(F.count("*").alias("words")).toArrow()
+    histogram = vocabulary.groupBy("count").agg(F.count("*").alias("words")).toArrow()
     histogram = histogram.sort_by([("count", "descending")])
     is_beyond = np.cumsum(histogram["words"].to_numpy()) > lookup_words
     highest_left_out = int(histogram["count"].to_numpy()[is_beyond].max(initial=0))
-    frequent = short_words.where(F.col("count") > highest_left_out).toArrow()
+    frequent = vocabulary.where(F.col("count") > highest_left_out).toArrow()
     frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
 
     n_single = int((frequent["count"].to_numpy() >= min_count).sum())
@@ -341,9 +218,8 @@ def fit_class_model(
     lookup = spark.sparkContext.broadcast(frequent.append_column("unit", pa.array(units)))
 
     # The words that earn a unit but don't fit the lookup are numbered on from there, partition by sorted partition.
-    is_left_out = (F.col("count") <= highest_left_out) | (F.octet_length("word") > MAX_LOOKUP_WORD_BYTES)
     (
-        vocabulary.where((F.col("count") >= min_count) & is_left_out)
+        vocabulary.where(F.col("count").between(min_count, highest_left_out))
         .orderBy(F.desc("count"), "word")
         .select("word", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("position"))
         .write.parquet(f"{folder}/ranked_words")
@@ -356,14 +232,19 @@ def fit_class_model(
     shift = F.create_map(*shifts).cast("map<int, long>")[F.col("part")]
     joined_words = ranked.select("word", (F.col("position") + shift).alias("unit"))
 
-    bigrams = count_bigrams(texts, lookup, joined_words, n_units)
-    unit_classes, transitions = exchange_classes(bigrams, n_units, n_classes, tolerance)
+    layout = Layout(n_units)
+    blocks = count_bigrams(texts, lookup, joined_words, layout)
+    shards, transitions = exchange_classes(blocks, layout, n_classes, tolerance)
 
-    # An ending that no training word has stays in the class that it was dealt.
-    classes = np.append(0, 1 + np.arange(n_lookup_units - 1) % (n_classes - 1))
-    learned = unit_classes.where(F.col("unit") < n_lookup_units).toArrow()
-    classes[learned["unit"].to_numpy()] = learned["class_no"].to_numpy()
-    vocabulary = vocabulary.join(joined_words.join(unit_classes, "unit").drop("unit"), "word", "left")
+    pages = [class_page(shards, layout, page) for page in range(math.ceil(n_lookup_units / layout.page_units))]
+    classes = np.concatenate(pages)[:n_lookup_units].astype(np.int64)
+    unit_classes = shards.select("shard", F.posexplode("classes")).select(
+        (F.col("shard") * layout.shard_units + F.col("pos")).alias("unit"), F.col("col").cast("long").alias("class_no")
+    )
+    joined_classes = write_scratch(joined_words.join(unit_classes, "unit").drop("unit"), "joined_classes")
+    if n_units - n_lookup_units <= MAX_BROADCAST_ROWS:
+        joined_classes = F.broadcast(joined_classes)
+    vocabulary = vocabulary.join(joined_classes, "word", "left")
 
     @F.arrow_udf("long")
     def word_class(words: pa.Array) -> pa.Array:
@@ -382,11 +263,13 @@ def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
 
     Transitions and emissions are smoothed by adding ``SMOOTHING`` to each count; every class but the end token's has
     one more slot, for unseen words. One scan settles the counts and classes of the frequent words. Only the rare
-    words of a document are then joined to the full vocabulary, so no common word becomes a hot key.
+    words of a document are then joined to the full vocabulary, so no common word, however long, becomes a hot key.
+    Adaptive execution splits a word that is rare in training and common in these texts.
 
     Returns for every row, repeated ones and null ids included, ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in
     training), ``train_tokens``, the log10 probabilities ``base_score`` (unigram) and ``score``, and ``perplexity``.
-    A null or blank text is one end token. Other columns are ignored, and an empty table gives no rows.
+    A null or blank text is one end token, and a very long one is scored whole. Other columns are ignored, and an empty
+    table gives no rows.
     """
     spark = documents.sparkSession
     lookup, classes, class_sizes = model.lookup, model.classes, model.transitions.sum(axis=1)
@@ -406,7 +289,7 @@ def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
         for batch in batches:
             for part in bounded_slices(batch["text"]):
                 n_texts = part.stop - part.start
-                distinct, codes, rows = split_words(pc.ascii_lower(batch["text"][part]))
+                distinct, codes, rows = read_words(batch["text"][part])
                 units, counts = look_up(distinct, lookup.value)
                 n_tokens = np.bincount(rows, minlength=n_texts) + 1
                 paths = np.zeros(n_tokens.sum(), path_type)
@@ -447,7 +330,7 @@ def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
     partial = spark.read.parquet(folder)
     rare = (
         partial.select("row_no", F.posexplode("rare_words").alias("rare_no", "word"))
-        .join(model.vocabulary, "word", "left")
+        .join(model.vocabulary.hint("rebalance", "word"), "word", "left")
         .groupBy("row_no")
         .agg(
             F.count_if(F.col("count").isNull()).alias("n_unseen"),

@@ -7,8 +7,9 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from liftgauge.llm import language_model
+from liftgauge.llm import language_model, word_classes
 from liftgauge.llm.definitions import UNIGRAM_SCORES
 from tests.llm.corpora import DOCUMENT_COLUMNS, run_corpus_sql
 from tests.support import assert_same_rows
@@ -90,13 +91,93 @@ def test_best_class_is_that_of_recounting_every_choice(seed):
     def log_likelihood(counts: np.ndarray) -> float:
         return sum(count * math.log(count / row.sum()) for row in counts for count in row if count)
 
-    for unit in range(1, 12):
-        chosen = language_model.best_class(class_profiles(unit, classes[unit]), classes[unit], profiles[unit])
+    seen = [unit for unit in range(1, 12) if profiles[unit].any()]
+    for unit, chosen in zip(seen, word_classes.best_classes(class_profiles(0, 0), classes[seen], profiles[seen])):
         likelihoods = {choice: log_likelihood(class_profiles(unit, choice)) for choice in range(1, 5)}
         assert likelihoods[chosen] == pytest.approx(max(likelihoods.values()), abs=1e-5)
 
-    one_by_one = [language_model.best_class(class_profiles(0, 0), classes[no], profiles[no]) for no in range(1, 12)]
-    assert language_model.best_classes(class_profiles(0, 0), classes[1:], profiles[1:]).tolist() == one_by_one
+
+def draw_bigrams(n_units: int, n_kinds: int) -> np.ndarray:
+    """Bigram counts of a language whose words are of a few kinds, some of them far more frequent than others."""
+    generator = np.random.default_rng(3)
+    kinds, weights = generator.integers(n_kinds, size=n_units), 1 / np.arange(1, n_units + 1)
+    steps = generator.dirichlet(np.full(n_kinds, 0.3), n_kinds)[kinds][:, kinds] * weights
+    steps /= steps.sum(axis=1, keepdims=True)
+    path = [0]
+    for draw in generator.random(20_000):
+        path.append(int(np.searchsorted(np.cumsum(steps[path[-1]]), draw)))
+    bigrams = np.zeros((n_units, n_units), np.int64)
+    np.add.at(bigrams, (path, np.roll(path, -1)), 1)
+    return bigrams
+
+
+def as_blocks(spark, bigrams: np.ndarray, layout: word_classes.Layout):
+    def pack(batches):
+        for batch in batches:
+            yield word_classes.neighbour_blocks(*(column.to_numpy() for column in batch.columns), layout)
+
+    first, second = np.nonzero(bigrams)
+    pairs = spark.createDataFrame(pa.table({"first": first, "second": second, "count": bigrams[first, second]}))
+    return pairs.repartition(4).mapInArrow(pack, word_classes.NEIGHBOUR_SCHEMA)
+
+
+def test_shards_and_pages_do_as_well_as_a_plain_sequential_exchange(spark, monkeypatch):
+    bigrams = draw_bigrams(60, 4)
+
+    def class_bigrams(classes: np.ndarray) -> np.ndarray:
+        return np.eye(6)[classes].T @ bigrams @ np.eye(6)[classes]
+
+    def likelihood(classes: np.ndarray) -> float:
+        return word_classes.class_likelihood(class_bigrams(classes))
+
+    dealt = np.append(0, 1 + np.arange(59) % 5)
+    plain = dealt.copy()
+    for unit in [*range(1, 60)] * 10:
+        plain[unit] = max(range(1, 6), key=lambda choice: likelihood(np.where(np.arange(60) == unit, choice, plain)))
+
+    monkeypatch.setattr(word_classes, "FAN_IN", 2)
+    layout = word_classes.Layout(60, shard_units=15, page_shards=2)
+    shards, transitions = word_classes.exchange_classes(as_blocks(spark, bigrams, layout), layout, 6, 1e-3)
+    found = np.concatenate([word_classes.class_page(shards, layout, page) for page in range(2)])
+    assert (transitions == class_bigrams(found)).all()
+    assert likelihood(found) - likelihood(dealt) > 0.9 * (likelihood(plain) - likelihood(dealt))
+
+
+def test_a_sweep_that_loses_is_tried_again_with_fewer_moves(spark, monkeypatch):
+    move_units, shares = word_classes.move_units, []
+
+    def spoil_the_first(profiles, transitions, share, seed):
+        shares.append(share)
+        all_alike = F.transform("classes", lambda class_no: F.least(class_no, F.lit(1)).cast("short"))
+        spoilt = profiles.select("shard", all_alike.alias("classes"))
+        return move_units(profiles, transitions, share, seed) if seed else spoilt
+
+    monkeypatch.setattr(word_classes, "move_units", spoil_the_first)
+    layout = word_classes.Layout(60, shard_units=60)
+    _, transitions = word_classes.exchange_classes(as_blocks(spark, draw_bigrams(60, 4), layout), layout, 6, 0.02)
+    assert shares[:3] == [1.0, 0.5, 1.0] and transitions.any(axis=1).sum() > 2
+
+
+def test_a_unit_with_very_many_neighbours_makes_no_large_row(spark):
+    layout = word_classes.Layout(300_000)
+
+    def pack(batches):
+        for _ in batches:
+            neighbours = np.arange(300_000)
+            yield word_classes.neighbour_blocks(np.ones_like(neighbours), neighbours, neighbours + 1, layout)
+
+    blocks = spark.range(2, numPartitions=2).mapInArrow(pack, word_classes.NEIGHBOUR_SCHEMA)
+    merged = word_classes.merge_neighbours(blocks).toArrow()
+    counts = [word_classes.unpack_counts(block)[1] for block in merged["block"]]
+    assert max(map(len, counts)) == word_classes.BLOCK_ENTRIES
+    assert sum(map(np.sum, counts)) == 2 * 300_000 * 300_001
+
+
+def test_a_long_frequent_word_is_looked_up_and_not_joined(spark):
+    documents = spark.createDataFrame([(no, f"a {'-' * 72} b {'-' * 73}", None) for no in range(30)], DOCUMENT_COLUMNS)
+    fitted = language_model.fit_class_model(documents, n_classes=4)
+    words = language_model.read_words(pa.array([f"{'-' * 72} {'-' * 73} {'-' * 74}"]))[0]
+    assert language_model.look_up(words, fitted.lookup.value)[1].tolist() == [30, 30, 0]
 
 
 def test_every_frequent_word_is_clustered_by_its_own_contexts(spark):
