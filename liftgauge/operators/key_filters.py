@@ -23,15 +23,18 @@ KEYS_PER_BLOCK = 32
 FILTER_CAPACITY = KEYS_PER_BLOCK * MAX_BROADCAST_ROWS
 
 
-def block_and_bits(key: StructType, n_blocks: int) -> tuple[Column, list[Column]]:
-    """The block that a row's key picks, and its bit in each word. Equal keys agree, with nulls equal."""
+def with_digest(rows: DataFrame, key: StructType) -> DataFrame:
+    """Add ``filter_digest``, the hash of each row's key. Equal keys agree in it, with nulls equal."""
     digest = F.xxhash64(*[F.col(field.name).try_cast(field.dataType) for field in key])
-    draws = F.xxhash64(digest)
-    bits = [
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(draws, 6 * word).bitwiseAND(63).cast("int"))
-        for word in range(WORDS_PER_BLOCK)
-    ]
-    return F.pmod(digest, F.lit(n_blocks)), bits
+    # As the output of a generator it is worked out once. A plain column would be inlined into the test of every bit.
+    return rows.withColumn("filter_digest", F.explode(F.array(digest)))
+
+
+def block_and_bits(n_blocks: int) -> tuple[Column, list[Column]]:
+    """The block that a row's digest picks, and its bit in each word."""
+    places = [F.shiftright(F.xxhash64("filter_digest"), 6 * word).bitwiseAND(63) for word in range(WORDS_PER_BLOCK)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int")) for place in places]
+    return F.pmod("filter_digest", F.lit(n_blocks)), bits
 
 
 @dataclass
@@ -51,18 +54,20 @@ class KeyFilter:
         return self._probe(rows, "left_anti")
 
     def _probe(self, rows: DataFrame, how: str) -> DataFrame:
-        block, bits = block_and_bits(self.key, self.n_blocks)
+        block, bits = block_and_bits(self.n_blocks)
         tests = [F.col(f"filter_word_{no}").bitwiseAND(bit) != 0 for no, bit in enumerate(bits)]
-        return rows.join(F.broadcast(self.blocks), [block == F.col("filter_block"), *tests], how)
+        has_all_bits = [block == F.col("filter_block"), *tests]
+        return with_digest(rows, self.key).join(F.broadcast(self.blocks), has_all_bits, how).drop("filter_digest")
 
 
 def build_key_filter(keys: DataFrame, n_keys: int | None = None) -> KeyFilter:
     """The filter of all the columns of ``keys``, sized for ``n_keys`` or else for the number of its rows."""
     n_keys = keys.count() if n_keys is None else n_keys
     n_blocks = max(1, min(math.ceil(n_keys / KEYS_PER_BLOCK), MAX_BROADCAST_ROWS))
-    block, bits = block_and_bits(keys.schema, n_blocks)
+    block, bits = block_and_bits(n_blocks)
     words = [F.bit_or(bit).alias(f"filter_word_{no}") for no, bit in enumerate(bits)]
-    return KeyFilter(keys.schema, n_blocks, keys.groupBy(block.alias("filter_block")).agg(*words))
+    blocks = with_digest(keys, keys.schema).groupBy(block.alias("filter_block")).agg(*words)
+    return KeyFilter(keys.schema, n_blocks, blocks)
 
 
 def probable_matches(stored: DataFrame, arrivals: DataFrame, key: list[str], day: Column) -> DataFrame:
