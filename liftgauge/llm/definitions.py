@@ -94,3 +94,69 @@ select
 from texts left join hits using (row_no)
 where not is_item
 """
+
+LINE_DUPLICATES = r"""
+with lines as materialized (
+    select
+        row_no, doc_id, line_no, line,
+        translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') as key
+    from (
+        select row_no, doc_id, unnest(parts) as line, unnest(range(len(parts))) as line_no
+        from (select row_number() over () as row_no, doc_id, split(coalesce(text, ''), chr(10)) as parts from documents)
+    )
+),
+common as (
+    select key, max(doc_id) as last_id from lines
+    where length(key) >= 40 group by key having count(distinct row_no) >= 5
+)
+select
+    doc_id, count(*) as n_lines, count(*) filter (is_dropped) as n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) order by line_no) filter (not is_dropped), '')) as kept_sha256
+from (
+    select lines.*, common.key is not null and doc_id is distinct from last_id as is_dropped
+    from lines left join common on lines.key = common.key
+)
+group by row_no, doc_id
+"""
+
+SOURCE_DIVERGENCE = r"""
+with texts as materialized (
+    select row_number() over () as row_no, coalesce(lang, '') as lang, coalesce(source, '') as source, text
+    from documents
+),
+uses as materialized (
+    select
+        row_no, lang, source,
+        unnest(regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+            'abcdefghijklmnopqrstuvwxyz'), '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) as term
+    from texts
+),
+kept as (select lang, term, count(*) as lang_count from uses group by all having count(distinct row_no) >= 10),
+groups as (select distinct lang, source from texts),
+frequencies as materialized (
+    select
+        lang, source, term, coalesce(n, 0) as n,
+        1 + 1000000000::hugeint * (coalesce(n, 0) + 2) // sum(coalesce(n, 0) + 2) over own_group as p,
+        1 + 1000000000::hugeint * (lang_count + 2) // sum(lang_count + 2) over own_group as q
+    from groups join kept using (lang)
+        left join (select lang, source, term, count(*) as n from uses group by all) using (lang, source, term)
+    window own_group as (partition by lang, source)
+),
+findings as (
+    select
+        g.lang, g.source, 'pair' as part, h.source as item,
+        coalesce(sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)), 0) as value
+    from groups g join groups h on g.lang = h.lang and g.source <> h.source
+        left join frequencies a on a.lang = g.lang and a.source = g.source
+        left join frequencies b on b.lang = h.lang and b.source = h.source and b.term = a.term
+    group by all
+    union all
+    select lang, source, 'term', term, (p - q) * (p - q) // (p + q) from frequencies where n > 0 and p > q
+)
+select
+    lang, source, part, item, value::bigint as value,
+    (row_number() over (partition by lang, source, part order by value desc, item))::int as rank
+from findings
+qualify part = 'pair' or rank <= 10
+"""

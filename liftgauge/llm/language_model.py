@@ -151,7 +151,8 @@ def count_bigrams(texts: DataFrame, lookup: Broadcast, joined_words: DataFrame,
                 pairs, counts = np.unique((first * len(units) + second)[needs_join], return_counts=True)
                 sides = np.divmod(pairs, len(units))
                 words = [distinct.take(pa.array(side, mask=~is_open[side])) for side in sides]
-                opened = pa.StructArray.from_arrays([units[sides[0]], units[sides[1]], counts, *words], fields=open_type)
+                columns = [units[sides[0]], units[sides[1]], counts, *words]
+                opened = pa.StructArray.from_arrays(columns, fields=open_type)
                 yield pa.record_batch([pa.nulls(len(opened), block_type), opened], ["blocks", "pair"])
         if settled:
             yield from close(settled)

@@ -5,9 +5,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from liftgauge.operators.key_filters import build_key_filter
+
 SLICE_BYTES = 2 << 20
 SLICE_ROWS = 1024
 
@@ -22,6 +24,18 @@ def document_key() -> Column:
     return F.unhex(F.substring(F.sha2(identity, 256), 1, 32))
 
 
+def join_findings(documents: DataFrame, findings: DataFrame) -> DataFrame:
+    """Every row as the struct ``document``, with the columns that ``findings`` has for its ``document_key``, or nulls.
+
+    A Bloom filter of the findings lets all the other documents bypass the join, so their texts are not shuffled.
+    """
+    rows = documents.select(document_key().alias("document_key"), F.struct("*").alias("document"))
+    found = build_key_filter(findings.select("document_key"))
+    # The hint keeps findings of unknown size from being broadcast, and lets adaptive execution split a repeated row.
+    joined = found.passing(rows).join(findings.hint("merge"), "document_key", "left")
+    return joined.unionByName(found.failing(rows), allowMissingColumns=True).drop("document_key")
+
+
 def bounded_slices(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch into runs of whole texts, small enough for arrays with several numbers per word.
 

@@ -10,7 +10,7 @@ corpus is merely many blocks. Tasks see the classes one page of units at a time,
 
 import itertools
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftgauge.llm.blocks import narrow, pack, store_blocks, sum_by_key, unpack
+from liftgauge.llm.blocks import narrow, pack, runs_of, store_blocks, sum_by_key, unpack
 
 # The most entries in a block of neighbours, and the most that a task merges at a time.
 BLOCK_ENTRIES = 1 << 15
@@ -91,12 +91,6 @@ def neighbour_blocks(first: np.ndarray, second: np.ndarray, counts: np.ndarray,
     return pa.record_batch(columns, ["page", "shard", "piece", "origin", "block"])
 
 
-def runs_of(batches: Iterable[pa.RecordBatch], *key: str) -> Iterator[tuple[tuple, Iterator[dict]]]:
-    """Stream the rows of some batches in runs of equal key, without holding a whole run."""
-    rows = (dict(zip(batch.schema.names, values)) for batch in batches for values in zip(*batch.columns))
-    return itertools.groupby(rows, lambda row: tuple(row[name].as_py() for name in key))
-
-
 def merge_neighbours(blocks: DataFrame) -> DataFrame:
     """Gather the blocks of each piece and add up their equal entries, which makes every sweep shorter."""
 
@@ -116,8 +110,11 @@ def merge_neighbours(blocks: DataFrame) -> DataFrame:
                     pending, size = [], 0
 
     n_tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    gathered = blocks.repartition(n_tasks, "page", "shard", "piece", "origin")
-    return gathered.sortWithinPartitions("page", "shard", "piece").mapInArrow(merge, "shard long, block binary, page int")
+    return (
+        blocks.repartition(n_tasks, "page", "shard", "piece", "origin")
+        .sortWithinPartitions("page", "shard", "piece")
+        .mapInArrow(merge, "shard long, block binary, page int")
+    )
 
 
 def x_log_x(counts: np.ndarray) -> np.ndarray:
@@ -173,7 +170,7 @@ def class_page(classes: DataFrame, layout: Layout, page: int) -> np.ndarray:
 
 
 def count_profiles(neighbours: DataFrame, classes: DataFrame, layout: Layout, n_classes: int) -> DataFrame:
-    """For each ``shard``: its units' ``classes``, the ``block`` of their profiles, and their class bigrams ``steps``."""
+    """Each ``shard`` with its units' ``classes``, the ``block`` of their profiles, and their class ``steps``."""
     spark, n_cells = neighbours.sparkSession, layout.shard_units * 2 * n_classes
 
     def page_profiles(page: int) -> DataFrame:

@@ -13,6 +13,7 @@ SCHEMAS = {
     "documents": {"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()},
     "labels": {"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()},
     "benchmark": {"item_id": pa.int64(), "text": pa.string()},
+    "embeddings": {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()},
     "pages": {"page_id": pa.int64(), "url": pa.string()},
 }
 
@@ -31,13 +32,20 @@ def prose(seed: int, n_words: int) -> str:
     return "\n".join(" ".join(words[start : start + 25]).capitalize() + "." for start in range(0, n_words, 25))
 
 
+def lang_of(doc_id: int | None) -> str | None:
+    """Documents take their language from their id."""
+    return None if doc_id is None else ["en", "en", "de", ""][doc_id % 4]
+
+
 def write_corpus(folder: Path, extra_columns: list[str] = (), **tables: list[tuple]) -> str:
     """Write every corpus table into the folder. Those that aren't given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, columns in SCHEMAS.items():
         rows = [dict(zip(columns, row, strict=True)) for row in tables.get(name, [])]
         table = pa.Table.from_pylist(rows, pa.schema(columns))
-        for column in extra_columns:
+        if name == "documents":
+            table = table.append_column("lang", pa.array([lang_of(row["doc_id"]) for row in rows], pa.string()))
+        for column in (column for column in extra_columns if column not in columns):
             table = table.append_column(column, pa.array([f"own {column}"] * len(rows), pa.string()))
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
