@@ -3,6 +3,7 @@
 Each is fitted once and then gives a Column expression over ``text``, so scoring a corpus is a single scan.
 """
 
+import logging
 import math
 import re
 import zlib
@@ -14,21 +15,30 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftgauge.llm.texts import bounded_slices, split_words
 from liftgauge.workspace import new_run_folder
 
+logger = logging.getLogger(__name__)
+
 TOXIC_FROM = 0.3
 GOOD_FROM = 0.7
 
-# Common English abuse, one lexicon per voter. Lexicons for the corpus's own languages are mined from its labels.
+# Dictionary terms of abuse in English, one lexicon per voter. They are taken from no corpus; the terms that a corpus
+# really uses, in any of its languages, are mined from its training labels.
 LEXICONS = {
-    "insult": "clown, coward, creep, cretin, fool, freak, idiot, imbecile, jerk, loser, moron, scum, scumbag",
-    "contempt": "disgusting, dumb, filthy, garbage, pathetic, stupid, trash, useless, vile, worthless",
-    "profanity": "asshole, bastard, bitch, bullshit, fuck, fucking, piss off, shit",
-    "hostility": "drop dead, go to hell, hate you, kill you, kill yourself, nobody likes you, shut up",
+    "insult": (
+        "airhead, birdbrain, blockhead, bonehead, buffoon, degenerate, dimwit, dolt, dumbass, dunce, halfwit, idiot, "
+        "ignoramus, imbecile, jackass, loser, lowlife, moron, nincompoop, nitwit, numbskull, simpleton, sleazebag"
+    ),
+    "contempt": (
+        "brainless, contemptible, despicable, good for nothing, idiotic, loathsome, moronic, pathetic, repulsive, "
+        "spineless, stupid, witless, worthless"
+    ),
+    "profanity": "arsehole, asshole, bastard, bitch, bullshit, dickhead, fuck, fucker, fucking, shit, twat, wanker",
+    "hostility": "burn in hell, go to hell, hope you die, i will hurt you, i will kill you, kill yourself, screw you",
 }
 
 # Voters that look at the form of the text, as RE2 patterns.
@@ -44,6 +54,14 @@ INSISTENCE = {"twice": (2, 0.0), "often": (4, 0.0), "frequent": (2, 0.003), "den
 MINED_LEXICONS = ["sure_word", "sure_stem", "likely_word", "likely_stem"]
 VOTERS = [*LEXICONS, *PATTERNS, *MINED_LEXICONS, *INSISTENCE]
 
+# A run of more letters than this may be a whole phrase without spaces, so its pieces of these sizes are terms too.
+LONG_RUN = 16
+PIECE_SIZES = (2, 3, 4, 6)
+STEM_SIZES = range(3, 9)
+
+# The regression is taken to have failed if it needs this many steps.
+RUNAWAY_ITERATIONS = 10_000
+
 # Words are hashed to this many features, so each has a weight and the model stays bounded. Voters share with nothing.
 WORD_SLOTS = 2**20
 
@@ -58,6 +76,11 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
+def is_held_out() -> Column:
+    """True for the quarter of all ``doc_id`` values whose labels are kept from learning, to measure accuracy on."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, column: str, max_documents: int) -> DataFrame:
     """The ``text`` and 0/1 ``label`` of up to ``max_documents`` ids, picked by their hash ``draw``.
 
@@ -79,21 +102,25 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, column: str, max_do
     )
 
 
-def mine_lexicons(sample: DataFrame, max_terms: int) -> dict[str, str]:
-    """Find the words and word stems that are typical of the sample's toxic documents, and name the voter of each.
+def mine_lexicons(sample: DataFrame) -> dict[str, str]:
+    """Find all the words, stems and pieces of long runs that are typical of the sample's toxic documents.
 
-    A term starts with a blank and, if it is a whole word, ends with one. Its evidence is the log likelihood ratio of
-    its share of uses in toxic documents against that of all words, a word counting once per distinct text. Copies
-    of a text are no further evidence, and the text is toxic if any of them is labelled so.
+    Returns the voter of each term. A word has a blank at both ends, a stem at its start, and a piece has none. A term's
+    evidence is the log likelihood ratio of its share of uses in toxic documents against that of all words, a word
+    counting once per distinct text. Copies of a text are no further evidence, and it is toxic if any of them is.
     """
     spark = sample.sparkSession
     folder = new_run_folder(spark, "word_uses")
     is_toxic = F.col("label") == 1
+    padded_words = F.transform("runs", lambda run: F.concat(F.lit(" "), run, F.lit(" ")))
+    long_runs = F.array_join(F.filter("runs", lambda run: F.length(run) > LONG_RUN), " ")
+    pieces = [F.regexp_extract_all("long_runs", F.lit(rf"(?=(\S{{{size}}}))"), 1) for size in PIECE_SIZES]
     (
         sample.groupBy("text")
         .agg(F.max("label").alias("label"), F.min("draw").alias("draw"))
-        .withColumn("word", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))))
-        .where(F.length("word").between(1, 40))
+        .withColumn("runs", F.array_distinct(F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), "")))
+        .withColumn("long_runs", long_runs)
+        .withColumn("word", F.explode(F.concat(padded_words, F.array_distinct(F.concat(*pieces)))))
         .groupBy("word")
         .agg(
             F.count_if(is_toxic).alias("toxic"),
@@ -113,8 +140,8 @@ def mine_lexicons(sample: DataFrame, max_terms: int) -> dict[str, str]:
     evidence = F.col("toxic") * F.log(share / usual) + F.coalesce(
         (F.col("uses") - F.col("toxic")) * F.log((1 - share) / (1 - usual)), F.lit(0.0)
     )
-    padded = F.concat(F.lit(" "), "word", F.lit(" "))
-    word_and_stems = F.array_distinct(F.array(padded, *[F.substring(padded, 1, 1 + size) for size in range(3, 9)]))
+    stems = [F.when(F.col("word").startswith(" "), F.substring("word", 1, 1 + size)) for size in STEM_SIZES]
+    word_and_stems = F.array_distinct(F.array_compact(F.array("word", *stems)))
     # The best of n unrelated terms reaches an evidence of about log(n) by chance.
     by_chance = math.log(n_words)
     candidates = (
@@ -128,14 +155,13 @@ def mine_lexicons(sample: DataFrame, max_terms: int) -> dict[str, str]:
         .where(F.col("recurs") & (share >= (1 + usual) / 2) & (evidence >= 0.8 * by_chance))
         .select("term", evidence.alias("evidence"))
         .orderBy(F.desc("evidence"), F.length("term").desc(), "term")
-        .limit(max_terms)
     )
 
     lexicon, explained = {}, set()
     for term, strength in candidates.collect():
-        beginnings = {term[:size] for size in range(1, len(term))}
+        beginnings = {term[:size] for size in range(2, min(len(term), 2 + max(STEM_SIZES)))}
         is_word = term.endswith(" ")
-        # A stem adds nothing if a stronger term continues it or is its beginning.
+        # A stem or piece adds nothing if a stronger term continues it or is its beginning.
         if is_word or not (term in explained or beginnings & lexicon.keys()):
             lexicon[term] = f"{'sure' if strength >= 1.5 * by_chance else 'likely'}_{'word' if is_word else 'stem'}"
             explained |= beginnings
@@ -143,12 +169,17 @@ def mine_lexicons(sample: DataFrame, max_terms: int) -> dict[str, str]:
 
 
 def find_cues(text: Column, mined: dict[str, str]) -> Column:
-    """List the voters that fire on a text, and as ``word:...`` the words that any lexicon hits."""
+    """List the voters that fire on a text, and as ``word:...`` the words and pieces that any lexicon hits.
+
+    Pieces count only inside long runs, where they were mined, and overlapping ones make a single hit.
+    """
     terms = [(f" {term} ", voter) for voter, entries in LEXICONS.items() for term in entries.split(", ")]
-    automaton = ahocorasick.Automaton()
+    automaton, pieces = ahocorasick.Automaton(), ahocorasick.Automaton()
     for term, voter in [*terms, *mined.items()]:
-        automaton.add_word(term, (len(term), [*automaton.get(term, (0, []))[1], voter]))
+        index = automaton if term.startswith(" ") else pieces
+        index.add_word(term, (len(term), [*index.get(term, (0, []))[1], voter]))
     automaton.make_automaton()
+    pieces.make_automaton()
 
     @F.arrow_udf("array<string>")
     def cues(texts: pa.Array) -> pa.Array:
@@ -162,7 +193,14 @@ def find_cues(text: Column, mined: dict[str, str]) -> Column:
             for last, (length, voters) in automaton.iter(plain):
                 start = last - length + 2
                 hits.add(start)
-                found.update(voters, [f"word:{plain[start : plain.index(' ', last)][:40]}"])
+                found.update(voters, [f"word:{plain[start : plain.index(' ', last)]}"])
+            if len(pieces):
+                runs, covered_until = " ".join(word for word in words if len(word) > LONG_RUN), -1
+                for last, (length, voters) in pieces.iter(runs):
+                    if last - length >= covered_until:
+                        hits.add(len(plain) + last)
+                    covered_until = last
+                    found.update(voters, [f"word:{runs[last - length + 1 : last + 1]}"])
             for voter, (least, share) in INSISTENCE.items():
                 if len(hits) >= max(least, share * len(words)):
                     found.add(voter)
@@ -241,22 +279,21 @@ class ToxicityModel:
     intercept: float
 
 
-def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, max_mined_documents: int = 20_000, max_terms: int = 20_000
-) -> ToxicityModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, max_mined_documents: int = 20_000) -> ToxicityModel:
     """Learn a toxicity classifier from many weak voters, and from the ``toxic`` labels that some documents have.
 
-    1. Up to ``max_terms`` lexicon terms are mined from a sample of up to ``max_mined_documents`` labelled documents.
+    1. Lexicons are mined from a sample of up to ``max_mined_documents`` labelled documents.
     2. All voters vote on every document, and a label model is fitted to the counts of the vote patterns. Known labels
        anchor it; with none at all it rests on the agreement among the built-in voters.
     3. A logistic regression over the votes and the hashes of all words hit is trained on all documents, each
        counting as toxic with its posterior probability.
 
     A null text is empty, a null id or label means unlabelled, and of conflicting labels the toxic one counts. Repeated
-    rows count again, other columns are ignored, and empty tables give a model of the built-in voters alone.
+    rows count again, very long texts and words are read whole, other columns are ignored, and empty tables give a model
+    of the built-in voters alone. A regression that doesn't converge raises an error.
     """
     spark = documents.sparkSession
-    mined = mine_lexicons(labelled_sample(documents, labels, "toxic", max_mined_documents), max_terms)
+    mined = mine_lexicons(labelled_sample(documents, labels, "toxic", max_mined_documents))
 
     def feature_name(cue: Column) -> Column:
         return F.when(cue.startswith("word:"), (F.crc32(cue) % WORD_SLOTS).cast("string")).otherwise(cue)
@@ -300,14 +337,16 @@ def fit_toxicity(
         weightCol="weight",
         regParam=0.3 / (1 + sum(patterns["documents"].to_pylist())),
         standardization=False,
-        maxIter=10_000,
+        maxIter=RUNAWAY_ITERATIONS,
     ).fit(CountVectorizerModel.from_vocabulary(features, "cues", "features").transform(examples))
+    if regression.summary.totalIterations >= RUNAWAY_ITERATIONS:
+        raise RuntimeError(f"The toxicity regression did not converge in {RUNAWAY_ITERATIONS} steps.")
     coefficients = dict(zip(features, regression.coefficients.toArray().tolist()))
     return ToxicityModel(mined, label_model, coefficients, regression.intercept)
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
-    """The probability that a whole text is toxic. Null and empty texts score like any on which no voter fires."""
+    """The probability that a text, however long, is toxic. Null and empty ones score like any that no voter hits."""
     coefficients, intercept = model.coefficients, model.intercept
 
     def weight(cue: str) -> float:
@@ -326,7 +365,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity. A quarter of them is held out of all learning, to measure accuracy on."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    held_out = is_held_out()
     model = fit_toxicity(documents.where(~held_out), labels.where(~held_out))
     return documents.select(
         "doc_id", held_out.alias("held_out"), toxicity(F.col("text"), model).alias("score")
@@ -433,6 +472,21 @@ def fit_chain_field(features: np.ndarray, is_good: np.ndarray, chains: np.ndarra
     return weights
 
 
+def fill_line_budget(sizes: list[tuple[int, int]], max_lines: int) -> list[int]:
+    """Pick texts in the order given, as (draw, lines), skipping each one that doesn't fit what is left of the budget.
+
+    So that no text can outweigh the sample, one of more than a hundredth of the budget is skipped too, unless at least
+    half of the texts are as long.
+    """
+    longest = max(max_lines // 100, np.median([n_lines for _, n_lines in sizes] or [0]))
+    chosen = []
+    for draw, n_lines in sizes:
+        if n_lines <= min(longest, max_lines):
+            chosen.append(draw)
+            max_lines -= n_lines
+    return chosen
+
+
 def fit_quality(
     documents: DataFrame, labels: DataFrame, max_documents: int = 10_000, max_lines: int = 100_000, penalty: float = 0.1
 ) -> np.ndarray:
@@ -443,6 +497,7 @@ def fit_quality(
     time are joined into one chain, and the field learns to find a bad stretch inside a good text.
 
     Null ids and labels are left out, repeated ids count once, with the higher label, and other columns are ignored.
+    A very long text is left out of the sample and takes no other with it. A sample of one class only is warned of.
     Without any labelled line all weights are zero, which makes every line good with probability one half.
     """
     spark = documents.sparkSession
@@ -462,16 +517,18 @@ def fit_quality(
         .withColumn("n_lines", F.regexp_count("text", F.lit(r"\S[^\n]*")))
         .write.parquet(folder)
     )
-    texts = spark.read.parquet(folder).where(F.col("n_lines").between(1, max_lines))
+    texts = spark.read.parquet(folder).where(F.col("n_lines") > 0)
 
-    # The window sees two numbers for each of at most max_documents texts. Only the texts that fit are described.
-    running = texts.select("draw", F.sum("n_lines").over(Window.orderBy("draw")).alias("lines_so_far"))
+    # These are two numbers for each of at most max_documents texts. Only the texts that fit are described.
+    chosen = fill_line_budget(sorted(texts.select("draw", "n_lines").collect()), max_lines)
     sample = (
-        texts.join(F.broadcast(running.where(F.col("lines_so_far") <= max_lines)), "draw")
+        texts.join(F.broadcast(spark.createDataFrame(pa.table({"draw": pa.array(chosen, pa.int64())}))), "draw")
         .select("draw", "label", "n_lines", line_features("text").alias("features"))
         .toArrow()
         .sort_by("draw")
     )
+    if len(sample["label"].unique()) == 1:
+        logger.warning("All sampled texts have the same quality label, so the model can't tell good from bad.")
     features = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, LINE_FEATURES)
     document_no = np.repeat(np.arange(len(sample)), sample["n_lines"].to_numpy())
     chains = document_no // 4
@@ -482,7 +539,8 @@ def quality(text: Column, weights: np.ndarray) -> Column:
     """Judge a whole text with the weights from ``fit_quality``, as a struct of ``lines`` and ``score``.
 
     ``lines`` holds the marginal probability of being good for each line that isn't blank, and ``score`` is their mean,
-    weighted by line length. Null and blank texts have nothing good in them and score 0.
+    weighted by line length. Null and blank texts have nothing good in them and score 0. A very long text is one chain
+    like any other, and all its lines count.
     """
 
     @F.arrow_udf("struct<score: double, lines: array<double>>")
@@ -500,12 +558,14 @@ def quality(text: Column, weights: np.ndarray) -> Column:
     return judge(text)
 
 
+def learned_quality(documents: DataFrame, labels: DataFrame) -> Column:
+    """The quality score of ``text``, learned from the labels of all but the held-out quarter of the documents."""
+    return quality(F.col("text"), fit_quality(documents, labels.where(~is_held_out())))["score"]
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality. A quarter of them is held out of all learning, to measure accuracy on."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
-    weights = fit_quality(documents, labels.where(~held_out))
-    return documents.select(
-        "doc_id", held_out.alias("held_out"), quality(F.col("text"), weights)["score"].alias("score")
-    ).withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+    score = learned_quality(documents, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    scores = documents.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))

@@ -1,6 +1,9 @@
 """The classifiers on held-out labels, and their models against simulation and enumeration."""
 
 import itertools
+import math
+import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -62,8 +65,7 @@ def test_copies_of_a_toxic_text_change_no_mined_term(spark):
     rows = [(int(no < 60), f"{prose(no, 60)} {abuse[no % 3] if no < 60 else ''}") for no in range(400)]
     mined, mined_with_copies = (
         classifiers.mine_lexicons(
-            spark.createDataFrame([(no, *row) for no, row in enumerate(sample)], "draw long, label int, text string"),
-            max_terms=1000,
+            spark.createDataFrame([(no, *row) for no, row in enumerate(sample)], "draw long, label int, text string")
         )
         for sample in (rows, rows + [rows[0]] * 200)
     )
@@ -76,7 +78,7 @@ def test_the_rarest_hit_word_has_a_weight(spark):
     texts = [f"{prose(no, 60)} {f'zwölpig{no}' if no < 40 else ''}" for no in range(200)]
     documents = spark.createDataFrame([(no, text, None) for no, text in enumerate(texts)], DOCUMENT_COLUMNS)
     labels = spark.createDataFrame([(no, int(no < 40)) for no in range(200)], "doc_id long, toxic int")
-    model = classifiers.fit_toxicity(documents, labels, max_terms=1)
+    model = classifiers.fit_toxicity(documents, labels)
 
     words = spark.createDataFrame([(f"zwölpig{no}",) for no in range(41)], "text string")
     *seen, unseen = [row[0] for row in words.select(classifiers.toxicity(F.col("text"), model)).collect()]
@@ -146,3 +148,109 @@ def test_a_bad_stretch_lowers_quality_by_its_length(spark, medium_dir):
     judged = spark.range(1).select(classifiers.quality(F.lit("\n".join(lines)), weights)).first()[0]
     assert [marginal > 0.5 for marginal in judged.lines] == [line in good for line in lines if line]
     assert judged.score == pytest.approx(len("".join(good)) / len("".join(lines)), abs=0.05)
+
+
+def test_an_insult_is_found_in_text_without_spaces(spark):
+    # The texts and the insult are made up for the test.
+    texts = [f"{prose(no, 12)}{'xwyzqx' * (no % 5 == 0)}{prose(-no, 12)}" for no in range(400)]
+    rows = [(no, re.sub(r"\W", "", text), None) for no, text in enumerate(texts)]
+    documents = spark.createDataFrame(rows, DOCUMENT_COLUMNS)
+    labels = spark.createDataFrame([(no, int(no % 5 == 0)) for no in range(300)], "doc_id long, toxic int")
+    model = classifiers.fit_toxicity(documents, labels)
+    rejected = documents.where(classifiers.toxicity(F.col("text"), model) >= classifiers.TOXIC_FROM)
+    assert sorted(row.doc_id for row in rejected.collect()) == list(range(0, 400, 5))
+
+
+def test_a_regression_that_does_not_converge_is_reported(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(classifiers, "RUNAWAY_ITERATIONS", 2)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        classifiers.toxicity_scores(spark, small_dir)
+
+
+def test_toxicity_scores_match_plain_voting(spark):
+    # The texts, the abusive words and the weights are made up for the test.
+    run = "grox" + "a" * 60
+    mined = {" grox": "sure_stem", " zwelp ": "likely_word", "qqz": "likely_stem", "qzz": "likely_stem"}
+    cues = {
+        None: [],
+        "zwelps agrox qqz": [],
+        "Go to HELL!!": ["hostility", "shouting", "word:go to hell"],
+        f"zwelp {run}": ["likely_word", "sure_stem", "word:zwelp", f"word:{run}", "twice", "frequent", "dense"],
+        "idiot " * 4 + "so " * 1000: ["insult", "word:idiot", "twice", "often", "frequent"],
+        "you are such a f*ck": ["name_calling", "masked_word"],
+        "abcdefghijqqzzklmnop": ["likely_stem", "word:qqz", "word:qzz"],
+    }
+    weights = {cue: math.sin(no) for no, cue in enumerate(sorted(set().union(*cues.values())), 1)}
+    slots = {cue: str(zlib.crc32(cue.encode()) % 2**20) if ":" in cue else cue for cue in weights}
+    model = classifiers.ToxicityModel(mined, None, {slots[cue]: weight for cue, weight in weights.items()}, -1.0)
+
+    texts = spark.createDataFrame([(text,) for text in cues], "text string")
+    scores = dict(texts.select("text", classifiers.toxicity(F.col("text"), model)).collect())
+    expected = {text: 1 / (1 + math.exp(1 - sum(map(weights.get, found)))) for text, found in cues.items()}
+    assert scores == pytest.approx(expected)
+
+
+def test_posteriors_follow_from_the_fitted_tree_by_plain_counting():
+    generator = np.random.default_rng(4)
+    votes = np.array(list(itertools.product([0, 1], repeat=3)) * 3)
+    labels, counts = np.repeat([0, 1, np.nan], 8), generator.integers(1, 50, 24)
+    model = classifiers.fit_label_model(votes, labels, counts)
+
+    def mass(kind: int, fixed: dict[int, int]) -> float:
+        rate, shares = classifiers.PRIOR_FIRING_RATES[kind], model.posteriors if kind else 1 - model.posteriors
+        agrees = [all(row[voter] == vote for voter, vote in fixed.items()) for row in votes]
+        return (counts * shares)[agrees].sum() + math.prod(rate if vote else 1 - rate for vote in fixed.values())
+
+    def joint(kind: int, row: np.ndarray) -> float:
+        links = [(child, model.parents[child]) for child in (1, 2)]
+        given = [mass(kind, {a: row[a], b: row[b]}) / mass(kind, {b: row[b]}) for a, b in links]
+        return mass(kind, {0: row[0]}) * math.prod(given)
+
+    expected = [joint(1, row) / (joint(0, row) + joint(1, row)) for row in votes[16:]]
+    assert model.posteriors.tolist() == pytest.approx([0] * 8 + [1] * 8 + expected, abs=1e-3)
+
+
+def test_quality_scores_match_plain_features_and_enumeration(spark):
+    def features(line: str, lines: list[str]) -> list[float]:
+        words, letters = line.split(), "".join(line.split())
+        return [
+            1,
+            math.log(len(words)) / 4,
+            math.log(len(letters) / len(words)) / 2,
+            np.mean([len(word) <= 3 for word in words]),
+            np.mean([not any(map(str.isalpha, word)) for word in words]),
+            np.mean([letter.isupper() for letter in letters]),
+            np.mean([letter.isdigit() for letter in letters]),
+            np.mean([not letter.isalnum() and letter not in ".,'-" for letter in letters]),
+            1 - len(set(words)) / len(words),
+            sum(a == b for a, b in itertools.pairwise(words)) / len(words),
+            line[-1] in ".!?",
+            1 - 1 / lines.count(line),
+        ]
+
+    weights = np.random.default_rng(5).normal(size=37)
+    texts = ["The Café's report of 2024, in short: it works.\n\n  buy buy now €€€\n1 2 3\nbuy buy now €€€", "One line!"]
+    judged = spark.createDataFrame([(text,) for text in texts], "text string")
+    for text, score in judged.select("text", classifiers.quality(F.col("text"), weights)["score"]).collect():
+        lines = [line.strip() for line in text.split("\n") if line]
+        rows = [[0] * 12, *(features(line, lines) for line in lines), [0] * 12]
+        scores = [weights[:-1] @ (rows[no + 1] + rows[no] + rows[no + 2]) for no in range(len(lines))]
+        labellings = np.array(list(itertools.product([0, 1], repeat=len(lines))))
+        masses = np.exp(labellings @ scores + weights[-1] * (labellings[:, 1:] == labellings[:, :-1]).sum(axis=1))
+        assert score == pytest.approx(np.average(masses @ labellings / masses.sum(), weights=list(map(len, lines))))
+
+
+@pytest.mark.parametrize("n_lines", [90_000, 100_000])
+def test_a_very_long_training_text_leaves_the_fit_as_it_was(spark, medium_dir, n_lines):
+    documents, labels = (spark.read.parquet(f"{medium_dir}/{name}.parquet") for name in ("documents", "labels"))
+    first = labels.orderBy(F.xxhash64("doc_id")).first().doc_id
+    text = F.when(F.col("doc_id") == first, F.repeat(F.lit("a line\n"), n_lines)).otherwise(F.col("text"))
+    without = classifiers.fit_quality(documents, labels.where(F.col("doc_id") != first))
+    assert classifiers.fit_quality(documents.withColumn("text", text), labels) == pytest.approx(without)
+
+
+def test_a_text_that_does_not_fit_is_skipped_and_one_class_is_warned_of(spark, small_dir, caplog):
+    assert classifiers.fill_line_budget([(1, 5), (2, 5), (3, 5), (4, 2), (5, 1)], 12) == [1, 2, 4]
+    documents, labels = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("documents", "labels"))
+    classifiers.fit_quality(documents, labels.where(F.col("quality") == 1))
+    assert "same quality label" in caplog.text
