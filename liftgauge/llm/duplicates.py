@@ -5,24 +5,29 @@ computed in a window. Adaptive execution splits a hot key of such a join only if
 shuffle, which is what the ``rebalance`` hints on the aggregates are for.
 """
 
+import bisect
 import itertools
 import math
+import os
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from liftgauge.llm.texts import SLICE_ROWS, bounded_slices, document_key, split_words
-from liftgauge.workspace import new_run_folder
+from liftgauge.workspace import new_run_folder, write_scratch
 
 WHITE_SPACE = " \t\n\v\f\r"
 
-# Spark collects its sample of sort keys on the driver, so splitters hold only the leading bytes of a text.
-SPLITTER_BYTES = 64
+# So many texts are sampled for each range. The splitters are broadcast, and thinned out if they exceed these bytes.
+OVERSAMPLING = 32
+MAX_SPLITTER_BYTES = 32 << 20
 
 # A shingle's hash leaves room for the row number within a slice, so that one 64-bit sort orders both.
 SHINGLE_BITS = 64 - (SLICE_ROWS - 1).bit_length()
@@ -31,18 +36,64 @@ SHINGLE_BITS = 64 - (SLICE_ROWS - 1).bit_length()
 POISSON_STEPS = np.cumsum([2.0**64 / math.e / math.factorial(darts) for darts in range(16)]).astype(np.uint64)
 
 
+def sample_splitters(contents: DataFrame, n_ranges: int) -> list[bytes]:
+    """Splitters that cut the column ``content`` into about ``n_ranges`` equally full ranges, in ascending order.
+
+    Each is a sampled text, shortened to the least that still sorts after the sampled text before it. It is thus as
+    long as common openings require, and a text that is very common shows up whole, as several equal splitters.
+    """
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = (text.as_py() for batch in batches for text in batch["content"])
+        for before, text in itertools.islice(itertools.pairwise(texts), OVERSAMPLING // 2, None, OVERSAMPLING):
+            yield pa.record_batch({"splitter": [text[: len(os.path.commonprefix([before, text])) + 1]]})
+
+    sample = contents.sample(min(1.0, OVERSAMPLING * n_ranges / max(contents.count(), 1)), seed=0).select("content")
+    sample = write_scratch(sample, "sampled_texts").repartitionByRange(math.ceil(n_ranges / 256), "content")
+    picked = write_scratch(sample.sortWithinPartitions("content").mapInArrow(pick, "splitter binary"), "splitters")
+    counted = picked.groupBy("splitter").count()
+    thinning = math.ceil((counted.agg(F.sum(F.length("splitter"))).first()[0] or 1) / MAX_SPLITTER_BYTES)
+    kept = counted.where(F.pmod(F.xxhash64("splitter"), F.lit(thinning)) == 0).collect()
+    return [splitter for text, count in sorted(kept) for splitter in [bytes(text)] * count]
+
+
+def range_of(spark: SparkSession, splitters: list[bytes]) -> Column:
+    """The range of each row's ``content``. A text that equals some splitters is dealt over all the ranges they bound.
+
+    Its rows are dealt by ``document_key``, and rows that agree even in that take turns. Which of those goes where may
+    change when a task is run again, but they can't be told apart.
+    """
+    shared = spark.sparkContext.broadcast(splitters)
+
+    @F.arrow_udf("int")
+    def search(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        turns, first_turn = Counter(), TaskContext.get().partitionId()
+        for openings, keys in batches:
+            ranges = []
+            for opening, key in zip(openings.to_pylist(), keys.to_pylist()):
+                first, last = bisect.bisect_left(shared.value, opening), bisect.bisect_right(shared.value, opening)
+                if last > first:
+                    turns[key] += 1
+                    first += (int.from_bytes(key) + first_turn + turns[key]) % (last - first + 1)
+                ranges.append(first)
+            yield pa.array(ranges, pa.int32())
+
+    # One byte more than the longest splitter decides every comparison as the whole text would.
+    return search(F.substring("content", 1, 1 + max(map(len, splitters), default=0)), "document_key")
+
+
 def mark_equal_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut sorted rows into runs of equal content, comparing each with the one before it in full.
 
-    A run that starts with the same splitter as the first or last row of its batch may go on in another batch or
-    partition. Such a run is named in ``open_run``, and its first row keeps the content for a second comparison.
+    The first and the last run of a batch may go on in another batch or range. Such a run is named in ``open_run``, and
+    its first row keeps the content for a second comparison.
     """
     for batch in filter(len, batches):
-        content, splitter = batch["content"], batch["splitter"]
+        content = batch["content"]
         is_first = np.concatenate([[True], pc.not_equal(content[1:], content[:-1]).to_numpy(zero_copy_only=False)])
         run_no = np.cumsum(is_first) - 1
         first_row = np.flatnonzero(is_first)[run_no]
-        is_open = pc.or_(pc.equal(splitter, splitter[0]), pc.equal(splitter, splitter[-1]))
+        is_open = pa.array((run_no == 0) | (run_no == run_no[-1]))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
@@ -62,13 +113,13 @@ def group_exact_copies(documents: DataFrame) -> DataFrame:
     """Group the documents whose texts are equal once ASCII white space is deleted.
 
     The normalised bytes are range-partitioned on sampled splitters and sorted, which puts equal texts side by side;
-    no hash decides on equality. The id is part of the range key, so a huge group of copies spreads over many tasks,
-    and only one row of each batch goes on to the step that joins up its pieces.
+    no hash decides on equality. A huge group of copies spreads over many ranges, whatever its ids. However the texts
+    open, only two rows of each batch go on to the step that joins up the pieces of groups.
 
     Returns for every row ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` of the normalised text,
     and ``document_key``. Exactly one row of a group is kept, even among repeated rows: that with the longest original
-    text, then the smallest id, a null id last. Null, empty and blank texts form one group. Other columns are ignored,
-    and an empty table gives no rows.
+    text, then the smallest id, a null id last. Null, empty and blank texts form one group, and very long ones are
+    compared whole. Other columns are ignored, and an empty table gives no rows.
     """
     spark = documents.sparkSession
     text = F.coalesce("text", F.lit(""))
@@ -77,16 +128,20 @@ def group_exact_copies(documents: DataFrame) -> DataFrame:
         normalised = F.replace(normalised, F.lit(blank))
     best_first = [F.desc("length"), F.asc_nulls_last("doc_id"), F.asc("document_key")]
 
+    contents = documents.select(
+        F.col("doc_id").cast("long"),
+        document_key().alias("document_key"),
+        F.length(text).alias("length"),
+        normalised.cast("binary").alias("content"),
+    )
+    splitters = sample_splitters(contents, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
     folder = new_run_folder(spark, "exact_copies")
     (
-        documents.select(
-            F.col("doc_id").cast("long"),
-            document_key().alias("document_key"),
-            F.length(text).alias("length"),
-            normalised.cast("binary").alias("content"),
-        )
-        .withColumn("splitter", F.substring("content", 1, SPLITTER_BYTES))
-        .repartitionByRange("splitter", "doc_id")
+        # As the output of a generator the columns are worked out once, and not again for the search.
+        contents.select(F.inline(F.array(F.struct("*"))))
+        .withColumn("range_no", range_of(spark, splitters))
+        .repartitionById(len(splitters) + 1, "range_no")
         .sortWithinPartitions("content", *best_first)
         .withColumns({"position": F.monotonically_increasing_id(), "text_sha256": F.sha2("content", 256)})
         .mapInArrow(
@@ -329,7 +384,8 @@ def group_near_copies(
     Returns for every row ``doc_id``, ``class_id`` (the smallest id in the class), ``class_size``, ``kept`` and
     ``document_key``. The document with the smallest id is kept, a null id last and ties going by key; repeated rows
     get equal results. A text of fewer words than a shingle matches only the same words, so null, empty and blank
-    texts form one class. Other columns are ignored, and an empty table gives no rows.
+    texts form one class. Every shingle of a very long text counts. Other columns are ignored, and an empty table gives
+    no rows.
     """
     spark = documents.sparkSession
     folder = new_run_folder(spark, "near_copies")

@@ -46,7 +46,7 @@ def test_exact_copies_match_their_definition(spark, corpus):
 
 
 def test_groups_that_span_partitions_are_joined_up(scattered, tmp_path, monkeypatch):
-    # Half of the rows are one text, and others agree with it far beyond the bytes that a splitter holds.
+    # Half of the rows are one text, and others agree with it up to their last bytes.
     opening = prose(0, 40)
     texts = [opening + " " * (number % 3) for number in range(300)]
     texts += [f"{opening} {number % 20}" for number in range(150)] + [prose(number % 70, 20) for number in range(150)]
@@ -59,6 +59,19 @@ def test_groups_that_span_partitions_are_joined_up(scattered, tmp_path, monkeypa
     assert per_task.agg(F.max("count")).first()[0] < 150
 
 
+def test_a_common_opening_and_a_flood_of_null_ids_still_sort_by_content(scattered, tmp_path, monkeypatch):
+    opening = prose(0, 200)
+    documents = [(number, f"{opening} {prose(number % 300, 5)}", "web") for number in range(600)]
+    data_dir = write_corpus(tmp_path, documents=documents + [(None, f"{opening} flood", "web")] * 600)
+    monkeypatch.setattr(duplicates, "new_run_folder", lambda spark, job: str(tmp_path / "sorted"))
+    scattered.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+    assert_same_rows(duplicates.exact_duplicates(scattered, data_dir), run_corpus_sql(data_dir, EXACT_DUPLICATES))
+    tasks = scattered.read.parquet(str(tmp_path / "sorted")).groupBy(F.input_file_name())
+    sizes = tasks.agg(F.count("*").alias("rows"), F.count("content").alias("compared_again")).collect()
+    assert max(size.rows for size in sizes) < 400 and max(size.compared_again for size in sizes) <= 2
+
+
 def test_a_flood_of_one_row_is_combined_before_the_shuffle(scattered, tmp_path, capsys):
     scattered.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     rows = [(None, prose(0, 30), f"mirror {number % 9}") for number in range(200)] + [(1, prose(1, 30), "web")]
