@@ -8,8 +8,9 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from liftgauge.llm.texts import document_key
-from liftgauge.workspace import MAX_BROADCAST_ROWS, new_run_folder
+from liftgauge.llm.texts import document_key, join_findings
+from liftgauge.operators.key_filters import build_key_filter
+from liftgauge.workspace import MAX_BROADCAST_ROWS, new_run_folder, write_scratch
 
 # The standing site rules, as (verdict, host, path).
 SITE_RULES = [
@@ -27,6 +28,12 @@ ENCLOSED_TOKEN = r"(?<=[^A-Za-z0-9*])[A-Za-z0-9]++(?=[^*])"
 
 WORD_SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+# The same words in a text that isn't lower-cased yet.
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
+# Places are checked against stretches of this many starting words, so that no row holds a long text's places.
+STRETCH_WORDS = 64
+
 
 def compile_rules(rules: DataFrame) -> DataFrame:
     """Give each rule its name, its regular expression over host and path, and the tokens that any match contains."""
@@ -57,8 +64,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     Returns for every row, repeated ones and null ids included, ``page_id``, ``host``, ``path``, ``rule``, ``verdict``
     and ``url``. If no rule fits, ``rule`` is null and the verdict is ``default``. An address that is null or lacks
-    ``://`` has an empty host and path. Rules without a verdict and other columns are ignored, and an empty table of
-    pages gives no rows.
+    ``://`` has an empty host and path, and a very long one is matched whole. Rules without a verdict and other columns
+    are ignored, and an empty table of pages gives no rows.
     """
     spark = pages.sparkSession
     url = F.coalesce("url", F.lit(""))
@@ -124,73 +131,94 @@ def plain_words(text: Column) -> Column:
     return F.array_remove(F.split(lowered, WORD_SEPARATORS), "")
 
 
-def place_windows(
-    documents: DataFrame, benchmark: DataFrame, window_words: int, min_containment: float, shingle_words: int
-) -> DataFrame:
-    """List for each ``document_key`` the ``candidates``: places where a window of a benchmark item may stand.
-
-    A changed word spoils at most as many shingles as a shingle has words. Any occurrence of a window therefore holds
-    one of its ``changes * width + 1`` rarest shingles, its prefix, and only those are joined. The shingle's offset then
-    fixes where the window would start, and places at which it would not fit into the document are dropped.
-    """
-    spark = documents.sparkSession
-    folder = new_run_folder(spark, "benchmark_windows")
-
+def cut_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
+    """Each ``window`` of each ``item_id`` once, with a ``window_id`` that equal windows share."""
     last_start = F.greatest(F.size("words") - window_words + 1, F.lit(1))
-    length = F.col("length")
-    (
+    return (
         benchmark.select(F.col("item_id").cast("string"), plain_words(F.col("text")).alias("words"))
         .where(F.size("words") > 0)
         .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
-        .groupBy(F.slice("words", "start", window_words).alias("window"))
-        .agg(F.collect_set("item_id").alias("item_ids"))
-        .withColumns({"window_id": F.xxhash64("window"), "length": F.size("window")})
-        .withColumn("changes", F.least(F.floor(length * (1 - min_containment) + 1e-9), length - 1).cast("int"))
-        .withColumn("width", F.least(F.floor(length / (F.col("changes") + 1)), F.lit(shingle_words)).cast("int"))
-        .write.parquet(f"{folder}/windows")
+        .select("item_id", F.slice("words", "start", window_words).alias("window"))
+        .distinct()
+        .withColumn("window_id", F.unhex(F.substring(F.sha2(F.array_join("window", " "), 256), 1, 32)))
     )
-    windows = spark.read.parquet(f"{folder}/windows")
-    window_shingles = windows.withColumn("offset", F.explode(F.sequence(F.lit(0), length - F.col("width")))).withColumn(
-        "shingle", F.xxhash64(F.slice("window", F.col("offset") + 1, F.col("width")))
+
+
+def place_windows(documents: DataFrame, windows: DataFrame, shingle_words: int) -> DataFrame:
+    """The candidates: each ``start`` in a ``document_key`` at which the window with a ``window_id`` may stand.
+
+    A changed word spoils at most as many shingles as a shingle has words. Any occurrence of a window therefore holds
+    one of its ``changes * width + 1`` rarest shingles, its prefix, and only those are joined. The shingle's offset then
+    fixes where the window would start, and places at which it would not fit into the document are dropped.
+
+    The corpus meets the benchmark's shingles only as a Bloom filter, and is shuffled only where it has a prefix
+    shingle. That holds for a benchmark of any size, and a shingle that is common in both is merely counted.
+    """
+    length, width = F.size("window"), F.col("width")
+    window_shingles = (
+        windows.withColumn("width", F.least(F.floor(length / (F.col("changes") + 1)), F.lit(shingle_words)).cast("int"))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), length - width)))
+        .withColumn("shingle", F.xxhash64(F.slice("window", F.col("offset") + 1, width)))
+        .select("window_id", length.alias("length"), "changes", "width", "offset", "shingle")
     )
-    shingles_by_width = dict(window_shingles.groupBy("width").count().collect())
-    can_broadcast = sum(shingles_by_width.values()) <= MAX_BROADCAST_ROWS
+    shingles_by_width = dict(window_shingles.groupBy("width").agg(F.count_distinct("shingle")).collect())
 
     # One pass over the corpus notes where it has shingles of the benchmark. It yields both rarity and candidates.
-    wanted = window_shingles.select("shingle")
-    (
+    shingles = (
         documents.select(document_key().alias("document_key"), plain_words(F.col("text")).alias("words"))
         .withColumn("width", F.explode(F.lit(sorted(shingles_by_width)).cast("array<int>")))
-        .withColumn("position", F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - F.col("width"), F.lit(0)))))
+        .withColumn("position", F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0)))))
         .select(
             "document_key",
             "position",
             F.size("words").alias("n_words"),
-            F.xxhash64(F.slice("words", F.col("position") + 1, F.col("width"))).alias("shingle"),
+            F.xxhash64(F.slice("words", F.col("position") + 1, width)).alias("shingle"),
         )
-        .join(F.broadcast(wanted) if can_broadcast else wanted, "shingle", "left_semi")
-        .write.parquet(f"{folder}/occurrences")
     )
-    occurrences = spark.read.parquet(f"{folder}/occurrences")
+    in_benchmark = build_key_filter(window_shingles.select("shingle"), sum(shingles_by_width.values()))
+    occurrences = write_scratch(in_benchmark.passing(shingles), "shingle_occurrences")
 
-    rarest_first = Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "offset")
-    prefixes = (
-        window_shingles.join(occurrences.groupBy("shingle").count(), "shingle", "left")
+    rarest_first = Window.partitionBy("window_id").orderBy(F.asc_nulls_first("count"), "offset")
+    prefixes = write_scratch(
+        window_shingles.join(occurrences.groupBy("shingle").count().hint("rebalance"), "shingle", "left")
         .withColumn("rarity_rank", F.row_number().over(rarest_first))
-        .where(F.col("rarity_rank") <= F.col("changes") * F.col("width") + 1)
-        .select("shingle", "window_id", "offset", "length")
+        .where((F.col("rarity_rank") <= F.col("changes") * width + 1) & F.col("count").isNotNull())
+        .select("shingle", "window_id", "offset", "length"),
+        "window_prefixes",
     )
-    contents = windows.select("window_id", "window", "changes", "item_ids")
-    (
-        occurrences.join(F.broadcast(prefixes) if can_broadcast else prefixes, "shingle")
+    n_prefixes = prefixes.count()
+    return (
+        build_key_filter(prefixes.select("shingle"), n_prefixes)
+        .passing(occurrences)
+        .join(F.broadcast(prefixes) if n_prefixes <= MAX_BROADCAST_ROWS else prefixes, "shingle")
         .withColumn("start", F.col("position") - F.col("offset"))
-        .where((length <= F.col("n_words")) & F.col("start").between(0, F.col("n_words") - length))
-        .join(contents, "window_id")
-        .groupBy("document_key")
-        .agg(F.collect_set(F.struct("start", "window", "changes", "item_ids")).alias("candidates"))
-        .write.parquet(f"{folder}/candidates")
+        .where((F.col("length") <= F.col("n_words")) & F.col("start").between(0, F.col("n_words") - F.col("length")))
+        .select("document_key", "start", "window_id")
+        .distinct()
+    )
+
+
+def verify_places(documents: DataFrame, candidates: DataFrame, windows: DataFrame, window_words: int) -> DataFrame:
+    """The candidates that hold word for word, with their ``length``. Only stretches that have any are shuffled."""
+    candidates = candidates.withColumn("stretch", F.floor(F.col("start") / STRETCH_WORDS).cast("int"))
+    texts = documents.select(document_key().alias("document_key"), F.col("text").alias("text"))
+    stretches = (
+        build_key_filter(candidates.select("document_key").distinct())
+        .passing(texts)
+        .select("document_key", plain_words(F.col("text")).alias("words"))
+        .withColumn("stretch", F.explode(F.sequence(F.lit(0), F.floor(F.size("words") / STRETCH_WORDS).cast("int"))))
+        .withColumn("words", F.slice("words", F.col("stretch") * STRETCH_WORDS + 1, STRETCH_WORDS + window_words))
+    )
+    stretches = build_key_filter(candidates.select("document_key", "stretch").distinct()).passing(stretches).distinct()
+
+    passage = F.slice("words", F.col("start") % STRETCH_WORDS + 1, F.size("window"))
+    differences = F.zip_with(passage, "window", lambda found, wanted: ~found.eqNullSafe(wanted))
+    return (
+        candidates.join(windows, "window_id")
+        .join(stretches, ["document_key", "stretch"])
+        .where(F.size(F.array_remove(differences, False)) <= F.col("changes"))
+        .select("document_key", "start", "window_id", F.size("window").alias("length"))
     )
-    return spark.read.parquet(f"{folder}/candidates")
 
 
 def find_contamination(
@@ -209,31 +237,33 @@ def find_contamination(
 
     Returns for every row, repeated ones and null ids included, the row itself as the struct ``document`` (so its
     columns may have any names), ``n_words``, ``hit_positions`` counted from 0, ``item_ids`` as sorted strings, and
-    ``contaminated``. Null and empty texts have no words, so they neither hit nor are hit. Items with one id count as
-    one, and an item without an id hits but is not listed. An empty benchmark hits nothing; no documents give no rows.
+    ``contaminated``. Null and empty texts have no words, so they neither hit nor are hit, and very long ones are
+    searched whole. Items with one id count as one, and an item without an id hits but is not listed. An empty benchmark
+    hits nothing; no documents give no rows.
     """
-    candidates = place_windows(documents, benchmark, window_words, min_containment, shingle_words)
-
-    def occurs(candidate: Column) -> Column:
-        passage = F.slice("words", candidate["start"] + 1, F.size(candidate["window"]))
-        differences = F.zip_with(passage, candidate["window"], lambda found, wanted: ~found.eqNullSafe(wanted))
-        return F.size(F.array_remove(differences, False)) <= candidate["changes"]
-
-    def covered(match: Column) -> Column:
-        return F.sequence(match["start"], match["start"] + F.size(match["window"]) - 1)
-
+    item_windows = write_scratch(cut_windows(benchmark, window_words), "item_windows")
+    changes = F.least(F.floor(F.size("window") * (1 - min_containment) + 1e-9), F.size("window") - 1)
+    windows = item_windows.select("window_id", "window", changes.cast("int").alias("changes")).distinct()
+    windows = write_scratch(windows, "windows")
+    candidates = write_scratch(place_windows(documents, windows, shingle_words), "candidates")
+    matches = write_scratch(verify_places(documents, candidates, windows, window_words), "matches")
+
+    # The ids join last, once for each document and window. Both lists are part of the result, and hold no repeats.
+    covered = F.sequence("start", F.col("start") + F.col("length") - 1)
+    items = matches.select("document_key", "window_id").distinct().join(item_windows, "window_id")
+    findings = (
+        matches.select("document_key", F.explode(covered).alias("position"))
+        .unionByName(items.select("document_key", "item_id"), allowMissingColumns=True)
+        .groupBy("document_key")
+        .agg(F.collect_set("position").alias("hit_positions"), F.collect_set("item_id").alias("item_ids"))
+    )
     n_hit = F.size("hit_positions").cast("long")
     return (
-        documents.select(document_key().alias("document_key"), F.struct("*").alias("document"))
-        .join(candidates, "document_key", "left")
-        # As the output of a generator the words are split once. A plain column could be inlined into every check.
-        .withColumn("words", F.explode(F.array(plain_words(F.col("document.text")))))
-        .withColumn("matches", F.coalesce(F.filter("candidates", occurs), F.array()))
+        join_findings(documents, write_scratch(findings, "contamination"))
         .select(
             "document",
-            F.size("words").cast("long").alias("n_words"),
-            F.sort_array(F.array_distinct(F.flatten(F.transform("matches", covered)))).alias("hit_positions"),
-            F.sort_array(F.array_distinct(F.flatten("matches.item_ids"))).alias("item_ids"),
+            F.regexp_count(F.coalesce("document.text", F.lit("")), F.lit(WORD)).cast("long").alias("n_words"),
+            *[F.sort_array(F.coalesce(name, F.array())).alias(name) for name in ("hit_positions", "item_ids")],
         )
         .withColumn("contaminated", (n_hit > 0) & (n_hit * 100 >= F.col("n_words") * min_hit_percent))
     )

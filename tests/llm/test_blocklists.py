@@ -1,6 +1,7 @@
 """Site rules and benchmark passages, against SQL and on cases worked by hand. All addresses are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from liftgauge.llm import blocklists
 from liftgauge.llm.definitions import BENCHMARK_CONTAMINATION, URL_VERDICTS
@@ -82,3 +83,20 @@ def test_longer_prefixes_find_windows_with_changed_words(spark):
 
     rows = blocklists.find_contamination(documents, benchmark, min_containment=0.8).orderBy("document.doc_id").collect()
     assert [row.contaminated for row in rows] == [len(changed) <= 2 for changed in changes]
+
+
+def test_a_large_templated_benchmark_shuffles_little_of_the_corpus(scattered, monkeypatch):
+    opening = prose(4, 20).split()
+    items = [(no, " ".join([*opening, *(f"w{no}x{place}" for place in range(5))])) for no in range(20_000)]
+    texts = [prose(no, 500) for no in range(10, 210)] + [" ".join(opening * 50)]
+    documents = scattered.createDataFrame([(no, text, None) for no, text in enumerate(texts)], DOCUMENT_COLUMNS)
+    written, write = {}, blocklists.write_scratch
+    monkeypatch.setattr(blocklists, "write_scratch", lambda rows, job: written.setdefault(job, write(rows, job)))
+    monkeypatch.setattr(blocklists, "MAX_BROADCAST_ROWS", 0)
+
+    found = blocklists.find_contamination(documents, scattered.createDataFrame(items, "item_id long, text string"))
+    hits = found.select("document.doc_id", F.size("hit_positions"), F.size("item_ids")).where("contaminated")
+    assert hits.collect() == [(200, 1000, 20_000)]
+    # Of 101,000 words, little more than the copied ones get past the filter, and a place is listed once for all items.
+    assert written["shingle_occurrences"].count() < 1500
+    assert written["candidates"].count() == written["matches"].count() == 50 * 8
