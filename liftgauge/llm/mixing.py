@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from liftgauge.llm.classifiers import learned_quality
 from liftgauge.workspace import MAX_BROADCAST_ROWS, new_run_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -13,12 +14,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 LEAST_QUALITY = 1e-6
 
 
-def prose_quality(text: Column) -> Column:
-    """A cheap quality weight from 0 to 1, which falls steeply with the share of capitals, digits and punctuation."""
-    clutter = F.regexp_count(text, F.lit(r"[\x21-\x60\x7B-\x7E]"))
-    return F.pow(1 - F.try_divide(clutter, F.length(text)), 4)
-
-
 def share_out_budget(sources: DataFrame, budget_share: float, max_epochs: float) -> DataFrame:
     """Add each source's ``target`` in words, given one row per source with its ``weight`` and ``source_size``.
 
@@ -46,35 +41,41 @@ def plan_mix(
     budget_share: float = 1.0,
     max_epochs: int = 3,
     seed: int = 0,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """Decide how many times the mix takes each document.
 
     ``weights`` has the columns ``source`` and ``weight``. The sources share ``budget_share`` of all words by weight,
     none getting more than ``max_epochs`` times its size. A source first gives as many complete epochs as fit its
     target. The rest is an Efraimidis-Spirakis sample: documents line up by an exponential draw divided by their
-    ``quality`` (by default ``prose_quality``), and are taken up to the point nearest to the target.
+    ``quality``, such as ``learned_quality`` (by default all are equal), and are taken up to the point nearest to the
+    target.
 
     No source is sorted in one task. Words are summed over narrow bins of the key, and only the bin in which the target
     falls is sorted. That leaves one cut-off per source, so the texts are not shuffled. Draws are hashes: reruns agree.
 
-    Returns every row, with ``size``, ``source_size``, ``target`` and ``copies`` added, in place of any columns of
-    those names. A null source is a source like any other; one without a positive weight gets nothing, and repeated
-    weights add up. Null and blank texts get no copies. Null qualities count as the lowest. Null ids are allowed. Rows
-    with the same id, text and quality tie, and are taken together. An empty table gives no rows.
+    Returns every row with its ``columns`` (by default all) and with ``size``, ``source_size``, ``target`` and
+    ``copies``, in place of any columns of those names. A null source is a source like any other; one without a positive
+    weight gets nothing, and repeated weights add up. Null and blank texts get no copies, and a very long one is taken
+    whole or not at all. Null qualities count as the lowest. Null ids are allowed. Rows with the same id, text and
+    quality tie, and are taken together. An empty table gives no rows.
     """
     spark = documents.sparkSession
     folder = new_run_folder(spark, "mix")
-    quality = prose_quality(F.col("text")) if quality is None else quality
+    quality = F.lit(1.0) if quality is None else quality
+    row = F.struct(*columns or ["*"])
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2.0**52
     keyed = documents.select(
-        F.struct("*").alias("row"),
+        row.alias("row"),
         # Unlike a bare null, a struct that holds one equals itself in joins.
         F.struct(F.col("source").alias("name")).alias("source"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         (-F.log(uniform) / F.greatest(F.nanvl(quality, F.lit(0.0)), F.lit(LEAST_QUALITY))).alias("key"),
     )
-    keyed.drop("row").write.parquet(f"{folder}/draws")
-    draws = spark.read.parquet(f"{folder}/draws")
+    # Judging a text costs more than storing it, so the rows are kept beside their draws.
+    keyed.write.parquet(f"{folder}/draws")
+    keyed = spark.read.schema(keyed.schema).parquet(f"{folder}/draws")
+    draws = keyed.drop("row")
 
     # The logarithm of a key has a density below 1 whatever the qualities, so of n documents a bin holds under sqrt(n).
     key_bin = F.floor(F.log(F.greatest("key", F.lit(1e-300))) * math.sqrt(draws.count()))
@@ -119,10 +120,11 @@ def plan_mix(
 
     is_sampled = F.coalesce((key_bin < F.col("last_bin")) | (F.col("key") <= F.col("last_key")), F.lit(False))
     added = ["size", "source_size", "target", "copies"]
+    own = [F.col("row")[name].alias(name) for name in columns or documents.columns if name.lower() not in added]
     return (
         keyed.join(plans, "source")
         .withColumn("copies", F.when(F.col("size") > 0, F.col("epochs") + is_sampled.cast("long")).otherwise(0))
-        .select(*[F.col("row")[name].alias(name) for name in documents.columns if name.lower() not in added], *added)
+        .select(*own, *added)
     )
 
 
@@ -139,8 +141,12 @@ def cycling_weights(documents: DataFrame) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, the words taken from it by a mix as large as the corpus, in at most three epochs."""
+    """For every document, the words taken from it by a mix as large as the corpus, in at most three epochs.
+
+    Where a source is sampled, the documents that the quality classifier finds good are the likelier to be taken.
+    """
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "source")
-    return plan_mix(documents, cycling_weights(documents)).select(
+    quality = learned_quality(documents, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return plan_mix(documents, cycling_weights(documents), quality, columns=["doc_id", "source"]).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies"
     )

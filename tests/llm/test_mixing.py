@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftgauge.llm import mixing
-from tests.llm.corpora import read_rows
+from tests.llm.corpora import read_rows, write_corpus
 from tests.support import assert_same_rows
 
 
@@ -70,3 +70,21 @@ def test_reruns_agree_whatever_the_partitioning(spark, scattered, small_dir, mon
     first = mixing.source_mix(spark, small_dir).toArrow()
     monkeypatch.setattr(mixing, "MAX_BROADCAST_ROWS", 0)
     assert_same_rows(mixing.source_mix(scattered, small_dir), first)
+
+
+def test_junk_is_sampled_less_often_than_prose(spark, medium_dir, tmp_path):
+    labels = [(row["doc_id"], row["quality"], 0) for row in read_rows(medium_dir, "labels")]
+    good_ids = {doc_id for doc_id, quality, _ in labels if quality}
+    documents = [(row["doc_id"], row["text"], "b") for row in read_rows(medium_dir)]
+    good = [" ".join(text.split()[:60]) + "." for doc_id, text, _ in documents if doc_id in good_ids][:100]
+    # This junk is made up for the test.
+    kinds = [good, ["spam " * 60] * 100, ["€€€ ÄÄÄ ☃☃☃ " * 20] * 100]
+    planted = [(-1 - no, text, "a") for no, text in enumerate(text for kind in kinds for text in kind)]
+    write_corpus(tmp_path, documents=documents + planted, labels=labels)
+    table = spark.read.parquet(f"{tmp_path}/documents.parquet")
+
+    quality = mixing.learned_quality(table, spark.read.parquet(f"{tmp_path}/labels.parquet"))
+    weights = spark.createDataFrame([("a", 1.0)], ["source", "weight"])
+    plan = mixing.plan_mix(table.where(F.col("source") == "a"), weights, quality, budget_share=0.3)
+    taken = Counter((-1 - row.doc_id) // 100 for row in plan.collect() if row.copies)
+    assert taken[0] > 5 * max(taken[1], taken[2], 1)
