@@ -159,8 +159,8 @@ def find_secrets(
 
     Returns every row, repeated ones and null ids included, with ``secrets`` added in place of any column of that name.
     It lists ``kind``, ``start`` and ``end`` of each whole match, in code points from 0 and without the end, ordered by
-    start and then by kind as listed. Spans of different kinds may overlap. Null and empty texts get an empty list, and
-    an empty table gives no rows. Nothing is shuffled.
+    start and then by kind as listed. Spans of different kinds may overlap. Null and empty texts get an empty list, a
+    very long one is scanned whole, and an empty table gives no rows. Nothing is shuffled.
     """
     ranks = documents.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
     forms = [(kind, re.compile(pattern), group, least) for kind, pattern, group, least in SECRET_FORMS]
