@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftgauge.llm.blocklists import find_contamination
-from liftgauge.llm.classifiers import TOXIC_FROM, fit_toxicity, toxicity
+from liftgauge.llm.classifiers import TOXIC_FROM, fit_toxicity, is_held_out, learned_quality, toxicity
 from liftgauge.llm.duplicates import drop_copies, group_exact_copies, group_near_copies
 from liftgauge.llm.mixing import cycling_weights, mix_documents
 from liftgauge.workspace import new_run_folder
@@ -19,18 +19,18 @@ from liftgauge.workspace import new_run_folder
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the toxicity classifier rejects. It learns from all but the held-out quarter.
 
-    Every row is judged by its text alone, so repeated rows share their fate, and null and empty texts stay.
+    Every row is judged by its text alone, so repeated rows share their fate, and null and empty texts stay. A very
+    long text is judged whole.
     """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
-    model = fit_toxicity(docs.where(~held_out), labels.where(~held_out))
+    model = fit_toxicity(docs.where(~is_held_out()), labels.where(~is_held_out()))
     return docs.where(toxicity(F.col("text"), model) < TOXIC_FROM)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ only in white space, keep the longest, and then that with the smallest id, a null id last.
 
-    One of several repeated rows stays, and one of all the null and blank texts.
+    One of several repeated rows stays, and one of all the null and blank texts. Very long texts are compared whole.
     """
     return drop_copies(docs, group_exact_copies(docs))
 
@@ -38,7 +38,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of near copies, keep the document with the smallest id, a null id last.
 
-    One of several repeated rows stays, and one of all the null and blank texts.
+    One of several repeated rows stays, and one of all the null and blank texts. Very long texts are compared whole.
     """
     return drop_copies(docs, group_near_copies(docs))
 
@@ -46,7 +46,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more is made of benchmark passages.
 
-    Every row is judged by its text alone, so repeated rows share their fate, and null and empty texts stay.
+    Every row is judged by its text alone, so repeated rows share their fate, and null and empty texts stay. A very
+    long text is judged whole.
     """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     return find_contamination(docs, benchmark).where(~F.col("contaminated")).select("document.*")
@@ -55,10 +56,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document once for every epoch in which the mix takes it, with the columns of the mix added.
 
-    Those replace columns of the same names. A null source is a source, texts without words are left out, and repeated
-    rows are taken together.
+    Those replace columns of the same names. Sampling favours what the quality classifier finds good. A null source is a
+    source, texts without words are left out, a very long one is never cut, and repeated rows are taken together.
     """
-    return mix_documents(docs, cycling_weights(docs))
+    quality = learned_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return mix_documents(docs, cycling_weights(docs), quality=quality)
 
 
 STAGES = [
