@@ -16,12 +16,22 @@ from liftgauge.functions.clickstream import (
     utc_date,
 )
 from liftgauge.operators.events import assign_categories, holiday_days
-from liftgauge.operators.sessions import SESSION_GAP_MS, distinct_events, label_sessions, sessionize
-from liftgauge.workspace import MAX_BROADCAST_ROWS, new_output_folder
+from liftgauge.operators.sessions import (
+    SESSION_GAP_MS,
+    distinct_events,
+    gather_by_day,
+    label_sessions,
+    measured_events_by_day,
+)
+from liftgauge.releases import replace_table
+from liftgauge.workspace import MAX_BROADCAST_ROWS, new_output_folder, write_scratch
 
 # The middle of the 0 to 100 scale of search interest stands in for a missing score.
 DEFAULT_TREND_SCORE = 50
 
+# The columns of the event table that the facts are built from.
+FACT_INPUTS = ["event_id", "session_id", "user_id", "timestamp_ms", "event_type", "item_id", "category_id"]
+
 
 def assign_provinces(users: DataFrame, provinces: DataFrame) -> DataFrame:
     """Add a province's columns. The export names none, so the remainder of ``user_id`` picks one in name order.
@@ -89,10 +99,11 @@ def build_signals(events: DataFrame, provinces: DataFrame, holidays: DataFrame,
 def measure_sessions(events: DataFrame) -> DataFrame:
     """Add to stored events what ``sessionize`` adds to raw ones, going by the ``session_id`` they already have.
 
-    Sessions are not cut again, so an event whose time was rewritten stays in its session. As in ``sessionize``,
-    the windows see one row per time slot, and the slot is part of the join key.
+    Sessions are not cut again, so an event whose time was rewritten stays in its session. The windows see one row
+    per time slot. The events are shuffled once, and come gathered by date.
     """
-    events = events.withColumn("slot", F.floor(F.col("timestamp_ms") / SESSION_GAP_MS))
+    slot = F.coalesce(F.floor(F.col("timestamp_ms") / SESSION_GAP_MS), F.lit(0))
+    events = events.select(*FACT_INPUTS, slot.alias("slot"))
     whole_session = Window.partitionBy("user_id", "session_id")
     slots = (
         events.groupBy("user_id", "session_id", "slot")
@@ -101,6 +112,7 @@ def measure_sessions(events: DataFrame) -> DataFrame:
             F.max((F.col("event_type") == PURCHASE).cast("int")).alias("converted"),
             F.max((F.col("event_type") == CART).cast("int")).alias("added_to_cart"),
             F.count_if(F.col("event_type") == VIEW).alias("items_viewed"),
+            F.count("*").alias("rows"),
         )
         .withColumn("first_seen_ms", F.min("start_ms").over(Window.partitionBy("user_id")))
         .withColumns(
@@ -112,7 +124,8 @@ def measure_sessions(events: DataFrame) -> DataFrame:
             }
         )
     )
-    return events.join(slots.hint("merge"), ["user_id", "slot", "session_id"], "left").drop("slot", "start_ms")
+    slots = write_scratch(slots.drop("start_ms"), "slots")
+    return gather_by_day(events, slots, ["user_id", "slot", "session_id"]).drop("slot", "day", "batch_no")
 
 
 def build_facts(events: DataFrame, provinces: DataFrame, holidays: DataFrame, trends: DataFrame) -> DataFrame:
@@ -156,6 +169,13 @@ def build_facts(events: DataFrame, provinces: DataFrame, holidays: DataFrame, tr
     )
 
 
+def facts_by_day(
+    actions: DataFrame, categories: DataFrame, provinces: DataFrame, holidays: DataFrame, trends: DataFrame
+) -> DataFrame:
+    """The facts of raw actions, after one shuffle of the events. Writing them by date takes no other."""
+    return build_facts(assign_categories(measured_events_by_day(actions), categories), provinces, holidays, trends)
+
+
 def build_slot_facts(
     actions: DataFrame, categories: DataFrame, provinces: DataFrame, holidays: DataFrame, trends: DataFrame
 ) -> DataFrame:
@@ -224,7 +244,8 @@ def context_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_facts(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Replace the table ``event_facts``: every event with its arm, session outcome, user tenure and day context.
 
-    The table is partitioned by ``event_date``, so a reader of a few days scans only those.
+    The table is partitioned by ``event_date``, so a reader of a few days scans only those. Until the new table is
+    whole, readers find the old one.
     """
     destination = destination or new_output_folder(spark, "event_facts")
     actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
@@ -233,11 +254,8 @@ def event_facts(spark: SparkSession, data_dir: str, destination: str | None = No
     holidays = spark.read.parquet(f"{data_dir}/holiday_calendar.parquet")
     trends = spark.read.parquet(f"{data_dir}/search_trends.parquet")
 
-    events = assign_categories(sessionize(distinct_events(actions)), categories)
-    facts = build_facts(events, provinces, holidays, trends)
-    writer = facts.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date")
-    writer.saveAsTable("event_facts", format="parquet", path=f"{destination}/event_facts")
-    return spark.table("event_facts").select(*facts.columns)
+    facts = facts_by_day(actions, categories, provinces, holidays, trends)
+    return replace_table(facts, f"{destination}/event_facts", "event_facts", ["event_date"])
 
 
 def point_in_time_trends(spark: SparkSession, data_dir: str) -> DataFrame:

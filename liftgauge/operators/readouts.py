@@ -376,6 +376,24 @@ def guardrail_trend(spark: SparkSession, data_dir: str, window_days: int = 7) ->
     )
 
 
+def user_bitmaps(facts: DataFrame) -> DataFrame:
+    """The users of each ``event_date`` and arm as an exact bitmap: id n is bit n mod 64 of the word n div 64.
+
+    Dense ids take a bit each. Words of one long, unlike pages of kilobytes, keep even scattered ids to a small row.
+    """
+    return facts.groupBy("event_date", "experiment_variant", F.shiftright("user_id", 6).alias("word_no")).agg(
+        F.expr("bit_or(shiftleft(1L, int(user_id & 63)))").alias("bits")
+    )
+
+
+def split_from_bitmaps(bitmaps: DataFrame) -> DataFrame:
+    """The row of ``srm_check`` for whichever dates of ``user_bitmaps`` are given. No fact is read."""
+    words = bitmaps.groupBy("experiment_variant", "word_no").agg(F.bit_count(F.bit_or("bits")).alias("users"))
+    in_arm = {arm: F.when(F.col("experiment_variant") == arm, F.col("users")) for arm in ("control", "treatment")}
+    totals = [F.coalesce(F.sum(users), F.lit(0)).alias(f"observed_{arm}") for arm, users in in_arm.items()]
+    return sample_ratio_test(words.agg(*totals))
+
+
 def measure_split(enrolled: DataFrame) -> DataFrame:
     """The row of ``srm_check``, from any table of facts, or other rows with the enrolled users' ``user_id``."""
     users = enrolled.select("user_id").distinct()

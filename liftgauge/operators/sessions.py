@@ -22,9 +22,11 @@ from liftgauge.functions.clickstream import (
     experiment_variant,
     utc_date,
 )
-from liftgauge.workspace import MAX_BROADCAST_ROWS, new_run_folder
+from liftgauge.operators.key_filters import build_key_filter
+from liftgauge.workspace import MAX_BROADCAST_ROWS, new_run_folder, write_scratch
 
 SESSION_GAP_MS = 30 * MINUTE_MS
+SLOTS_PER_DAY = DAY_MS // SESSION_GAP_MS
 
 # More rows than this from one user in one slot are a burst, which is sorted in several parts.
 BURST_ROWS = 10_000
@@ -146,58 +148,113 @@ def sessionize(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     )
 
 
-def events_by_day(actions: DataFrame) -> DataFrame:
-    """The distinct events with their id and their session's id and start, gathered into batches of one day each.
+def gather_by_day(rows: DataFrame, slots: DataFrame, key: list[str], drop_repeats: bool = False) -> DataFrame:
+    """Give every row the columns of its slot, in the one shuffle that gathers the rows into batches of a day.
 
-    Repeats move no session boundary, so the slots are labelled from just the raw users and times. Each slot then
-    travels with its events, as a row without a time. That way a single shuffle serves to drop the repeats, to hand
-    out the sessions and to write by date. Bursts would overfill a batch; they are joined to their session first, and
-    their distinct events are dealt out over the day's batches.
+    ``slots`` is a stored table with the number of ``rows`` of each ``key``, which starts with ``user_id`` and ``slot``.
+    Each slot travels with its rows and is sorted in among them, so the join takes no shuffle of its own, and nor does
+    a write by date. A batch, named by ``day`` and ``batch_no``, has all of a user's rows of that day, except for
+    bursts. Those would overfill it; they are joined to their slot first, and dealt out over the day's batches.
     """
-    spark = actions.sparkSession
-    scratch = new_run_folder(spark, "slots")
+    day, is_burst = F.floor(F.col("slot") / SLOTS_PER_DAY), F.col("rows") > BURST_ROWS
+    days = slots.groupBy(day.alias("day")).agg(
+        F.ceil(F.sum("rows") / BATCH_ROWS).alias("batches"), F.count_if(is_burst).alias("bursts")
+    )
+    handed_out = [name for name in slots.columns if name not in (*key, "rows")]
+    bursts = slots.where(is_burst).select(*[F.col(name).alias(f"burst_{name}") for name in key], *handed_out)
+    n_days, n_bursts = days.agg(F.count("*"), F.sum("bursts")).first()
+    if n_days + (n_bursts or 0) <= MAX_BROADCAST_ROWS:
+        days, bursts = F.broadcast(days), F.broadcast(bursts)
+
+    in_burst = [F.col(name).eqNullSafe(F.col(f"burst_{name}")) for name in key]
+    rows, columns = rows.withColumn("is_row", F.lit(True)), rows.columns
+    travellers = (
+        (rows.join(bursts, in_burst, "left_anti") if n_bursts else rows)
+        .unionByName(slots.where(~is_burst).drop("rows"), allowMissingColumns=True)
+        .withColumn("spread", F.xxhash64("user_id"))
+    )
+    if n_bursts:
+        burst_rows = rows.join(bursts, in_burst).select(*rows.columns, *handed_out)
+        burst_rows = burst_rows.distinct() if drop_repeats else burst_rows
+        travellers = travellers.unionByName(burst_rows.withColumn("spread", F.xxhash64(*columns)))
+
+    batches = (
+        travellers.withColumn("day", day)
+        .join(days, "day")
+        .select(*rows.columns, *handed_out, "day", F.pmod("spread", "batches").alias("batch_no"))
+        .repartition("day", "batch_no")
+    )
+    own_slot = Window.partitionBy("day", "batch_no", *key)
+    return (
+        (batches.distinct() if drop_repeats else batches)
+        .withColumns({name: F.max(name).over(own_slot) for name in handed_out})
+        .where("is_row")
+        .drop("is_row")
+    )
+
+
+def slotted_actions(actions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The raw rows with their ``slot``, and those slots with their sessions. Repeats change only the ``rows``."""
     rows = (
         actions.withColumnsRenamed(EVENT_NAMES)
         .select(*EVENT_KEY, F.floor(F.col("timestamp_ms") / SESSION_GAP_MS).alias("slot"))
         .where(F.col("user_id").isNotNull() & F.col("timestamp_ms").isNotNull())
     )
-
     spans = rows.groupBy("user_id", "slot").agg(
-        F.min("timestamp_ms").alias("start_ms"), F.max("timestamp_ms").alias("end_ms"), F.count("*").alias("rows")
+        F.min("timestamp_ms").alias("start_ms"),
+        F.max("timestamp_ms").alias("end_ms"),
+        F.count("*").alias("rows"),
+        F.max((F.col("event_type") == PURCHASE).cast("int")).alias("converted"),
+        F.max((F.col("event_type") == CART).cast("int")).alias("added_to_cart"),
     )
-    slots = label_sessions(spans).select("user_id", "slot", "session_start_ms", "rows")
-    slots.write.parquet(scratch)
-    slots = spark.read.schema(slots.schema).parquet(scratch)
+    return rows, label_sessions(spans)
 
-    day, is_burst = F.floor(F.col("slot") / (DAY_MS // SESSION_GAP_MS)), F.col("rows") > BURST_ROWS
-    days = slots.groupBy(day.alias("day")).agg(
-        F.ceil(F.sum("rows") / BATCH_ROWS).alias("batches"), F.count_if(is_burst).alias("bursts")
-    )
-    bursts = slots.where(is_burst).drop("rows")
-    if (days.agg(F.sum(F.col("bursts") + 1)).first()[0] or 0) <= MAX_BROADCAST_ROWS:
-        days, bursts = F.broadcast(days), F.broadcast(bursts)
 
-    calm_rows = (
-        rows.join(bursts, ["user_id", "slot"], "left_anti")
-        .unionByName(slots.where(~is_burst).drop("rows"), allowMissingColumns=True)
-        .withColumn("spread", F.xxhash64("user_id", "slot"))
-    )
-    burst_rows = rows.join(bursts, ["user_id", "slot"]).distinct().withColumn("spread", F.xxhash64(*EVENT_KEY))
-    own_slot = Window.partitionBy("day", "batch_no", "user_id", "slot")
+def events_by_day(actions: DataFrame) -> DataFrame:
+    """The distinct events with their id and their session's id and start, gathered into batches of one day each.
+
+    Repeats move no session boundary, so the slots are labelled from just the raw users and times. A single shuffle then
+    serves to drop the repeats, to hand out the sessions and to write by date.
+    """
+    rows, slots = slotted_actions(actions)
+    slots = write_scratch(slots.select("user_id", "slot", "session_start_ms", "rows"), "slots")
     return (
-        calm_rows.unionByName(burst_rows)
-        .withColumn("day", day)
-        .join(days, "day")
-        .select(*EVENT_KEY, "slot", "session_start_ms", "day", F.pmod("spread", "batches").alias("batch_no"))
-        .repartition("day", "batch_no")
-        .distinct()
-        .withColumn("session_start_ms", F.max("session_start_ms").over(own_slot))
-        .where(F.col("timestamp_ms").isNotNull())
+        gather_by_day(rows, slots, ["user_id", "slot"], drop_repeats=True)
         .select(*EVENT_KEY, "session_start_ms")
         .withColumns({"event_id": event_id(), "session_id": F.concat_ws("_", "user_id", "session_start_ms")})
     )
 
 
+def measured_events_by_day(actions: DataFrame) -> DataFrame:
+    """The rows of ``sessionize`` for raw actions, gathered by day in the single shuffle of ``events_by_day``.
+
+    Of a session's measures, only the number of views depends on repeats. It is counted after the shuffle, where nearly
+    every session lies whole in one batch. Just the views of those that cross midnight or hold a burst are counted
+    beforehand, in a shuffle of their own.
+    """
+    rows, slots = slotted_actions(actions)
+    key, is_view = ["user_id", "slot"], F.col("event_type") == VIEW
+    session, day = Window.partitionBy("user_id", "session_start_ms"), F.floor(F.col("slot") / SLOTS_PER_DAY)
+    is_split = (F.min(day).over(session) < F.max(day).over(session)) | (F.max("rows").over(session) > BURST_ROWS)
+    outcomes = [F.max(name).over(session).alias(name) for name in ("converted", "added_to_cart")]
+    slots = slots.select(*key, "rows", "first_seen_ms", "session_start_ms", *outcomes, is_split.alias("is_split"))
+    slots = write_scratch(slots, "slots")
+
+    split = slots.where("is_split")
+    views = build_key_filter(split.select(key)).passing(rows.where(is_view)).distinct().groupBy(key).count()
+    split = split.join(views, key, "left").withColumn("views", F.sum(F.coalesce("count", F.lit(0))).over(session))
+    split = write_scratch(split.drop("count"), "split_slots")
+    slots = slots.where(~F.col("is_split")).unionByName(split, allowMissingColumns=True).drop("is_split")
+
+    in_batch = Window.partitionBy("day", "batch_no", "user_id", "session_start_ms")
+    return (
+        gather_by_day(rows, slots, key, drop_repeats=True)
+        .withColumn("items_viewed", F.coalesce("views", F.count_if(is_view).over(in_batch)))
+        .drop("slot", "day", "batch_no", "views")
+        .withColumns({"event_id": event_id(), "session_id": F.concat_ws("_", "user_id", "session_start_ms")})
+    )
+
+
 def events_in_stretches(actions: DataFrame, *tie_breakers: Column | str) -> DataFrame:
     """The distinct events, each with a ``stretch``: a part of its user's timeline that one task can sort.
 
