@@ -11,11 +11,14 @@ from liftgauge.functions.statistics import ALPHA
 from liftgauge.operators.effects import plant_effect
 from liftgauge.operators.events import STORED_EVENT_SCHEMA
 from liftgauge.operators.planning import DETECTABLE_LIFT, POWER, plan_from_store
+from liftgauge.plans.assertions import MODEL_KEYS, key_tests, store_failing_rows
+from liftgauge.plans.erasure import erase_users
 from liftgauge.plans.warehouse import (
     catalog_names,
     check_keys,
     ingest,
     publish_models,
+    read_models,
     refresh_from_export,
     refresh_store,
 )
@@ -48,6 +51,13 @@ def parse_arguments(argv: list[str] | None) -> argparse.Namespace:
 
     command = commands.add_parser("test", help="test the models' keys; exits with 1 if a test fails")
     command.add_argument("store")
+    command.add_argument("--key", action="append", metavar="TABLE.COLUMN", help="a key to test instead; repeatable")
+    command.add_argument("--keep-rows", metavar="DIR", help="store the failing rows there, as failing_test_rows")
+
+    command = commands.add_parser("erase", help="remove users from a store and its later loads, and publish again")
+    command.add_argument("store")
+    command.add_argument("user_ids", help="Parquet table whose only column holds the ids")
+    command.add_argument("--name", help="the name under which the store is published")
 
     command = commands.add_parser("refresh", help="the weekly run: load, plan, build and test")
     command.add_argument("data_dir", help="folder of Parquet tables, or an export with a clickstream folder")
@@ -99,11 +109,17 @@ def main(argv: list[str] | None = None) -> int:
         spark.table(catalog_names(spark, arguments.name)["srm_check"]).show(truncate=False)
 
     elif arguments.command == "test":
-        tests = check_keys(spark, arguments.store).collect()
+        keys = dict(key.split(".", 1) for key in arguments.key) if arguments.key else MODEL_KEYS
+        tests = check_keys(spark, arguments.store, keys).collect()
+        if arguments.keep_rows:
+            store_failing_rows(spark, key_tests(keys), arguments.keep_rows, read_models(spark, arguments.store, keys))
         for test in tests:
             print(f"{test.status}: {test.test_name} on {test.model_name}.{test.column_name}, {test.failures} failures")
         return int(any(test.status == "fail" for test in tests))
 
+    elif arguments.command == "erase":
+        erase_users(spark, arguments.store, spark.read.parquet(arguments.user_ids), arguments.name)
+
     elif arguments.command == "refresh":
         data_dir, store = arguments.data_dir, arguments.store
         if not arguments.deliveries and matching_paths(spark, f"{data_dir}/clickstream"):

@@ -1,17 +1,19 @@
 """The jobs that fill and check a store: ingest the sources, build the models, test them, and the weekly run of all.
 
 A store is a folder of Parquet tables. Its raw tables are ``events``, ``categories``, ``provinces``, ``holidays`` and
-``trends``; its models are ``event_facts``, ``significance_report`` and ``guardrail_report``. These and three views
-are published in the catalog. A store takes both CSV files and Parquet deliveries, and a load reads and rewrites only
-the days that it touches. Every step can be run again after a stop.
+``trends``. Its models ``event_facts``, ``significance_report`` and ``guardrail_report`` are written as a release, with
+copies of the small raw tables, and published in the catalog together with three views. A store takes both CSV files and
+Parquet deliveries. Every step can be run again after a stop.
 """
 
 import itertools
 import logging
 import re
+from collections import Counter
+from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -23,13 +25,18 @@ from liftgauge.operators.events import (
     assign_categories,
     fallback_categories,
     flag_context_days,
+    holiday_days,
     load_events,
     prepare_events,
 )
-from liftgauge.operators.models import DEFAULT_TREND_SCORE, build_facts, event_facts, measure_sessions
+from liftgauge.operators.key_filters import build_key_filter
+from liftgauge.operators.models import DEFAULT_TREND_SCORE, FACT_INPUTS, build_facts, facts_by_day, measure_sessions
 from liftgauge.operators.planning import plan_from_store
-from liftgauge.operators.readouts import compare_arms, measure_arms, measure_guardrails, measure_split
-from liftgauge.operators.sessions import SESSION_GAP_MS, distinct_events, sessionize
+from liftgauge.operators.readouts import compare_arms, measure_arms, measure_guardrails, measure_split, user_bitmaps
+from liftgauge.operators.sessions import SESSION_GAP_MS
+from liftgauge.plans.assertions import MODEL_KEYS, find_tables, key_tests, tested_value
+from liftgauge.plans.day_tables import live_folders, read_days
+from liftgauge.plans.deletion_requests import refuse_if_erasing, without_erased_users
 from liftgauge.plans.incremental import (
     SEEN_EVENT_SCHEMA,
     SESSION_LOG_SCHEMA,
@@ -38,6 +45,16 @@ from liftgauge.plans.incremental import (
     merge_into_sessions,
     read_log,
 )
+from liftgauge.releases import (
+    Release,
+    live_release,
+    next_release,
+    point_table,
+    point_view,
+    replace_table,
+    serve_release,
+    table_properties,
+)
 from liftgauge.sources.action_files import parse_integer, parse_lines
 from liftgauge.sources.context_feeds import load_holidays, load_trends
 from liftgauge.streaming.loads import follow_action_files
@@ -55,7 +72,7 @@ WRITE_MODES = {
 
 # The columns that the models need of each raw table.
 RAW_COLUMNS = {
-    "events": ["event_id", "session_id", "user_id", "timestamp_ms", "event_type", "item_id", "category_id"],
+    "events": FACT_INPUTS,
     "provinces": ["province", "income_index"],
     "holidays": ["holiday_date", "english_name"],
     "trends": ["province", "keyword", "trend_score"],
@@ -77,7 +94,22 @@ LAYERS = {
     "checks": ["srm_check"],
 }
 
-# The catalog keeps a lasting view as SQL text. These state ``build_cohorts``, ``build_signals`` and ``measure_split``.
+# The tables of a release that are also served as views, which all switch in the same instant. ``arm_users`` holds the
+# users of each date and arm as bitmaps, and ``event_dates`` the dates that have events.
+SERVED_TABLES = ["event_facts", "significance_report", "guardrail_report", "arm_users", "event_dates"]
+
+# The input table of each raw table that doesn't grow with the traffic.
+CONTEXT_SOURCES = {
+    "categories": "category_tree",
+    "provinces": "province_income",
+    "holidays": "holiday_calendar",
+    "trends": "search_trends",
+}
+
+# Every patch adds files to a date, so it is rebuilt whole after so many.
+MAX_PATCHES = 10
+
+# The catalog keeps a lasting view as SQL text. These are ``build_cohorts``, ``build_signals``, ``split_from_bitmaps``.
 VIEWS = {
     "user_cohorts": """
         select user_id, if(md5(string(user_id)) >= '8', 'treatment', 'control') as experiment_variant,
@@ -96,11 +128,7 @@ VIEWS = {
             trend_score / 100 as trend_score_normalized, income_index as income_index_normalized
         from (
             select province, income_index, explode(dates) as signal_date
-            from (
-                select *, (select collect_set(date_from_unix_date(try_cast(floor(timestamp_ms / {DAY_MS}) as int)))
-                    from {{events}}) as dates
-                from {{provinces}}
-            )
+            from (select *, (select collect_set(event_date) from {{event_dates}}) as dates from {{provinces}})
         )
         left join (select province, keyword, max(trend_score) as best_score from {{trends}} group by all)
             using (province)
@@ -113,18 +141,18 @@ VIEWS = {
         from (
             select *, coalesce(power(observed_control - observed_treatment, 2) / total_observed, 0) as statistic
             from (
-                select count_if(experiment_variant = 'control') as observed_control,
-                    count_if(experiment_variant = 'treatment') as observed_treatment,
-                    nullif(count(*), 0) as total_observed
-                from (select distinct user_id, experiment_variant from {{event_facts}})
+                select coalesce(sum(users) filter (where experiment_variant = 'control'), 0) as observed_control,
+                    coalesce(sum(users) filter (where experiment_variant = 'treatment'), 0) as observed_treatment,
+                    sum(users) as total_observed
+                from (
+                    select experiment_variant, bit_count(bit_or(bits)) as users
+                    from {{arm_users}} group by experiment_variant, word_no
+                )
             )
         )
     """,
 }
 
-# The columns that must be unique and never null.
-MODEL_KEYS = {"event_facts": "event_id", "significance_report": "segment"}
-
 # The two dimension files are ordinary CSV with a header, by which their columns are found.
 CSV_OPTIONS = {"header": True, "enforceSchema": False, "multiLine": True, "escape": '"'}
 CATEGORY_SCHEMA = StructType([StructField("categoryid", LongType()), StructField("parentid", LongType())])
@@ -140,65 +168,108 @@ PROVINCE_SCHEMA = StructType(
 FALLBACK_PROVINCES = (("East", 1.0, 0.25), ("North", 1.0, 0.25), ("South", 1.0, 0.25), ("West", 1.0, 0.25))
 
 
-def update_events(spark: SparkSession, store: str, holidays: DataFrame, key: list[str]) -> None:
-    """Merge the loads that are new to a store into its table ``events``, and repair the sessions that they change.
+def session_days() -> Column:
+    """One row for each day on which a session has events."""
+    return F.explode(F.sequence(F.floor(F.col("start_ms") / DAY_MS), F.floor(F.col("end_ms") / DAY_MS))).alias("day_no")
 
-    Rows whose ``key`` an earlier load brought are skipped. A date is written again if it gains an event, or if one of
-    its sessions now starts earlier. It is rebuilt from the seen events and the session table, never from itself, so a
-    stop while dates are being replaced loses nothing. The ledger ``merges`` is written last.
-    """
-    if matching_paths(spark, f"{store}/events") and not matching_paths(spark, f"{store}/seen_events"):
-        raise ValueError(f"The events in {store} were built whole, and a load would replace them. Use another store.")
-    batch_id = len(finished_writes(spark, f"{store}/merges", "batch_id"))
-    ledger = spark.read.parquet(f"{store}/merges/batch_id={batch_id - 1}").first() if batch_id else None
-    loads = [
-        f"{table}/{column}={number}"
-        for table, column in (("accepted_lines", "batch_id"), ("actions", "load_no"))
-        for number in finished_writes(spark, f"{store}/{table}", column)
-    ]
-    new_loads = [f"{store}/{load}" for load in loads if not ledger or load not in ledger["loads"]]
-    changes = merge_into_sessions(spark.read.schema(ACTION_SCHEMA).parquet(*new_loads), batch_id, store, key)
-    seen = spark.read.schema(SEEN_EVENT_SCHEMA).parquet(f"{store}/seen_events")
 
-    # Categories follow from the list of category ids, so a change to that list changes every date.
-    categories = spark.read.parquet(f"{store}/categories")
-    category_digest = categories.select("categoryid").distinct().agg(F.bit_xor(F.xxhash64("categoryid"))).first()[0]
-    first_stale_batch = batch_id if ledger and ledger["category_digest"] == category_digest else 0
-    session_days = F.sequence(F.floor(F.col("start_ms") / DAY_MS), F.floor(F.col("end_ms") / DAY_MS))
-    stale_days = (
-        changes.where(F.col("change_type") == "delete")
-        .select(F.explode(session_days).alias("day_no"))
-        .unionByName(seen.where(F.col("batch_id") >= first_stale_batch).select("day_no"))
-        .distinct()
-    )
-    # All days beyond the range of dates share the folder of the null date, so they are always written together.
-    is_stale = F.col("day_no").isin([day for (day,) in stale_days.collect()]) | F.col("day_no").try_cast("int").isNull()
+def distinct_days(rows: DataFrame) -> set[int]:
+    """The values of ``day_no``, whose number the calendar bounds."""
+    return {day for (day,) in rows.select("day_no").distinct().collect()}
+
+
+def days_with_stale_flags(session_log: DataFrame, old_holidays: list[int], new_holidays: list[int]) -> set[int]:
+    """The days whose ``context_active`` a new holiday list changes: those of the sessions that start on such a date."""
+    # Day 0 is a Thursday. A weekend has context whether it is a holiday or not.
+    changed = [day for day in set(old_holidays) ^ set(new_holidays) if (day + 3) % 7 < 5]
+    starts_then = F.col("day_no").isin(changed) & (F.col("day_no") == F.floor(F.col("start_ms") / DAY_MS))
+    return distinct_days(current_rows(session_log.where(starts_then), "user_id", "start_ms").select(session_days()))
+
 
+def build_events(seen: DataFrame, session_log: DataFrame, categories: DataFrame, holidays: DataFrame) -> DataFrame:
+    """The rows of the event table for some seen events, given the log of their sessions."""
     # A session is listed once per time slot, which spreads even an endless one over the tasks of the join.
-    session_log = read_log(spark, f"{store}/sessions", SESSION_LOG_SCHEMA).where(is_stale)
     session_slots = F.sequence(F.floor(F.col("start_ms") / SESSION_GAP_MS), F.floor(F.col("end_ms") / SESSION_GAP_MS))
     slots = current_rows(session_log, "user_id", "start_ms").select(
         "user_id", "start_ms", F.explode(session_slots).alias("slot")
     )
-    events = (
-        seen.where(is_stale)
-        .withColumn("slot", F.floor(F.col("timestamp_ms") / SESSION_GAP_MS))
-        .join(slots.hint("merge"), ["user_id", "slot"])
-    )
-    (
+    events = seen.withColumn("slot", F.floor(F.col("timestamp_ms") / SESSION_GAP_MS))
+    events = events.join(slots.hint("merge"), ["user_id", "slot"])
+    return (
         flag_context_days(assign_categories(events, categories), utc_date("start_ms"), holidays)
         .withColumn("event_id", event_id())
         .withColumn("session_id", F.concat_ws("_", "user_id", "start_ms"))
         .withColumn("is_treatment", is_treatment())
         .select(*EVENT_COLUMNS, "inserted_at", utc_date("timestamp_ms").alias("event_date"))
         .hint("rebalance", "event_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if first_stale_batch else "static")
-        .partitionBy("event_date")
-        .parquet(f"{store}/events")
     )
 
-    merged = {"loads": F.lit(loads).cast("array<string>"), "category_digest": F.lit(category_digest).cast("long")}
+
+def update_events(spark: SparkSession, store: str, holidays: DataFrame, key: list[str]) -> None:
+    """Merge the loads that are new to a store into its table ``events``, and repair what they or the context change.
+
+    Rows whose ``key`` an earlier load brought are skipped. A date that gains an event, or has a session that now starts
+    earlier, is patched: only those users' events are built again, and all others are copied without a shuffle. A date
+    whose flags a changed holiday list makes stale is rebuilt whole, from the seen events and the session table. So is
+    every date that a stopped run set out to replace, which ``rewrites`` tells. The ledger ``merges`` is written last.
+    """
+    refuse_if_erasing(spark, store)
+    if matching_paths(spark, f"{store}/events") and not matching_paths(spark, f"{store}/seen_events"):
+        raise ValueError(f"The events in {store} were built whole, and a load would replace them. Use another store.")
+    batch_id = len(finished_writes(spark, f"{store}/merges", "batch_id"))
+    ledger = spark.read.parquet(f"{store}/merges/batch_id={batch_id - 1}").first().asDict() if batch_id else {}
+    loads = [
+        f"{table}/{column}={number}"
+        for table, column in (("accepted_lines", "batch_id"), ("actions", "load_no"))
+        for number in finished_writes(spark, f"{store}/{table}", column)
+    ]
+    new_loads = [f"{store}/{load}" for load in loads if load not in ledger.get("loads", [])]
+    changes = merge_into_sessions(spark.read.schema(ACTION_SCHEMA).parquet(*new_loads), batch_id, store, key)
+    session_log = read_log(spark, f"{store}/sessions", SESSION_LOG_SCHEMA)
+    categories = spark.read.parquet(f"{store}/categories")
+    category_digest = categories.select("categoryid").distinct().agg(F.bit_xor(F.xxhash64("categoryid"))).first()[0]
+    holiday_list = sorted(distinct_days(holiday_days(holidays).select(F.unix_date("holiday_on").alias("day_no"))))
+
+    arrivals = spark.read.schema(SEEN_EVENT_SCHEMA).parquet(f"{store}/seen_events/batch_id={batch_id}")
+    moved = changes.where(F.col("change_type") == "delete").select("user_id", session_days())
+    touched = arrivals.select("user_id", "day_no").unionByName(moved).distinct()
+    all_days = live_folders(spark, f"{store}/seen_events").keys()
+
+    # Categories follow from the list of category ids, so a change to that list changes every date.
+    is_all_stale = "holiday_days" not in ledger or ledger["category_digest"] != category_digest
+    whole_days, patched_days = set(all_days), set()
+    if not is_all_stale:
+        earlier = spark.read.schema("day_no long, batch_id int").parquet(f"{store}/rewrites").distinct().collect()
+        n_rewrites, touched_days = Counter(day for day, _ in earlier), distinct_days(touched)
+        whole_days = days_with_stale_flags(session_log, ledger["holiday_days"], holiday_list)
+        whole_days |= {day for day, batch in earlier if batch == batch_id}
+        whole_days |= {day for day in touched_days if n_rewrites[day] % MAX_PATCHES == 0}
+        # All days beyond the range of dates share the folder of the null date, so they are always written together.
+        whole_days |= {day for day in all_days if not -(2**31) <= day < 2**31}
+        patched_days = touched_days - whole_days
+    stale_days = F.explode(F.lit(sorted(whole_days | patched_days)).cast("array<long>")).alias("day_no")
+    rewrites = spark.range(1, numPartitions=1).select(stale_days)
+    rewrites.write.mode("append").parquet(f"{store}/rewrites/batch_id={batch_id}")
+
+    seen = read_days(spark, f"{store}/seen_events", SEEN_EVENT_SCHEMA, whole_days | patched_days)
+    is_whole, is_patched = (F.col("day_no").isin(list(days)) for days in (whole_days, patched_days))
+    patches = build_key_filter(touched.where(is_patched))
+    seen, session_log = (
+        rows.where(is_whole).unionByName(patches.passing(rows.where(is_patched))) for rows in (seen, session_log)
+    )
+    events = build_events(seen, session_log, categories, holidays)
+    if patched_days:
+        stored = spark.read.schema(STORED_EVENT_SCHEMA).parquet(f"{store}/events")
+        stored = stored.withColumn("day_no", F.unix_date("event_date")).where(is_patched)
+        events = events.unionByName(patches.failing(stored).drop("day_no"))
+    writer = events.write.mode("overwrite").option("partitionOverwriteMode", "static" if is_all_stale else "dynamic")
+    writer.partitionBy("event_date").parquet(f"{store}/events")
+
+    merged = {
+        "loads": F.lit(loads).cast("array<string>"),
+        "category_digest": F.lit(category_digest).cast("long"),
+        "holiday_days": F.lit(holiday_list).cast("array<int>"),
+    }
     writer = spark.range(1, numPartitions=1).withColumns(merged).drop("id").write.options(**MARK_SUCCESS)
     writer.mode("overwrite").parquet(f"{store}/merges/batch_id={batch_id}")
 
@@ -219,6 +290,7 @@ def ingest(
     unreadable lines are added to the table ``quarantine``. An event whose id is stored already is skipped, unless
     ``keep_retries`` is set and it has another order id.
     """
+    refuse_if_erasing(spark, store)
     categories = fallback_categories(spark)
     if matching_paths(spark, f"{input_dir}/category_tree.csv"):
         text = spark.read.csv(f"{input_dir}/category_tree.csv", **CSV_OPTIONS)
@@ -252,30 +324,91 @@ def ingest(
     return reduce(DataFrame.unionByName, sizes)
 
 
-def catalog_names(spark: SparkSession, store_name: str | None) -> dict[str, str]:
-    """The full name of each of a store's tables and views.
+def name_prefix(spark: SparkSession, store_name: str | None, layer: str) -> str:
+    """How the catalog names in one layer of a store begin.
 
     A named store has a schema per layer, as in ``shop_marts.event_facts``. An unnamed one uses the current database,
-    where the names of its raw tables start with ``raw_``.
+    where all names but those of the models start with their layer, as in ``raw_events``.
     """
     if store_name is not None and not re.fullmatch(r"\w+", store_name, re.ASCII):
         raise ValueError(f"A store's name may hold only letters, digits and underscores, unlike {store_name!r}.")
-    database = spark.catalog.currentDatabase()
-    return {
-        name: f"{store_name}_{layer}.{name}" if store_name else f"{database}.{'raw_' if layer == 'raw' else ''}{name}"
-        for layer, names in LAYERS.items()
-        for name in names
-    }
+    if store_name:
+        return f"{store_name}_{layer}."
+    return f"{spark.catalog.currentDatabase()}." + ("" if layer in ("staging", "marts", "checks") else f"{layer}_")
 
 
-def publish_models(
-    spark: SparkSession, store: str, raw_paths: dict[str, str] | None = None, store_name: str | None = None
-) -> DataFrame:
-    """Build the six models from the raw tables, publish all under ``catalog_names``, and return the models' sizes.
+def catalog_names(spark: SparkSession, store_name: str | None) -> dict[str, str]:
+    """The full name of each of a store's raw tables and models."""
+    return {name: name_prefix(spark, store_name, layer) + name for layer, names in LAYERS.items() for name in names}
+
+
+def serving_names(spark: SparkSession, store_name: str | None) -> dict[str, str]:
+    """The full name of each view that a dashboard should read, as in ``shop_serving.event_facts``."""
+    return {name: name_prefix(spark, store_name, "serving") + name for name in SERVED_TABLES}
+
+
+def switch_catalog(release: Release, store_name: str | None) -> None:
+    """Point a store's names at a release: first all the serving views at once, then the tables one by one."""
+    spark, names = release.spark, catalog_names(release.spark, store_name)
+    for layer in (*LAYERS, "serving", "releases"):
+        spark.sql(f"create database if not exists {name_prefix(spark, store_name, layer).split('.')[0]}")
+    views = {name: view for name, view in serving_names(spark, store_name).items() if name in release.tables}
+    serve_release(release, name_prefix(spark, store_name, "releases"), views)
+    # The facts come last, so that their location tells whether the switch was finished.
+    for name in sorted(release.tables.keys() & names.keys(), key=lambda name: name == "event_facts"):
+        point_table(spark, names[name], release.path(name), release.tables[name].schema)
+
+
+def stage_release(facts: DataFrame, store: str, store_name: str | None = None) -> Release:
+    """Write facts that come gathered by date, and all that is derived from the stored ones. Readers see none of it yet.
 
-    ``raw_paths`` points at raw tables that lie elsewhere, such as an event table with a planted effect.
+    If the last run stopped while it was switching the catalog, that switch is finished first.
     """
-    names = catalog_names(spark, store_name)
+    spark = facts.sparkSession
+    live = live_release(spark, f"{store}/releases")
+    published = table_properties(spark, catalog_names(spark, store_name)["event_facts"]).get("switched_to")
+    if live and published != live.path("event_facts"):
+        switch_catalog(live, store_name)
+
+    release = next_release(spark, f"{store}/releases")
+    facts = release.write("event_facts", facts, ["event_date"], watch=[MODEL_KEYS["event_facts"]])
+    release.write("significance_report", compare_arms(measure_arms(facts)), watch=[MODEL_KEYS["significance_report"]])
+    release.write("guardrail_report", measure_guardrails(facts))
+    release.write("arm_users", user_bitmaps(facts))
+    return release
+
+
+def publish_release(release: Release, store_name: str | None = None) -> None:
+    """Make a staged release the live one. Reads that have begun finish on the one before."""
+    release.commit()
+    switch_catalog(release, store_name)
+
+
+def read_context(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The standing categories, provinces, holidays and trends, by the names of their raw tables."""
+    return {name: spark.read.parquet(f"{data_dir}/{source}.parquet") for name, source in CONTEXT_SOURCES.items()}
+
+
+def rebuild_marts(actions: DataFrame, data_dir: str, store: str, store_name: str | None = None) -> None:
+    """Publish the facts and reports of raw actions as a store's next release, while the last one is being read."""
+    actions = without_erased_users(actions, "visitorid", store)
+    facts = facts_by_day(actions, **read_context(actions.sparkSession, data_dir))
+    publish_release(stage_release(facts, store, store_name), store_name)
+
+
+def list_dates(spark: SparkSession, events: DataFrame, path: str) -> DataFrame:
+    """Each ``event_date`` of a stored event table. If it is stored by date, its folders' names tell without a scan."""
+    folders = [folder.rsplit("=", 1)[1] for folder in matching_paths(spark, f"{path}/event_date=*")]
+    if not folders:
+        return events.select(utc_date("timestamp_ms").alias("event_date")).dropna().distinct()
+    names = spark.range(1, numPartitions=1).select(F.explode(F.lit(folders)).alias("name"))
+    return names.select(F.col("name").try_cast("date").alias("event_date")).dropna()
+
+
+def republish(
+    spark: SparkSession, store: str, raw_paths: dict[str, str] | None = None, store_name: str | None = None
+) -> None:
+    """Build the next release from a store's raw tables, and publish it with those tables and the views."""
     paths = {name: (raw_paths or {}).get(name, f"{store}/{name}") for name in LAYERS["raw"]}
     raw = {}
     for name, path in paths.items():
@@ -288,29 +421,31 @@ def publish_models(
         if missing := [column for column in RAW_COLUMNS.get(name, []) if column not in raw[name].columns]:
             raise ValueError(f"The raw table {name} at {path} lacks the columns {', '.join(missing)}.")
 
-    for database in {name.split(".")[0] for name in names.values()}:
-        spark.sql(f"create database if not exists {database}")
-    for name, table in raw.items():
-        # Only the entry of an external table is dropped, as that leaves its files alone.
-        if spark.catalog.tableExists(names[name]) and spark.catalog.getTable(names[name]).tableType == "EXTERNAL":
-            spark.sql(f"drop table {names[name]}")
-        has_days = bool(matching_paths(spark, f"{paths[name]}/event_date=*"))
-        location = matching_paths(spark, paths[name])[0]
-        spark.catalog.createTable(names[name], location, "parquet", schema=None if has_days else table.schema)
-        if has_days:
-            spark.catalog.recoverPartitions(names[name])
-
-    facts = build_facts(measure_sessions(raw["events"]), raw["provinces"], raw["holidays"], raw["trends"])
-    writer = facts.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date")
-    writer.saveAsTable(names["event_facts"], format="parquet", path=f"{store}/event_facts")
-    facts = spark.table(names["event_facts"])
-
-    reports = {"significance_report": compare_arms(measure_arms(facts)), "guardrail_report": measure_guardrails(facts)}
-    for name, report in reports.items():
-        report.write.mode("overwrite").saveAsTable(names[name], format="parquet", path=f"{store}/{name}")
+    events = raw.pop("events")
+    facts = build_facts(measure_sessions(events), raw["provinces"], raw["holidays"], raw["trends"])
+    release = stage_release(facts, store, store_name)
+    # A load replaces the small raw tables in place, so readers are given the copies that these facts were built from.
+    for name, table in (raw | {"event_dates": list_dates(spark, events, paths["events"])}).items():
+        release.write(name, table)
+    publish_release(release, store_name)
+
+    names = serving_names(spark, store_name) | catalog_names(spark, store_name)
+    point_table(spark, names["events"], matching_paths(spark, paths["events"])[0], events.schema)
     for name, statement in VIEWS.items():
-        spark.sql(f"create or replace view {names[name]} as {statement.format(**names)}")
+        point_view(spark, names[name], statement.format(**names))
+
+
+def publish_models(
+    spark: SparkSession, store: str, raw_paths: dict[str, str] | None = None, store_name: str | None = None
+) -> DataFrame:
+    """Build the six models from the raw tables, publish all under ``catalog_names``, and return the models' sizes.
 
+    ``raw_paths`` points at raw tables that lie elsewhere, such as an event table with a planted effect. A build that
+    fails leaves the last release in place.
+    """
+    refuse_if_erasing(spark, store)
+    republish(spark, store, raw_paths, store_name)
+    names = catalog_names(spark, store_name)
     sizes = [
         spark.table(names[name]).agg(
             F.lit(name).alias("model_name"),
@@ -326,25 +461,14 @@ def publish_models(
 def build_models(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Store the event table, then build and publish the models from it and the standing context tables."""
     destination = destination or new_output_folder(spark, "build_models")
-    context_paths = {
-        "categories": f"{data_dir}/category_tree.parquet",
-        "provinces": f"{data_dir}/province_income.parquet",
-        "holidays": f"{data_dir}/holiday_calendar.parquet",
-        "trends": f"{data_dir}/search_trends.parquet",
-    }
+    context_paths = {name: f"{data_dir}/{source}.parquet" for name, source in CONTEXT_SOURCES.items()}
     load_events(spark, data_dir, destination)
     return publish_models(spark, destination, context_paths)
 
 
 def build_store(spark: SparkSession, actions: DataFrame, data_dir: str, store: str, store_name: str) -> None:
     """Replace a named store as a whole: its events from these actions, copies of the context tables, and the models."""
-    sources = {
-        "categories": "category_tree",
-        "provinces": "province_income",
-        "holidays": "holiday_calendar",
-        "trends": "search_trends",
-    }
-    context = {name: spark.read.parquet(f"{data_dir}/{source}.parquet") for name, source in sources.items()}
+    actions, context = without_erased_users(actions, "visitorid", store), read_context(spark, data_dir)
     for name, table in context.items():
         table.write.mode("overwrite").parquet(f"{store}/{name}")
     (
@@ -397,18 +521,13 @@ def readout_changes(spark: SparkSession, data_dir: str, destination: str | None
     """
     destination = destination or new_output_folder(spark, "readout_changes")
     actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
-    categories = spark.read.parquet(f"{data_dir}/category_tree.parquet")
-    provinces = spark.read.parquet(f"{data_dir}/province_income.parquet")
-    holidays = spark.read.parquet(f"{data_dir}/holiday_calendar.parquet")
-    trends = spark.read.parquet(f"{data_dir}/search_trends.parquet")
+    context = read_context(spark, data_dir)
 
     earlier = actions.where(F.col("delivered_on") < actions.agg(F.max("delivered_on")).first()[0])
     figures = []
     for side, deliveries in (("previous", earlier), ("current", actions)):
-        events = assign_categories(sessionize(distinct_events(deliveries)), categories)
-        facts = build_facts(events, provinces, holidays, trends)
-        writer = facts.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date")
-        writer.parquet(f"{destination}/{side}_facts")
+        facts = facts_by_day(deliveries, **context)
+        facts.write.mode("overwrite").partitionBy("event_date").parquet(f"{destination}/{side}_facts")
         facts = spark.read.schema(facts.schema).parquet(f"{destination}/{side}_facts")
 
         readouts = [
@@ -439,30 +558,43 @@ def readout_changes(spark: SparkSession, data_dir: str, destination: str | None
     )
 
 
+def read_models(spark: SparkSession, store: str, models: Iterable[str]) -> dict[str, DataFrame]:
+    """Some tables of a store: those of its live release, or else the folders of their names."""
+    live = live_release(spark, f"{store}/releases")
+    return {
+        name: live.read(name) if live and name in live.tables else spark.read.parquet(f"{store}/{name}")
+        for name in models
+    }
+
+
 def check_keys(spark: SparkSession, store: str, keys: dict[str, str] = MODEL_KEYS) -> DataFrame:
-    """Test that each stored model's key, a text column, is unique and never null, with one row per test.
+    """Test that each stored model's key, of any type, is unique and never null, with one row per test.
 
-    The failures are the values that occur more than once, and the rows without a value.
+    The failures are the values that occur more than once, and the rows without a value. Those rows were counted while
+    the model was written, if it is a release's. ``failing_rows`` lists the rows themselves.
     """
+    live = live_release(spark, f"{store}/releases")
+    tables = find_tables(spark, key_tests(keys), read_models(spark, store, keys))
     outcomes = []
     for model, key in keys.items():
-        has_value = F.col(key).isNotNull()
+        values = tables[model].select(tested_value(tables[model], key).alias("value"))
+        stored = live and live.tables.get(model)
+        if stored and key in stored.null_counts:
+            n_rows, n_nulls = stored.row_count, stored.null_counts[key]
+        else:
+            n_rows, n_nulls = values.agg(F.count("*"), F.count_if(F.col("value").isNull())).first()
+        repeated = values.where(F.col("value").isNotNull()).groupBy("value").count().where(F.col("count") > 1)
         outcomes.append(
-            spark.read.schema(f"{key} string")
-            .parquet(f"{store}/{model}")
-            .groupBy(key)
-            .agg(F.count("*").alias("copies"))
-            .agg(
+            repeated.agg(
                 F.lit(model).alias("model_name"),
                 F.lit(key).alias("column_name"),
-                F.sum("copies").alias("rows_checked"),
-                F.count_if(has_value & (F.col("copies") > 1)).alias("unique"),
-                F.sum(F.when(~has_value, F.col("copies"))).alias("not_null"),
+                F.lit(n_rows).cast("long").alias("rows_checked"),
+                F.count("*").alias("unique"),
+                F.lit(n_nulls).cast("long").alias("not_null"),
             )
         )
     return (
         reduce(DataFrame.unionByName, outcomes)
-        .fillna(0)
         .unpivot(["model_name", "column_name", "rows_checked"], ["unique", "not_null"], "test_name", "failures")
         .withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
         .select("model_name", "column_name", "test_name", "rows_checked", "failures", "status")
@@ -470,24 +602,19 @@ def check_keys(spark: SparkSession, store: str, keys: dict[str, str] = MODEL_KEY
 
 
 def check_models(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Build the two models that have declared keys, and test those keys."""
+    """Build the facts and the reports, and test their declared keys."""
     destination = destination or new_output_folder(spark, "check_models")
-    facts = event_facts(spark, data_dir, destination)
-    compare_arms(measure_arms(facts)).write.mode("overwrite").saveAsTable(
-        "significance_report", format="parquet", path=f"{destination}/significance_report"
-    )
+    rebuild_marts(spark.read.parquet(f"{data_dir}/shop_actions.parquet"), data_dir, destination, "tested")
     return check_keys(spark, destination)
 
 
-def report_on_store(spark: SparkSession, store: str, store_name: str | None = None) -> DataFrame:
-    """The end of every weekly run: size the test, rebuild and test the models, and publish the ``weekly_report``.
+def close_week(spark: SparkSession, store: str, store_name: str | None = None) -> DataFrame:
+    """Size the test, test the published models, and publish the ``weekly_report``.
 
-    The models are rebuilt whole, since new holidays or trends can change any fact. Neither too few users nor a failed
-    test withholds the report; the columns ``ready`` and ``failed_tests`` tell its readers.
+    Neither too few users nor a failed test withholds it; the columns ``ready`` and ``failed_tests`` tell its readers.
     """
     names = catalog_names(spark, store_name)
     required_users = plan_from_store(spark, store).first()["users_total"]
-    publish_models(spark, store, store_name=store_name)
     split = spark.table(names["srm_check"]).first()
     if split["srm_status"] != SRM_PASS:
         logger.warning("%s: %s against %s users.", split["srm_status"], *split[:2])
@@ -497,11 +624,22 @@ def report_on_store(spark: SparkSession, store: str, store_name: str | None = No
         logger.warning("The test %s failed on %s.%s.", test["test_name"], test["model_name"], test["column_name"])
 
     verdict = {"ready": F.lit(ready), "failed_tests": F.lit(len(failed_tests))}
-    report_name = names["significance_report"].replace(".significance_report", ".weekly_report")
-    spark.table(names["significance_report"]).withColumns(verdict).write.mode("overwrite").saveAsTable(
-        report_name, format="parquet", path=f"{store}/weekly_report"
-    )
-    return spark.table(report_name)
+    report = spark.table(names["significance_report"]).withColumns(verdict)
+    return replace_table(report, f"{store}/weekly_report", f"{name_prefix(spark, store_name, 'marts')}weekly_report")
+
+
+def report_on_store(spark: SparkSession, store: str, store_name: str | None = None) -> DataFrame:
+    """The end of every weekly run. The models are rebuilt whole, since new holidays or trends can change any fact."""
+    refuse_if_erasing(spark, store)
+    republish(spark, store, store_name=store_name)
+    return close_week(spark, store, store_name)
+
+
+def load_deliveries(deliveries: DataFrame, store: str, holidays: DataFrame) -> None:
+    """Store the rows of Parquet deliveries that are new and of no erased user, and update the events."""
+    rows = without_erased_users(deliveries.select(*ACTION_SCHEMA.names), "visitorid", store)
+    append_new_rows(rows, f"{store}/actions", ACTION_SCHEMA.names)
+    update_events(deliveries.sparkSession, store, holidays, EVENT_KEY)
 
 
 def refresh_store(
@@ -511,8 +649,7 @@ def refresh_store(
 
     Rows that are stored already are skipped, so a delivery may be sent again, whole or in part.
     """
-    append_new_rows(deliveries.select(*ACTION_SCHEMA.names), f"{store}/actions", ACTION_SCHEMA.names)
-
+    refuse_if_erasing(spark, store)
     categories = spark.read.parquet(f"{data_dir}/category_tree.parquet")
     if categories.isEmpty():
         categories = fallback_categories(spark)
@@ -521,7 +658,7 @@ def refresh_store(
     holidays = load_holidays(spark, data_dir, store)
     load_trends(spark, data_dir, store)
 
-    update_events(spark, store, holidays, EVENT_KEY)
+    load_deliveries(deliveries, store, holidays)
     return report_on_store(spark, store, store_name)
 
 

@@ -19,6 +19,7 @@ from liftgauge.functions.clickstream import (
 )
 from liftgauge.functions.statistics import sample_ratio_test
 from liftgauge.operators.events import flag_context_days
+from liftgauge.operators.key_filters import build_key_filter
 from liftgauge.operators.models import assign_provinces
 from liftgauge.operators.rankings import POPULARITY_DAYS
 from liftgauge.plans.incremental import (
@@ -46,7 +47,7 @@ def follow_sample_ratio(spark: SparkSession, landing: str, provinces: DataFrame,
         users = actions.groupBy(F.col("visitorid").alias("user_id")).agg(F.min("delivered_on").alias("delivered_on"))
         if batch_id > 0:
             enrolled = spark.read.parquet(f"{destination}/enrolled").where(F.col("batch_id") < batch_id)
-            users = users.join(enrolled, "user_id", "left_anti")
+            users = users.join(build_key_filter(users.select("user_id")).passing(enrolled), "user_id", "left_anti")
         users = assign_provinces(users, provinces).select("user_id", "delivered_on")
         users.write.mode("overwrite").parquet(f"{destination}/enrolled/batch_id={batch_id}")
 
@@ -226,10 +227,12 @@ def follow_abandoned_carts(spark: SparkSession, landing: str, destination: str)
 
     A cart is listed as soon as it arrives without such a purchase, and withdrawn if one arrives later. Within a
     30-minute slot, carts are cleared up to the slot's last purchase, and from 30 minutes before the next slot's
-    first. Only those two times are kept, so carts and purchases are never paired up.
+    first. Only those two times are kept, so carts and purchases are never paired up. A batch takes from both stored
+    tables only the slots of its own users and items, however old its rows are.
     """
     cart, slot = ["user_id", "item_id", "cart_ms"], ["user_id", "item_id", "slot"]
     widest = [F.max("until_ms").alias("until_ms"), F.min("from_ms").alias("from_ms")]
+    cart_slot = F.floor(F.col("cart_ms") / CART_PATIENCE_MS)
 
     def update_carts(actions: DataFrame, batch_id: int) -> None:
         own_slot = F.floor(F.col("timestamp_ms") / CART_PATIENCE_MS)
@@ -241,29 +244,27 @@ def follow_abandoned_carts(spark: SparkSession, landing: str, destination: str)
             .groupBy(*slot)
             .agg(*widest)
         )
-        cleared.write.mode("overwrite").parquet(f"{destination}/cleared_times/batch_id={batch_id}")
-
-        reach_ms = actions.agg(F.min("timestamp_ms") - CART_PATIENCE_MS).first()[0]
         carts = actions.where(F.col("event_type") == CART).select(
             "user_id", "item_id", F.col("timestamp_ms").alias("cart_ms"), F.lit(False).alias("is_listed")
         )
         if batch_id > 0:
             compact_log(spark, f"{destination}/abandoned_carts", batch_id, *cart)
-            log = read_log(spark, f"{destination}/abandoned_carts", before_batch=batch_id)
-            listed = current_rows(log.where(F.col("cart_ms") >= reach_ms), *cart)
+            compact_log(spark, f"{destination}/cleared_times", batch_id, *slot)
+            touched = build_key_filter(cleared.select(slot).union(carts.select("user_id", "item_id", cart_slot)))
+            log = read_log(spark, f"{destination}/abandoned_carts", before_batch=batch_id).withColumn("slot", cart_slot)
+            listed = current_rows(touched.passing(log), *cart)
             carts = carts.unionByName(listed.select(*cart, F.lit(True).alias("is_listed")))
+            earlier = touched.passing(read_log(spark, f"{destination}/cleared_times", before_batch=batch_id))
+            cleared = cleared.unionByName(earlier.select(cleared.columns)).groupBy(*slot).agg(*widest)
 
-        cleared = (
-            spark.read.parquet(f"{destination}/cleared_times")
-            .where((F.col("until_ms") >= reach_ms) | (F.col("from_ms") >= reach_ms))
-            .groupBy(*slot)
-            .agg(*widest)
-        )
+        folder = f"{destination}/cleared_times/batch_id={batch_id}"
+        cleared.withColumn("change_type", F.lit("update")).write.mode("overwrite").parquet(folder)
+        cleared = spark.read.schema(cleared.schema).parquet(folder)
         is_cleared = ((F.col("cart_ms") <= F.col("until_ms")) | (F.col("cart_ms") >= F.col("from_ms"))).eqNullSafe(True)
         changes = (
             carts.groupBy(*cart)
             .agg(F.bool_or("is_listed").alias("is_listed"))
-            .withColumn("slot", F.floor(F.col("cart_ms") / CART_PATIENCE_MS))
+            .withColumn("slot", cart_slot)
             .join(cleared, slot, "left")
             .where(F.col("is_listed") == is_cleared)
             .select(

@@ -1,7 +1,7 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.samples import awkward_tables, worked_tables
 from tests.support import write_tables
@@ -69,3 +69,28 @@ def worked_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def cluster_like(spark):
+    """A session that, as with large tables, neither broadcasts of its own accord nor merges partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    return session
+
+
+@pytest.fixture
+def stop_before_writing(monkeypatch):
+    """Make the first write to a path with a given ending fail, as if the job had been stopped there."""
+    write, endings = DataFrameWriter.parquet, []
+
+    def write_or_stop(writer, path):
+        if path.endswith(tuple(endings)):
+            endings.clear()
+            raise RuntimeError("stopped for the test")
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_or_stop)
+    return endings.append

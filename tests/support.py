@@ -91,3 +91,19 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             else:
                 same = got == wanted
             assert same, f"{name}: {actual.slice(row_no, 1).to_pylist()} != {expected.slice(row_no, 1).to_pylist()}"
+
+
+def shuffled_rows(result: DataFrame) -> list[int]:
+    """Run a query, and list how many rows each of its shuffles wrote."""
+    result.collect()
+    sizes, nodes = [], [result._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            sizes.append(node.metrics().apply("shuffleRecordsWritten").value())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(number) for number in range(node.children().size())]
+    return sizes

@@ -6,7 +6,6 @@ from pathlib import Path
 
 import pyarrow.compute as pc
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from liftgauge.__main__ import main
@@ -41,21 +40,6 @@ UNFINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 HEADER = "timestamp,visitorid,event,itemid,transactionid"
 
 
-@pytest.fixture
-def stop_before_writing(monkeypatch):
-    """Make the first write to a path with a given ending fail, as if the job had been stopped there."""
-    write, endings = DataFrameWriter.parquet, []
-
-    def write_or_stop(writer, path):
-        if path.endswith(tuple(endings)):
-            endings.clear()
-            raise RuntimeError("stopped for the test")
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", write_or_stop)
-    return endings.append
-
-
 def test_commands_take_an_export_to_tested_models(spark, worked_dir, tmp_path, capsys):
     export, store = tmp_path / "export", str(tmp_path / "store")
     (export / "clickstream").mkdir(parents=True)
