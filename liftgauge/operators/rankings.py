@@ -18,7 +18,7 @@ from liftgauge.functions.clickstream import (
 from liftgauge.operators.events import assign_categories, holiday_days
 from liftgauge.operators.models import DEFAULT_TREND_SCORE, assign_provinces, trend_scores
 from liftgauge.operators.sessions import SESSION_GAP_MS, distinct_events, events_in_stretches
-from liftgauge.workspace import MAX_BROADCAST_ROWS, new_output_folder, new_run_folder
+from liftgauge.workspace import MAX_BROADCAST_ROWS, new_output_folder, new_run_folder, write_scratch
 
 LIST_LENGTH = 10
 POPULARITY_DAYS = 30
@@ -421,22 +421,15 @@ def recommender_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bought_together(spark: SparkSession, data_dir: str, list_length: int = LIST_LENGTH) -> DataFrame:
-    """For the cart page: each item's most frequent partners in the same order, with their confidence and lift.
+def best_partners(lines: DataFrame, order: list[str], n_partners: int) -> DataFrame:
+    """Each ``item_id`` of some order lines with its first partners by ``pair_orders`` and id, itself among them.
 
     A robot's order may hold much of the catalogue, so orders are not expanded into all their pairs. Ties go to the
     smaller id, and so a partner met only once can be listed only if it is among the first ids of that order. One met
     more often is in several orders, and in one of them that isn't the item's largest. So an item is paired only with
     the first ids of its orders and with the recurring items of all but its largest, which is looked up afterwards.
     """
-    scratch = new_run_folder(spark, "bought_together")
-    actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet").withColumnsRenamed(EVENT_NAMES)
-
-    order = ["user_id", "transaction_id"]
-    purchases = actions.where((F.col("event_type") == PURCHASE) & F.col("transaction_id").isNotNull())
-    purchases.select(*order, "item_id").distinct().write.parquet(f"{scratch}/lines")
-    lines = spark.read.parquet(f"{scratch}/lines")
-
+    spark, scratch = lines.sparkSession, new_run_folder(lines.sparkSession, "best_partners")
     sizes = lines.groupBy(*order).agg(F.count("*").alias("size"))
     (
         lines.join(sizes.hint("rebalance"), order)
@@ -449,14 +442,13 @@ def bought_together(spark: SparkSession, data_dir: str, list_length: int = LIST_
 
     offers = lines.withColumnRenamed("item_id", "partner_id")
     place = F.row_number().over(Window.partitionBy(*order).orderBy("partner_id"))
-    first_ids = offers.withColumn("place", place).where(F.col("place") <= list_length + 1)
+    first_ids = offers.withColumn("place", place).where(F.col("place") <= n_partners)
     recurring = offers.join(partners.where(F.col("partner_orders") > 1), "partner_id", "left_semi")
     lesser_lines = lines.join(items, "item_id").where(F.struct(*order) != F.col("largest"))
     meetings = (
         lesser_lines.join(recurring, order)
         .select("item_id", "partner_id", F.lit(1).alias("orders"))
         .unionByName(lines.join(first_ids, order).select("item_id", "partner_id", F.lit(0).alias("orders")))
-        .where(F.col("item_id") != F.col("partner_id"))
     )
 
     in_largest = offers.select(F.struct(*order).alias("largest"), "partner_id", F.lit(1).alias("in_largest"))
@@ -468,9 +460,47 @@ def bought_together(spark: SparkSession, data_dir: str, list_length: int = LIST_
         .join(in_largest, ["largest", "partner_id"], "left")
         .withColumn("pair_orders", F.greatest(F.col("orders") + F.coalesce("in_largest", F.lit(0)), F.lit(1)))
         .withColumn("partner_rank", F.row_number().over(best_first))
-        .where(F.col("partner_rank") <= list_length)
+        .where(F.col("partner_rank") <= n_partners)
         .join(partners, "partner_id")
+        .select("item_id", "partner_id", "pair_orders", "item_orders", "partner_orders")
+    )
+
+
+def bought_together(spark: SparkSession, data_dir: str, list_length: int = LIST_LENGTH) -> DataFrame:
+    """For the cart page: each item's most frequent partners in the same order, with their confidence and lift.
+
+    Items that are in just the same orders, as those of a large order that was retried, have the same counts. They form
+    a group, known by two hashes of those orders, and only its smallest item is paired up. A list needs no more than the
+    first ids of each group, and one place to spare for the item itself.
+    """
+    actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet").withColumnsRenamed(EVENT_NAMES)
+    order = ["user_id", "transaction_id"]
+    purchases = actions.where((F.col("event_type") == PURCHASE) & F.col("transaction_id").isNotNull())
+    lines = write_scratch(purchases.select(*order, "item_id").distinct(), "order_lines")
+
+    signature = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), *order)).alias(f"hash_{seed}") for seed in (0, 1)])
+    items = write_scratch(lines.groupBy("item_id").agg(signature.alias("signature")), "item_signatures")
+    in_group = Window.partitionBy("signature").orderBy("item_id")
+    first_ids = items.withColumn("place", F.row_number().over(in_group)).where(F.col("place") <= list_length + 1)
+    first_ids = write_scratch(first_ids.withColumn("group_id", F.min("item_id").over(in_group)), "first_ids")
+    leaders = first_ids.where(F.col("place") == 1).select("signature", "group_id")
+    group_lines = write_scratch(lines.join(leaders, F.col("item_id") == F.col("group_id"), "left_semi"), "group_lines")
+
+    best_first = Window.orderBy(F.desc("pair_orders"), "partner_id")
+    members = first_ids.select(F.col("group_id").alias("partner_group"), F.col("item_id").alias("partner_id"))
+    lists = (
+        best_partners(group_lines, order, list_length + 1)
+        .withColumnsRenamed({"item_id": "group_id", "partner_id": "partner_group"})
+        .join(members, "partner_group")
+        .withColumn("place", F.row_number().over(best_first.partitionBy("group_id")))
+        .where(F.col("place") <= list_length + 1)
+    )
+    return (
+        items.join(leaders.join(lists, "group_id").hint("rebalance"), "signature")
+        .where(F.col("item_id") != F.col("partner_id"))
+        .withColumn("partner_rank", F.row_number().over(best_first.partitionBy("item_id")))
+        .where(F.col("partner_rank") <= list_length)
         .select("item_id", "partner_rank", "partner_id", "pair_orders", "item_orders", "partner_orders")
         .withColumn("confidence", F.col("pair_orders") / F.col("item_orders"))
-        .withColumn("lift", F.col("confidence") * sizes.count() / F.col("partner_orders"))
+        .withColumn("lift", F.col("confidence") * lines.select(order).distinct().count() / F.col("partner_orders"))
     )

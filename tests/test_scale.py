@@ -1,5 +1,6 @@
 """What keeps the jobs working on a cluster: their plans, their fallbacks, and how they spread a robot's rows."""
 
+import random
 import re
 from datetime import date
 from types import SimpleNamespace
@@ -12,18 +13,8 @@ from liftgauge.definitions import definition
 from liftgauge.operators import dashboards, events, journeys, models, planning, rankings, readouts, sessions
 from liftgauge.plans import incremental
 from liftgauge.sources import action_files
-from liftgauge.workspace import new_run_folder
-from tests.support import assert_same_rows, run_sql, write_tables
-
-
-@pytest.fixture
-def cluster_like(spark):
-    """A session that, as with large tables, neither broadcasts of its own accord nor merges partitions."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.shuffle.partitions", "8")
-    return session
+from liftgauge.workspace import new_output_folder, new_run_folder
+from tests.support import assert_same_rows, run_sql, shuffled_rows, write_tables
 
 
 @pytest.mark.parametrize(
@@ -118,6 +109,25 @@ def test_the_event_table_takes_one_shuffle_of_the_events(cluster_like, awkward_d
     assert steps.count("Exchange") == 1
 
 
+@pytest.mark.parametrize("source", ["actions", "stored events"])
+def test_the_facts_take_one_shuffle_of_the_events(cluster_like, tmp_path, source):
+    # Each of 100 users has two sessions of 20 events, the second across midnight for some. All rows come twice.
+    starts = [(user, start) for user in range(100) for start in (0, 86_390_000 - user * 2000)]
+    times = [(start + 1000 * step, user) for user, start in starts for step in range(20)]
+    actions = [(time, user, "view", 5, None, date(1970, 1, 5)) for time, user in times] * 2
+    data_dir = write_tables(tmp_path, shop_actions=actions, province_income=[("Province A", 1.0, 1.0)])
+    names = ["shop_actions", "category_tree", "province_income", "holiday_calendar", "search_trends"]
+    actions, categories, *context = (cluster_like.read.parquet(f"{data_dir}/{name}.parquet") for name in names)
+    if source == "actions":
+        facts = models.facts_by_day(actions, categories, *context)
+    else:
+        facts = models.build_facts(models.measure_sessions(events.load_events(cluster_like, data_dir)), *context)
+
+    assert sum(size > 500 for size in shuffled_rows(facts)) == 1
+    assert_same_rows(facts, run_sql(data_dir, definition("event_facts")))
+    assert facts.select("event_date", F.spark_partition_id()).distinct().count() == 2
+
+
 def test_a_burst_is_dealt_out_over_the_batches_of_its_day(cluster_like, tmp_path, monkeypatch):
     monkeypatch.setattr(sessions, "BATCH_ROWS", 500)
     items = [*range(12_000), *[7] * 12_000]
@@ -139,7 +149,7 @@ def test_empty_scratch_tables_can_be_read_back(cluster_like, empty_dir, job):
 def test_events_and_facts_are_stored_by_date(spark, worked_dir, tmp_path):
     events.load_events(spark, worked_dir, str(tmp_path))
     models.event_facts(spark, worked_dir, str(tmp_path))
-    for table in ("events", "event_facts"):
+    for table in ("events", "event_facts/slot_1/rows"):
         assert len(list(tmp_path.glob(f"{table}/event_date=2015-08-14/*.parquet"))) == 1
 
 
@@ -152,6 +162,26 @@ def test_a_huge_order_is_not_paired_up(spark, tmp_path):
     assert (best["partner_id"], best["pair_orders"]) == ([20_000, *range(9)], [3, *[1] * 9])
 
 
+@pytest.mark.parametrize("n_orders", [2, 3])
+def test_a_huge_order_that_was_retried_is_not_paired_up(spark, tmp_path, n_orders):
+    lines = [(item, order) for order in range(n_orders) for item in range(30_000)]
+    actions = [(0, 1, "transaction", item, order, date(1970, 1, 5)) for item, order in lines]
+    result = rankings.bought_together(spark, write_tables(tmp_path, shop_actions=actions)).toArrow()
+    assert len(result) == 30_000 * 10 and set(result["pair_orders"].to_pylist()) == {n_orders}
+    best = result.filter(pc.field("item_id") == 3).sort_by("partner_rank")
+    assert best["partner_id"].to_pylist() == [0, 1, 2, *range(4, 11)]
+
+
+def test_overlapping_orders_match_a_count_of_all_pairs(spark, tmp_path):
+    generator = random.Random(0)
+    orders = [range(generator.randrange(60), 60 + generator.randrange(60), generator.choice([1, 2])) for _ in range(5)]
+    orders += [generator.sample(range(130), generator.randrange(1, 4)) for _ in range(25)]
+    lines = [(item, number) for number, order in enumerate(orders) for item in order]
+    actions = [(0, 1, "transaction", item, number, date(1970, 1, 5)) for item, number in lines]
+    data_dir = write_tables(tmp_path, shop_actions=actions)
+    assert_same_rows(rankings.bought_together(spark, data_dir), run_sql(data_dir, definition("bought_together")))
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -177,6 +207,9 @@ def test_a_cluster_must_name_a_shared_folder():
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         new_run_folder(SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/own"}, sparkContext=context), "job")
 
+    with pytest.raises(ValueError, match="Give the job a destination"):
+        new_output_folder(SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/own"}, sparkContext=context), "job")
+
     # The addresses are made up for the test.
     in_warehouse = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:///tables"}, sparkContext=context)
     assert new_run_folder(in_warehouse, "job").startswith("hdfs:///tables/_scratch/job-")
