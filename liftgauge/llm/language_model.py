@@ -47,13 +47,14 @@ class ClassModel:
 
     ``vocabulary`` is the table of every training ``word`` and its ``count``, and ``lookup`` its most frequent rows,
     with their ``unit``. ``classes`` gives the class of those units and of the endings. A word with a unit of its own
-    that the lookup doesn't hold has a ``class_no`` in the vocabulary instead. ``transitions`` counts the class bigrams,
-    and ``class_types`` the distinct tokens of each class.
+    that the lookup doesn't hold has its ``class_no`` in the table ``joined_classes``. ``transitions`` counts the class
+    bigrams, and ``class_types`` the distinct tokens of each class.
     """
 
     vocabulary: DataFrame
     lookup: Broadcast
     classes: np.ndarray
+    joined_classes: DataFrame
     transitions: np.ndarray
     class_types: np.ndarray
 
@@ -242,21 +243,17 @@ def fit_class_model(
     unit_classes = shards.select("shard", F.posexplode("classes")).select(
         (F.col("shard") * layout.shard_units + F.col("pos")).alias("unit"), F.col("col").cast("long").alias("class_no")
     )
-    joined_classes = write_scratch(joined_words.join(unit_classes, "unit").drop("unit"), "joined_classes")
-    if n_units - n_lookup_units <= MAX_BROADCAST_ROWS:
-        joined_classes = F.broadcast(joined_classes)
-    vocabulary = vocabulary.join(joined_classes, "word", "left")
+    joined = write_scratch(joined_words.join(unit_classes, "unit").drop("unit"), "joined_classes")
+    joined_classes = F.broadcast(joined) if n_units - n_lookup_units <= MAX_BROADCAST_ROWS else joined
 
-    @F.arrow_udf("long")
-    def word_class(words: pa.Array) -> pa.Array:
-        return pa.array(classes[look_up(words, lookup.value)[0]])
-
-    class_types = np.zeros(n_classes, np.int64)
+    ending_class = F.arrow_udf(lambda words: pa.array(classes[ending_units(words)]), "long")
+    left_out = vocabulary.where(F.col("count") <= highest_left_out)
+    word_classes = left_out.where(F.col("count") < min_count).select(ending_class("word").alias("class_no"))
+    class_types = np.bincount(classes[units], minlength=n_classes)
     class_types[0] = transitions.any()
-    word_classes = vocabulary.select(F.coalesce("class_no", word_class("word")).alias("class_no"))
-    for class_no, n_types in word_classes.groupBy("class_no").count().collect():
-        class_types[class_no] = n_types
-    return ClassModel(vocabulary, lookup, classes, transitions, class_types)
+    for class_no, n_types in word_classes.union(joined.select("class_no")).groupBy("class_no").count().collect():
+        class_types[class_no] += n_types
+    return ClassModel(vocabulary, lookup, classes, joined_classes, transitions, class_types)
 
 
 def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
@@ -329,22 +326,25 @@ def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
         .write.parquet(folder)
     )
     partial = spark.read.parquet(folder)
+    rare_words = partial.select("row_no", F.posexplode("rare_words").alias("rare_no", "word"))
     rare = (
-        partial.select("row_no", F.posexplode("rare_words").alias("rare_no", "word"))
-        .join(model.vocabulary.hint("rebalance", "word"), "word", "left")
+        rare_words.join(model.vocabulary, "word", "left")
         .groupBy("row_no")
         .agg(
             F.count_if(F.col("count").isNull()).alias("n_unseen"),
             F.sum(F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)).alias("rare_log_counts"),
-            F.collect_list(F.when(F.col("class_no").isNotNull(), F.struct("rare_no", "class_no"))).alias("joined"),
         )
     )
+    # Lists are slow to aggregate, so only the few words that have a class of their own are gathered.
+    joined = rare_words.join(model.joined_classes, "word").groupBy("row_no")
+    joined = joined.agg(F.collect_list(F.struct("rare_no", "class_no")).alias("joined"))
 
     n_tokens = F.col("n_tokens")
     log_counts = F.col("log_counts") + F.coalesce("rare_log_counts", F.lit(0.0))
     log_all_counts = math.log10(train_tokens + SMOOTHING * (int(model.class_types.sum()) + 1))
     return (
         partial.join(rare, "row_no", "left")
+        .join(joined, "row_no", "left")
         .select(
             "doc_id",
             "n_tokens",
