@@ -23,7 +23,7 @@ from liftgauge.llm.blocks import pack, runs_of, store_blocks, unpack
 from liftgauge.llm.texts import bounded_slices, split_words
 from liftgauge.workspace import write_scratch
 
-# What a task holds at most: postings before a spill, postings in a page, runs in a merge, and cells in a matrix.
+# What a task holds at most: postings to spill or compare, postings in a page, runs in a merge, and cells in a matrix.
 SPILL_POSTINGS = 1 << 19
 PAGE_POSTINGS = 1 << 12
 FAN_IN = 256
@@ -36,6 +36,9 @@ SCALE = 10**9
 TERM_BYTES = bytes(byte if byte >= 0x80 or chr(byte) in string.ascii_letters else 0x20 for byte in range(256)).lower()
 
 PAGE_SCHEMA = "shard long, run long, first_key string, block binary"
+FREQUENCY_SCHEMA = """
+    lang string, shard long, n_terms long, n_postings long, sources array<string>, totals array<long>, block binary
+"""
 
 
 def post_texts(batch: pa.RecordBatch) -> pa.Table:
@@ -137,8 +140,8 @@ def merge_pages(pages: Iterable[dict]) -> Iterator[pa.Table]:
 def term_frequencies(texts: DataFrame, n_shards: int, min_documents: int) -> DataFrame:
     """The terms that enough documents of a language hold, in blocks of whole terms with their count in each source.
 
-    Each row has a ``lang``, a ``shard``, ``n_terms``, its ``sources`` and their ``totals``, and a ``block`` of the
-    columns ``term`` (ascending), ``source`` and ``count``. More than ``FAN_IN`` runs are merged in several passes.
+    Each row has a ``lang``, a ``shard``, ``n_terms``, ``n_postings``, its ``sources`` and their ``totals``, and a
+    ``block`` of ``term``, ``source`` and ``count``. More than ``FAN_IN`` runs are merged in several passes.
     """
 
     def lengthen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,6 +165,7 @@ def term_frequencies(texts: DataFrame, n_shards: int, min_documents: int) -> Dat
                             "lang": [lang.as_py()],
                             "shard": [shard],
                             "n_terms": [len(kept["term"].unique())],
+                            "n_postings": [len(kept)],
                             "sources": [totals["source"].to_pylist()],
                             "totals": [totals["count_sum"].to_pylist()],
                             "block": [pack(kept)],
@@ -175,9 +179,8 @@ def term_frequencies(texts: DataFrame, n_shards: int, min_documents: int) -> Dat
         pages = pages.withColumn("run", F.pmod(F.xxhash64("run"), F.lit(n_runs))).repartition(n_shards, "shard", "run")
         pages = pages.sortWithinPartitions("shard", "run", "first_key").mapInArrow(lengthen, PAGE_SCHEMA)
 
-    schema = "lang string, shard long, n_terms long, sources array<string>, totals array<long>, block binary"
     pages = pages.repartitionById(n_shards, F.col("shard").cast("int")).sortWithinPartitions("shard", "first_key")
-    return store_blocks(pages.mapInArrow(keep_frequent, schema), "term_frequencies")
+    return store_blocks(pages.mapInArrow(keep_frequent, FREQUENCY_SCHEMA), "term_frequencies")
 
 
 def smoothed(counts: np.ndarray, totals: np.ndarray, n_terms: int) -> np.ndarray:
@@ -194,13 +197,13 @@ def discrimination(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return (p - q) ** 2 // (p + q)
 
 
-def compare_block(row: dict, top_terms: int) -> Iterator[pa.RecordBatch]:
-    """What a block of terms adds to the audit: each source's best terms, and corrections to the pairs of sources.
+def compare_terms(postings: pa.Table, row: dict, top_terms: int) -> Iterator[pa.RecordBatch]:
+    """What some terms of a row's language add to the audit: each source's best terms, and corrections to its pairs.
 
     A pair starts from the value it would have if neither source used any term. Only terms that one of the two does use
     need a correction, so the work follows the postings, and not the whole vocabulary times all pairs.
     """
-    postings, n_terms = unpack(row["block"]), row["vocabulary"].as_py()
+    postings, n_terms = postings.sort_by("term"), row["vocabulary"].as_py()
     names, totals = row["groups"].values.field("source"), row["groups"].values.field("total").to_numpy()
     terms = postings["term"].combine_chunks().dictionary_encode()
     term_no, source_no = terms.indices.to_numpy(), pc.index_in(postings["source"], names).to_numpy()
@@ -267,13 +270,21 @@ def audit_sources(documents: DataFrame, min_documents: int = 10, top_terms: int
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in runs_of(batches, "lang"):
+            held = []
             for row in rows:
-                yield from compare_block(row, top_terms)
-
-    by_shard = langs.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_shards - 1))))
+                held.append(unpack(row["block"]))
+                if sum(map(len, held)) >= SPILL_POSTINGS:
+                    yield from compare_terms(pa.concat_tables(held), row, top_terms)
+                    held = []
+            if held:
+                yield from compare_terms(pa.concat_tables(held), row, top_terms)
+
+    # Every comparison gives a row for each pair of sources, so the shards are gathered into full loads for it.
+    n_loads = min(math.ceil((frequencies.agg(F.sum("n_postings")).first()[0] or 1) / SPILL_POSTINGS), n_shards)
+    by_load = langs.withColumn("load", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_loads - 1))))
     findings = (
-        frequencies.select("lang", "shard", "block")
-        .join(by_shard.hint("merge"), ["lang", "shard"])
+        frequencies.select("lang", (F.col("shard") % n_loads).alias("load"), "block")
+        .join(by_load.hint("merge"), ["lang", "load"])
         .mapInArrow(compare, "lang string, source string, part string, item string, value long")
     )
     starting_values = (
