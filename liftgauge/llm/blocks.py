@@ -34,9 +34,22 @@ def narrow(numbers: np.ndarray) -> np.ndarray:
 
 def sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in ascending order, and the exact sum of the counts of each."""
-    order = np.argsort(keys, kind="stable")
-    starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
-    return keys[order[starts]], np.add.reduceat(counts[order], starts)
+    count_bits = int(counts.max(initial=0)).bit_length()
+    if int(keys.max(initial=0)) << count_bits < 2**63:
+        # Sorting plain numbers is several times faster than sorting their places.
+        both = np.sort(keys << count_bits | counts)
+        keys, counts = both >> count_bits, both & (1 << count_bits) - 1
+    else:
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[starts], np.add.reduceat(counts, starts)
+
+
+def split_keys(keys: np.ndarray, radix: int) -> tuple[np.ndarray, np.ndarray]:
+    """``np.divmod`` by one number, which NumPy does far more slowly than the division alone."""
+    high = keys // radix
+    return high, keys - high * radix
 
 
 def runs_of(batches: Iterable[pa.RecordBatch], *key: str) -> Iterator[tuple[tuple, Iterator[dict]]]:

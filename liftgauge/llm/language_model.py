@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftgauge.llm.blocks import store_blocks
+from liftgauge.llm.blocks import split_keys, store_blocks
 from liftgauge.llm.texts import bounded_slices, split_words
 from liftgauge.llm.word_classes import NEIGHBOUR_SCHEMA, Layout, class_page, exchange_classes, neighbour_blocks
 from liftgauge.workspace import MAX_BROADCAST_ROWS, new_run_folder, write_scratch
@@ -79,10 +79,15 @@ def read_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return pc.replace_with_mask(distinct, is_long, pa.array(digests, distinct.type)), codes, rows
 
 
-def look_up(words: pa.Array, lookup: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The unit of each word and its training count, which is 0 here if the lookup table doesn't hold it."""
-    entries = lookup.select(["unit", "count"]).take(pc.index_in(words, lookup["word"].combine_chunks()))
-    return pc.coalesce(entries["unit"], ending_units(words)).to_numpy(), entries["count"].fill_null(0).to_numpy()
+def look_up(words: pa.Array, lookup: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The unit of each word and its training count, which is 0 here if the lookup doesn't hold it.
+
+    The lookup is indexed by word. A worker builds the hash table of that index once, and keeps it for all its batches.
+    """
+    places = lookup.index.get_indexer(pd.Index(words.to_numpy(zero_copy_only=False), dtype=object))
+    units, counts, is_found = ending_units(words), np.zeros(len(words), np.int64), places >= 0
+    units[is_found], counts[is_found] = (lookup[name].to_numpy()[places[is_found]] for name in ("unit", "count"))
+    return units, counts
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +128,7 @@ def count_bigrams(texts: DataFrame, lookup: Broadcast, joined_words: DataFrame,
         def close(settled: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
             pairs, counts = np.unique(np.concatenate(settled), return_counts=True)
             settled.clear()
-            blocks = neighbour_blocks(*np.divmod(pairs, n_units), counts, layout)
+            blocks = neighbour_blocks(*split_keys(pairs, n_units), counts, layout)
             yield pa.record_batch([blocks.to_struct_array(), pa.nulls(len(blocks), open_type)], ["blocks", "pair"])
 
         nothing = np.zeros(0, np.int64)
@@ -150,7 +155,7 @@ def count_bigrams(texts: DataFrame, lookup: Broadcast, joined_words: DataFrame,
                     yield from close(settled)
 
                 pairs, counts = np.unique((first * len(units) + second)[needs_join], return_counts=True)
-                sides = np.divmod(pairs, len(units))
+                sides = split_keys(pairs, len(units))
                 words = [distinct.take(pa.array(side, mask=~is_open[side])) for side in sides]
                 columns = [units[sides[0]], units[sides[1]], counts, *words]
                 opened = pa.StructArray.from_arrays(columns, fields=open_type)
@@ -217,7 +222,8 @@ def fit_class_model(
     n_lookup_units = 1 + ENDING_UNITS + n_single
     units = ending_units(frequent["word"].combine_chunks())
     units[:n_single] = np.arange(n_lookup_units - n_single, n_lookup_units)
-    lookup = spark.sparkContext.broadcast(frequent.append_column("unit", pa.array(units)))
+    index = pd.Index(frequent["word"].to_numpy(), dtype=object)
+    lookup = spark.sparkContext.broadcast(pd.DataFrame({"unit": units, "count": frequent["count"].to_numpy()}, index))
 
     # The words that earn a unit but don't fit the lookup are numbered on from there, partition by sorted partition.
     (
@@ -308,12 +314,16 @@ def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
     @F.arrow_udf("double")
     def score_steps(paths: pa.Array, joined_classes: pa.Array) -> pa.Array:
         sums = np.zeros(len(paths))
-        for row, (packed, joined) in enumerate(zip(paths.to_pylist(), joined_classes.to_pylist())):
-            signed = np.append(0, np.frombuffer(packed, path_type))
-            path, rare_positions = np.abs(signed), np.flatnonzero(signed < 0)
-            for word in joined or []:
-                path[rare_positions[word["rare_no"]]] = word["class_no"]
-            sums[row] = log_steps[path[:-1], path[1:]].sum()
+        for part in bounded_slices(paths):
+            # Every path ends in class 0, which is also the context that the next one starts from.
+            path = np.frombuffer(b"".join([bytes(path_type.itemsize), *paths[part].to_pylist()]), path_type)
+            lengths = pc.binary_length(paths[part]).to_numpy() // path_type.itemsize
+            starts, rare_positions, path = np.cumsum(lengths) - lengths, np.flatnonzero(path < 0), np.abs(path)
+            first_rare = np.searchsorted(rare_positions, starts + 1)
+            n_joined = pc.list_value_length(joined_classes[part]).fill_null(0).to_numpy()
+            rare_numbers, own_classes = (field.to_numpy() for field in joined_classes[part].flatten().flatten())
+            path[rare_positions[np.repeat(first_rare, n_joined) + rare_numbers]] = own_classes
+            sums[part] = np.add.reduceat(log_steps[path[:-1], path[1:]], starts)
         return pa.array(sums)
 
     folder = new_run_folder(spark, "partial_scores")
@@ -328,7 +338,7 @@ def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
     partial = spark.read.parquet(folder)
     rare_words = partial.select("row_no", F.posexplode("rare_words").alias("rare_no", "word"))
     rare = (
-        rare_words.join(model.vocabulary, "word", "left")
+        rare_words.join(model.vocabulary.hint("shuffle_hash"), "word", "left")
         .groupBy("row_no")
         .agg(
             F.count_if(F.col("count").isNull()).alias("n_unseen"),

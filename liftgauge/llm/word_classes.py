@@ -20,12 +20,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftgauge.llm.blocks import narrow, pack, runs_of, store_blocks, sum_by_key, unpack
+from liftgauge.llm.blocks import narrow, pack, runs_of, split_keys, store_blocks, sum_by_key, unpack
 
 # The most entries in a block of neighbours, and the most that a task merges at a time.
 BLOCK_ENTRIES = 1 << 15
 MERGE_ENTRIES = 1 << 20
 
+# Adding up one shard's profiles is too little work for a task.
+SHARDS_PER_TASK = 6
+
 # No task adds up the blocks of more than this many others.
 FAN_IN = 256
 
@@ -74,10 +77,10 @@ def neighbour_blocks(first: np.ndarray, second: np.ndarray, counts: np.ndarray,
     A block holds the neighbours from one page of the units of one shard. Its key is a unit's place in the shard, the
     side (0 if the neighbour follows) and the neighbour's place in the page. Long lists are cut into numbered pieces.
     """
-    pages, places = np.divmod(np.concatenate([second, first]), layout.page_units)
+    pages, places = split_keys(np.concatenate([second, first]), layout.page_units)
     sides = pages * layout.n_shards * layout.shard_units * 2 + np.concatenate([2 * first, 2 * second + 1])
     keys, counts = sum_by_key(sides * layout.page_units + places, np.tile(counts, 2))
-    lists, keys = np.divmod(keys, 2 * layout.shard_units * layout.page_units)
+    lists, keys = split_keys(keys, 2 * layout.shard_units * layout.page_units)
 
     rows, origin = [], TaskContext.get().partitionId() // FAN_IN
     bounds = np.flatnonzero(np.diff(lists, prepend=-1, append=-1))
@@ -139,7 +142,9 @@ def best_classes(class_profiles: np.ndarray, current: np.ndarray, profiles: np.n
     totals = class_profiles.T[cells[example]]
     terms = x_log_x(totals + counts[example, None]) - x_log_x(class_profiles.T)[cells[example]]
     sizes, uses = class_profiles.sum(axis=1), profiles.sum(axis=1)
-    gains = np.add.reduceat(terms[codes], starts) + x_log_x(sizes) - x_log_x(sizes + uses[:, None])
+    has_term = np.zeros((len(profiles), len(terms)))
+    has_term[rows, codes] = 1
+    gains = has_term @ terms + x_log_x(sizes) - x_log_x(sizes + uses[:, None])
 
     units, own = np.arange(len(current)), class_profiles[current[rows], cells]
     staying = np.add.reduceat(x_log_x(own) - x_log_x(own - counts), starts)
@@ -182,7 +187,7 @@ def count_profiles(neighbours: DataFrame, classes: DataFrame, layout: Layout, n_
                 cells = np.zeros(n_cells, np.int64)
                 for row in rows:
                     keys, counts = unpack_counts(row["block"])
-                    sides, places = np.divmod(keys, layout.page_units)
+                    sides, places = split_keys(keys, layout.page_units)
                     np.add.at(cells, sides * n_classes + class_of.value[places], counts)
                 block = pack_counts(np.flatnonzero(cells), cells[cells > 0])
                 yield pa.record_batch({"shard": [shard], "origin": [origin], "block": [block]})
@@ -215,7 +220,7 @@ def count_profiles(neighbours: DataFrame, classes: DataFrame, layout: Layout, n_
     profiles = reduce(DataFrame.unionByName, map(page_profiles, range(layout.n_pages)))
     profiles = profiles.unionByName(classes.withColumn("origin", F.lit(0).cast("long")), allowMissingColumns=True)
     n_origins = neighbours.rdd.getNumPartitions() * layout.n_pages
-    n_tasks = min(layout.n_shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_tasks = min(math.ceil(layout.n_shards / SHARDS_PER_TASK), int(spark.conf.get("spark.sql.shuffle.partitions")))
     while True:
         profiles = profiles.repartition(n_tasks, "shard", "origin").sortWithinPartitions("shard", "origin")
         profiles = profiles.mapInArrow(
