@@ -40,6 +40,14 @@ HINT_BITS = 1 << 26
 # Bigrams are counted within a task in batches of about this many.
 BATCH_BIGRAMS = 1 << 19
 
+# A counted bigram in which a word, where it is spelled out, may yet get a unit of its own.
+OPEN_PAIR = pa.struct(
+    dict.fromkeys(["first", "second", "count"], pa.int64()) | dict.fromkeys(["first_word", "second_word"], pa.string())
+)
+BUCKET_SCHEMA = """
+    bucket int, pairs array<struct<first: long, second: long, count: long, first_word: string, second_word: string>>
+"""
+
 
 @dataclass
 class ClassModel:
@@ -115,27 +123,62 @@ def hint_at(words: DataFrame) -> Broadcast:
     return words.sparkSession.sparkContext.broadcast(bits)
 
 
+def by_bucket(pairs: pa.StructArray, side: str, n_buckets: int) -> pa.RecordBatch:
+    """Open pairs as rows of ``BUCKET_SCHEMA``, by the hash of their word on one side. Those without one are spread."""
+    words = pairs.field(f"{side}_word")
+    spread = (pairs.field("first").to_numpy() + pairs.field("second").to_numpy()) % n_buckets
+    buckets = np.where(words.is_null(), spread, hash_words(words.fill_null(""), n_buckets)).astype(np.int32)
+    order = np.argsort(buckets, kind="stable")
+    used, starts = np.unique(buckets[order], return_index=True)
+    lists = pa.ListArray.from_arrays(np.append(starts, len(order)), pairs.take(order))
+    return pa.record_batch({"bucket": used, "pairs": lists})
+
+
+def settle_side(batches: Iterator[pa.RecordBatch], side: str) -> Iterator[pa.StructArray]:
+    """Read a bucket's words, and then give each of its pairs the unit of its word on one side, if that has one."""
+    words, units, index = [], [], None
+    for batch in batches:
+        known = batch.filter(batch["word"].is_valid())
+        words += known["word"].to_pylist()
+        units += known["unit"].to_pylist()
+        all_pairs = batch["pairs"].flatten()
+        for start in range(0, len(all_pairs), BATCH_BIGRAMS):
+            index = pd.Series(units, pd.Index(words, dtype=object), np.int64) if index is None else index
+            fields = dict(zip(OPEN_PAIR.names, all_pairs.slice(start, BATCH_BIGRAMS).flatten()))
+            spelled = pd.Index(fields[f"{side}_word"].to_numpy(zero_copy_only=False), dtype=object)
+            places, settled = index.index.get_indexer(spelled), fields[side].to_numpy().copy()
+            settled[places >= 0] = index.to_numpy()[places[places >= 0]]
+            yield pa.StructArray.from_arrays(list((fields | {side: settled}).values()), fields=OPEN_PAIR)
+
+
 def count_bigrams(texts: DataFrame, lookup: Broadcast, joined_words: DataFrame, layout: Layout) -> DataFrame:
     """Count the pairs of units that follow each other in the texts, into the blocks of ``neighbour_blocks``.
 
     ``joined_words`` gives the ``unit`` of each ``word`` that has its own but is not in the lookup. A pair with a word
-    that may be one of those is open: it leaves the scan spelled out, counted within its slice of texts, and the word
-    keeps its ending's unit unless the join has one. All other pairs go straight into blocks.
+    that may be one of those is open. It leaves the scan spelled out and counted within its slice of texts, and meets
+    those words in a hash bucket for each of its sides, so they are never broadcast, however few or many they are. All
+    other pairs go straight into blocks.
     """
-    n_units, hints = layout.n_units, hint_at(joined_words)
+    n_units, hints, n_joined = layout.n_units, hint_at(joined_words), joined_words.count()
+    n_tasks = min(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_joined // layout.shard_units + 1)
+    n_buckets = max(n_tasks, math.ceil(n_joined / max(MAX_BROADCAST_ROWS, 1)))
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def close(settled: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        settled, opened = [], []
+
+        def flush() -> pa.RecordBatch:
             pairs, counts = np.unique(np.concatenate(settled), return_counts=True)
+            blocks = neighbour_blocks(*split_keys(pairs, n_units), counts, layout).to_struct_array()
+            buckets = by_bucket(pa.concat_arrays(opened), "first", n_buckets).to_struct_array()
             settled.clear()
-            blocks = neighbour_blocks(*split_keys(pairs, n_units), counts, layout)
-            yield pa.record_batch([blocks.to_struct_array(), pa.nulls(len(blocks), open_type)], ["blocks", "pair"])
-
-        nothing = np.zeros(0, np.int64)
-        block_type = neighbour_blocks(nothing, nothing, nothing, layout).to_struct_array().type
-        numbers = [(name, pa.int64()) for name in ("first", "second", "count")]
-        open_type = pa.struct([*numbers, ("first_word", pa.string()), ("second_word", pa.string())])
-        settled = []
+            opened.clear()
+            return pa.record_batch(
+                {
+                    "blocks": pa.concat_arrays([blocks, pa.nulls(len(buckets), blocks.type)]),
+                    "open": pa.concat_arrays([pa.nulls(len(blocks), buckets.type), buckets]),
+                }
+            )
+
         for batch in batches:
             for part in bounded_slices(batch["text"]):
                 distinct, codes, rows = read_words(batch["text"][part])
@@ -151,35 +194,36 @@ def count_bigrams(texts: DataFrame, lookup: Broadcast, joined_words: DataFrame,
                 first, second = tokens[:-1], tokens[1:]
                 needs_join = is_open[first] | is_open[second]
                 settled.append((units[first] * n_units + units[second])[~needs_join])
-                if sum(map(len, settled)) >= BATCH_BIGRAMS:
-                    yield from close(settled)
 
                 pairs, counts = np.unique((first * len(units) + second)[needs_join], return_counts=True)
                 sides = split_keys(pairs, len(units))
                 words = [distinct.take(pa.array(side, mask=~is_open[side])) for side in sides]
                 columns = [units[sides[0]], units[sides[1]], counts, *words]
-                opened = pa.StructArray.from_arrays(columns, fields=open_type)
-                yield pa.record_batch([pa.nulls(len(opened), block_type), opened], ["blocks", "pair"])
+                opened.append(pa.StructArray.from_arrays(columns, fields=OPEN_PAIR))
+                if sum(map(len, settled + opened)) >= BATCH_BIGRAMS:
+                    yield flush()
         if settled:
-            yield from close(settled)
+            yield flush()
 
-    def pack_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while group := list(itertools.islice(batches, 32)):
-            columns = pa.Table.from_batches(group).columns
-            yield neighbour_blocks(*(column.to_numpy() for column in columns), layout)
+    def settle_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (by_bucket(pairs, "second", n_buckets) for pairs in settle_side(batches, "first"))
 
-    pair_schema = "first long, second long, count long, first_word string, second_word string"
-    scanned = store_blocks(
-        texts.mapInArrow(count_pairs, f"blocks struct<{NEIGHBOUR_SCHEMA}>, pair struct<{pair_schema}>"), "bigrams"
-    )
-    pairs = scanned.where(F.col("pair").isNotNull()).select("pair.*")
-    can_broadcast = joined_words.count() <= MAX_BROADCAST_ROWS
-    for side in ("first", "second"):
-        # No word holds a tab. Unlike null, such a key spreads the pairs whose word on this side is settled.
-        key = F.coalesce(f"{side}_word", F.concat_ws("\t", "first", "second", "first_word", "second_word"))
-        matched = pairs.join(F.broadcast(joined_words) if can_broadcast else joined_words, key == F.col("word"), "left")
-        pairs = matched.withColumn(side, F.coalesce("unit", side)).drop("word", "unit")
-    joined = pairs.select("first", "second", "count").mapInArrow(pack_pairs, NEIGHBOUR_SCHEMA)
+    def settle_second(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pairs in settle_side(batches, "second"):
+            yield neighbour_blocks(*(field.to_numpy() for field in pairs.flatten()[:3]), layout)
+
+    bucket = F.arrow_udf(lambda words: pa.array(hash_words(words, n_buckets), pa.int32()), "int")
+    bucketed_words = write_scratch(joined_words.withColumn("bucket", bucket("word")), "bucketed_words")
+
+    def with_words(buckets: DataFrame) -> DataFrame:
+        both = bucketed_words.unionByName(buckets, allowMissingColumns=True)
+        return both.repartitionById(n_buckets, "bucket").sortWithinPartitions(F.col("word").isNull())
+
+    schema = f"blocks struct<{NEIGHBOUR_SCHEMA}>, open struct<{BUCKET_SCHEMA}>"
+    scanned = store_blocks(texts.mapInArrow(count_pairs, schema), "bigrams")
+    buckets = scanned.where(F.col("open").isNotNull()).select("open.*")
+    buckets = with_words(buckets).mapInArrow(settle_first, BUCKET_SCHEMA)
+    joined = with_words(buckets).mapInArrow(settle_second, NEIGHBOUR_SCHEMA)
     return scanned.where(F.col("blocks").isNotNull()).select("blocks.*").unionByName(joined)
 
 
