@@ -229,7 +229,8 @@ def test_quality_scores_match_plain_features_and_enumeration(spark):
         ]
 
     weights = np.random.default_rng(5).normal(size=37)
-    texts = ["The Café's report of 2024, in short: it works.\n\n  buy buy now €€€\n1 2 3\nbuy buy now €€€", "One line!"]
+    texts = ["The Café's report of 2024, in short: it works.\n\n  buy buy now €€€\n1 2 3\nbuy buy now €€€"]
+    texts.append("One line!")
     judged = spark.createDataFrame([(text,) for text in texts], "text string")
     for text, score in judged.select("text", classifiers.quality(F.col("text"), weights)["score"]).collect():
         lines = [line.strip() for line in text.split("\n") if line]
