@@ -20,8 +20,8 @@ MONDAY = date(2015, 8, 24)
 
 def history(spark, n_rows: int):
     """Rows on ten days, every seventh without an order id."""
-    order_id = F.when(F.col("id") % 7 > 0, F.col("id"))
-    return spark.range(n_rows, numPartitions=3).select("id", order_id.alias("order_id"), (F.col("id") % 10).alias("day"))
+    order_id = F.when(F.col("id") % 7 > 0, F.col("id")).alias("order_id")
+    return spark.range(n_rows, numPartitions=3).select("id", order_id, (F.col("id") % 10).alias("day"))
 
 
 def test_a_key_filter_loses_no_key_and_passes_few_others(spark):
@@ -51,7 +51,8 @@ def test_twenty_deliveries_leave_few_folders_a_day_and_survive_stops(spark, tmp_
         if batch_id == 6:
             # A stopped compaction has left a snapshot with only some of its rows.
             partial = day_tables.read_days(spark, table, SEEN_EVENT_SCHEMA).limit(1).write.partitionBy("day_no")
-            partial.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{table}_snapshots/batch_id=5")
+            partial = partial.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+            partial.parquet(f"{table}_snapshots/batch_id=5")
         actions = spark.range(2 * batch_id + 2, numPartitions=1).select(
             (F.col("id") % 2 * DAY_MS).alias("timestamp_ms"),
             F.col("id").alias("visitorid"),
@@ -75,8 +76,8 @@ def test_changed_holidays_and_late_rows_rewrite_just_their_dates(spark, tmp_path
     actions, store = [*worked_tables()["shop_actions"], *night], tmp_path / "store"
     data_dir = write_tables(tmp_path / "input")
     spark.read.parquet(f"{data_dir}/category_tree.parquet").write.parquet(f"{store}/categories")
-    rebuilt, build_events = [], warehouse.build_events
-    monkeypatch.setattr(warehouse, "build_events", lambda seen, *rest: rebuilt.append(seen) or build_events(seen, *rest))
+    rebuilt, build = [], warehouse.build_events
+    monkeypatch.setattr(warehouse, "build_events", lambda seen, *rest: rebuilt.append(seen) or build(seen, *rest))
 
     def load(delivery: list[tuple], *holidays: str) -> list[str]:
         calendar = [(f"2015-08-{day}", "Fest", "Festival", "XQ", True, 2015) for day in holidays]

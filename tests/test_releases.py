@@ -36,7 +36,8 @@ def test_a_stop_in_mid_write_leaves_the_old_table(spark, tmp_path):
         assert published() == [str(number)] * number
     assert sorted(path.name for path in tmp_path.iterdir()) == ["log", "slot_0", "slot_1"]
     assert live_release(spark, str(tmp_path)).tables["rows"].row_count == 4
-    assert all("part=1" in name for (name,) in spark.sql("select input_file_name() from replaced where part = 1").collect())
+    files = spark.sql("select input_file_name() from replaced where part = 1").collect()
+    assert all("part=1" in name for (name,) in files)
 
 
 def test_a_dashboard_never_sees_half_a_release(spark, worked_dir, tmp_path, monkeypatch, capsys):
@@ -68,14 +69,16 @@ def test_a_dashboard_never_sees_half_a_release(spark, worked_dir, tmp_path, monk
         warehouse.stage_release(failing(facts), store, "board")
     assert spark.newSession().table("board_marts.event_facts").count() == 19
 
-    dashboard.table("board_serving.event_facts").where(F.col("event_date") == date(2015, 8, 14)).select("user_id").explain()
+    one_day = dashboard.table("board_serving.event_facts").where(F.col("event_date") == date(2015, 8, 14))
+    one_day.select("user_id").explain()
     plan = capsys.readouterr().out
     assert plan.count("FileScan") == 1 and "PartitionFilters: [isnotnull(event_date" in plan
     assert "ReadSchema: struct<user_id:bigint>" in plan
 
 
 def test_the_signal_and_ratio_views_read_no_event(spark, worked_dir, tmp_path):
-    warehouse.build_store(spark, spark.read.parquet(f"{worked_dir}/shop_actions.parquet"), worked_dir, str(tmp_path), "lean")
+    actions = spark.read.parquet(f"{worked_dir}/shop_actions.parquet")
+    warehouse.build_store(spark, actions, worked_dir, str(tmp_path), "lean")
     # Everything that grows with the traffic is made unreadable on purpose, and so are a load's copies of the context.
     for path in [*tmp_path.glob("**/event_date=*/*.parquet"), *tmp_path.glob("[pht]*/*.parquet")]:
         path.write_bytes(b"spoilt")
@@ -91,4 +94,5 @@ def test_bitmaps_count_the_users_of_any_dates_exactly(spark):
     )
     for first_day in (1, 3, 9):
         is_wanted = F.col("event_date") >= date(2024, 1, first_day)
-        assert_same_rows(split_from_bitmaps(user_bitmaps(facts).where(is_wanted)), measure_split(facts.where(is_wanted)))
+        from_bitmaps = split_from_bitmaps(user_bitmaps(facts).where(is_wanted))
+        assert_same_rows(from_bitmaps, measure_split(facts.where(is_wanted)))
