@@ -216,3 +216,39 @@ def test_daily_looks_at_equal_arms_hold_the_false_alarm_rate(spark):
     last_day = readouts.watch_lift(sessions, 0.05, 10, by=("split",)).where(F.col("as_of_date") == 15).collect()
     assert all(day.lower_bound is not None for day in last_day)
     assert sum(day.may_stop for day in last_day) <= ALPHA * 120
+
+
+def test_each_visit_is_served_the_list_of_its_arm_province_and_day(spark, shop):
+    gadget, dress, unlisted = ITEM["gadget"], ITEM["fashion"], ITEM["makanan"]
+    control_even, control_odd, treated_even, treated_odd = (
+        next(user for user in arm if user % 2 == parity) for arm in (CONTROL, TREATED) for parity in (0, 1)
+    )
+    # Three gadgets and two dresses are sold. The dress scores 2 * 2 in Even, and 2 * 1.25 in Odd, or 2 * 1.75 on the
+    # holiday. The two that are sold on the holiday itself would put it first everywhere if they counted.
+    scores = {("Even", "fashion"): 100, ("Odd", "fashion"): 50, ("Even", "gadget"): 0, ("Odd", "gadget"): 0}
+    actions = [
+        *[action(control_odd, 0, "transaction", item, order) for order, item in enumerate([gadget] * 3 + [dress] * 2)],
+        action(treated_even, 1, "view", gadget),
+        action(treated_even, 1, "view", gadget, delivered_on=date(2024, 1, 15)),
+        action(treated_even, 1, "view", gadget, after_ms=1),
+        action(treated_even, 1, "View", gadget),
+        action(treated_even, 1, "view", unlisted),
+        action(treated_even, 1, "addtocart", dress),
+        action(control_even, 1, "view", dress),
+        action(treated_odd, 1, "search", dress),
+        action(treated_odd, 2, "transaction", dress, 10),
+        action(treated_odd, 2, "transaction", dress, 11),
+        action(control_odd, 2, "addtocart", unlisted),
+    ]
+    data_dir = shop(actions, search_trends=[(*key, score, instant("2023-12-01")) for key, score in scores.items()])
+
+    assert sorted(rankings.serve_rankings(spark, data_dir).collect()) == sorted(
+        [
+            (control_odd, date(2024, 1, 1), "control", "Odd", [], False, 0, 0, 0),
+            (treated_even, date(2024, 1, 2), "treatment", "Even", [dress, gadget], True, 2, 1, 0),
+            (control_even, date(2024, 1, 2), "control", "Even", [gadget, dress], True, 1, 0, 0),
+            (treated_odd, date(2024, 1, 2), "treatment", "Odd", [gadget, dress], False, 0, 0, 0),
+            (treated_odd, date(2024, 1, 3), "treatment", "Odd", [dress, gadget], True, 0, 0, 2),
+            (control_odd, date(2024, 1, 3), "control", "Odd", [gadget, dress], True, 0, 0, 0),
+        ]
+    )
