@@ -4,9 +4,12 @@ from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from liftgauge import workspace
 from liftgauge.definitions import definition
-from liftgauge.plans import incremental
+from liftgauge.operators import models, sessions
+from liftgauge.plans import incremental, warehouse
 from tests.support import assert_same_rows, run_sql, shuffled_rows, write_tables
 
 DAY_MS = 86_400_000
@@ -17,6 +20,11 @@ PROVINCES = [("Province A", 1.0, 1.0)]
 VISITS = [(day * DAY_MS + user, user, "view", day, None, EARLIER) for day in range(1, 41) for user in range(50)]
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr(workspace, "TASK_ROWS", 100)
+
+
 @pytest.fixture
 def shuffles_of(monkeypatch):
     """Watch the writes to paths with a given ending, and list how many rows each of their shuffles takes."""
@@ -47,3 +55,15 @@ def test_restating_shuffles_no_fact_that_stays(cluster_like, tmp_path, shuffles_
     expected = run_sql(data_dir, definition("event_facts"))
     assert_same_rows(cluster_like.read.parquet(f"{tmp_path}/facts_by_day").select(*expected.column_names), expected)
     assert max(sizes) < 200
+
+
+@pytest.mark.parametrize("batch_rows", [20, 1000])
+def test_more_events_make_more_tasks_and_no_larger_ones(cluster_like, tmp_path, small_tasks, monkeypatch, batch_rows):
+    monkeypatch.setattr(sessions, "BATCH_ROWS", batch_rows)
+    data_dir = write_tables(tmp_path, shop_actions=VISITS, province_income=PROVINCES)
+    actions = cluster_like.read.parquet(f"{data_dir}/shop_actions.parquet")
+    facts = models.facts_by_day(actions, **warehouse.read_context(cluster_like, data_dir))
+
+    assert sum(size > 500 for size in shuffled_rows(facts)) == 1
+    assert facts.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 150
+    assert_same_rows(facts, run_sql(data_dir, definition("event_facts")))
