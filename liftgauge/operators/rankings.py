@@ -18,7 +18,7 @@ from liftgauge.functions.clickstream import (
 from liftgauge.operators.events import assign_categories, holiday_days
 from liftgauge.operators.models import DEFAULT_TREND_SCORE, assign_provinces, trend_scores
 from liftgauge.operators.sessions import SESSION_GAP_MS, distinct_events, events_in_stretches
-from liftgauge.workspace import MAX_BROADCAST_ROWS, new_output_folder, new_run_folder, write_scratch
+from liftgauge.workspace import MAX_BROADCAST_ROWS, new_output_folder, new_run_folder, spread_by, write_scratch
 
 LIST_LENGTH = 10
 POPULARITY_DAYS = 30
@@ -287,7 +287,7 @@ def browsing_steps(interactions: DataFrame) -> DataFrame:
 
     Rows are sorted only within their stretch. The steps from one stretch to the next come from their ends.
     """
-    events = events_in_stretches(interactions, "item_id").repartition("user_id", "stretch")
+    events = spread_by(events_in_stretches(interactions, "item_id"), interactions.count(), "user_id", "stretch")
     within_stretch = Window.partitionBy("user_id", "stretch").orderBy("timestamp_ms", "item_id")
     inside = events.select("user_id", "item_id", F.lead("item_id").over(within_stretch).alias("next_item_id"))
 
@@ -315,7 +315,8 @@ def item_recommender(
     its strongest reason: their own affinity, a link from an item of theirs, or the average affinity of all users.
 
     Because the strongest reason counts and not the sum, an item can be listed only through one of its source's
-    best ``list_length`` links, or as one of that many most popular items. Leaving the others out changes no list.
+    best ``list_length`` links, or as one of that many most popular items. A link is weaker than its source, so
+    only a user's best ``list_length`` items matter as sources. Leaving the others out changes no list.
     """
     destination = destination or new_output_folder(spark, "item_recommender")
     actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
@@ -327,8 +328,10 @@ def item_recommender(
 
     weights = F.map_from_arrays(F.lit(INTERACTIONS), F.lit(learn_interaction_weights(interactions, HELD_OUT_DAYS)))
     strength = F.sum(weights[F.col("event_type")] * 0.5 ** (F.col("age_days") / HALF_LIFE_DAYS))
+    events = distinct_events(spread_by(earlier, earlier.count(), "visitorid", "timestamp_ms", "itemid"))
+    events = events.withColumn("age_days", age_days)
     # Rounding keeps the order of summation from breaking ties.
-    affinities = interactions.groupBy("user_id", "item_id").agg(F.round(1 - F.exp(-strength), 9).alias("score"))
+    affinities = events.groupBy("user_id", "item_id").agg(F.round(1 - F.exp(-strength), 9).alias("score"))
     affinities.write.mode("overwrite").parquet(f"{destination}/affinities")
     affinities = spark.read.parquet(f"{destination}/affinities")
 
@@ -347,29 +350,38 @@ def item_recommender(
     links.write.mode("overwrite").parquet(f"{destination}/links")
     links = spark.read.parquet(f"{destination}/links")
 
-    users = affinities.select("user_id").distinct()
+    n_users = affinities.select("user_id").distinct().count()
     favourites = (
-        audiences.select("item_id", F.round(F.col("appeal") / users.count(), 9).alias("score"))
+        audiences.select("item_id", F.round(F.col("appeal") / n_users, 9).alias("score"))
         .orderBy(F.desc("score"), "item_id")
         .take(list_length)
     )
     favourite_ids = F.lit([item.item_id for item in favourites]).cast("array<long>")
     favourite_scores = F.lit([item.score for item in favourites]).cast("array<double>")
-    popular = users.select(
-        "user_id", F.explode(F.map_from_arrays(favourite_ids, favourite_scores)).alias("item_id", "score")
-    )
+    popular = F.arrays_zip(favourite_ids.alias("item_id"), favourite_scores.alias("score"))
+    weakest = min((item.score for item in favourites), default=0.0)
+
+    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")
+    sources = affinities.withColumn("place", F.row_number().over(best_first))
+    # A link from an item of no affinity is no weaker than its source, and counts if a favourite scores nothing too.
+    if weakest > 0:
+        sources = sources.where(F.col("place") <= list_length)
 
     # The favourites alone fill a list, so a reason that is weaker than all of them can't get an item onto it.
-    linked = (
-        affinities.join(links, "item_id")
-        .select("user_id", F.col("next_item_id").alias("item_id"), (F.col("score") * F.col("share")).alias("score"))
-        .where(F.col("score") >= F.array_min(favourite_scores))
+    offers = links.groupBy("item_id").agg(F.collect_list(F.struct("next_item_id", "share")).alias("offers"))
+    linked = F.transform(
+        F.filter("offers", lambda link: F.col("score") * link["share"] >= weakest),
+        lambda link: F.struct(link["next_item_id"].alias("item_id"), (F.col("score") * link["share"]).alias("score")),
     )
-
-    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")
+    own = F.array(F.struct("item_id", "score"))
+    reasons = F.flatten(F.array_compact(F.array(own, F.col("linked"), F.when(F.col("place") == 1, popular))))
+    # The reasons travel as arrays, and become rows only in the task that ranks them.
+    n_reasons = min(affinities.count(), n_users * list_length) * (list_length + 1)
     return (
-        affinities.unionByName(linked)
-        .unionByName(popular)
+        sources.join(offers, "item_id", "left")
+        .select("user_id", "item_id", "score", "place", linked.alias("linked"))
+        .transform(spread_by, n_reasons, "user_id")
+        .select("user_id", F.inline(reasons))
         .groupBy("user_id", "item_id")
         .agg(F.max("score").alias("score"))
         .select("user_id", F.row_number().over(best_first).alias("item_rank"), "item_id", "score")

@@ -1,5 +1,6 @@
 """What keeps disk and task memory in bounds as the traffic grows: few shuffles, and more tasks rather than larger."""
 
+import random
 from datetime import date
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from liftgauge import workspace
 from liftgauge.definitions import definition
-from liftgauge.operators import models, sessions
+from liftgauge.operators import models, rankings, sessions
 from liftgauge.plans import incremental, warehouse
 from tests.support import assert_same_rows, run_sql, shuffled_rows, write_tables
 
@@ -67,3 +68,27 @@ def test_more_events_make_more_tasks_and_no_larger_ones(cluster_like, tmp_path,
     assert sum(size > 500 for size in shuffled_rows(facts)) == 1
     assert facts.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 150
     assert_same_rows(facts, run_sql(data_dir, definition("event_facts")))
+
+
+def test_recommendations_rank_every_reason_without_shuffling_them_all(cluster_like, tmp_path, small_tasks):
+    # Made up for the test: 20 users browse 30 of 60 items each, ten a day.
+    generator = random.Random(0)
+    paths = [(user, *step) for user in range(20) for step in enumerate(generator.sample(range(60), 30))]
+    actions = [(step // 10 * DAY_MS + step, user, "view", item, None, EARLIER) for user, step, item in paths]
+    data_dir = write_tables(tmp_path / "in", shop_actions=actions)
+    lists = rankings.item_recommender(cluster_like, data_dir, str(tmp_path), held_out_days=0)
+
+    assert max(shuffled_rows(lists)) <= len(actions)
+    all_reasons = f"""
+        with own as (from '{tmp_path}/affinities/*.parquet'), reasons as (
+            select user_id, item_id, score from own
+            union all
+            select user_id, next_item_id, score * share from own join '{tmp_path}/links/*.parquet' using (item_id)
+            union all
+            from (select distinct user_id from own), (select item_id, round(sum(score) / 20, 9) from own group by 1)
+        )
+        select user_id, (row_number() over (partition by user_id order by best desc, item_id))::int as item_rank,
+            item_id, best as score
+        from (select user_id, item_id, max(score) as best from reasons group by all) qualify item_rank <= 10
+    """
+    assert_same_rows(lists, run_sql(data_dir, all_reasons))
