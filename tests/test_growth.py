@@ -92,3 +92,13 @@ def test_recommendations_rank_every_reason_without_shuffling_them_all(cluster_li
         from (select user_id, item_id, max(score) as best from reasons group by all) qualify item_rank <= 10
     """
     assert_same_rows(lists, run_sql(data_dir, all_reasons))
+
+
+def test_a_load_shuffles_its_events_once(cluster_like, tmp_path, small_tasks, shuffles_of):
+    actions = cluster_like.read.parquet(write_tables(tmp_path / "in", shop_actions=VISITS) + "/shop_actions.parquet")
+    incremental.merge_into_sessions(actions.where("visitorid < 5"), 0, str(tmp_path))
+    sizes = shuffles_of("seen_events/batch_id=1")
+    changes = incremental.merge_into_sessions(actions, 1, str(tmp_path))
+
+    assert sum(size > 500 for size in sizes) == 1
+    assert changes.groupBy("change_type").count().collect() == [("insert", 45 * 40)]
