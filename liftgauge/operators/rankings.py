@@ -404,23 +404,15 @@ def recommender_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("ranking_date") == first_held_out)
         .select("item_id", F.col("item_rank").alias("popular_rank"))
     )
-    touched = (
-        distinct_events(actions)
-        .where(F.col("event_type").isin(INTERACTIONS))
-        .groupBy("user_id", "item_id")
-        .agg(F.min("timestamp_ms").alias("first_ms"), F.max("timestamp_ms").alias("last_ms"))
-        .withColumn("is_held_out", utc_date("last_ms") >= first_held_out)
-    )
+    interactions = actions.withColumnsRenamed(EVENT_NAMES).where(F.col("event_type").isin(INTERACTIONS))
+    is_held_out = utc_date("timestamp_ms") >= first_held_out
+    touched = interactions.where(is_held_out).select("user_id", "item_id").distinct()
     best_ranks = (
         touched.join(F.broadcast(top_ten), "item_id", "left")
         .join(item_recommender(spark, data_dir), ["user_id", "item_id"], "left")
         .groupBy("user_id")
-        .agg(
-            (F.bool_or("is_held_out") & (F.min(utc_date("first_ms")) < first_held_out)).alias("came_back"),
-            F.min(F.when(F.col("is_held_out"), F.col("item_rank"))).alias("personal"),
-            F.min(F.when(F.col("is_held_out"), F.col("popular_rank"))).alias("popularity"),
-        )
-        .where(F.col("came_back"))
+        .agg(F.min("item_rank").alias("personal"), F.min("popular_rank").alias("popularity"))
+        .join(interactions.where(~is_held_out).select("user_id").distinct(), "user_id", "left_semi")
     )
     is_hit = {name: (F.col(name) <= F.col("list_length")).eqNullSafe(True) for name in ("personal", "popularity")}
     return (

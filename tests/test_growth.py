@@ -102,3 +102,11 @@ def test_a_load_shuffles_its_events_once(cluster_like, tmp_path, small_tasks, sh
 
     assert sum(size > 500 for size in sizes) == 1
     assert changes.groupBy("change_type").count().collect() == [("insert", 45 * 40)]
+
+
+def test_hit_rates_shuffle_only_the_held_out_items(cluster_like, tmp_path):
+    comebacks = [(90 * DAY_MS, user, "view", item, None, LATEST) for user, item in [(0, 40), (1, 99), (77, 40)]]
+    rates = rankings.recommender_hit_rates(cluster_like, write_tables(tmp_path, shop_actions=VISITS + comebacks))
+
+    assert sum(size > len(VISITS) / 2 for size in shuffled_rows(rates)) == 1
+    assert sorted(rates.collect()) == [(length, 2, 0.5, 0.0) for length in range(1, 11)]
