@@ -1,6 +1,7 @@
 """What keeps disk and task memory in bounds as the traffic grows: few shuffles, and more tasks rather than larger."""
 
 import random
+import re
 from datetime import date
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from liftgauge import workspace
 from liftgauge.definitions import definition
-from liftgauge.operators import models, rankings, sessions
+from liftgauge.operators import models, rankings, readouts, sessions
 from liftgauge.plans import incremental, warehouse
 from tests.support import assert_same_rows, run_sql, shuffled_rows, write_tables
 
@@ -110,3 +111,16 @@ def test_hit_rates_shuffle_only_the_held_out_items(cluster_like, tmp_path):
 
     assert sum(size > len(VISITS) / 2 for size in shuffled_rows(rates)) == 1
     assert sorted(rates.collect()) == [(length, 2, 0.5, 0.0) for length in range(1, 11)]
+
+
+def tasks_by_user(result, capsys):
+    """The most partitions that any of a query's shuffles by user has."""
+    result.explain()
+    return max(map(int, re.findall(r"hashpartitioning\(user_id#\w+, (\d+)\)", capsys.readouterr().out)))
+
+
+def test_the_arms_are_measured_in_more_tasks_as_rows_grow(cluster_like, tmp_path, small_tasks, capsys):
+    data_dir = write_tables(tmp_path, shop_actions=VISITS, province_income=PROVINCES)
+    arms = readouts.arm_statistics(cluster_like, data_dir)
+    assert tasks_by_user(arms, capsys) >= 20
+    assert_same_rows(arms, run_sql(data_dir, definition("arm_statistics")))
