@@ -1,5 +1,7 @@
 """Tables behind the dashboard: rollups by day, province and category tree, and cheap estimates of reach and speed."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from liftgauge.functions.clickstream import (
 from liftgauge.operators.events import assign_categories
 from liftgauge.operators.models import assign_provinces
 from liftgauge.operators.sessions import activity_slots, distinct_events, merge_spans, sessionize
-from liftgauge.workspace import MAX_BROADCAST_ROWS, new_output_folder, new_run_folder
+from liftgauge.workspace import MAX_BROADCAST_ROWS, new_output_folder, new_run_folder, spread_by
 
 # 2^14 registers give the distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -147,18 +149,21 @@ def category_subtree_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     actions = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
     categories = spark.read.parquet(f"{data_dir}/category_tree.parquet")
     ancestors = category_ancestors(spark, data_dir).select("category_id", "ancestor_id")
-    if ancestors.count() <= MAX_BROADCAST_ROWS:
+    n_paths, n_categories = ancestors.agg(F.count("*"), F.count_distinct("category_id")).first()
+    n_rows, depth = actions.count(), math.ceil(n_paths / max(n_categories, 1))
+    if n_paths <= MAX_BROADCAST_ROWS:
         ancestors = F.broadcast(ancestors)
 
     counted = {"view_count": VIEW, "cart_count": CART, "purchase_count": PURCHASE}
     totals = [F.sum(name).alias(name) for name in counted]
+    events = distinct_events(spread_by(actions, n_rows, "visitorid", "timestamp_ms", "itemid"))
     # A user now has at most one row per category. With those together, the rows that the join multiplies
     # by the depth of the tree are added up where they are.
     return (
-        assign_categories(distinct_events(actions), categories)
+        assign_categories(events, categories)
         .groupBy("user_id", "category_id")
         .agg(*[F.count_if(F.col("event_type") == kind).alias(name) for name, kind in counted.items()])
-        .repartition("user_id")
+        .transform(spread_by, n_rows * depth, "user_id")
         .join(ancestors, "category_id")
         .groupBy("user_id", "ancestor_id")
         .agg(*totals)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from liftgauge import workspace
 from liftgauge.definitions import definition
-from liftgauge.operators import models, rankings, readouts, sessions
+from liftgauge.operators import dashboards, models, rankings, readouts, sessions
 from liftgauge.plans import incremental, warehouse
 from tests.support import assert_same_rows, run_sql, shuffled_rows, write_tables
 
@@ -124,3 +124,10 @@ def test_the_arms_are_measured_in_more_tasks_as_rows_grow(cluster_like, tmp_path
     arms = readouts.arm_statistics(cluster_like, data_dir)
     assert tasks_by_user(arms, capsys) >= 20
     assert_same_rows(arms, run_sql(data_dir, definition("arm_statistics")))
+
+
+def test_subtrees_are_added_up_in_more_tasks_as_rows_grow(cluster_like, tmp_path, small_tasks, capsys):
+    data_dir = write_tables(tmp_path, shop_actions=VISITS, category_tree=[(1, None), (2, 1), (3, 2)])
+    metrics = dashboards.category_subtree_metrics(cluster_like, data_dir)
+    assert tasks_by_user(metrics, capsys) >= 40
+    assert_same_rows(metrics, run_sql(data_dir, definition("category_subtree_metrics")))
