@@ -131,3 +131,16 @@ def test_subtrees_are_added_up_in_more_tasks_as_rows_grow(cluster_like, tmp_path
     metrics = dashboards.category_subtree_metrics(cluster_like, data_dir)
     assert tasks_by_user(metrics, capsys) >= 40
     assert_same_rows(metrics, run_sql(data_dir, definition("category_subtree_metrics")))
+
+
+def test_sessions_are_merged_in_more_tasks_as_rows_grow(cluster_like, tmp_path, small_tasks, monkeypatch, capsys):
+    merge, counts = incremental.merge_spans, []
+
+    def count_and_merge(spans):
+        counts.append(tasks_by_user(merge(spans), capsys))
+        return merge(spans)
+
+    monkeypatch.setattr(incremental, "merge_spans", count_and_merge)
+    actions = cluster_like.read.parquet(write_tables(tmp_path / "in", shop_actions=VISITS) + "/shop_actions.parquet")
+    assert incremental.merge_into_sessions(actions, 0, str(tmp_path)).count() == len(VISITS)
+    assert counts[0] >= 20
