@@ -12,6 +12,7 @@ from liftgauge import workspace
 from liftgauge.definitions import definition
 from liftgauge.operators import dashboards, models, rankings, readouts, sessions
 from liftgauge.plans import incremental, warehouse
+from liftgauge.streaming import loads
 from tests.support import assert_same_rows, run_sql, shuffled_rows, write_tables
 
 DAY_MS = 86_400_000
@@ -144,3 +145,10 @@ def test_sessions_are_merged_in_more_tasks_as_rows_grow(cluster_like, tmp_path,
     actions = cluster_like.read.parquet(write_tables(tmp_path / "in", shop_actions=VISITS) + "/shop_actions.parquet")
     assert incremental.merge_into_sessions(actions, 0, str(tmp_path)).count() == len(VISITS)
     assert counts[0] >= 20
+
+
+def test_the_event_stream_shuffles_its_events_once(cluster_like, tmp_path, shuffles_of):
+    data_dir, sizes = write_tables(tmp_path / "in", shop_actions=VISITS), shuffles_of("events/batch_id=0")
+    stored = loads.stream_load_events(cluster_like, data_dir, str(tmp_path))
+    assert sum(size > 500 for size in sizes) == 1
+    assert_same_rows(stored, run_sql(data_dir, definition("stream_load_events")))
