@@ -19,7 +19,7 @@ from liftgauge.operators.events import (
 )
 from liftgauge.operators.readouts import compare_arms, measure_slots, total_slots
 from liftgauge.operators.sessions import build_sessions, distinct_events, sessionize
-from liftgauge.workspace import new_output_folder, new_run_folder
+from liftgauge.workspace import new_output_folder, new_run_folder, spread_by
 
 # A planted purchase takes this share of the original time, and draws its order id from this many.
 TIME_FACTOR = 0.55
@@ -164,9 +164,10 @@ def effect_recovery(spark: SparkSession, data_dir: str, events_path: str | None
         "session_start_ms": F.min("start_ms").over(Window.partitionBy("user_id", "session_id")),
     }
     # The effect never touches the control arm, so its observed figures serve in both scenarios.
+    n_events, treated = events.count(), plant_effect(events.where(F.col("is_treatment")))
+    totals = [total_slots(rows, provinces, trends, "session_id") for rows in (events, treated)]
     observed, planted = (
-        measure_slots(total_slots(rows, provinces, trends, "session_id").withColumns(starts), holidays)
-        for rows in (events, plant_effect(events.where(F.col("is_treatment"))))
+        measure_slots(spread_by(slots, n_events, "user_id").withColumns(starts), holidays) for slots in totals
     )
     is_control = F.col("experiment_variant") == "control"
     scenarios = F.when(is_control, F.lit(["observed", "planted"])).otherwise(F.lit(["observed"]))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from liftgauge import workspace
 from liftgauge.definitions import definition
-from liftgauge.operators import dashboards, models, rankings, readouts, sessions
+from liftgauge.operators import dashboards, effects, models, rankings, readouts, sessions
 from liftgauge.plans import incremental, warehouse
 from liftgauge.streaming import loads
 from tests.support import assert_same_rows, run_sql, shuffled_rows, write_tables
@@ -152,3 +152,8 @@ def test_the_event_stream_shuffles_its_events_once(cluster_like, tmp_path, shuff
     stored = loads.stream_load_events(cluster_like, data_dir, str(tmp_path))
     assert sum(size > 500 for size in sizes) == 1
     assert_same_rows(stored, run_sql(data_dir, definition("stream_load_events")))
+
+
+def test_the_effect_is_recovered_in_more_tasks_as_rows_grow(cluster_like, tmp_path, small_tasks, capsys):
+    data_dir = write_tables(tmp_path, shop_actions=VISITS, province_income=PROVINCES)
+    assert tasks_by_user(effects.effect_recovery(cluster_like, data_dir), capsys) >= 20
