@@ -157,3 +157,13 @@ def test_the_event_stream_shuffles_its_events_once(cluster_like, tmp_path, shuff
 def test_the_effect_is_recovered_in_more_tasks_as_rows_grow(cluster_like, tmp_path, small_tasks, capsys):
     data_dir = write_tables(tmp_path, shop_actions=VISITS, province_income=PROVINCES)
     assert tasks_by_user(effects.effect_recovery(cluster_like, data_dir), capsys) >= 20
+
+
+def test_a_busy_day_is_shared_between_tasks(cluster_like, tmp_path, small_tasks):
+    # Made up for the test: 2,000 users view an item on the same day.
+    data_dir = write_tables(tmp_path, shop_actions=[(user, user, "view", 1, None, EARLIER) for user in range(2000)])
+    events = sessions.events_by_day(cluster_like.read.parquet(f"{data_dir}/shop_actions.parquet"))
+
+    sizes = [size for _, size in events.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000
+    assert max(sizes) <= 250
