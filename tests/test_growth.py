@@ -167,3 +167,15 @@ def test_a_busy_day_is_shared_between_tasks(cluster_like, tmp_path, small_tasks)
     sizes = [size for _, size in events.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 2000
     assert max(sizes) <= 250
+
+
+def test_repeats_are_dropped_without_a_hash_table_of_the_events(cluster_like, tmp_path, capsys):
+    # Made up for the test: rows of one instant that differ only in where they have nulls.
+    alike = [(5, 1, kind, item, order, EARLIER) for kind in ("view", None) for item in (1, None) for order in (1, None)]
+    data_dir = write_tables(tmp_path, shop_actions=(VISITS + alike) * 2)
+    actions = cluster_like.read.parquet(f"{data_dir}/shop_actions.parquet")
+    events, expected = sessions.events_by_day(actions), sessions.distinct_events(actions)
+
+    events.explain()
+    assert not re.search(r"HashAggregate\(keys=\[[^]]*transaction_id", capsys.readouterr().out)
+    assert_same_rows(events.select(*expected.columns), expected)
