@@ -179,3 +179,22 @@ def test_repeats_are_dropped_without_a_hash_table_of_the_events(cluster_like, tm
     events.explain()
     assert not re.search(r"HashAggregate\(keys=\[[^]]*transaction_id", capsys.readouterr().out)
     assert_same_rows(events.select(*expected.columns), expected)
+
+
+def test_stored_events_are_shuffled_without_the_ids_that_can_be_spelled(cluster_like, monkeypatch):
+    gather, texts = models.gather_by_day, set()
+
+    def note_and_gather(rows, slots, key):
+        texts.update(text for row in rows.select("event_id", "session_id").collect() for text in row)
+        return gather(rows, slots, key)
+
+    monkeypatch.setattr(models, "gather_by_day", note_and_gather)
+    # Made up for the test: the usual ids, and some that only resemble them.
+    session_ids = ["1_5", "1_-5", "1_05", "1_+5", "2_5", "1_", "1", "", None]
+    rows = [(name, session, 1, 5, "view", 7, 3) for session in session_ids for name in ("1_5_7_view", "other", None)]
+    schema = "a string, b string, c long, d long, e string, f long, g long"
+    events = cluster_like.createDataFrame(rows * 2, schema).toDF(*models.FACT_INPUTS).coalesce(1)
+    measured = models.measure_sessions(events).select(*models.FACT_INPUTS, "items_viewed")
+
+    assert not texts & {"1_5", "1_5_7_view"}
+    assert_same_rows(measured, events.withColumn("items_viewed", F.lit(6).cast("long")))
