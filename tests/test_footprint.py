@@ -1,13 +1,16 @@
 """What the jobs take of a cluster: the bytes that they store, and the rows that they give one task."""
 
 import random
+import re
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from liftgauge import workspace
 from liftgauge.definitions import definition
-from liftgauge.plans import warehouse
+from liftgauge.plans import assertions, warehouse
 from tests.support import assert_same_rows, run_sql, write_tables
 
 DAY_MS = 86_400_000
@@ -31,6 +34,45 @@ def traffic_dir(tmp_path_factory):
     return str(folder)
 
 
+def grouping_tasks(result):
+    """Run a query, and list the tasks on both sides of each shuffle that takes many groups of an aggregation."""
+    result.collect()
+    counts, nodes = [], [result._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        name, children = node.nodeName(), node.children()
+        if name == "Exchange" and node.metrics().apply("shuffleRecordsWritten").value() > N_ROWS / 8:
+            if re.search(r"Aggregate\(", node.toString().splitlines()[1]):
+                counts += [node.numMappers(), node.numPartitions()]
+        if name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [children.apply(number) for number in range(children.size())]
+    return counts
+
+
+@pytest.fixture
+def fewest_grouping_tasks(cluster_like, traffic_dir, monkeypatch):
+    """Run a job on twelve tasks' worth of rows, in a session that would use two, for its least ``grouping_tasks``."""
+    monkeypatch.setattr(workspace, "TASK_ROWS", N_ROWS // 12)
+    cluster_like.conf.set("spark.sql.shuffle.partitions", "2")
+    cluster_like.conf.set("spark.sql.files.minPartitionNum", "2")
+    cluster_like.conf.set("spark.sql.files.openCostInBytes", "1")
+    counts = []
+
+    def watched(write):
+        def count_and_write(writer, *arguments, **options):
+            counts.extend(grouping_tasks(writer._df))
+            write(writer, *arguments, **options)
+
+        return count_and_write
+
+    for method in ("parquet", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, method, watched(getattr(DataFrameWriter, method)))
+    return lambda job: min(grouping_tasks(job(cluster_like, traffic_dir)) + counts)
+
+
 def share_of_default_size(spark, table, copy):
     """The bytes of a table by date, as a share of those of a copy that is written with Spark's defaults."""
     spark.read.parquet(str(table)).write.partitionBy("event_date").parquet(str(copy))
@@ -45,3 +87,15 @@ def test_released_facts_are_stored_compactly(spark, traffic_dir, tmp_path):
     assert share_of_default_size(spark, tmp_path / "releases/slot_1/event_facts", tmp_path / "copy") < 0.7
     expected = run_sql(traffic_dir, definition("event_facts"))
     assert_same_rows(spark.table("compact_serving.event_facts").select(*expected.column_names), expected)
+
+
+def test_sizing_tasks_leaves_the_settings_as_they_were(cluster_like):
+    before = cluster_like.conf.getAll
+    with pytest.raises(RuntimeError), workspace.sized_tasks(cluster_like, 1000 * workspace.TASK_ROWS):
+        assert cluster_like.conf.get("spark.sql.shuffle.partitions") == "1000"
+        raise RuntimeError("stopped for the test")
+    assert cluster_like.conf.getAll == before
+
+
+def test_failing_rows_are_found_in_more_tasks_as_rows_grow(fewest_grouping_tasks):
+    assert fewest_grouping_tasks(assertions.failing_test_rows) >= 12
