@@ -99,3 +99,7 @@ def test_sizing_tasks_leaves_the_settings_as_they_were(cluster_like):
 
 def test_failing_rows_are_found_in_more_tasks_as_rows_grow(fewest_grouping_tasks):
     assert fewest_grouping_tasks(assertions.failing_test_rows) >= 12
+
+
+def test_models_are_tested_in_more_tasks_as_rows_grow(fewest_grouping_tasks):
+    assert fewest_grouping_tasks(warehouse.check_models) >= 12
