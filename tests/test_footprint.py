@@ -103,3 +103,8 @@ def test_failing_rows_are_found_in_more_tasks_as_rows_grow(fewest_grouping_tasks
 
 def test_models_are_tested_in_more_tasks_as_rows_grow(fewest_grouping_tasks):
     assert fewest_grouping_tasks(warehouse.check_models) >= 12
+
+
+def test_readouts_are_compared_in_more_tasks_as_rows_grow(fewest_grouping_tasks):
+    # The previous facts have half of the rows.
+    assert fewest_grouping_tasks(warehouse.readout_changes) >= 6
