@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from liftgauge import workspace
 from liftgauge.definitions import definition
+from liftgauge.operators import events
 from liftgauge.plans import assertions, warehouse
 from tests.support import assert_same_rows, run_sql, write_tables
 
@@ -108,3 +109,9 @@ def test_models_are_tested_in_more_tasks_as_rows_grow(fewest_grouping_tasks):
 def test_readouts_are_compared_in_more_tasks_as_rows_grow(fewest_grouping_tasks):
     # The previous facts have half of the rows.
     assert fewest_grouping_tasks(warehouse.readout_changes) >= 6
+
+
+def test_events_are_stored_compactly(spark, traffic_dir, tmp_path):
+    stored = events.load_events(spark, traffic_dir, str(tmp_path))
+    assert share_of_default_size(spark, tmp_path / "events", tmp_path / "copy") < 0.7
+    assert_same_rows(stored, run_sql(traffic_dir, definition("load_events")))
