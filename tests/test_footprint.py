@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from liftgauge import workspace
 from liftgauge.definitions import definition
-from liftgauge.operators import events
+from liftgauge.operators import events, readouts
 from liftgauge.plans import assertions, warehouse
 from tests.support import assert_same_rows, run_sql, write_tables
 
@@ -115,3 +115,7 @@ def test_events_are_stored_compactly(spark, traffic_dir, tmp_path):
     stored = events.load_events(spark, traffic_dir, str(tmp_path))
     assert share_of_default_size(spark, tmp_path / "events", tmp_path / "copy") < 0.7
     assert_same_rows(stored, run_sql(traffic_dir, definition("load_events")))
+
+
+def test_the_report_adds_up_slots_in_more_tasks_as_rows_grow(fewest_grouping_tasks):
+    assert fewest_grouping_tasks(readouts.significance_report) >= 12
