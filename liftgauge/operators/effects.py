@@ -19,7 +19,7 @@ from liftgauge.operators.events import (
 )
 from liftgauge.operators.readouts import compare_arms, measure_slots, total_slots
 from liftgauge.operators.sessions import build_sessions, distinct_events, sessionize
-from liftgauge.workspace import new_output_folder, new_run_folder, spread_by
+from liftgauge.workspace import COMPACT, new_output_folder, new_run_folder, sized_tasks, spread_by
 
 # A planted purchase takes this share of the original time, and draws its order id from this many.
 TIME_FACTOR = 0.55
@@ -102,7 +102,7 @@ def real_events(spark: SparkSession, data_dir: str, events_path: str | None) ->
         categories = spark.read.parquet(f"{data_dir}/category_tree.parquet")
         holidays = spark.read.parquet(f"{data_dir}/holiday_calendar.parquet")
         events_path = new_run_folder(spark, "real_events")
-        prepare_events(actions, categories, holidays).write.parquet(events_path)
+        prepare_events(actions, categories, holidays).write.options(**COMPACT).parquet(events_path)
     return spark.read.schema(STORED_EVENT_SCHEMA).parquet(events_path).select(*EVENT_COLUMNS)
 
 
@@ -113,7 +113,8 @@ def apply_known_effect(
     destination = destination or new_output_folder(spark, "apply_known_effect")
     events = real_events(spark, data_dir, events_path)
 
-    plant_effect(events).write.mode("overwrite").parquet(f"{destination}/planted_events")
+    with sized_tasks(spark, events.count()):
+        plant_effect(events).write.options(**COMPACT).mode("overwrite").parquet(f"{destination}/planted_events")
     return spark.read.parquet(f"{destination}/planted_events")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from liftgauge import workspace
 from liftgauge.definitions import definition
-from liftgauge.operators import events, readouts
+from liftgauge.operators import effects, events, readouts
 from liftgauge.plans import assertions, warehouse
 from tests.support import assert_same_rows, run_sql, write_tables
 
@@ -119,3 +119,7 @@ def test_events_are_stored_compactly(spark, traffic_dir, tmp_path):
 
 def test_the_report_adds_up_slots_in_more_tasks_as_rows_grow(fewest_grouping_tasks):
     assert fewest_grouping_tasks(readouts.significance_report) >= 12
+
+
+def test_the_effect_is_planted_in_more_tasks_as_rows_grow(fewest_grouping_tasks):
+    assert fewest_grouping_tasks(effects.apply_known_effect) >= 12
