@@ -11,8 +11,9 @@ from pyspark.sql import DataFrameWriter
 from liftgauge import workspace
 from liftgauge.definitions import definition
 from liftgauge.operators import effects, events, readouts
-from liftgauge.plans import assertions, warehouse
-from tests.support import assert_same_rows, run_sql, write_tables
+from liftgauge.plans import assertions, incremental, warehouse
+from liftgauge.streaming import loads
+from tests.support import assert_same_rows, run_sql, shuffled_rows, write_tables
 
 DAY_MS = 86_400_000
 EARLIER, LATEST = date(1970, 1, 5), date(1970, 1, 12)
@@ -123,3 +124,30 @@ def test_the_report_adds_up_slots_in_more_tasks_as_rows_grow(fewest_grouping_tas
 
 def test_the_effect_is_planted_in_more_tasks_as_rows_grow(fewest_grouping_tasks):
     assert fewest_grouping_tasks(effects.apply_known_effect) >= 12
+
+
+def test_only_the_rows_of_stored_days_are_looked_up(spark, tmp_path, monkeypatch):
+    look_up, sizes = incremental.probable_matches, []
+
+    def count_and_look_up(stored, arrivals, key, day):
+        sizes.append(arrivals.count())
+        return look_up(stored, arrivals, key, day)
+
+    monkeypatch.setattr(incremental, "probable_matches", count_and_look_up)
+    # Made up for the test: a row is sent again, its session goes on past midnight, and 100 users come on a new day.
+    batches = [[(DAY_MS - 5, 0)], [(DAY_MS - 5, 0), (DAY_MS + 5, 0), *[(9 * DAY_MS, user) for user in range(100)]]]
+    for batch_id, visits in enumerate(batches):
+        actions = [(time, user, "view", 1, None, LATEST) for time, user in visits]
+        data_dir = write_tables(tmp_path / f"in_{batch_id}", shop_actions=actions)
+        batch = spark.read.parquet(f"{data_dir}/shop_actions.parquet")
+        changes = incremental.merge_into_sessions(batch, batch_id, str(tmp_path))
+
+    assert sizes == [1, 1]
+    counts = sorted(changes.groupBy("change_type", "event_count").count().collect())
+    assert counts == [("insert", 1, 100), ("replaced", 1, 1), ("update", 2, 1)]
+
+
+def test_streamed_sessions_that_were_never_revised_are_read_without_a_shuffle(cluster_like, traffic_dir):
+    sessions = loads.stream_sessions(cluster_like, traffic_dir)
+    assert sum(shuffled_rows(sessions)) < 100
+    assert_same_rows(sessions, run_sql(traffic_dir, definition("stream_sessions")))
